@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wealthloom.domain import Cohort
 
 _HEADING = r"(?s)\A(.+) ([0-9]{1,3})\z"
-_ROSTER_FILE_NAME = r"(?s)\Aids_.+_[0-9]{1,3}_[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv\z"
+_ROSTER_FILE_NAME = r"(?s)\Aids_(.+)_([0-9]{1,3})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def cohort_label() -> Column:
@@ -42,20 +42,13 @@ def heading_parts(heading: Column) -> dict[str, Column]:
     }
 
 
-def is_roster_file_name(name: Column) -> Column:
-    """Whether the name is exactly ``ids_<strategy>_<risk>_<yyyy-MM-dd>.csv`` with a real date."""
-    return name.rlike(_ROSTER_FILE_NAME) & roster_file_parts(name)["dt"].isNotNull()
+def roster_file_parts(name: Column) -> Column:
+    """``(dt, strategy, risk_level)`` from the name ``ids_<strategy>_<risk>_<yyyy-MM-dd>.csv``.
 
-
-def roster_file_parts(name: Column) -> dict[str, Column]:
-    """``dt``, ``strategy`` and ``risk_level`` of a well-formed roster file name.
-
-    The parts are cut from the right, because a strategy may itself contain underscores.
+    ``dt`` is null unless the name has exactly this form and a real date.
     """
-    risk_and_day = F.substring_index(name, "_", -2)
-    strategy_length = F.length(name) - F.length(risk_and_day) - len("ids__")
-    return {
-        "dt": F.substring(name, -len("yyyy-MM-dd.csv"), len("yyyy-MM-dd")).try_cast("date"),
-        "strategy": F.substring(name, len("ids_") + 1, strategy_length),
-        "risk_level": F.substring_index(risk_and_day, "_", 1).try_cast("int"),
-    }
+    return F.struct(
+        F.regexp_extract(name, _ROSTER_FILE_NAME, 3).try_cast("date").alias("dt"),
+        F.regexp_extract(name, _ROSTER_FILE_NAME, 1).alias("strategy"),
+        F.regexp_extract(name, _ROSTER_FILE_NAME, 2).try_cast("int").alias("risk_level"),
+    )

@@ -41,11 +41,11 @@ class Scope:
 
 def detail_rows(warehouse: Warehouse, scope: Scope) -> DataFrame:
     """Return and NAV of every member that counts, per day and cohort."""
-    returns = qualifying_returns(
-        warehouse["daily_returns"], warehouse["navs"], scope.period, scope.min_nav
-    )
+    returns = qualifying_returns(warehouse["daily_returns"], warehouse["navs"], scope.min_nav)
     listings = listings_in_scope(warehouse["daily_rosters"], scope.period, scope.cohorts)
-    return cohort_detail(returns, warehouse["portfolios"], listings)
+    return cohort_detail(
+        returns.where(in_period("dt", scope.period)), warehouse["portfolios"], listings
+    )
 
 
 def run(

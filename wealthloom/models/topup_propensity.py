@@ -103,13 +103,15 @@ def predict_topups(
         "label", F.col("deposited").cast("double")
     )
     is_due = in_period("week_start", mondays)
-    train, due = examples.where(~is_due), examples.where(is_due)
+    due = examples.where(is_due)
+    # The features take few distinct values, so the optimiser's passes go over a small table.
+    train = materialize(examples.where(~is_due).groupBy(*FEATURES, "label").count())
 
     if train.isEmpty():
         predicted = due.withColumn("probability", F.col("quarter_activity"))
     else:
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        classifier = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
+        classifier = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
         model = Pipeline(stages=[assembler, classifier]).fit(train)
         model.write().overwrite().save(f"{folder}/{MODEL}")
         probability = vector_to_array(F.col("probability"))[1]
@@ -125,8 +127,8 @@ def _scores(predicted: DataFrame) -> DataFrame:
     """Ranking quality against counting recent deposits; squared error against any constant."""
 
     def area_under_roc(score: str) -> Column:
-        scored = predicted.select("label", F.col(score).cast("double").alias("rawPrediction"))
-        return F.lit(BinaryClassificationEvaluator().evaluate(scored))
+        scored = predicted.groupBy("label", F.col(score).cast("double").alias("rawPrediction"))
+        return F.lit(BinaryClassificationEvaluator(weightCol="count").evaluate(scored.count()))
 
     return predicted.agg(
         F.count("*").alias("rows"),

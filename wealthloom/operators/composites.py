@@ -52,7 +52,9 @@ def composite_returns(
     Only the end of the period can prune the scan. The first day's return needs the row before
     it, which may lie any distance back, and a closing Friday takes in the weekend after it.
     """
-    holders = members.join(id_pairs(portfolios), "external_id")
+    # The lag partitions the series by portfolio anyway, so hashing the members costs no
+    # further shuffle or sort of it, and nothing has to be broadcast.
+    holders = members.join(id_pairs(portfolios), "external_id").hint("shuffle_hash")
     history = cumulative_returns.where(F.col("dt") <= period.end + _WEEKEND)
     # Catalyst moves a semi join below the window, so only members' series get sorted.
     daily = to_daily_returns(history).join(holders, "portfolio_id", "left_semi")

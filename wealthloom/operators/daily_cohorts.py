@@ -7,23 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.domain import COHORT, PORTFOLIO_DAY, Cohort, Period
-from wealthloom.functions.dates import in_period
+from wealthloom.functions.numbers import is_finite
+from wealthloom.operators.day_sets import join_on_days, merge_days, pack_days
 from wealthloom.operators.master import id_pairs
 from wealthloom.operators.matrices import cohort_days
 from wealthloom.operators.returns import NAV_THRESHOLD
-from wealthloom.operators.series import finite_returns, nav_per_day, return_per_day
+from wealthloom.operators.series import with_same_day_nav
 
 
 def qualifying_returns(
-    daily_returns: DataFrame,
-    navs: DataFrame,
-    period: Period,
-    min_nav: Decimal | int = NAV_THRESHOLD,
+    daily_returns: DataFrame, navs: DataFrame, min_nav: Decimal | int = NAV_THRESHOLD
 ) -> DataFrame:
-    """The period's returns with the same day's NAV, on days when that is at least ``min_nav``."""
-    days = in_period("dt", period)
-    large_navs = nav_per_day(navs.where(days & (F.col("nav") >= min_nav)))
-    return return_per_day(daily_returns.where(days)).join(large_navs, list(PORTFOLIO_DAY))
+    """Daily returns with the same day's NAV, on days when that is at least ``min_nav``.
+
+    A filter on ``dt`` that is applied to the result reaches both scans.
+    """
+    return with_same_day_nav(daily_returns, "daily_return", navs.where(F.col("nav") >= min_nav))
 
 
 def return_panel(returns: DataFrame, portfolios: DataFrame, universe: DataFrame) -> DataFrame:
@@ -36,15 +35,18 @@ def return_panel(returns: DataFrame, portfolios: DataFrame, universe: DataFrame)
 def cohort_detail(returns: DataFrame, portfolios: DataFrame, listings: DataFrame) -> DataFrame:
     """The ``qualifying_returns`` of each cohort's members on the days they are listed.
 
-    The listings are translated to portfolio ids, not the returns to external ids. That way
-    the returns stay partitioned by portfolio and day from their first shuffle on.
+    A portfolio that is listed under two ids or in two cohorts counts under each.
     """
-    members = listings.distinct().join(id_pairs(portfolios), "external_id")
-    return returns.join(members, list(PORTFOLIO_DAY)).select(
+    return join_on_days(returns, _listed_days(listings, portfolios), "portfolio_id").select(
         "dt", *COHORT, "portfolio_id", "external_id", "daily_return", "nav"
     )
 
 
+def _listed_days(listings: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Packing comes first, so ids are translated once a month instead of once a day."""
+    return pack_days(listings, ["external_id", *COHORT]).join(id_pairs(portfolios), "external_id")
+
+
 def cohort_means(detail: DataFrame) -> DataFrame:
     """Per day and cohort with members, the mean of the known returns and the count of all."""
     return detail.groupBy("dt", *COHORT).agg(
@@ -65,17 +67,12 @@ def nav_weighted_returns(
 
     A portfolio counts once per cohort even if it is listed under two ids.
     """
-    members = (
-        listings.join(id_pairs(portfolios), "external_id")
-        .select(*PORTFOLIO_DAY, *COHORT)
-        .distinct()
-    )
-    openings = nav_per_day(navs.where(F.col("nav") > 0).withColumn("dt", F.date_add("dt", 1)))
+    members = merge_days(_listed_days(listings, portfolios), ["portfolio_id", *COHORT])
+    openings = navs.where(F.col("nav") > 0).withColumn("dt", F.date_add("dt", 1))
+    usable = daily_returns.where(is_finite("daily_return"))
     gain = F.sum(F.col("nav") * F.col("daily_return"))
     return (
-        finite_returns(daily_returns)
-        .join(openings, list(PORTFOLIO_DAY))
-        .join(members, list(PORTFOLIO_DAY))
+        join_on_days(with_same_day_nav(usable, "daily_return", openings), members, "portfolio_id")
         .groupBy("dt", *COHORT)
         .agg(
             F.count("*").alias("portfolio_count"),

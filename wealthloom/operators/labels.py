@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.operators.master import resolve_portfolio_ids
+from wealthloom.scratch import materialize
 
 
 def nav_matrix(navs: DataFrame, labels: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -14,14 +15,17 @@ def nav_matrix(navs: DataFrame, labels: DataFrame, names: Sequence[str]) -> Data
     ``labels`` maps ``label`` to ``portfolio_id``. A name without a series stays as a column of
     nulls, so the layout never depends on the data.
     """
-    wanted = labels.where(F.col("label").isin(list(names))).select("label", "portfolio_id")
-    by_day = navs.join(wanted, "portfolio_id").groupBy("dt")
+    # At most one row per name, so the broadcast is no larger than the argument.
+    wanted = labels.where(F.col("label").isin(list(names))).groupBy("label")
+    ids = F.broadcast(wanted.agg(F.min("portfolio_id").alias("portfolio_id")))
+    by_day = navs.join(ids, "portfolio_id").groupBy("dt")
     return by_day.pivot("label", list(names)).agg(F.max("nav"))
 
 
 def labelled_nav(navs: DataFrame, portfolios: DataFrame, labels: DataFrame) -> DataFrame:
     """The NAV history behind each labelled ``external_id``, keyed by the label's other columns."""
-    resolved = resolve_portfolio_ids(labels, portfolios).drop("external_id")
+    # With its true size known, a short list is broadcast and the NAVs are never shuffled whole.
+    resolved = materialize(resolve_portfolio_ids(labels, portfolios).drop("external_id"))
     label_columns = resolved.drop("portfolio_id").columns
     histories = navs.select("portfolio_id", "dt", "nav").join(resolved, "portfolio_id")
     return histories.groupBy(*label_columns, "dt").agg(F.max("nav").alias("nav"))

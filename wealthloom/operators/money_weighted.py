@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from wealthloom.domain import Period
 from wealthloom.functions.dates import in_period
+from wealthloom.operators.series import by_day
 
 LOWEST_RATE = -0.99
 HIGHEST_RATE = 10.0
 
 _DAYS_PER_YEAR = 365
-_BISECTIONS = 52
+_BISECTIONS = 48
 # Floating-point slack, so that a rate exactly at a limit, or a withdrawal of exactly
 # everything, is not lost to the last bit.
 _SLACK = 1e-12
@@ -39,20 +40,11 @@ def money_weighted_return(flows: DataFrame, navs: DataFrame, period: Period) ->
         )
         .dropna()
     )
-    schedules = (
-        flows.where(in_period("transaction_dt", period))
-        .groupBy("portfolio_id", F.datediff("transaction_dt", F.lit(opening_day)).alias("day"))
-        .agg(F.sum("amount").cast("double").alias("amount"), F.count("*").alias("flow_count"))
-        .groupBy("portfolio_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("day", "amount"))).alias("schedule"),
-            F.sum("flow_count").alias("flow_count"),
-        )
-    )
-    last_day = _dated(F.lit(period.day_count), F.lit(0.0))
+    first_flow_day = F.coalesce(F.get("schedule", 0).dt, F.lit(period.end))
+    opening = _step(F.lit(opening_day), F.col("opening_nav"), first_flow_day)
     return (
-        ends.join(schedules, "portfolio_id", "left")
-        .withColumn("schedule", F.array_append(F.coalesce("schedule", F.array()), last_day))
+        ends.join(_schedules(flows, period), "portfolio_id", "left")
+        .withColumn("schedule", F.concat(F.array(opening), F.coalesce("schedule", F.array())))
         .select(
             "portfolio_id",
             "opening_nav",
@@ -63,39 +55,48 @@ def money_weighted_return(flows: DataFrame, navs: DataFrame, period: Period) ->
     )
 
 
-def _solve() -> Column:
-    target = F.col("closing_nav").cast("double")
+def _schedules(flows: DataFrame, period: Period) -> DataFrame:
+    """Per portfolio, each day's net ``amount`` and the ``years`` until its next flow or the end."""
+    next_dt = F.coalesce(F.lead("dt").over(by_day()), F.lit(period.end))
+    return (
+        flows.where(in_period("transaction_dt", period))
+        .groupBy("portfolio_id", F.col("transaction_dt").alias("dt"))
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("flow_count"))
+        .withColumn("step", _step(F.col("dt"), F.col("amount"), next_dt))
+        .groupBy("portfolio_id")
+        .agg(
+            F.sort_array(F.collect_list("step")).alias("schedule"),
+            F.sum("flow_count").alias("flow_count"),
+        )
+    )
 
-    def halve(bracket: Column, _: Column) -> Column:
-        middle = (bracket.low + bracket.high) / 2
-        lower_half, upper_half = _bracket(bracket.low, middle), _bracket(middle, bracket.high)
-        return F.when(_final_balance(middle) >= target, lower_half).otherwise(upper_half)
 
-    def root(bracket: Column) -> Column:
-        found = target.between(_final_balance(bracket.low), _final_balance(bracket.high))
-        rate = F.least(F.greatest(bracket.high, F.lit(LOWEST_RATE)), F.lit(HIGHEST_RATE))
-        return F.when(found, rate)
+def _step(day: Column, amount: Column, next_day: Column) -> Column:
+    years = F.datediff(next_day, day) / _DAYS_PER_YEAR
+    return F.struct(day.alias("dt"), amount.cast("double").alias("amount"), years.alias("years"))
 
-    widest = _bracket(F.lit(LOWEST_RATE - _SLACK), F.lit(HIGHEST_RATE + _SLACK))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), widest, halve, root)
 
+def _solve() -> Column:
+    """Climb in halving strides to the highest rate that still falls short of the closing NAV."""
+    target = F.col("closing_nav").cast("double")
+    width = HIGHEST_RATE - LOWEST_RATE + 2 * _SLACK
+    strides = [width / 2**halvings for halvings in range(1, _BISECTIONS + 1)]
 
-def _final_balance(rate: Column) -> Column:
-    """The balance after the whole schedule at this rate; null once it has been overdrawn."""
+    def climb(low: Column, stride: Column) -> Column:
+        return F.when(_final_balance(low + stride) >= target, low).otherwise(low + stride)
 
-    def advance(balance: Column, flow: Column) -> Column:
-        grown = balance.amount * F.pow(1 + rate, (flow.day - balance.day) / _DAYS_PER_YEAR)
-        after = grown + flow.amount
-        covered = after >= -_SLACK * F.abs(flow.amount)
-        return _dated(flow.day, F.when(covered, after))
+    def root(low: Column) -> Column:
+        found = target.between(_final_balance(low), _final_balance(low + _SLACK / 2))
+        return F.when(found, F.least(F.greatest(low, F.lit(LOWEST_RATE)), F.lit(HIGHEST_RATE)))
 
-    opening = _dated(F.lit(0), F.col("opening_nav").cast("double"))
-    return F.aggregate("schedule", opening, advance, lambda balance: balance.amount)
+    return F.aggregate(F.lit(strides), F.lit(LOWEST_RATE - _SLACK), climb, root)
 
 
-def _dated(day: Column, amount: Column) -> Column:
-    return F.struct(day.alias("day"), amount.alias("amount"))
+def _final_balance(rate: Column) -> Column:
+    """The balance after the whole schedule at this rate; null once it has been overdrawn."""
 
+    def advance(balance: Column, step: Column) -> Column:
+        is_covered = balance >= step.amount * (_SLACK - 1)
+        return F.when(is_covered, (balance + step.amount) * F.exp(step.years * F.log1p(rate)))
 
-def _bracket(low: Column, high: Column) -> Column:
-    return F.struct(low.alias("low"), high.alias("high"))
+    return F.aggregate("schedule", F.lit(0.0), advance)

@@ -9,7 +9,7 @@ from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import weekday_on_or_before
 from wealthloom.functions.numbers import compounded, finite, is_finite, return_between
 from wealthloom.operators.master import id_pairs
-from wealthloom.operators.series import by_day, nav_per_day, twr_per_day
+from wealthloom.operators.series import by_day, twr_per_day, with_same_day_nav
 
 NAV_THRESHOLD = 40_000
 EXTRACT_ATTRIBUTES = (
@@ -133,9 +133,9 @@ def invested_returns(
         .groupBy("portfolio_id", *attributes)
         .agg(F.date_add(F.min("created_dt"), min_age_days).alias("established_dt"))
     )
+    large_navs = navs.where(F.col("nav") > min_nav)
     return (
-        twr_per_day(cumulative_returns.where(is_finite("twr")))
-        .join(nav_per_day(navs.where(F.col("nav") > min_nav)), list(PORTFOLIO_DAY))
+        with_same_day_nav(cumulative_returns.where(is_finite("twr")), "twr", large_navs)
         .join(master, "portfolio_id")
         .where(F.col("dt") > F.col("established_dt"))
         .select(*PORTFOLIO_DAY, "twr", "nav", *attributes)

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.domain import COHORT, Cohort, Period
 from wealthloom.functions.cohorts import (
     heading_parts,
     in_cohorts,
-    is_roster_file_name,
     names_a_cohort,
     roster_file_parts,
 )
 from wealthloom.functions.csv_text import csv_cells
 from wealthloom.functions.dates import in_period
+from wealthloom.operators.day_sets import pack_days, runs
+from wealthloom.scratch import materialize
 
 
 def fixed_listings(lines: DataFrame) -> DataFrame:
@@ -53,13 +54,13 @@ def _cells(lines: DataFrame, name: str) -> DataFrame:
 
 
 def daily_listings(daily_rosters: DataFrame) -> DataFrame:
-    """``(dt, strategy, risk_level, external_id)`` for every id in a well-named daily file."""
-    name = F.col("file_name")
-    return (
-        daily_rosters.where(F.col("external_id").isNotNull() & is_roster_file_name(name))
-        .withColumns(roster_file_parts(name))
-        .select("dt", *COHORT, "external_id")
-    )
+    """``(dt, strategy, risk_level, external_id)`` for every id in a well-named daily file.
+
+    Each name is parsed once, not once for every id in its file.
+    """
+    files = materialize(_named_files(daily_rosters).where(F.col("dt").isNotNull()))
+    ids = daily_rosters.where(F.col("external_id").isNotNull())
+    return ids.join(files, "file_name").select("dt", *COHORT, "external_id")
 
 
 def listings_in_scope(
@@ -71,8 +72,13 @@ def listings_in_scope(
 
 def misnamed_files(daily_rosters: DataFrame) -> DataFrame:
     """The daily files whose name gives no cohort and day."""
-    names = daily_rosters.select("file_name").distinct()
-    return names.where(~is_roster_file_name(F.col("file_name")))
+    return _named_files(daily_rosters).where(F.col("dt").isNull()).select("file_name")
+
+
+def _named_files(daily_rosters: DataFrame) -> DataFrame:
+    """The generator keeps filters on the parts from being pushed down to every line."""
+    parts = F.inline(F.array(roster_file_parts(F.col("file_name"))))
+    return daily_rosters.select("file_name").distinct().select("file_name", parts)
 
 
 def times_listed(listings: DataFrame) -> DataFrame:
@@ -85,30 +91,29 @@ def member_universe(listings: DataFrame) -> DataFrame:
     return listings.select("external_id").distinct()
 
 
-def never_changed(listings: DataFrame) -> DataFrame:
-    """The ids that the daily listings only ever show in one cohort, with when and how often."""
-    stays = listings.groupBy("external_id", *COHORT).agg(
-        F.min("dt").alias("first_dt"),
-        F.max("dt").alias("last_dt"),
-        F.count_distinct("dt").alias("listed_days"),
+def membership_spells(listings: DataFrame) -> DataFrame:
+    """The daily listings compressed into runs of consecutive days."""
+    member = ["external_id", *COHORT]
+    return runs(pack_days(listings, member), member).select(
+        *member,
+        F.col("first_dt").alias("valid_from"),
+        F.col("last_dt").alias("valid_to"),
+        (F.datediff("last_dt", "first_dt") + 1).alias("day_count"),
     )
-    cohort_count = F.count("*").over(Window.partitionBy("external_id"))
-    return stays.withColumn("cohorts", cohort_count).where("cohorts = 1").drop("cohorts")
 
 
-def membership_spells(listings: DataFrame) -> DataFrame:
-    """The daily listings compressed into runs of consecutive days."""
-    member = ("external_id", *COHORT)
-    # Day and row number rise together within a run, so their difference identifies it.
-    run = F.date_sub("dt", F.row_number().over(Window.partitionBy(*member).orderBy("dt")))
+def never_changed(listings: DataFrame) -> DataFrame:
+    """The ids that the daily listings only ever show in one cohort, with when and how often."""
+    cohort = F.struct(*COHORT)
     return (
-        listings.distinct()
-        .withColumn("run", run)
-        .groupBy(*member, "run")
+        membership_spells(listings)
+        .groupBy("external_id")
         .agg(
-            F.min("dt").alias("valid_from"),
-            F.max("dt").alias("valid_to"),
-            F.count("*").cast("int").alias("day_count"),
+            F.when(F.min(cohort) == F.max(cohort), F.min(cohort)).alias("cohort"),
+            F.min("valid_from").alias("first_dt"),
+            F.max("valid_to").alias("last_dt"),
+            F.sum("day_count").alias("listed_days"),
         )
-        .drop("run")
+        .where(F.col("cohort").isNotNull())
+        .select("external_id", "cohort.*", "first_dt", "last_dt", "listed_days")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import days_through
 from wealthloom.functions.numbers import finite
+from wealthloom.operators.day_sets import pack_days, runs
 
 
 def by_day() -> WindowSpec:
@@ -46,6 +47,26 @@ def known_navs(navs: DataFrame) -> DataFrame:
     return nav_per_day(navs.where(F.col("nav").isNotNull()))
 
 
+def with_same_day_nav(series: DataFrame, value: str, navs: DataFrame) -> DataFrame:
+    """``(portfolio_id, dt, value, nav)`` once for each day of the series with a known NAV.
+
+    One hash aggregate merges the copies and pairs the two tables, where a join would also
+    have to sort them both. Non-finite values become null.
+    """
+    marked = series.select(*PORTFOLIO_DAY, value, F.lit(True).alias("in_series"))
+    return (
+        marked.unionByName(navs.select(*PORTFOLIO_DAY, "nav"), allowMissingColumns=True)
+        .groupBy(*PORTFOLIO_DAY)
+        .agg(
+            F.max(finite(F.col(value))).alias(value),
+            F.max("nav").alias("nav"),
+            F.bool_or("in_series").alias("in_series"),
+        )
+        .where(F.col("in_series") & F.col("nav").isNotNull())
+        .drop("in_series")
+    )
+
+
 def return_series(cumulative_returns: DataFrame, ids: DataFrame) -> DataFrame:
     """The cumulative returns of the portfolios in ``ids``; ``recency`` 1 is the newest."""
     return _newest_first(twr_per_day(cumulative_returns), ids)
@@ -74,21 +95,19 @@ def fill_navs(navs: DataFrame) -> DataFrame:
 
 def series_gaps(present_days: Mapping[str, DataFrame]) -> DataFrame:
     """The runs of absent days inside each named series of ``(portfolio_id, dt)`` rows."""
-    days = reduce(
-        DataFrame.unionByName,
-        (
-            rows.select(F.lit(name).alias("series"), *PORTFOLIO_DAY)
-            for name, rows in present_days.items()
-        ),
-    ).distinct()
-    previous = F.lag("dt").over(Window.partitionBy("series", "portfolio_id").orderBy("dt"))
-    return days.select(
-        "series",
-        "portfolio_id",
-        F.date_add(previous, 1).alias("gap_start"),
-        F.date_sub("dt", 1).alias("gap_end"),
-        (F.datediff("dt", previous) - 1).alias("missing_days"),
-    ).where(F.col("missing_days") > 0)
+    keys = ["series", "portfolio_id"]
+    named = (
+        rows.select(F.lit(name).alias("series"), *PORTFOLIO_DAY)
+        for name, rows in present_days.items()
+    )
+    present = runs(pack_days(reduce(DataFrame.unionByName, named), keys), keys)
+    resumed = F.lead("first_dt").over(Window.partitionBy(*keys).orderBy("first_dt"))
+    return present.select(
+        *keys,
+        F.date_add("last_dt", 1).alias("gap_start"),
+        F.date_sub(resumed, 1).alias("gap_end"),
+        (F.datediff(resumed, "last_dt") - 1).alias("missing_days"),
+    ).where(F.col("gap_end").isNotNull())
 
 
 def as_of_join(days: DataFrame, facts: DataFrame, fact_day: str, same_day: bool) -> DataFrame:

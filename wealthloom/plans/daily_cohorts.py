@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wealthloom.domain import Cohort
+from wealthloom.functions.dates import in_period
 from wealthloom.jobs import daily_cohorts as job
 from wealthloom.operators import daily_cohorts, rosters
 from wealthloom.operators.matrices import cohort_matrix
@@ -42,10 +43,10 @@ def member_universe(spark: SparkSession, folder: str) -> DataFrame:
 def return_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Daily returns with external id and NAV for everyone who was ever on a roster."""
     tables = Warehouse(spark, folder)
-    returns = daily_cohorts.qualifying_returns(
-        tables["daily_returns"], tables["navs"], _SCOPE.period
-    )
-    return daily_cohorts.return_panel(returns, tables["portfolios"], member_universe(spark, folder))
+    returns = daily_cohorts.qualifying_returns(tables["daily_returns"], tables["navs"])
+    universe = member_universe(spark, folder)
+    panel = daily_cohorts.return_panel(returns, tables["portfolios"], universe)
+    return panel.where(in_period("dt", _SCOPE.period))
 
 
 def nav_weighted_cohort_returns(spark: SparkSession, folder: str) -> DataFrame:

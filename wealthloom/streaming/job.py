@@ -12,12 +12,14 @@ from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
 
 # State without a watermark only grows. RocksDB keeps it off the heap, and with a changelog
-# a batch uploads only what it changed. A session's own choices take precedence.
+# a batch uploads only what it changed. Counting its rows would cost a lookup per write.
+# A session's own choices take precedence.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

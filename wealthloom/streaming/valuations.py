@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.domain import COHORT, PORTFOLIO_DAY
-from wealthloom.functions.numbers import finite
 from wealthloom.operators.assets import latest_navs
-from wealthloom.operators.daily_cohorts import cohort_detail
+from wealthloom.operators.daily_cohorts import cohort_detail, cohort_means, qualifying_returns
 from wealthloom.operators.returns import NAV_THRESHOLD, revised_daily_returns
 from wealthloom.operators.rosters import daily_listings
 from wealthloom.sources.exports import ParquetExport
@@ -27,75 +26,67 @@ class LatestNav(StreamJob):
         return latest_navs(self.warehouse.stream("navs"))
 
 
-class DailyReturns(StreamJob):
-    """Keeps the returns implied by the cumulative series; a late row corrects the next one.
+class ObservationLog(StreamJob):
+    """A job that may need any earlier observation again, however late its counterpart comes.
 
-    A late row's neighbours can lie any distance away, so all observations have to be kept.
-    They go to Parquet, not into streaming state, where each portfolio's whole series would be
-    rewritten for every new day.
+    Streaming state would have to hold the whole series row by row. A Parquet log with one
+    folder per batch holds it at a fraction of the size, and its statistics skip old days.
     """
 
+    output_mode = "append"
+
+    def logged(self, batch: DataFrame, version: int) -> DataFrame:
+        """Add the batch to the log and return the whole log, with the batch flagged ``is_new``."""
+        log = ParquetExport(self.spark, self.folder, "observations")
+        ParquetExport(self.spark, log.path, f"batch={version}").write(batch)
+        history = log.read(f"{batch.schema.toDDL()}, batch bigint")
+        return history.withColumn("is_new", F.col("batch") == version)
+
+
+class DailyReturns(ObservationLog):
+    """Keeps the returns implied by the cumulative series; a late row corrects the next one."""
+
     name = "daily_returns"
     schema = "portfolio_id string, dt date, daily_return double"
     key = PORTFOLIO_DAY
-    output_mode = "append"
 
     def changes(self) -> DataFrame:
         return self.warehouse.stream("cumulative_returns").select(*PORTFOLIO_DAY, "twr")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        observations = ParquetExport(self.spark, self.folder, "observations")
-        arrivals = ParquetExport(self.spark, observations.path, f"batch={version}").write(batch)
-        since = arrivals.agg(F.min("dt")).first()[0]
-        history = observations.read("portfolio_id string, dt date, twr double, batch bigint")
-        flagged = history.withColumn("is_new", F.col("batch") == version)
-        revised = revised_daily_returns(flagged, since)
+        history = self.logged(batch, version)
+        since = history.where("is_new").agg(F.min("dt")).first()[0]
+        revised = revised_daily_returns(history, since)
         self.table.upsert(version, revised, delete_where=F.col("daily_return").isNull())
 
 
-class CohortReturns(StreamJob):
+class CohortReturns(ObservationLog):
     """Keeps the daily cohort means, pairing each return with its NAV whichever comes first.
 
-    The join emits a pair exactly once, so a batch's pairs are simply added to stored sums.
+    Every day that a batch touches is worked out again from the log, and no other day is read.
     """
 
     name = "cohort_returns"
-    schema = (
-        "dt date, strategy string, risk_level int, "
-        "return_sum double, return_count bigint, row_count bigint"
-    )
+    schema = "dt date, strategy string, risk_level int, mean_return double, row_count bigint"
     key = ("dt", *COHORT)
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse, output: str, min_nav: Decimal | int = NAV_THRESHOLD):
         super().__init__(warehouse, output)
         self.min_nav = min_nav
 
     def changes(self) -> DataFrame:
-        day = list(PORTFOLIO_DAY)
-        returns = self.warehouse.stream("daily_returns").select(
-            *day, finite(F.col("daily_return")).alias("daily_return")
-        )
-        navs = self.warehouse.stream("navs").where(F.col("nav") >= self.min_nav).select(*day, "nav")
-        return returns.dropDuplicates(day).join(navs.dropDuplicates(day), day)
+        returns = self.warehouse.stream("daily_returns")
+        navs = self.warehouse.stream("navs").where(F.col("nav") >= self.min_nav)
+        return returns.unionByName(navs, allowMissingColumns=True).drop("loaded_at")
 
     def store(self, batch: DataFrame, version: int) -> None:
+        history = self.logged(batch, version)
+        # At most one value per calendar day. As literals they reach the scans and skip files.
+        days = history.where("is_new").agg(F.collect_set("dt")).first()[0]
+        is_touched = F.col("dt").isin(days)
+        returns = qualifying_returns(history.where(F.col("nav").isNull()), history, self.min_nav)
         listings = daily_listings(self.warehouse["daily_rosters"])
-        detail = cohort_detail(self.staged(batch), self.warehouse["portfolios"], listings)
-        added = detail.groupBy(*self.key).agg(
-            F.sum("daily_return").alias("return_sum"),
-            F.count("daily_return").alias("return_count"),
-            F.count("*").alias("row_count"),
+        detail = cohort_detail(
+            returns.where(is_touched), self.warehouse["portfolios"], listings.where(is_touched)
         )
-        sums = (F.sum(name).alias(name) for name in added.drop(*self.key).columns)
-        updated = (
-            added.withColumn("is_new", F.lit(True))
-            .unionByName(self.table.read(), allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(*sums, F.bool_or("is_new").alias("is_new"))
-        )
-        self.table.upsert(version, updated.where("is_new"))
-
-    def result(self) -> DataFrame:
-        mean = F.try_divide("return_sum", "return_count").alias("mean_return")
-        return self.table.read().select(*self.key, mean, "row_count")
+        self.table.upsert(version, cohort_means(detail))
