@@ -28,15 +28,16 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows as the SQL gives over the warehouse folder."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """The same columns, types and rows as the SQL gives over the folder; returns how many rows."""
     with connect(folder) as database:
         expected = database.sql(sql)
         types = (str(column_type).lower() for column_type in expected.types)
-        assert result.dtypes == [
-            (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)
-        ]
-        assert_rows(result, expected.fetchall())
+        columns = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
+        assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

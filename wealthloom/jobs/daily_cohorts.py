@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wealthloom.domain import COHORT, STANDARD_COHORTS, Cohort, Period
 from wealthloom.functions.cohorts import in_cohorts
@@ -85,12 +85,12 @@ def export_detail(
     carried = saved.where(~scope.covers_row()).join(overlapping, list(split_by), "left_semi")
     outdated = saved.where(scope.covers_row()).select(*split_by).distinct()
     export.replace_slices(rows.unionByName(materialize(carried)), materialize(outdated))
-    return export.read(DETAIL_SCHEMA).where(scope.covers_row())
+    return saved_detail(warehouse.spark, output, scope)
 
 
-def saved_detail(warehouse: Warehouse, output: str, scope: Scope) -> DataFrame:
+def saved_detail(spark: SparkSession, output: str, scope: Scope) -> DataFrame:
     """Retrieve the saved detail rows of some cohorts and days, reading only their folders."""
-    return CsvExport(warehouse.spark, output, DETAIL).read(DETAIL_SCHEMA).where(scope.covers_row())
+    return CsvExport(spark, output, DETAIL).read(DETAIL_SCHEMA).where(scope.covers_row())
 
 
 def _check_split(split_by: Sequence[str]) -> None:

@@ -29,8 +29,9 @@ def weight_vectors(records: DataFrame) -> DataFrame:
 def learn_clusters(records: DataFrame, output: str, groups: int = 8, seed: int = 0) -> DataFrame:
     """Cluster the snapshots with k-means and save the centres for use on later ones."""
     vectors = materialize(weight_vectors(records))
-    centres = []
-    if not vectors.isEmpty():
+    # With no more distinct mixes than groups, each mix is its own centre.
+    centres = sorted(row.weights for row in vectors.select("weights").distinct().take(groups + 1))
+    if len(centres) > groups:
         features = vectors.select(array_to_vector(F.col("weights")).alias("features"))
         model = KMeans(k=groups, seed=seed).fit(features)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())

@@ -19,11 +19,18 @@ from wealthloom.sources.filesystem import SUCCESS_MARKER, WHOLE_FOLDER, Location
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The reader detects line endings itself. By default Spark would write only milliseconds.
+_CSV_OUTPUT = {
+    **_CSV_DIALECT,
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 # Null is written as nothing and empty text as "". The reader keeps them apart only if its
 # null marker is something else, so it gets a code point that Unicode reserves as no character.
 _NO_CHARACTER = chr(0xFFFF)
@@ -77,7 +84,7 @@ class CsvExport(Export):
 
     def save(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Replace the whole export with ``rows``."""
-        _writer(rows, split_by).options(**WHOLE_FOLDER, **_CSV_DIALECT).csv(self.path)
+        _writer(rows, split_by).options(**WHOLE_FOLDER, **_CSV_OUTPUT).csv(self.path)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Replace the slices that ``rows`` fall in or ``slices`` lists, and no others.
@@ -91,7 +98,7 @@ class CsvExport(Export):
             raise ValueError(f"{self.path} is split by {existing}, not by {split_by}")
         header = ",".join(name for name in rows.columns if name not in split_by)
         with cached(rows):
-            self._overwrite_slices(rows, split_by, _CSV_DIALECT)
+            self._overwrite_slices(rows, split_by, _CSV_OUTPUT)
             empty = slices.join(rows.select(*split_by).distinct(), split_by, "left_anti")
             self._overwrite_slices(empty.withColumn("line", F.lit(header)), split_by, {"sep": "\t"})
 

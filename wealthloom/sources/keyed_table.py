@@ -20,7 +20,7 @@ _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
     """The table at ``path``, with rows of ``schema`` that are replaced by ``key``.
 

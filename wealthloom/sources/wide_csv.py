@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from wealthloom.domain import Cohort
 from wealthloom.functions.cohorts import cohort_array
@@ -17,7 +17,7 @@ class WideCsv:
     def __init__(self, export: CsvExport, index: StructField, cell: StructField):
         headings = export.headings()[1:]
         self.cohorts = [Cohort.from_label(heading) for heading in headings]
-        self._index, self._cell = index.name, cell.name
+        self._index, self._cell, self._cell_type = index.name, cell.name, cell.dataType
         cells = [StructField(name, cell.dataType) for name in _distinct_names(headings)]
         self._rows = export.read(StructType([index, *cells]))
 
@@ -28,11 +28,11 @@ class WideCsv:
     def long(self) -> DataFrame:
         """``(index, strategy, risk_level, cell)`` for every cell that is not blank."""
         names = [f"cell_{position}" for position in range(len(self.cohorts))]
-        cells = F.posexplode(F.array(*names)).alias("column", self._cell)
+        cells = F.array(*names).cast(ArrayType(self._cell_type))
         return (
             self._rows.toDF(self._index, *names)
-            .select(self._index, cells)
-            .where(F.col(self._cell).isNotNull())
+            .select(self._index, F.posexplode(cells).alias("column", self._cell))
+            .where(F.col(self._cell).cast("string") != "")
             .withColumn("cohort", cohort_array(self.cohorts)[F.col("column")])
             .select(self._index, "cohort.*", self._cell)
         )
