@@ -45,6 +45,7 @@ def export_roster(
     """Save the members whose history starts by the cutoff; by default, of all cohorts."""
     lines = warehouse["fixed_roster_lines"]
     if cohorts is None:
+        # These become the file's column names, so the plan cannot be built without them.
         headed = cohort_columns(lines).select(*COHORT).distinct()
         cohorts = sorted(Cohort(*row) for row in headed.collect())
     members = eligible_members(

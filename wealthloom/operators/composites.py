@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wealthloom.domain import COHORT, Cohort, Period
 from wealthloom.functions.dates import in_period, month_start
 from wealthloom.functions.numbers import compounded, growth, is_finite
-from wealthloom.operators.master import id_pairs
+from wealthloom.operators.master import id_pairs, known_ids
 from wealthloom.operators.matrices import cohort_days
 from wealthloom.operators.returns import first_return_date, fold_weekends, to_daily_returns
 
@@ -29,15 +29,14 @@ def excluded_members(
     listings: DataFrame, cumulative_returns: DataFrame, portfolios: DataFrame, cutoff: date
 ) -> DataFrame:
     """The other roster members, each with the ``reason`` that keeps it out of the composite."""
-    known = portfolios.select("external_id", F.lit(True).alias("known")).distinct()
     reason = (
-        F.when(F.col("known").isNull(), "unknown id")
+        F.when(F.col("is_known").isNull(), "unknown id")
         .when(F.col("first_dt").isNull(), "no returns")
         .when(F.col("first_dt") > cutoff, "starts after cutoff")
     )
     return (
         listings.distinct()
-        .join(known, "external_id", "left")
+        .join(known_ids(portfolios, "external_id"), "external_id", "left")
         .join(first_return_date(cumulative_returns, portfolios), "external_id", "left")
         .select(*COHORT, "external_id", reason.alias("reason"), "first_dt")
         .where(F.col("reason").isNotNull())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wealthloom.functions.dates import week_start
 from wealthloom.functions.numbers import no_money
-from wealthloom.operators.master import id_pairs
+from wealthloom.operators.master import id_pairs, known_ids
 
 WEALTH = "Wealth"
 DEPOSIT = "Deposit"
@@ -91,19 +91,20 @@ def undeliverable_transactions(
     transactions: DataFrame, portfolios: DataFrame, business_line: str = WEALTH
 ) -> DataFrame:
     """Per portfolio, what ``enriched_transactions`` leaves out, and for which ``reason``."""
-    booked = (
-        once_each(booked_under(transactions, business_line).select(*FLOW_COLUMNS))
-        .groupBy("portfolio_id")
-        .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount"))
+    left_out = (
+        booked_under(transactions, business_line)
+        .select(*FLOW_COLUMNS)
+        .join(id_pairs(portfolios), "portfolio_id", "left_anti")
     )
-    master = portfolios.groupBy("portfolio_id").agg(F.count("external_id").alias("mapped_rows"))
     reason = (
         F.when(F.col("portfolio_id").isNull(), "no portfolio id")
-        .when(F.col("mapped_rows").isNull(), "unknown portfolio")
-        .when(F.col("mapped_rows") == 0, "no external id")
+        .when(F.col("is_known"), "no external id")
+        .otherwise("unknown portfolio")
     )
     return (
-        booked.join(master, "portfolio_id", "left")
+        once_each(left_out)
+        .groupBy("portfolio_id")
+        .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount"))
+        .join(known_ids(portfolios, "portfolio_id"), "portfolio_id", "left")
         .select("portfolio_id", reason.alias("reason"), "transaction_count", "total_amount")
-        .where(F.col("reason").isNotNull())
     )

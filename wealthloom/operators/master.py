@@ -25,6 +25,11 @@ def portfolio_cohorts(portfolios: DataFrame) -> DataFrame:
     return distinct_attributes(portfolios, *COHORT)
 
 
+def known_ids(portfolios: DataFrame, column: str) -> DataFrame:
+    """The distinct values of an id column with ``is_known``, which a left join leaves null."""
+    return portfolios.select(column).distinct().withColumn("is_known", F.lit(True))
+
+
 def portfolio_info(portfolios: DataFrame, ids: DataFrame) -> DataFrame:
     """Every master row of the portfolios in ``ids``, as often as it is stored."""
     return portfolios.join(ids, "portfolio_id", "left_semi")

@@ -9,7 +9,7 @@ from wealthloom.domain import COHORT, PORTFOLIO_DAY
 from wealthloom.functions.dates import month_start
 from wealthloom.functions.numbers import is_finite
 from wealthloom.operators.ledger import DEPOSIT, WITHDRAWAL, is_type
-from wealthloom.operators.master import id_pairs, portfolio_cohorts
+from wealthloom.operators.master import id_pairs, known_ids, portfolio_cohorts
 from wealthloom.operators.performance import levels
 from wealthloom.operators.series import by_day, finite_returns, known_navs, twr_per_day
 from wealthloom.operators.skew import exact_medians
@@ -72,11 +72,10 @@ def _ledger_defects(transactions: DataFrame, portfolios: DataFrame) -> DataFrame
             F.count_if("wrong_sign").alias("wrong_signs"),
         )
     )
-    known = portfolios.select("portfolio_id", F.lit(True).alias("known")).distinct()
     return _failures(
-        per_portfolio.join(known, "portfolio_id", "left"),
+        per_portfolio.join(known_ids(portfolios, "portfolio_id"), "portfolio_id", "left"),
         transactions_repeated=F.col("copies"),
-        transactions_orphaned=F.when(F.col("known").isNull(), F.col("bookings")),
+        transactions_orphaned=F.when(F.col("is_known").isNull(), F.col("bookings")),
         transactions_wrong_sign=F.col("wrong_signs"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import days_through
-from wealthloom.functions.numbers import finite
+from wealthloom.functions.numbers import finite, is_finite
 from wealthloom.operators.day_sets import pack_days, runs
 
 
@@ -26,15 +26,10 @@ def twr_per_day(cumulative_returns: DataFrame) -> DataFrame:
     return cumulative_returns.groupBy(*PORTFOLIO_DAY).agg(F.max(finite(F.col("twr"))).alias("twr"))
 
 
-def return_per_day(daily_returns: DataFrame) -> DataFrame:
-    """``(portfolio_id, dt, daily_return)`` once per day, with non-finite values as null."""
-    value = F.max(finite(F.col("daily_return"))).alias("daily_return")
-    return daily_returns.groupBy(*PORTFOLIO_DAY).agg(value)
-
-
 def finite_returns(daily_returns: DataFrame) -> DataFrame:
-    """``return_per_day`` without the days that have no usable value."""
-    return return_per_day(daily_returns).where(F.col("daily_return").isNotNull())
+    """``(portfolio_id, dt, daily_return)`` once for each day with a finite value."""
+    days = daily_returns.where(is_finite("daily_return")).groupBy(*PORTFOLIO_DAY)
+    return days.agg(F.max("daily_return").alias("daily_return"))
 
 
 def nav_per_day(navs: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ LEFT JOIN that_day USING (portfolio_id)
 """
 
 
-def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
+def client_overview(spark: SparkSession, folder: str) -> DataFrame:
     """A year-end overview of each wealth client's portfolios, drawn from all six core tables."""
     parameters = {"as_of": YEAR.end, "business_line": WEALTH}
     return run_sql(Warehouse(spark, folder), CLIENT_OVERVIEW, parameters)

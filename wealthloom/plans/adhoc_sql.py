@@ -13,7 +13,7 @@ WHERE transaction_dt <= DATE '2023-12-31'
 GROUP BY 1, 2, 3
 """
 
-ADHOC_SQL_SQL = """
+CLIENT_OVERVIEW_SQL = """
 SELECT DISTINCT
     account_id,
     portfolio_id,

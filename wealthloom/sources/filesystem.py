@@ -31,6 +31,10 @@ class Location:
         """Whether this is a single file; an error if nothing is here."""
         return self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

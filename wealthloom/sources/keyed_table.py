@@ -16,17 +16,22 @@ from pyspark.sql.types import StructType
 from wealthloom.sources.exports import ParquetExport
 from wealthloom.sources.filesystem import Location
 
+_BOOKKEEPING = ("_version", "_deleted")
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
+_CHANGES_WORTH_A_SNAPSHOT = 0.25
 
 
 @dataclass
 class KeyedTable:
     """The table at ``path``, with rows of ``schema`` that are replaced by ``key``.
 
-    Every ``snapshot_every`` versions the whole state is saved, so a read never merges more
-    changes than that. Nothing is deleted: folders older than the latest snapshot are no
-    longer read and can be expired by the storage's retention rules.
+    Without a key, rows are only ever appended. Versions count up from 0 without gaps.
+
+    Every ``snapshot_every`` versions the changes are folded into a snapshot, provided they
+    have grown to a fair part of the table; a large table is thus not rewritten for a trickle.
+    Nothing is deleted: folders older than the latest snapshot are no longer read and can be
+    left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -48,7 +53,7 @@ class KeyedTable:
         """Replace the keys that occur in ``rows``; a row matching ``delete_where`` is not kept."""
         deleted = F.lit(False) if delete_where is None else delete_where
         self._folder(_CHANGES, version).write(self._stamped(rows, version, deleted))
-        if version - (self._latest(_SNAPSHOTS) or 0) >= self.snapshot_every:
+        if version and version % self.snapshot_every == 0 and self._has_outgrown_base():
             state = self._stamped(self.read(), version, F.lit(False))
             self._folder(_SNAPSHOTS, version).write(state)
 
@@ -59,18 +64,29 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing this state after later changes."""
-        latest = self.latest_version()
-        if latest is None:
-            return self.spark.createDataFrame([], self.schema)
-        snapshot = self._latest(_SNAPSHOTS)
-        state = self._scan(_SNAPSHOTS, [snapshot]) if snapshot else self._scan(_CHANGES, [0])
-        if later := range((snapshot or 0) + 1, latest + 1):
-            state = self._apply(state, self._scan(_CHANGES, later))
-        return state.where(~F.col("_deleted")).drop("_version", "_deleted")
+        if not (folders := self._current_folders()):
+            return self._stamped(self.spark.range(0), 0, F.lit(False)).drop(*_BOOKKEEPING)
+        base, *changes = folders
+        if changes and self.key:
+            state = self._apply(self._scan(base), self._scan(*changes))
+        else:
+            state = self._scan(*folders)
+        return state.where(~F.col("_deleted")).drop(*_BOOKKEEPING)
 
     def changed_keys(self, version: int) -> DataFrame:
         """The keys that one version replaced or deleted."""
-        return self._scan(_CHANGES, [version]).select(*self.key)
+        return self._scan(self._folder(_CHANGES, version)).select(*self.key)
+
+    def _current_folders(self) -> list[ParquetExport]:
+        """The latest snapshot, if there is one, and all changes after it."""
+        snapshot = self._latest(_SNAPSHOTS)
+        base = [] if snapshot is None else [self._folder(_SNAPSHOTS, snapshot)]
+        versions = range(0 if snapshot is None else snapshot + 1, self.next_version())
+        return base + [self._folder(_CHANGES, version) for version in versions]
+
+    def _has_outgrown_base(self) -> bool:
+        base, *changes = (Location(self.spark, part.path).size() for part in self._current_folders())
+        return sum(changes) >= _CHANGES_WORTH_A_SNAPSHOT * base
 
     def _apply(self, state: DataFrame, changes: DataFrame) -> DataFrame:
         """Only the changes are ranked; the much larger state just passes an anti join."""
@@ -80,6 +96,7 @@ class KeyedTable:
         return state.join(changes, same_key, "left_anti").unionByName(newest.drop("_rank"))
 
     def _stamped(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
+        """The rows in stored form: other columns are dropped, and missing ones are null."""
         stamped = rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
         return stamped.to(StructType.fromDDL(self._stored_schema))
 
@@ -87,9 +104,9 @@ class KeyedTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, _version bigint, _deleted boolean"
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        paths = [self._folder(kind, version).path for version in versions]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+    def _scan(self, *folders: ParquetExport) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _folder(self, kind: str, version: int) -> ParquetExport:
         return ParquetExport(self.spark, self.path, f"{kind}/{version:010d}")

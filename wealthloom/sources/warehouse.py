@@ -10,6 +10,9 @@ from wealthloom.sources.filesystem import Location
 from wealthloom.sources.landing import LANDING_READERS, read_allocation_files
 from wealthloom.sources.schemas import SCHEMAS
 
+# A backlog is worked off in batches of bounded size, so a stop loses little.
+_DEFAULT_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30)}
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared columns and types."""
@@ -27,7 +30,7 @@ class Warehouse:
     spark: SparkSession
     folder: str
     landing: Mapping[str, str] = field(default_factory=dict)
-    stream_options: Mapping[str, str] = field(default_factory=dict)
+    stream_options: Mapping[str, str] = field(default_factory=_DEFAULT_STREAM_OPTIONS.copy)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The whole table, read with its declared schema."""

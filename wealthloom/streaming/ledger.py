@@ -20,7 +20,7 @@ class TransactionFeed(StreamJob):
 
     name = "transaction_feed"
     schema = f"{SCHEMAS['transactions']}, external_id string"
-    key = ("transaction_id", "external_id")
+    key = ()
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse, output: str, business_line: str = ledger.WEALTH):
