@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -89,3 +90,21 @@ def test_reads_start_from_the_latest_snapshot(table):
     assert_rows(table.read(), [("latest", 4), *((f"v{version}", 0) for version in range(5))])
     folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
     assert folders == {"snapshots/0000000003", "changes/0000000004"}
+    assert_rows(table.read(before=3).where("name = 'latest'"), [("latest", 2)])
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_changes(table):
+    table.upsert(0, frame(table, *((f"row {number}", number) for number in range(20_000))))
+    for version in range(1, 4):
+        table.upsert(version, frame(table, ("row 0", version)))
+
+    assert not Path(table.path, "snapshots").exists()
+
+
+def test_a_table_without_a_key_keeps_everything(table):
+    log = replace(table, key=())
+    for version in range(4):
+        log.upsert(version, frame(log, ("same", version)))
+
+    assert_rows(log.read(), [("same", version) for version in range(4)])
+    assert_rows(log.read_version(3), [("same", 3)])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wealthloom.domain import Period
 from wealthloom.functions.dates import days_through, in_period, week_start
 from wealthloom.models.regression import MODEL, SCORES
-from wealthloom.operators.ledger import DEPOSIT, is_type, once_each
+from wealthloom.operators.ledger import DEPOSIT, is_type
 from wealthloom.scratch import materialize
 from wealthloom.sources.exports import CsvExport
 
@@ -36,7 +36,7 @@ def weekly_examples(transactions: DataFrame, mondays: Period) -> DataFrame:
     deposits = transactions.where(is_type(DEPOSIT)).select(
         "transaction_id", "portfolio_id", "transaction_dt"
     )
-    days = once_each(deposits.dropna()).groupBy("portfolio_id", "transaction_dt").count()
+    days = deposits.dropna().distinct().groupBy("portfolio_id", "transaction_dt").count()
     weeks = (
         _week_grid(days, mondays)
         .join(_weekly_signals(days), list(_WEEK), "left")

@@ -8,6 +8,7 @@ from wealthloom.functions.cohorts import cohort_label
 from wealthloom.functions.numbers import array_sum
 from wealthloom.operators.allocations import SNAPSHOT, top_level
 from wealthloom.operators.master import portfolio_cohorts, resolve_portfolio_ids
+from wealthloom.scratch import materialize
 
 
 def class_totals(records: DataFrame) -> DataFrame:
@@ -47,8 +48,10 @@ def drift_from_model(
 
     ``model_labels`` gives each cohort's ``label`` the ``external_id`` of its model.
     """
+    # Known to be few, the models are broadcast: no payload is shuffled, and no cohort gathered.
     models = resolve_portfolio_ids(model_labels, portfolios).select("label", "portfolio_id")
-    targets = (
+    models = materialize(models)
+    targets = materialize(
         class_weights(class_totals(records.join(models, "portfolio_id", "left_semi")))
         .join(models, "portfolio_id")
         .withColumnsRenamed({"portfolio_id": "model_portfolio_id", "weights": "model_weights"})

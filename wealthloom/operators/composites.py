@@ -55,10 +55,8 @@ def composite_returns(
     # further shuffle or sort of it, and nothing has to be broadcast.
     holders = members.join(id_pairs(portfolios), "external_id").hint("shuffle_hash")
     history = cumulative_returns.where(F.col("dt") <= period.end + _WEEKEND)
-    # Catalyst moves a semi join below the window, so only members' series get sorted.
-    daily = to_daily_returns(history).join(holders, "portfolio_id", "left_semi")
     return (
-        fold_weekends(daily)
+        fold_weekends(to_daily_returns(history, holders))
         .where(in_period("dt", period))
         .join(holders, "portfolio_id")
         .groupBy("dt", *COHORT)

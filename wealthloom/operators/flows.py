@@ -108,7 +108,10 @@ def daily_deposits(flows: DataFrame) -> DataFrame:
 
 
 def deposit_bursts(days: DataFrame, max_pause_days: int = 3, min_deposits: int = 3) -> DataFrame:
-    """Runs of ``daily_deposits`` in close succession, a sign of a top-up split into pieces."""
+    """Runs of ``daily_deposits`` in close succession, a sign of a top-up split into pieces.
+
+    A day may come in several rows; with no pause between them, they fall in the same run.
+    """
     pause = F.datediff("dt", F.lag("dt").over(by_day()))
     return (
         days.withColumn("starts_burst", pause > max_pause_days)

@@ -23,21 +23,10 @@ def total_of(transaction_type: str) -> Column:
     return F.sum(F.when(is_type(transaction_type), F.col("amount")).otherwise(no_money()))
 
 
-def once_each(transactions: DataFrame) -> DataFrame:
-    """Merge the copies of a transaction.
-
-    Copies agree in every column, so in a batch ``distinct`` does it with a hash aggregate.
-    A stream has to remember what it has seen, and the id alone keeps that state small.
-    """
-    if transactions.isStreaming:
-        return transactions.dropDuplicates(["transaction_id"])
-    return transactions.distinct()
-
-
 def cash_flows(transactions: DataFrame) -> DataFrame:
     """Deposits and withdrawals that have a portfolio, a date and an amount, once each."""
     flows = transactions.where(is_type(DEPOSIT, WITHDRAWAL))
-    return once_each(flows.select(*FLOW_COLUMNS, "transaction_type").dropna())
+    return flows.select(*FLOW_COLUMNS, "transaction_type").dropna().distinct()
 
 
 def weekly_flows(transactions: DataFrame) -> DataFrame:
@@ -46,7 +35,8 @@ def weekly_flows(transactions: DataFrame) -> DataFrame:
     week = week_start("transaction_dt")
     is_late = F.col("loaded_at").cast("date") > F.date_add(week, 7)
     return (
-        once_each(flows.dropna(subset=["transaction_dt", "amount"]))
+        flows.dropna(subset=["transaction_dt", "amount"])
+        .distinct()
         .groupBy(week.alias("week_start"), "business_line")
         .agg(
             F.count("*").alias("flow_count"),
@@ -91,20 +81,18 @@ def undeliverable_transactions(
     transactions: DataFrame, portfolios: DataFrame, business_line: str = WEALTH
 ) -> DataFrame:
     """Per portfolio, what ``enriched_transactions`` leaves out, and for which ``reason``."""
-    left_out = (
-        booked_under(transactions, business_line)
-        .select(*FLOW_COLUMNS)
-        .join(id_pairs(portfolios), "portfolio_id", "left_anti")
-    )
     reason = (
         F.when(F.col("portfolio_id").isNull(), "no portfolio id")
         .when(F.col("is_known"), "no external id")
         .otherwise("unknown portfolio")
     )
     return (
-        once_each(left_out)
+        booked_under(transactions, business_line)
+        .select(*FLOW_COLUMNS)
+        .distinct()
         .groupBy("portfolio_id")
         .agg(F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount"))
+        .join(id_pairs(portfolios), "portfolio_id", "left_anti")
         .join(known_ids(portfolios, "portfolio_id"), "portfolio_id", "left")
         .select("portfolio_id", reason.alias("reason"), "transaction_count", "total_amount")
     )

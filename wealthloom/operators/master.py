@@ -50,5 +50,5 @@ def resolve_external_ids(labels: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 def _resolve(labels: DataFrame, portfolios: DataFrame, given: str, wanted: str) -> DataFrame:
     labels = labels.drop(wanted)
-    matches = labels.join(portfolios.select(given, wanted), given)
-    return matches.groupBy(*labels.columns).agg(F.min(wanted).alias(wanted))
+    smallest = portfolios.groupBy(given).agg(F.min(wanted).alias(wanted))
+    return labels.join(smallest, given).select(*labels.columns, wanted)

@@ -48,12 +48,16 @@ def first_return_date(cumulative_returns: DataFrame, portfolios: DataFrame) -> D
     return mapped.groupBy("external_id").agg(F.min("first_dt").alias("first_dt"))
 
 
-def to_daily_returns(cumulative_returns: DataFrame) -> DataFrame:
+def to_daily_returns(cumulative_returns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The return since each portfolio's preceding row, however many days back that is.
 
-    A null, or a loss of everything or more, drops its own row and the next one.
+    A null, or a loss of everything or more, drops its own row and the next one. Given ``ids``,
+    other portfolios are left out before their series are sorted.
     """
-    steps = twr_per_day(cumulative_returns).select(
+    history = twr_per_day(cumulative_returns)
+    if ids is not None:
+        history = history.join(ids, "portfolio_id", "left_semi")
+    steps = history.select(
         *PORTFOLIO_DAY,
         F.lag("dt").over(by_day()).alias("previous_dt"),
         _step_return().alias("daily_return"),

@@ -59,7 +59,7 @@ def weekly_activity(
     """Per portfolio, bank account and Monday (``week``), what that report is the first to see.
 
     All earlier history goes into the period's first Monday. With ``as_known_then``, a report
-    sees only the rows loaded by its own day. Works on a stream as well.
+    sees only the rows loaded by its own day.
     """
     mondays = period.monday_to_monday()
     visible_from = F.col("transaction_dt")
@@ -75,15 +75,20 @@ def weekly_activity(
             *CASH_ACCOUNT,
             F.greatest(monday_on_or_after(visible_from), F.lit(mondays.start)).alias("week"),
             F.when(is_flow, F.col("transaction_id")).alias("flow_id"),
-            F.when(is_flow, F.col("amount")).otherwise(no_money()).alias("amount"),
-            F.when(is_type(DEPOSIT), F.col("transaction_dt")).alias("deposit_dt"),
+            F.when(is_flow, F.col("amount")).otherwise(no_money()).alias("net_deposit"),
+            F.when(is_type(DEPOSIT), F.col("transaction_dt")).alias("first_deposit_date"),
         )
         .distinct()
     )
-    return entries.groupBy(*CASH_ACCOUNT, "week").agg(
-        F.min("deposit_dt").alias("first_deposit_date"),
-        F.max("deposit_dt").alias("latest_deposit_date"),
-        F.sum("amount").alias("net_deposit"),
+    return combine_activity(entries.withColumn("latest_deposit_date", F.col("first_deposit_date")))
+
+
+def combine_activity(parts: DataFrame) -> DataFrame:
+    """One ``weekly_activity`` from that of several disjoint parts of the ledger."""
+    return parts.groupBy(*CASH_ACCOUNT, "week").agg(
+        F.min("first_deposit_date").alias("first_deposit_date"),
+        F.max("latest_deposit_date").alias("latest_deposit_date"),
+        F.sum("net_deposit").alias("net_deposit"),
     )
 
 

@@ -10,7 +10,7 @@ from wealthloom.operators import composites
 from wealthloom.operators.daily_cohorts import cohort_means
 from wealthloom.operators.rosters import fixed_listings
 from wealthloom.plans.settings import COMPOSITE_CUTOFF, COMPOSITE_PERIOD, DAILY_ROSTER_PERIOD
-from wealthloom.scratch import new_folder
+from wealthloom.scratch import materialize, new_folder
 from wealthloom.sources.warehouse import Warehouse
 
 
@@ -54,7 +54,7 @@ def composite_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each composite's weekday returns, with the number of portfolios behind each of them."""
     tables = Warehouse(spark, folder)
     return composites.composite_returns(
-        eligible_members(spark, folder),
+        materialize(eligible_members(spark, folder)),
         tables["cumulative_returns"],
         tables["portfolios"],
         COMPOSITE_PERIOD,

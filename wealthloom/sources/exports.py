@@ -63,9 +63,13 @@ class ParquetExport(Export):
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and return it as saved."""
-        rows.write.mode("overwrite").options(**WHOLE_FOLDER).parquet(self.path)
+        self.save(rows)
         return self.read(rows.schema)
 
+    def save(self, rows: DataFrame) -> None:
+        """Replace the table with ``rows``."""
+        rows.write.mode("overwrite").options(**WHOLE_FOLDER).parquet(self.path)
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The saved rows."""
         return self.spark.read.schema(schema).parquet(self.path)

@@ -6,6 +6,7 @@ version again finishes the job. For every key, readers see the rows of the lates
 that mentions it.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,6 @@ from pyspark.sql.types import StructType
 from wealthloom.sources.exports import ParquetExport
 from wealthloom.sources.filesystem import Location
 
-_BOOKKEEPING = ("_version", "_deleted")
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 _CHANGES_WORTH_A_SNAPSHOT = 0.25
@@ -30,14 +30,13 @@ class KeyedTable:
 
     Every ``snapshot_every`` versions the changes are folded into a snapshot, provided they
     have grown to a fair part of the table; a large table is thus not rewritten for a trickle.
-    Nothing is deleted: folders older than the latest snapshot are no longer read and can be
-    left to the storage's retention rules.
+    Nothing is deleted: superseded folders are left to the storage's retention rules.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
+    key: Sequence[str] = ()
     snapshot_every: int = 20
 
     def latest_version(self) -> int | None:
@@ -50,68 +49,70 @@ class KeyedTable:
         return 0 if latest is None else latest + 1
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Replace the keys that occur in ``rows``; a row matching ``delete_where`` is not kept."""
+        """Replace the keys that occur in ``rows``; a row matching ``delete_where`` is not kept.
+
+        Columns that the table lacks are dropped, and those that ``rows`` lack are null.
+        """
         deleted = F.lit(False) if delete_where is None else delete_where
-        self._folder(_CHANGES, version).write(self._stamped(rows, version, deleted))
-        if version and version % self.snapshot_every == 0 and self._has_outgrown_base():
-            state = self._stamped(self.read(), version, F.lit(False))
-            self._folder(_SNAPSHOTS, version).write(state)
+        stamped = rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
+        self._folder(_CHANGES, version).save(stamped.to(self._stored_schema()))
+        if version and version % self.snapshot_every == 0 and self._has_outgrown_base(version):
+            self._folder(_SNAPSHOTS, version).save(self._state(version).where("NOT _deleted"))
 
     def replace_keys(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
         """Replace everything stored under ``keys`` by ``rows``, which may leave a key empty."""
         both = rows.unionByName(keys.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
         self.upsert(version, both, delete_where=F.col("_marker").isNotNull())
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this state after later changes."""
-        if not (folders := self._current_folders()):
-            return self._stamped(self.spark.range(0), 0, F.lit(False)).drop(*_BOOKKEEPING)
-        base, *changes = folders
-        if changes and self.key:
-            state = self._apply(self._scan(base), self._scan(*changes))
-        else:
-            state = self._scan(*folders)
-        return state.where(~F.col("_deleted")).drop(*_BOOKKEEPING)
-
-    def changed_keys(self, version: int) -> DataFrame:
-        """The keys that one version replaced or deleted."""
-        return self._scan(self._folder(_CHANGES, version)).select(*self.key)
-
-    def _current_folders(self) -> list[ParquetExport]:
-        """The latest snapshot, if there is one, and all changes after it."""
-        snapshot = self._latest(_SNAPSHOTS)
-        base = [] if snapshot is None else [self._folder(_SNAPSHOTS, snapshot)]
-        versions = range(0 if snapshot is None else snapshot + 1, self.next_version())
-        return base + [self._folder(_CHANGES, version) for version in versions]
-
-    def _has_outgrown_base(self) -> bool:
-        base, *changes = (Location(self.spark, part.path).size() for part in self._current_folders())
-        return sum(changes) >= _CHANGES_WORTH_A_SNAPSHOT * base
-
-    def _apply(self, state: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only the changes are ranked; the much larger state just passes an anti join."""
-        same_key = [state[name].eqNullSafe(changes[name]) for name in self.key]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows now, or just ``before`` a version. Later changes do not alter the result."""
+        return _visible(self._state((self.next_version() if before is None else before) - 1))
+
+    def read_version(self, version: int) -> DataFrame:
+        """Only the rows that one version wrote."""
+        return _visible(self._scan([self._folder(_CHANGES, version)]))
+
+    def _state(self, version: int) -> DataFrame:
+        folders = self._folders(version)
+        if len(folders) < 2 or not self.key:
+            return self._scan(folders)
+        # Only the changes are ranked; the much larger base just passes an anti join.
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         newest = changes.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
-        return state.join(changes, same_key, "left_anti").unionByName(newest.drop("_rank"))
+        return base.join(changes, same_key, "left_anti").unionByName(newest.drop("_rank"))
 
-    def _stamped(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
-        """The rows in stored form: other columns are dropped, and missing ones are null."""
-        stamped = rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
-        return stamped.to(StructType.fromDDL(self._stored_schema))
+    def _folders(self, version: int) -> list[ParquetExport]:
+        """What makes up a version: the last snapshot up to it, if any, and the changes since."""
+        snapshot = self._latest(_SNAPSHOTS, version)
+        base = [] if snapshot is None else [self._folder(_SNAPSHOTS, snapshot)]
+        since = range(0 if snapshot is None else snapshot + 1, version + 1)
+        return base + [self._folder(_CHANGES, change) for change in since]
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, _version bigint, _deleted boolean"
+    def _has_outgrown_base(self, version: int) -> bool:
+        base, *changes = (Location(self.spark, part.path).size() for part in self._folders(version))
+        return sum(changes) >= _CHANGES_WORTH_A_SNAPSHOT * base
 
-    def _scan(self, *folders: ParquetExport) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema)
-        return reader.parquet(*(folder.path for folder in folders))
+    def _latest(self, kind: str, at_most: float = math.inf) -> int | None:
+        names = Location(self.spark, f"{self.path}/{kind}").child_names()
+        for version in sorted((int(name) for name in names if name.isdigit()), reverse=True):
+            if version <= at_most and self._folder(kind, version).is_complete():
+                return version
+        return None
 
     def _folder(self, kind: str, version: int) -> ParquetExport:
         return ParquetExport(self.spark, self.path, f"{kind}/{version:010d}")
 
-    def _latest(self, kind: str) -> int | None:
-        names = Location(self.spark, f"{self.path}/{kind}").child_names()
-        versions = sorted((int(name) for name in names if name.isdigit()), reverse=True)
-        return next((v for v in versions if self._folder(kind, v).is_complete()), None)
+    def _scan(self, folders: Sequence[ParquetExport]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).limit(0).to(self._stored_schema())
+        reader = self.spark.read.schema(self._stored_schema())
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, _version bigint, _deleted boolean").toNullable()
+
+
+def _visible(stored: DataFrame) -> DataFrame:
+    return stored.where("NOT _deleted").drop("_version", "_deleted")

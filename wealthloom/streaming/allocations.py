@@ -8,6 +8,7 @@ from wealthloom.jobs.allocations import quarantine_table
 from wealthloom.operators import deliveries
 from wealthloom.operators.allocations import one_row_per_class
 from wealthloom.operators.deliveries import DELIVERY_ORDER, DeliveryFormat
+from wealthloom.scratch import cached
 from wealthloom.sources.warehouse import Warehouse
 from wealthloom.streaming.job import StreamJob
 
@@ -25,7 +26,6 @@ class CurrentAllocations(StreamJob):
         "position int, classes array<struct<name: string, value: double>>"
     )
     key = ("portfolio_id",)
-    output_mode = "append"
 
     def __init__(
         self, warehouse: Warehouse, output: str, delivery_format: DeliveryFormat = DeliveryFormat()
@@ -40,15 +40,12 @@ class CurrentAllocations(StreamJob):
         return delivered.withColumn("classes", child_values(F.col("root"))).drop("payload", "root")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        delivered = self.staged(batch)
-        self.quarantine.upsert(version, deliveries.rejected(delivered))
-        newest = deliveries.superseding(
-            deliveries.usable(delivered),
-            self.table.read(),
-            self.key,
-            order=("snapshot_dt", *DELIVERY_ORDER),
-        )
-        self.table.upsert(version, newest)
+        order = ("snapshot_dt", *DELIVERY_ORDER)
+        with cached(batch) as delivered:
+            self.quarantine.upsert(version, deliveries.rejected(delivered))
+            candidates = deliveries.usable(delivered)
+            newest = deliveries.superseding(candidates, self.table.read(), self.key, order)
+            self.table.upsert(version, newest)
 
     def result(self) -> DataFrame:
         reports = self.table.read().select("portfolio_id", "snapshot_dt", "classes")

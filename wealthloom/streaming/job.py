@@ -1,26 +1,37 @@
 """What all streaming jobs share: starting, resuming, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wealthloom.sources.exports import ParquetExport
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
 
-# State without a watermark only grows. RocksDB keeps it off the heap, and with a changelog
-# a batch uploads only what it changed. Counting its rows would cost a lookup per write.
-# A session's own choices take precedence.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+
+class Logged(NamedTuple):
+    """The rows that ``earlier`` batches wrote to a log, and the current batch's ``new`` ones."""
+
+    earlier: DataFrame
+    new: DataFrame
+
+    def history(self) -> DataFrame:
+        """All rows, flagged ``is_new``."""
+        earlier = self.earlier.withColumn("is_new", F.lit(False))
+        return earlier.unionByName(self.new.withColumn("is_new", F.lit(True)))
+
+    def is_touched(self, day: str) -> Column:
+        """Whether a date column has a value that it also has in the new rows.
+
+        There is at most one value per calendar day. As literals they let scans skip files.
+        """
+        days = self.new.agg(F.collect_set(day)).first()[0]
+        # As text they reach the JVM in one call; ``isin`` would make several for each day.
+        literals = ", ".join(f"DATE '{touched}'" for touched in days)
+        return F.expr(f"{day} IN ({literals})") if days else F.lit(False)
 
 
 class StreamJob(ABC):
@@ -32,8 +43,8 @@ class StreamJob(ABC):
 
     name: str
     schema: str
-    key: Sequence[str]
-    output_mode = "update"
+    key: Sequence[str] = ()
+    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse, output: str):
         self.warehouse = warehouse
@@ -46,17 +57,9 @@ class StreamJob(ABC):
         """The streaming plan whose batches go to ``store``."""
 
     def store(self, batch: DataFrame, version: int) -> None:
-        """Write one batch as that version of ``table``, after any other table of the job."""
+        """Write one batch as that version of ``table``, after anything else the job writes."""
         self.table.upsert(version, batch)
 
-    def staged(self, batch: DataFrame) -> DataFrame:
-        """The batch, computed once and saved, for a ``store`` that joins it or reads it twice.
-
-        What follows is then an ordinary query: planned from true sizes and executed adaptively,
-        which a stateful stream's own plan is not.
-        """
-        return ParquetExport(self.spark, self.folder, "staged_batch").write(batch)
-
     def result(self) -> DataFrame:
         """The job's output as of the last stored batch."""
         return self.table.read()
@@ -64,21 +67,26 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as ``5 minutes``, stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.changes()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._store_once)
+            .start()
         )
-        with _defaults(self.spark, _STATE_DEFAULTS):
-            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far and return the ``result``."""
         self.start().awaitTermination()
         return self.result()
 
+    def log(self, name: str, rows: DataFrame, version: int) -> Logged:
+        """Append a batch's rows to one of the job's logs; a replay takes the place of the first."""
+        log = KeyedTable(self.spark, f"{self.folder}/{name}", rows.schema.toDDL())
+        log.upsert(version, rows)
+        return Logged(log.read(before=version), log.read_version(version))
+
     def _store_once(self, batch: DataFrame, version: int) -> None:
         expected = self.table.next_version()
         if version == expected:
@@ -88,16 +96,3 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"the checkpoint and table in {self.folder} do not belong together")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

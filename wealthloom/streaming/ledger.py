@@ -1,42 +1,54 @@
 """Streams over the transaction ledger."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wealthloom.domain import PORTFOLIO_DAY, Period
+from wealthloom.domain import Period
 from wealthloom.operators import flows, ledger, topups
+from wealthloom.operators.ledger import DEPOSIT, WEALTH, WITHDRAWAL, is_type
 from wealthloom.operators.topups import TopupPolicy
-from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import Warehouse
 from wealthloom.streaming.job import StreamJob
 
 
-class TransactionFeed(StreamJob):
+class LedgerJob(StreamJob):
+    """A job that must count every transaction once, whichever batches its copies come in."""
+
+    def first_seen(self, batch: DataFrame, version: int) -> DataFrame:
+        """The batch's transactions that no earlier batch had, once each.
+
+        Copies share their ``loaded_at``, so only the ids of the same load days are looked up.
+        A stream's own ``dropDuplicates`` would keep every id in state for ever, and would not
+        merge a flood of copies before the shuffle.
+        """
+        ids = batch.select("transaction_id", F.col("loaded_at").cast("date").alias("load_day"))
+        seen = self.log("seen_ids", ids, version)
+        earlier = seen.earlier.where(seen.is_touched("load_day")).select("transaction_id")
+        return batch.distinct().join(earlier.distinct(), "transaction_id", "left_anti")
+
+
+class TransactionFeed(LedgerJob):
     """Appends each of a business line's transactions exactly once, with its external ids."""
 
     name = "transaction_feed"
     schema = f"{SCHEMAS['transactions']}, external_id string"
-    key = ()
-    output_mode = "append"
 
-    def __init__(self, warehouse: Warehouse, output: str, business_line: str = ledger.WEALTH):
+    def __init__(self, warehouse: Warehouse, output: str, business_line: str = WEALTH):
         super().__init__(warehouse, output)
         self.business_line = business_line
 
     def changes(self) -> DataFrame:
-        booked = ledger.booked_under(self.warehouse.stream("transactions"), self.business_line)
-        return ledger.once_each(booked)
+        return ledger.booked_under(self.warehouse.stream("transactions"), self.business_line)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        rows = ledger.with_external_ids(self.staged(batch), self.warehouse["portfolios"])
-        self.table.upsert(version, rows)
+        fresh = self.first_seen(batch, version)
+        self.table.upsert(version, ledger.with_external_ids(fresh, self.warehouse["portfolios"]))
 
 
-class WeeklyFlows(StreamJob):
+class WeeklyFlows(LedgerJob):
     """Keeps weekly deposit and withdrawal totals per business line."""
 
     name = "weekly_flows"
@@ -47,30 +59,37 @@ class WeeklyFlows(StreamJob):
     key = ("week_start", "business_line")
 
     def changes(self) -> DataFrame:
-        return ledger.weekly_flows(self.warehouse.stream("transactions"))
+        transactions = self.warehouse.stream("transactions").where(is_type(DEPOSIT, WITHDRAWAL))
+        return transactions.drop("portfolio_id", "bank_account", "memo")
+
+    def store(self, batch: DataFrame, version: int) -> None:
+        added = ledger.weekly_flows(self.first_seen(batch, version))
+        sums = (F.sum(name).alias(name) for name in added.drop(*self.key).columns)
+        totals = added.unionByName(self.table.read()).groupBy(*self.key).agg(*sums)
+        self.table.upsert(version, totals)
 
 
-class PortfolioRevisions(StreamJob):
+class PortfolioRevisions(LedgerJob):
     """A job in which a late booking can change or remove any of its portfolio's output rows.
 
-    Spark's state reduces the ledger to a few totals per portfolio and day or week. Those are
-    stored, and the output is derived anew from them for just the portfolios a batch touched.
+    Each batch is reduced to a few subtotals per portfolio, which are logged. The output is
+    then derived anew from all their subtotals, for just the portfolios that the batch touched.
     """
 
     key = ("portfolio_id",)
-    totals_schema: str
-    totals_key: Sequence[str]
 
     @abstractmethod
-    def derive(self, totals: DataFrame) -> DataFrame:
-        """The output rows of the portfolios whose complete totals are given."""
+    def subtotals(self, batch: DataFrame, version: int) -> DataFrame:
+        """What the batch adds, per portfolio and day or week."""
+
+    @abstractmethod
+    def derive(self, subtotals: DataFrame) -> DataFrame:
+        """The output rows of the portfolios whose subtotals from all batches are given."""
 
     def store(self, batch: DataFrame, version: int) -> None:
-        path = f"{self.folder}/totals"
-        totals = KeyedTable(self.spark, path, self.totals_schema, self.totals_key)
-        totals.upsert(version, batch)
-        touched = totals.changed_keys(version).select("portfolio_id").distinct()
-        rows = self.derive(totals.read().join(touched, "portfolio_id", "left_semi"))
+        logged = self.log("subtotals", self.subtotals(batch, version), version)
+        touched = logged.new.select("portfolio_id").distinct()
+        rows = self.derive(logged.history().join(touched, "portfolio_id", "left_semi"))
         self.table.replace_keys(version, touched, rows)
 
 
@@ -82,27 +101,26 @@ class DepositBursts(PortfolioRevisions):
         "portfolio_id string, first_dt date, last_dt date, "
         "deposit_count bigint, deposit_total decimal(28,2)"
     )
-    totals_schema = "portfolio_id string, dt date, deposit_count bigint, deposit_total decimal(28,2)"
-    totals_key = PORTFOLIO_DAY
 
     def changes(self) -> DataFrame:
-        deposits = self.warehouse.stream("transactions").where(ledger.is_type(ledger.DEPOSIT))
-        return flows.daily_deposits(ledger.cash_flows(deposits))
+        deposits = self.warehouse.stream("transactions").where(is_type(DEPOSIT))
+        return deposits.drop("bank_account", "business_line", "memo")
+
+    def subtotals(self, batch: DataFrame, version: int) -> DataFrame:
+        return flows.daily_deposits(ledger.cash_flows(self.first_seen(batch, version)))
 
-    def derive(self, totals: DataFrame) -> DataFrame:
-        return flows.deposit_bursts(totals)
+    def derive(self, subtotals: DataFrame) -> DataFrame:
+        return flows.deposit_bursts(subtotals)
 
 
 class TopupMonitor(PortfolioRevisions):
-    """Keeps the top-up report of every Monday in a period, revising weeks already reported."""
+    """Keeps the top-up report of every Monday in a period, revising weeks already reported.
+
+    Only bookings trigger a revision. Master data and NAVs are read as they stand at that time.
+    """
 
     name = "topup_monitor"
     schema = topups.REPORT_SCHEMA
-    totals_schema = (
-        "portfolio_id string, bank_account string, week date, "
-        "first_deposit_date date, latest_deposit_date date, net_deposit decimal(28,2)"
-    )
-    totals_key = (*topups.CASH_ACCOUNT, "week")
 
     def __init__(
         self, warehouse: Warehouse, output: str, period: Period, policy: TopupPolicy = TopupPolicy()
@@ -112,9 +130,16 @@ class TopupMonitor(PortfolioRevisions):
         self.policy = policy
 
     def changes(self) -> DataFrame:
-        return topups.weekly_activity(self.warehouse.stream("transactions"), self.period)
+        return self.warehouse.stream("transactions").drop("business_line", "memo")
+
+    def subtotals(self, batch: DataFrame, version: int) -> DataFrame:
+        # Other types add 0 however often they come, so their ids need not be remembered.
+        is_flow = is_type(DEPOSIT, WITHDRAWAL).eqNullSafe(True)
+        bookings = self.first_seen(batch.where(is_flow), version).unionByName(batch.where(~is_flow))
+        return topups.weekly_activity(bookings, self.period)
 
-    def derive(self, totals: DataFrame) -> DataFrame:
+    def derive(self, subtotals: DataFrame) -> DataFrame:
         master_data = (self.warehouse[name] for name in ("accounts", "portfolios", "navs"))
         monitored = topups.monitored_portfolios(*master_data, self.period, self.policy)
-        return topups.topup_check(totals, monitored, self.period, self.policy)
+        activity = topups.combine_activity(subtotals)
+        return topups.topup_check(activity, monitored, self.period, self.policy)

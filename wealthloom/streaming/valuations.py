@@ -10,7 +10,6 @@ from wealthloom.operators.assets import latest_navs
 from wealthloom.operators.daily_cohorts import cohort_detail, cohort_means, qualifying_returns
 from wealthloom.operators.returns import NAV_THRESHOLD, revised_daily_returns
 from wealthloom.operators.rosters import daily_listings
-from wealthloom.sources.exports import ParquetExport
 from wealthloom.sources.warehouse import Warehouse
 from wealthloom.streaming.job import StreamJob
 
@@ -21,29 +20,13 @@ class LatestNav(StreamJob):
     name = "latest_nav"
     schema = "portfolio_id string, dt date, nav decimal(18,2), peak_nav decimal(18,2), peak_dt date"
     key = ("portfolio_id",)
+    output_mode = "update"
 
     def changes(self) -> DataFrame:
         return latest_navs(self.warehouse.stream("navs"))
 
 
-class ObservationLog(StreamJob):
-    """A job that may need any earlier observation again, however late its counterpart comes.
-
-    Streaming state would have to hold the whole series row by row. A Parquet log with one
-    folder per batch holds it at a fraction of the size, and its statistics skip old days.
-    """
-
-    output_mode = "append"
-
-    def logged(self, batch: DataFrame, version: int) -> DataFrame:
-        """Add the batch to the log and return the whole log, with the batch flagged ``is_new``."""
-        log = ParquetExport(self.spark, self.folder, "observations")
-        ParquetExport(self.spark, log.path, f"batch={version}").write(batch)
-        history = log.read(f"{batch.schema.toDDL()}, batch bigint")
-        return history.withColumn("is_new", F.col("batch") == version)
-
-
-class DailyReturns(ObservationLog):
+class DailyReturns(StreamJob):
     """Keeps the returns implied by the cumulative series; a late row corrects the next one."""
 
     name = "daily_returns"
@@ -54,13 +37,13 @@ class DailyReturns(ObservationLog):
         return self.warehouse.stream("cumulative_returns").select(*PORTFOLIO_DAY, "twr")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        history = self.logged(batch, version)
-        since = history.where("is_new").agg(F.min("dt")).first()[0]
-        revised = revised_daily_returns(history, since)
+        logged = self.log("observations", batch, version)
+        since = logged.new.agg(F.min("dt")).first()[0]
+        revised = revised_daily_returns(logged.history(), since)
         self.table.upsert(version, revised, delete_where=F.col("daily_return").isNull())
 
 
-class CohortReturns(ObservationLog):
+class CohortReturns(StreamJob):
     """Keeps the daily cohort means, pairing each return with its NAV whichever comes first.
 
     Every day that a batch touches is worked out again from the log, and no other day is read.
@@ -80,13 +63,10 @@ class CohortReturns(ObservationLog):
         return returns.unionByName(navs, allowMissingColumns=True).drop("loaded_at")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        history = self.logged(batch, version)
-        # At most one value per calendar day. As literals they reach the scans and skip files.
-        days = history.where("is_new").agg(F.collect_set("dt")).first()[0]
-        is_touched = F.col("dt").isin(days)
+        logged = self.log("observations", batch, version)
+        is_touched = logged.is_touched("dt")
+        history = logged.history().where(is_touched)
         returns = qualifying_returns(history.where(F.col("nav").isNull()), history, self.min_nav)
-        listings = daily_listings(self.warehouse["daily_rosters"])
-        detail = cohort_detail(
-            returns.where(is_touched), self.warehouse["portfolios"], listings.where(is_touched)
-        )
+        listings = daily_listings(self.warehouse["daily_rosters"]).where(is_touched)
+        detail = cohort_detail(returns, self.warehouse["portfolios"], listings)
         self.table.upsert(version, cohort_means(detail))
