@@ -179,8 +179,8 @@ def _daily_rosters(dice):
     for number, external_id in enumerate([*EXTERNAL_IDS, "", None, "unknown"]):
         home = dice.choice(COHORTS)
         for day in DAYS:
-            cohorts = _mostly(dice, [home], [], [home, dice.choice(COHORTS) if number % 2 else home])
-            for cohort in cohorts:
+            second = dice.choice(COHORTS) if number % 2 else home
+            for cohort in _mostly(dice, [home], [], [home, second]):
                 rows += roster(*cohort, day, external_id)
     strays = [
         "ids_Core_10_2023-02-30.csv",

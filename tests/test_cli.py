@@ -28,7 +28,7 @@ def test_list_names_every_report(capsys):
         (f"composite --cutoff 2022-07-01 {JANUARY}", "report"),
         (f"daily-cohorts {JANUARY} --min-nav 50000.5 --cohorts 'Active+ 50'", "row_counts"),
         (f"cohort-detail {JANUARY} --split-by risk_level", "detail/risk_level=10"),
-        ("topup-week --day 2023-02-13", "topup_reports/report_date=2023-02-13"),
+        ("topup-week --day 2023-02-13 --tolerance 0.5", "topup_reports/report_date=2023-02-13"),
         (f"topup-backfill {JANUARY} --breaches-only", "topup_breaches/report_date=2023-01-30"),
         ("extract --business-line Savings", "transacting_portfolios"),
         ("load-daily-rosters", "daily_members"),
@@ -36,6 +36,7 @@ def test_list_names_every_report(capsys):
         ("load-allocations --day 2023-10-10", "loaded_records/snapshot_dt=2023-10-10"),
         ("merge-allocations --prefix scratch/", "allocation_snapshots"),
         ("update-weekday-returns --before 2023-01-01", "weekday_returns"),
+        ("bucket-series --table-prefix cli_ --buckets 2", "cli_navs"),
         ("stream latest_nav", "latest_nav/table"),
         (f"stream-topups {JANUARY}", "topup_monitor/table"),
     ],
@@ -53,5 +54,5 @@ def test_composite_stages_run_one_by_one(run, output):
 
 
 def test_sql_takes_parameters_and_exports_its_result(run, output):
-    run("sql 'SELECT DISTINCT dt FROM navs WHERE dt = :day' --param day=2023-01-05")
+    run("sql 'SELECT DISTINCT dt FROM navs WHERE dt = :day' --param day=2023-01-05 --format csv")
     assert read_csv(Path(output, "query_result")) == (["dt"], [["2023-01-05"]])

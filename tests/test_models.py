@@ -175,11 +175,11 @@ def test_models_cope_with_nothing_to_learn_from(spark, warehouse_of):
 
 
 def test_models_cope_with_a_single_example(spark, warehouse_of):
-    all_cash = payload(node("Total", 1, node("Cash", 1)))
+    cash = payload(node("Total", 1, node("Cash", 1)))
     folder = warehouse_of(
         accounts=[{"account_id": "A", "potential_assets": money(1)}],
         transactions=[transaction("P1", date(2023, 9, 24), 1)],
-        allocation_records=[{"portfolio_id": "P1", "snapshot_dt": CLUSTER_DAY, "payload": all_cash}],
+        allocation_records=[{"portfolio_id": "P1", "snapshot_dt": CLUSTER_DAY, "payload": cash}],
     ).folder
 
     assert_rows(plans.potential_assets_model(spark, folder), [("A", money(1), "train", 1.0)])

@@ -30,7 +30,8 @@ def solve(opening, closing, flows_by_day):
 
 
 def test_agrees_with_a_day_by_day_simulation(spark, messy_folder):
-    navs = {(row["portfolio_id"], row["dt"]): row["nav"] for row in stored_rows(messy_folder, "navs")}
+    valuations = stored_rows(messy_folder, "navs")
+    navs = {(row["portfolio_id"], row["dt"]): row["nav"] for row in valuations}
     flows = defaultdict(dict)
     for row in stored_rows(messy_folder, "transactions"):
         is_flow = row["transaction_type"] in ("Deposit", "Withdrawal") and row["amount"] is not None

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.query_plans import physical_plan
 from tests.support.tables import jan, portfolio, series, transaction
 from wealthloom import Period, Warehouse
-from wealthloom.jobs import daily_cohorts, topups
-from wealthloom.operators import flows, ledger, skew
+from wealthloom.jobs import bucketing, daily_cohorts, topups
+from wealthloom.operators import flows, ledger, returns, risk, skew
+from wealthloom.operators.daily_cohorts import qualifying_returns
 from wealthloom.plans.catalogue import PLANS
 
 # Under these settings a few thousand rows are treated as a cluster would treat terabytes.
@@ -126,8 +127,8 @@ def test_period_and_threshold_of_the_daily_cohorts_reach_the_scans(spark, messy_
     scope = daily_cohorts.Scope(Period.year(2023))
     found = scans(daily_cohorts.detail_rows(Warehouse(spark, messy_folder), scope))
 
-    (returns,), (navs,) = found["daily_returns"], found["navs"]
-    assert "GreaterThanOrEqual(dt,2023-01-01)" in returns
+    (daily,), (navs,) = found["daily_returns"], found["navs"]
+    assert "GreaterThanOrEqual(dt,2023-01-01)" in daily
     assert "GreaterThanOrEqual(dt,2023-01-01)" in navs
     assert "GreaterThanOrEqual(nav,40000.00)" in navs
 
@@ -135,3 +136,19 @@ def test_period_and_threshold_of_the_daily_cohorts_reach_the_scans(spark, messy_
 def test_a_ranking_is_cut_before_its_shuffle(spark, messy_folder):
     plan = physical_plan(PLANS["cohort_ranking"](spark, messy_folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_bucketed_series_give_the_same_rows_without_a_shuffle(spark, messy_folder, output):
+    def reports(tables):
+        return [
+            returns.fold_weekends(returns.to_daily_returns(tables["cumulative_returns"])),
+            risk.max_drawdown(tables["cumulative_returns"]),
+            qualifying_returns(tables["daily_returns"], tables["navs"]),
+        ]
+
+    plain = Warehouse(spark, messy_folder)
+    bucketed = bucketing.bucket_series(plain, output, "bucketed_", buckets=4)
+
+    for expected, result in zip(reports(plain), reports(bucketed)):
+        assert "Exchange" not in physical_plan(result)
+        assert_rows(result, rows_of(expected))

@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.compare import assert_rows
 from wealthloom.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from wealthloom.sources.filesystem import Location
 
 
 def session_without_a_shared_folder(master):
@@ -33,3 +34,8 @@ def test_a_single_machine_gets_a_temporary_folder():
     session = session_without_a_shared_folder("local[*]")
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def test_a_folder_that_already_exists_is_never_made_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        Location(spark, str(tmp_path)).create_temporary()

@@ -10,6 +10,7 @@ from wealthloom.domain import COHORT, STANDARD_COHORTS, Cohort, Period
 from wealthloom.jobs import (
     adhoc,
     allocations,
+    bucketing,
     composites,
     daily_cohorts,
     extracts,
@@ -20,6 +21,7 @@ from wealthloom.jobs import (
 from wealthloom.operators.deliveries import DeliveryFormat
 from wealthloom.operators.ledger import WEALTH
 from wealthloom.operators.returns import NAV_THRESHOLD
+from wealthloom.operators.topups import TopupPolicy
 from wealthloom.plans.catalogue import PLANS
 from wealthloom.session import build_session
 from wealthloom.sources.exports import CsvExport, ParquetExport
@@ -58,6 +60,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the warehouse folder"},
     "--output": {"required": True, "help": "the folder to write into"},
     "--landing": {**_PAIRS, "help": "read a table from a folder of its raw files"},
+    "--table": {**_PAIRS, "help": "read a table from the catalog"},
     "--start": {**_DAY, "help": "the first day"},
     "--end": {**_DAY, "help": "the last day"},
     "--day": _DAY,
@@ -67,6 +70,10 @@ _OPTIONS = {
     "--split-by": {"choices": daily_cohorts.SPLIT_COLUMNS, "nargs": "+", "default": COHORT},
     "--breaches-only": {"action": "store_true"},
     "--business-line": {"default": WEALTH},
+    "--tolerance": {"type": Decimal, "default": TopupPolicy.tolerance},
+    "--created-from": {**_DAY, "required": False, "default": TopupPolicy.created_from},
+    "--table-prefix": {"required": True, "help": "what the new tables' names start with"},
+    "--buckets": {"type": int, "required": True},
     "--prefix": {"default": DeliveryFormat.prefix, "help": "where in the landing folder to look"},
     "--id-field": {"default": DeliveryFormat.id_field},
     "--payload-field": {"default": DeliveryFormat.payload_field},
@@ -92,8 +99,10 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
 
 
 _PERIOD = ("--start", "--end")
-_SCOPE = (*_PERIOD, "--min-nav", "--cohorts", "--split-by", "--landing")
-_DELIVERIES = ("--prefix", "--id-field", "--payload-field", "--landing")
+_SOURCES = ("--landing", "--table")
+_SCOPE = (*_PERIOD, "--min-nav", "--cohorts", "--split-by", *_SOURCES)
+_POLICY = ("--business-line", "--created-from", "--tolerance", "--table")
+_DELIVERIES = ("--prefix", "--id-field", "--payload-field", *_SOURCES)
 
 
 @_command("report", "report", "--format")
@@ -103,25 +112,26 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     _EXPORTS[args.format](warehouse.spark, args.output, args.report).write(rows)
 
 
-@_command("sql", "statement", "--param", "--landing")
+@_command("sql", "statement", "--param", "--format", *_SOURCES)
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a SQL statement and save its result as CSV."""
-    adhoc.run_sql(warehouse, args.statement, dict(args.param), args.output)
+    """Run a SQL statement and save its result."""
+    export = _EXPORTS[args.format](warehouse.spark, args.output, "query_result")
+    adhoc.run_sql(warehouse, args.statement, dict(args.param), export)
 
 
-@_command("composite", "--cutoff", *_PERIOD, "--landing")
+@_command("composite", "--cutoff", *_PERIOD, *_SOURCES)
 def _composite(warehouse: Warehouse, args: Namespace) -> None:
     """Build the fixed-composite report, resuming an interrupted run."""
     composites.run(warehouse, args.output, args.cutoff, _period(args))
 
 
-@_command("composite-roster", "--cutoff", "--landing")
+@_command("composite-roster", "--cutoff", *_SOURCES)
 def _composite_roster(warehouse: Warehouse, args: Namespace) -> None:
     """Run the first composite stage alone: the eligible roster."""
     composites.export_roster(warehouse, args.output, args.cutoff)
 
 
-@_command("composite-matrix", *_PERIOD)
+@_command("composite-matrix", *_PERIOD, "--table")
 def _composite_matrix(warehouse: Warehouse, args: Namespace) -> None:
     """Run the second composite stage alone: the return matrix of the saved roster."""
     composites.export_matrix(warehouse, args.output, _period(args))
@@ -145,32 +155,32 @@ def _cohort_detail(warehouse: Warehouse, args: Namespace) -> None:
     daily_cohorts.export_detail(warehouse, args.output, _scope(args), args.split_by)
 
 
-@_command("topup-week", "--day", "--breaches-only")
+@_command("topup-week", "--day", "--breaches-only", *_POLICY)
 def _topup_week(warehouse: Warehouse, args: Namespace) -> None:
     """Build one Monday's top-up report."""
-    topups.run_week(warehouse, args.output, args.day, breaches_only=args.breaches_only)
+    topups.run_week(warehouse, args.output, args.day, _policy(args), args.breaches_only)
 
 
-@_command("topup-backfill", *_PERIOD, "--breaches-only")
+@_command("topup-backfill", *_PERIOD, "--breaches-only", *_POLICY)
 def _topup_backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Build the top-up report of every Monday in a period."""
-    topups.backfill(warehouse, args.output, _period(args), breaches_only=args.breaches_only)
+    topups.backfill(warehouse, args.output, _period(args), _policy(args), args.breaches_only)
 
 
-@_command("extract", "--business-line")
+@_command("extract", "--business-line", "--table")
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
     """Export a business line's transactions with external ids, and the list of its portfolios."""
     extracts.export_transactions(warehouse, args.output, args.business_line)
     extracts.export_portfolios(warehouse, args.output, args.business_line)
 
 
-@_command("load-daily-rosters", "--landing")
+@_command("load-daily-rosters", *_SOURCES)
 def _load_daily_rosters(warehouse: Warehouse, args: Namespace) -> None:
     """Load the daily roster files into a membership table."""
     rosters.load_daily(warehouse, args.output)
 
 
-@_command("load-fixed-roster", "--landing")
+@_command("load-fixed-roster", *_SOURCES)
 def _load_fixed_roster(warehouse: Warehouse, args: Namespace) -> None:
     """Load the wide roster files into a membership table."""
     rosters.load_fixed(warehouse, args.output)
@@ -188,22 +198,29 @@ def _merge_allocations(warehouse: Warehouse, args: Namespace) -> None:
     allocations.merge(warehouse, args.output, _delivery_format(args))
 
 
-@_command("update-weekday-returns", "--before")
+@_command("update-weekday-returns", "--before", "--table")
 def _update_weekday_returns(warehouse: Warehouse, args: Namespace) -> None:
     """Merge newly loaded cumulative returns into the weekday return table."""
     weekday_returns.update(warehouse, args.output, args.before)
 
 
-@_command("stream", "stream", "--interval", "--landing")
+@_command("stream", "stream", "--interval", *_SOURCES)
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Start or resume a streaming job."""
     _STREAMS[args.stream](warehouse, args.output).start(args.interval).awaitTermination()
 
 
-@_command("stream-topups", *_PERIOD, "--interval")
+@_command("stream-topups", *_PERIOD, "--interval", *_POLICY)
 def _stream_topups(warehouse: Warehouse, args: Namespace) -> None:
     """Start or resume the stream that keeps a period's top-up reports current."""
-    TopupMonitor(warehouse, args.output, _period(args)).start(args.interval).awaitTermination()
+    job = TopupMonitor(warehouse, args.output, _period(args), _policy(args))
+    job.start(args.interval).awaitTermination()
+
+
+@_command("bucket-series", "--table-prefix", "--buckets", "--table")
+def _bucket_series(warehouse: Warehouse, args: Namespace) -> None:
+    """Save the daily series as catalog tables that reports can read without shuffling."""
+    bucketing.bucket_series(warehouse, args.output, args.table_prefix, args.buckets)
 
 
 def _period(args: Namespace) -> Period:
@@ -214,6 +231,10 @@ def _scope(args: Namespace) -> daily_cohorts.Scope:
     return daily_cohorts.Scope(_period(args), args.min_nav, args.cohorts)
 
 
+def _policy(args: Namespace) -> TopupPolicy:
+    return TopupPolicy(args.business_line, args.created_from, tolerance=args.tolerance)
+
+
 def _delivery_format(args: Namespace) -> DeliveryFormat:
     return DeliveryFormat(args.prefix, args.id_field, args.payload_field)
 
@@ -225,7 +246,7 @@ def build_parser() -> ArgumentParser:
     commands.add_parser("list", help="List the standard reports.")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler, landing=[])
+        command.set_defaults(handler=handler, landing=[], table=[])
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -239,4 +260,4 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(plan)}")
         return
     spark = build_session(f"wealthloom {args.command}")
-    args.handler(Warehouse(spark, args.data, dict(args.landing)), args)
+    args.handler(Warehouse(spark, args.data, dict(args.landing), dict(args.table)), args)

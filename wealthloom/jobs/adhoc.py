@@ -4,25 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from wealthloom.sources.exports import CsvExport
+from wealthloom.sources.exports import CsvExport, ParquetExport
 from wealthloom.sources.warehouse import Warehouse
 
-RESULT = "query_result"
-
 
 def run_sql(
     warehouse: Warehouse,
     statement: str,
     parameters: Mapping[str, object] | None = None,
-    output: str | None = None,
+    export: CsvExport | ParquetExport | None = None,
 ) -> DataFrame:
     """Run a Spark SQL statement in which the source tables go by their names.
 
     Markers such as ``:as_of`` are bound to ``parameters`` as typed values, never pasted into
-    the text. Given an ``output`` folder, the result is also saved there as CSV.
+    the text. Given an ``export``, the result is also saved there.
     """
     warehouse.register_views()
     result = warehouse.spark.sql(statement, args=dict(parameters or {}))
-    if output is None:
-        return result
-    return CsvExport(warehouse.spark, output, RESULT).write(result)
+    return result if export is None else export.write(result)

@@ -35,8 +35,8 @@ def load_day(
     spark, partition = warehouse.spark, f"snapshot_dt={day}"
     files = warehouse["allocation_files"].where(F.col("file_path").contains(f"{day:%Y%m%d}"))
     with cached(deliveries.deliveries(deliveries.open_files(files, delivery_format))) as delivered:
-        unreadable = deliveries.rejected(delivered).where(F.col("position").isNull())
-        CsvExport(spark, output, f"{UNREADABLE_FILES}/{partition}").save(unreadable.drop("position"))
+        unreadable = delivered.where(F.col("position").isNull()).select("file_path", "reason")
+        CsvExport(spark, output, f"{UNREADABLE_FILES}/{partition}").save(unreadable)
         records = deliveries.loaded_records(delivered)
         table = ParquetExport(spark, output, f"{DAILY_RECORDS}/{partition}")
         saved = table.write(records.drop("snapshot_dt"))

@@ -34,7 +34,7 @@ def run(warehouse: Warehouse, output: str, cutoff: date, period: Period) -> Data
         MATRIX: lambda: export_matrix(warehouse, output, period),
         REPORT: lambda: export_report(spark, output),
     }
-    parameters = repr((warehouse.folder, dict(warehouse.landing), cutoff, period))
+    parameters = repr((warehouse.folder, warehouse.landing, warehouse.catalog, cutoff, period))
     run_stages(spark, output, parameters, stages)
     return CsvExport(spark, output, REPORT).read(REPORT_SCHEMA)
 
@@ -67,7 +67,7 @@ def export_matrix(warehouse: Warehouse, output: str, period: Period) -> None:
 def export_report(spark: SparkSession, output: str) -> DataFrame:
     """Save the long report: one row per filled cell of the saved matrix."""
     composites, members = saved_matrix(spark, output).long(), saved_roster(spark, output).long()
-    report = composite_report(composites, members).orderBy(*COHORT, "dt")
+    report = composite_report(composites, members).sortWithinPartitions(*COHORT, "dt")
     return CsvExport(spark, output, REPORT).write(report)
 
 

@@ -13,7 +13,7 @@ from wealthloom.operators.daily_cohorts import cohort_detail, daily_cohort_stats
 from wealthloom.operators.matrices import cohort_days, cohort_matrix
 from wealthloom.operators.returns import NAV_THRESHOLD
 from wealthloom.operators.rosters import listings_in_scope
-from wealthloom.scratch import cached, materialize
+from wealthloom.scratch import materialize
 from wealthloom.sources.exports import CsvExport
 from wealthloom.sources.warehouse import Warehouse
 
@@ -57,9 +57,9 @@ def run(
     """
     _check_split(split_by)
     spark = warehouse.spark
-    with cached(detail_rows(warehouse, scope)) as detail:
-        CsvExport(spark, output, DETAIL).save(detail, split_by)
-        stats = materialize(daily_cohort_stats(detail, scope.period, scope.cohorts))
+    # The figures are taken from the saved rows, so they always agree with the evidence.
+    detail = CsvExport(spark, output, DETAIL).write(detail_rows(warehouse, scope), split_by)
+    stats = materialize(daily_cohort_stats(detail, scope.period, scope.cohorts))
     for name, value in MATRICES.items():
         matrix = cohort_matrix(stats, "dt", value, scope.cohorts, lambda cohort: cohort.label("_"))
         CsvExport(spark, output, name).save(matrix)

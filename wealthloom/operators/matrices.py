@@ -32,15 +32,17 @@ def cohort_matrix(
 ) -> DataFrame:
     """One row per ``index`` that any of the cohorts has, with each cohort's ``value``.
 
-    The cohorts are given, not discovered, so one without rows keeps its column.
+    The cohorts are given, not discovered, so one without rows keeps its column. A single
+    range shuffle serves both the pivot and the order of the result.
     """
     return (
         rows.where(in_cohorts(cohorts))
-        .withColumn("cohort", cohort_label())
+        .select(index, cohort_label().alias("cohort"), value)
+        .repartitionByRange(index)
         .groupBy(index)
         .pivot("cohort", [cohort.label() for cohort in cohorts])
         .agg(F.max(value))
-        .orderBy(index)
+        .sortWithinPartitions(index)
         .toDF(index, *map(naming, cohorts))
     )
 

@@ -41,8 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    Location(spark, path).remove_on_exit()
+    Location(spark, path).create_temporary()
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -15,8 +15,7 @@ class Location:
     """A file or folder, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self) -> str:
@@ -59,6 +58,9 @@ class Location:
         finally:
             stream.close()
 
-    def remove_on_exit(self) -> None:
-        """Have a scratch folder that this run made removed when the application ends."""
+    def create_temporary(self) -> None:
+        """Make a new folder here that lasts until the application ends."""
+        if self.exists():
+            raise FileExistsError(self.qualified())
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

@@ -22,20 +22,27 @@ class SchemaMismatch(ValueError):
 class Warehouse:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per source table.
 
-    ``landing`` maps ``daily_rosters``, ``fixed_roster_lines`` or ``allocation_files`` to a
-    folder of the raw files, which is then read in place of that table. ``stream_options``
-    go to every stream that is opened, for example ``maxBytesPerTrigger``.
+    Single tables can come from elsewhere. ``landing`` maps ``daily_rosters``,
+    ``fixed_roster_lines`` or ``allocation_files`` to a folder of the raw files, and ``catalog``
+    maps any name to a table in the session's catalog. ``stream_options`` go to every stream.
     """
 
     spark: SparkSession
     folder: str
     landing: Mapping[str, str] = field(default_factory=dict)
+    catalog: Mapping[str, str] = field(default_factory=dict)
     stream_options: Mapping[str, str] = field(default_factory=_DEFAULT_STREAM_OPTIONS.copy)
 
+    def __post_init__(self) -> None:
+        if unknown := (self.landing.keys() - LANDING_READERS) | (self.catalog.keys() - SCHEMAS):
+            raise ValueError(f"cannot read these from elsewhere: {', '.join(sorted(unknown))}")
+
     def __getitem__(self, name: str) -> DataFrame:
         """The whole table, read with its declared schema."""
         if name in self.landing:
             return LANDING_READERS[name](self.spark, self.landing[name])
+        if name in self.catalog:
+            return _as_declared(self.spark.table(self.catalog[name]), name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
@@ -43,6 +50,8 @@ class Warehouse:
         reader = self.spark.readStream.options(**self.stream_options)
         if name == "allocation_files" and name in self.landing:
             return read_allocation_files(self.spark, self.landing[name], reader)
+        if name in self.catalog:
+            return _as_declared(reader.table(self.catalog[name]), name)
         path = self._path(name)
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the path of a single file.
@@ -53,18 +62,18 @@ class Warehouse:
         """Make every table that is present available to SQL under its name."""
         stored = Location(self.spark, self.folder).child_names()
         for name in SCHEMAS:
-            if name in self.landing or f"{name}.parquet" in stored:
+            if name in self.landing or name in self.catalog or f"{name}.parquet" in stored:
                 self[name].createOrReplaceTempView(name)
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` with every declared column that is missing or retyped.
 
         Reading with a declared schema would silently give nulls for a missing column.
-        Further columns do no harm and are accepted.
+        Further columns do no harm and are accepted. Tables from elsewhere are checked on reading.
         """
         problems = []
         for name in names:
-            if name in self.landing:
+            if name in self.landing or name in self.catalog:
                 continue
             stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
             for column in StructType.fromDDL(SCHEMAS[name]):
@@ -76,3 +85,10 @@ class Warehouse:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    declared = StructType.fromDDL(SCHEMAS[name])
+    # Renaming sheds the table's name. With it, Spark overlooks that a union of two bucketed
+    # tables is still bucketed.
+    return table.select(*declared.names).to(declared).toDF(*declared.names)

@@ -2,6 +2,5 @@
 
 Bookings and valuations can be months late and must still count, so no job sets a watermark.
 Without one, Spark would never let go of its state. State is therefore used only where it
-stays bounded; history that grows with the data goes to Parquet logs, of which a batch reads
-just the days it touches.
+stays bounded; history that grows with the data goes to Parquet logs instead.
 """
