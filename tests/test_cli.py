@@ -24,7 +24,8 @@ def test_list_names_every_report(capsys):
 @pytest.mark.parametrize(
     "command, written",
     [
-        ("report period_return --format csv", "period_return"),
+        ("report first_return_date --format csv", "first_return_date"),
+        (f"period-return {JANUARY}", "period_return"),
         (f"composite --cutoff 2022-07-01 {JANUARY}", "report"),
         (f"daily-cohorts {JANUARY} --min-nav 50000.5 --cohorts 'Active+ 50'", "row_counts"),
         (f"cohort-detail {JANUARY} --split-by risk_level", "detail/risk_level=10"),
@@ -37,6 +38,10 @@ def test_list_names_every_report(capsys):
         ("merge-allocations --prefix scratch/", "allocation_snapshots"),
         ("update-weekday-returns --before 2023-01-01", "weekday_returns"),
         ("bucket-series --table-prefix cli_ --buckets 2", "cli_navs"),
+        ("train-risk-levels", "predicted_risk_levels"),
+        ("train-assets", "estimated_assets"),
+        (f"train-topups {JANUARY}", "topup_probabilities"),
+        ("train-clusters --day 2023-01-31", "allocation_cluster_centres"),
         ("stream latest_nav", "latest_nav/table"),
         (f"stream-topups {JANUARY}", "topup_monitor/table"),
     ],

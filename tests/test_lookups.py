@@ -45,6 +45,13 @@ def test_a_nav_matrix_covers_all_days_and_keeps_empty_columns(tables):
     )
 
 
+def test_labels_can_be_written_by_hand(spark, tables):
+    ids = {"first": "X1", "gone": "X9"}
+    named = labels.label_table(spark, ids, "external_id")
+    matrix = labels.labelled_nav_matrix(tables["navs"], tables["portfolios"], named, list(ids))
+    assert_rows(matrix, [(jan(4), money(10), None)])
+
+
 def test_a_nav_matrix_without_labels_is_empty(tables):
     assert_rows(labels.nav_matrix(tables["navs"], tables["id_labels"], []), [])
 

@@ -127,8 +127,7 @@ def test_topup_features_do_not_see_their_own_week_or_later(spark, messy_folder):
 
 
 def test_clusters_are_tighter_than_equal_slices_by_equity_weight(sample, output):
-    records = sample["allocation_records"].where(F.col("snapshot_dt") == CLUSTER_DAY)
-    result = allocation_clusters.learn_clusters(records, output)
+    result = allocation_clusters.learn_clusters(sample["allocation_records"], CLUSTER_DAY, output)
 
     rows = sorted(result.collect(), key=lambda row: (row.weights[0], row.portfolio_id))
     vectors = np.array([row.weights for row in rows])

@@ -17,6 +17,7 @@ from wealthloom.jobs import bucketing, daily_cohorts, topups
 from wealthloom.operators import flows, ledger, returns, risk, skew
 from wealthloom.operators.daily_cohorts import qualifying_returns
 from wealthloom.plans.catalogue import PLANS
+from wealthloom.streaming.ledger import TransactionFeed
 
 # Under these settings a few thousand rows are treated as a cluster would treat terabytes.
 AS_ON_A_CLUSTER = {
@@ -106,6 +107,17 @@ def test_a_pooled_portfolios_busiest_day_is_split_in_joins(warehouse_of, configu
     assert "skew=true" in physical_plan(result)
 
 
+def test_a_ledger_streams_batches_are_executed_adaptively(warehouse_of, output):
+    """Spark turns this off for streams with state, and could then not split a hot key."""
+    job = TransactionFeed(warehouse_of(transactions=[transaction("P1", jan(1), 1)]), output)
+    plans = []
+    job.table.upsert = lambda _, rows: plans.append(physical_plan(rows))
+
+    job.catch_up()
+
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def scans(rows):
     """Each table's scans in the plan, as the text that describes them."""
     found = {}

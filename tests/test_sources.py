@@ -36,6 +36,17 @@ def test_an_export_leaves_the_rest_of_its_output_folder_alone(spark, tmp_path):
     assert notes.read_text() == "keep"
 
 
+@pytest.mark.parametrize("name", ["", ".", "../beside", "/elsewhere"])
+def test_an_export_cannot_overwrite_its_output_folder_or_leave_it(spark, output, name):
+    with pytest.raises(ValueError, match="inside its folder"):
+        CsvExport(spark, output, name)
+
+
+def test_only_known_tables_can_be_read_from_elsewhere(spark, output):
+    with pytest.raises(ValueError, match="nav, transactions"):
+        Warehouse(spark, output, landing={"transactions": output}, catalog={"nav": "navs"})
+
+
 def test_missing_and_retyped_columns_are_reported_together(spark, tmp_path):
     pq.write_table(pa.table({"account_id": [1], "extra": [2]}), tmp_path / "accounts.parquet")
     with pytest.raises(SchemaMismatch, match="account_id is bigint.*potential_assets is missing"):

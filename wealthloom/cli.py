@@ -18,9 +18,10 @@ from wealthloom.jobs import (
     topups,
     weekday_returns,
 )
+from wealthloom.models import allocation_clusters, potential_assets, risk_level, topup_propensity
 from wealthloom.operators.deliveries import DeliveryFormat
 from wealthloom.operators.ledger import WEALTH
-from wealthloom.operators.returns import NAV_THRESHOLD
+from wealthloom.operators.returns import NAV_THRESHOLD, period_return
 from wealthloom.operators.topups import TopupPolicy
 from wealthloom.plans.catalogue import PLANS
 from wealthloom.session import build_session
@@ -109,7 +110,7 @@ _DELIVERIES = ("--prefix", "--id-field", "--payload-field", *_SOURCES)
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Save one of the standard reports."""
     rows = PLANS[args.report](warehouse.spark, warehouse.folder)
-    _EXPORTS[args.format](warehouse.spark, args.output, args.report).write(rows)
+    _EXPORTS[args.format](warehouse.spark, args.output, args.report).save(rows)
 
 
 @_command("sql", "statement", "--param", "--format", *_SOURCES)
@@ -119,6 +120,13 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     adhoc.run_sql(warehouse, args.statement, dict(args.param), export)
 
 
+@_command("period-return", *_PERIOD, "--format", "--table")
+def _period_return(warehouse: Warehouse, args: Namespace) -> None:
+    """Save each portfolio's return from the close of one day to the close of another."""
+    rows = period_return(warehouse["cumulative_returns"], args.start, args.end)
+    _EXPORTS[args.format](warehouse.spark, args.output, "period_return").save(rows)
+
+
 @_command("composite", "--cutoff", *_PERIOD, *_SOURCES)
 def _composite(warehouse: Warehouse, args: Namespace) -> None:
     """Build the fixed-composite report, resuming an interrupted run."""
@@ -223,6 +231,37 @@ def _bucket_series(warehouse: Warehouse, args: Namespace) -> None:
     bucketing.bucket_series(warehouse, args.output, args.table_prefix, args.buckets)
 
 
+@_command("train-risk-levels", "--table")
+def _train_risk_levels(warehouse: Warehouse, args: Namespace) -> None:
+    """Learn risk levels from returns; save the model, its scores and its predictions."""
+    tables = (warehouse[name] for name in ("daily_returns", "portfolios", "benchmark_returns"))
+    predictions = risk_level.predict_risk_levels(*tables, args.output)
+    ParquetExport(warehouse.spark, args.output, "predicted_risk_levels").save(predictions)
+
+
+@_command("train-assets", "--table")
+def _train_assets(warehouse: Warehouse, args: Namespace) -> None:
+    """Learn to estimate clients' wealth; save the model, its scores and its estimates."""
+    tables = (warehouse[name] for name in ("accounts", "portfolios", "transactions"))
+    estimates = potential_assets.estimate_assets(*tables, args.output)
+    ParquetExport(warehouse.spark, args.output, "estimated_assets").save(estimates)
+
+
+@_command("train-topups", *_PERIOD, "--table")
+def _train_topups(warehouse: Warehouse, args: Namespace) -> None:
+    """Learn from the weeks before a period who will deposit in each week of it."""
+    chances = topup_propensity.predict_topups(warehouse["transactions"], _period(args), args.output)
+    ParquetExport(warehouse.spark, args.output, "topup_probabilities").save(chances)
+
+
+@_command("train-clusters", "--day", "--table")
+def _train_clusters(warehouse: Warehouse, args: Namespace) -> None:
+    """Learn peer groups from one day's holdings; save their centres and members."""
+    records = warehouse["allocation_records"]
+    members = allocation_clusters.learn_clusters(records, args.day, args.output)
+    ParquetExport(warehouse.spark, args.output, "allocation_clusters").save(members)
+
+
 def _period(args: Namespace) -> Period:
     return Period(args.start, args.end)
 

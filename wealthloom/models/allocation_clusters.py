@@ -1,6 +1,7 @@
 """Peer groups of portfolios by what they really hold, whatever their stated cohort."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -26,9 +27,11 @@ def weight_vectors(records: DataFrame) -> DataFrame:
     return class_weights(totals).select(*SNAPSHOT, F.array(*weights).alias("weights"))
 
 
-def learn_clusters(records: DataFrame, output: str, groups: int = 8, seed: int = 0) -> DataFrame:
-    """Cluster the snapshots with k-means and save the centres for use on later ones."""
-    vectors = materialize(weight_vectors(records))
+def learn_clusters(
+    records: DataFrame, day: date, output: str, groups: int = 8, seed: int = 0
+) -> DataFrame:
+    """Cluster one day's snapshots with k-means and save the centres for use on later ones."""
+    vectors = materialize(weight_vectors(records.where(F.col("snapshot_dt") == day)))
     # With no more distinct mixes than groups, each mix is its own centre.
     centres = sorted(row.weights for row in vectors.select("weights").distinct().take(groups + 1))
     if len(centres) > groups:

@@ -12,6 +12,7 @@ from wealthloom.functions.numbers import compounded, growth, is_finite
 from wealthloom.operators.master import id_pairs, known_ids
 from wealthloom.operators.matrices import cohort_days
 from wealthloom.operators.returns import first_return_date, fold_weekends, to_daily_returns
+from wealthloom.scratch import materialize
 
 _WEEKEND = timedelta(days=2)
 
@@ -79,6 +80,7 @@ def growth_against_benchmark(composites: DataFrame, benchmark_returns: DataFrame
     Both start on the composite's first day. The benchmark also moves on days without a
     composite row, so the two calendars are merged before the returns are chained.
     """
+    composites = materialize(composites)
     starts = composites.groupBy(*COHORT).agg(F.min("dt").alias("first_dt"))
     benchmarks = (
         benchmark_returns.where(is_finite("daily_return"))

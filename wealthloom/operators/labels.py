@@ -1,14 +1,19 @@
 """NAV histories of hand-picked portfolios that are known by a label."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wealthloom.operators.master import resolve_portfolio_ids
 from wealthloom.scratch import materialize
 
 
+def label_table(spark: SparkSession, ids: Mapping[str, str], id_column: str) -> DataFrame:
+    """A hand-written mapping from label to id as ``(label, <id_column>)`` rows."""
+    return spark.createDataFrame(list(ids.items()), f"label string, {id_column} string")
+
+
 def nav_matrix(navs: DataFrame, labels: DataFrame, names: Sequence[str]) -> DataFrame:
     """One NAV column per name in ``names``, over every day on which any of them has a row.
 

@@ -171,20 +171,23 @@ def _with_assets_and_navs(
     return master.join(declared, "account_id").join(snapshots, "portfolio_id")
 
 
-def topup_check(
-    activity: DataFrame, monitored: DataFrame, period: Period, policy: TopupPolicy = TopupPolicy()
-) -> DataFrame:
-    """The reports, from ``weekly_activity`` and ``monitored_portfolios``.
+def topup_candidates(activity: DataFrame, monitored: DataFrame, period: Period) -> DataFrame:
+    """The ``monitored_portfolios`` whose ``weekly_activity`` shows a repeat deposit last week.
 
-    A repeat deposit is reported on the first Monday after it, provided it is still the latest
-    one then. So a deposit on the Monday itself defers the portfolio by a week.
+    A deposit is reported on the first Monday after it, provided it is still the latest one
+    then. So a deposit on the Monday itself defers the portfolio by a week.
     """
-    candidates = (
+    return (
         _standings(activity, period)
         .withColumn("report_date", monday_after("latest_deposit_date"))
         .where(F.col("has_topup") & F.col("report_date").between(F.col("week"), F.col("last_week")))
+        .join(monitored, ["portfolio_id", "report_date"])
     )
-    return candidates.join(monitored, ["portfolio_id", "report_date"]).select(
+
+
+def topup_check(candidates: DataFrame, policy: TopupPolicy = TopupPolicy()) -> DataFrame:
+    """The ``topup_candidates`` as report rows, each flagged against its client's limit."""
+    return candidates.select(
         *REPORT_KEY,
         "net_deposit",
         F.coalesce("potential_assets", no_money()).alias("potential_assets"),
@@ -211,7 +214,7 @@ def topup_history(
         navs = navs.where(F.col("loaded_at").cast("date") <= F.date_add("dt", policy.nav_lag_days))
     monitored = monitored_portfolios(accounts, portfolios, navs, period, policy)
     activity = weekly_activity(transactions, period, as_known_then)
-    return topup_check(activity, monitored, period, policy)
+    return topup_check(topup_candidates(activity, monitored, period), policy)
 
 
 def breaches(reports: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The models, trained and applied."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wealthloom.models.allocation_clusters import learn_clusters
 from wealthloom.models.potential_assets import estimate_assets
@@ -15,8 +14,8 @@ from wealthloom.sources.warehouse import Warehouse
 def allocation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight peer groups of portfolios, learned from their asset mix on one day."""
     records = Warehouse(spark, folder)["allocation_records"]
-    snapshots = records.where(F.col("snapshot_dt") == ALLOCATION_CLUSTER_DAY)
-    return learn_clusters(snapshots, new_folder(spark, "model")).drop("snapshot_dt")
+    members = learn_clusters(records, ALLOCATION_CLUSTER_DAY, new_folder(spark, "model"))
+    return members.drop("snapshot_dt")
 
 
 def risk_level_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,10 @@ class Export:
     folder: str
     name: str
 
+    def __post_init__(self) -> None:
+        if {"", ".", ".."} & set(self.name.split("/")):
+            raise ValueError(f"an export must lie inside its folder, and {self.name!r} does not")
+
     @property
     def path(self) -> str:
         """Where the export's files are."""
@@ -104,6 +108,7 @@ class CsvExport(Export):
         with cached(rows):
             self._overwrite_slices(rows, split_by, _CSV_OUTPUT)
             empty = slices.join(rows.select(*split_by).distinct(), split_by, "left_anti")
+            # As the only cell of a tab-separated line, the header is written without quotes.
             self._overwrite_slices(empty.withColumn("line", F.lit(header)), split_by, {"sep": "\t"})
 
     def read(self, schema: StructType | str) -> DataFrame:

@@ -142,4 +142,5 @@ class TopupMonitor(PortfolioRevisions):
         master_data = (self.warehouse[name] for name in ("accounts", "portfolios", "navs"))
         monitored = topups.monitored_portfolios(*master_data, self.period, self.policy)
         activity = topups.combine_activity(subtotals)
-        return topups.topup_check(activity, monitored, self.period, self.policy)
+        candidates = topups.topup_candidates(activity, monitored, self.period)
+        return topups.topup_check(candidates, self.policy)
