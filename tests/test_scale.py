@@ -135,6 +135,18 @@ def test_a_backfill_scans_the_ledger_once_without_its_memos(spark, messy_folder)
     assert "memo" not in scan
 
 
+@pytest.mark.parametrize("threshold, filtered_at_scan", [("10m", True), ("-1", False)])
+def test_unmonitored_portfolios_leave_the_ledger_early_only_if_that_needs_no_shuffle(
+    spark, messy_folder, configure, threshold, filtered_at_scan
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plan = physical_plan(topups.reports(Warehouse(spark, messy_folder), Period.year(2023)))
+
+    first_stage = plan.partition("FileScan parquet [transaction_id")[0].rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage
+    assert ("LeftSemi" in first_stage) == filtered_at_scan
+
+
 def test_period_and_threshold_of_the_daily_cohorts_reach_the_scans(spark, messy_folder):
     scope = daily_cohorts.Scope(Period.year(2023))
     found = scans(daily_cohorts.detail_rows(Warehouse(spark, messy_folder), scope))

@@ -52,9 +52,9 @@ def composite_returns(
     Only the end of the period can prune the scan. The first day's return needs the row before
     it, which may lie any distance back, and a closing Friday takes in the weekend after it.
     """
-    # The lag partitions the series by portfolio anyway, so hashing the members costs no
-    # further shuffle or sort of it, and nothing has to be broadcast.
-    holders = members.join(id_pairs(portfolios), "external_id").hint("shuffle_hash")
+    # If the members turn out to be few, other portfolios' rows are dropped right at the scan.
+    # Otherwise both joins share the shuffle by portfolio that the lag needs anyway.
+    holders = materialize(members.join(id_pairs(portfolios), "external_id"))
     history = cumulative_returns.where(F.col("dt") <= period.end + _WEEKEND)
     return (
         fold_weekends(to_daily_returns(history, holders))

@@ -58,6 +58,8 @@ def runs(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _dates(days: Column) -> Column:
+    """The dates of the set bits. Most months have a single run, which needs no search."""
     offsets = F.sequence(F.lit(0), F.lit(_DAYS_IN_MONTH - 1))
-    chosen = F.filter(offsets, lambda offset: F.bit_get(days, offset) == 1)
+    searched = F.filter(offsets, lambda offset: F.bit_get(days, offset) == 1)
+    chosen = F.when(F.bit_count(days) == 1, F.array(F.bit_count(days - 1))).otherwise(searched)
     return F.transform(chosen, lambda offset: F.date_add("month", offset))

@@ -47,6 +47,14 @@ class TopupPolicy:
     tolerance: Decimal | int = 5_000
     nav_lag_days: int = 2
 
+    def covers_portfolio(self) -> Column:
+        """Whether a master row is monitored. Size goes by today's NAV, not the dated one."""
+        return (
+            (F.col("business_line") == self.business_line)
+            & (F.col("current_nav") > self.min_current_nav)
+            & (F.col("created_dt") >= self.created_from)
+        )
+
     def check_flag(self) -> Column:
         """``BREACH`` or ``WITHIN_LIMIT``; a client who declared nothing counts as owning 0."""
         limit = F.coalesce("potential_assets", no_money()) + F.lit(self.tolerance)
@@ -142,14 +150,9 @@ def monitored_portfolios(
     period: Period,
     policy: TopupPolicy = TopupPolicy(),
 ) -> DataFrame:
-    """For each Monday, the portfolios that the policy covers and that are over a week old.
-
-    The size test uses today's ``current_nav``; the dated NAV is only reported.
-    """
+    """For each Monday, the portfolios that the policy covers and that are over a week old."""
     master = (
-        portfolios.where(F.col("business_line") == policy.business_line)
-        .where(F.col("current_nav") > policy.min_current_nav)
-        .where(F.col("created_dt") >= policy.created_from)
+        portfolios.where(policy.covers_portfolio())
         .select("account_id", "portfolio_id", "created_dt")
         .distinct()
     )
@@ -214,6 +217,10 @@ def topup_history(
         navs = navs.where(F.col("loaded_at").cast("date") <= F.date_add("dt", policy.nav_lag_days))
     monitored = monitored_portfolios(accounts, portfolios, navs, period, policy)
     activity = weekly_activity(transactions, period, as_known_then)
+    # Catalyst moves this join down to the scan only if the ids are few enough to broadcast,
+    # so the raw ledger is never shuffled by portfolio.
+    covered = portfolios.where(policy.covers_portfolio()).select("portfolio_id").distinct()
+    activity = activity.join(covered, "portfolio_id", "left_semi")
     return topup_check(topup_candidates(activity, monitored, period), policy)
 
 
