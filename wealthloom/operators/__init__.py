@@ -1,5 +1,6 @@
 """Functions from DataFrames to DataFrames.
 
 Operators take the source tables as they are stored, repeated rows and all, and handle every
-portfolio, cohort and report date in one plan.
+portfolio, cohort and report date in one plan. Most are lazy. Those that call ``materialize``
+save an intermediate result to the shared folder as soon as they are called.
 """

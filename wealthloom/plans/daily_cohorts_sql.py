@@ -25,7 +25,9 @@ panel AS (
         CASE WHEN isfinite(daily_return) THEN daily_return END AS daily_return,
         external_id,
         nav
-    FROM daily_returns JOIN navs USING (portfolio_id, dt) JOIN portfolios USING (portfolio_id)
+    FROM daily_returns
+    JOIN (SELECT DISTINCT * FROM navs) USING (portfolio_id, dt)
+    JOIN (SELECT DISTINCT * FROM portfolios) USING (portfolio_id)
     WHERE nav >= 40000
 )"""
 

@@ -12,7 +12,7 @@ FROM opening FULL JOIN closing USING (portfolio_id)
 
 FIRST_RETURN_DATE_SQL = """
 SELECT external_id, min(dt) AS first_dt
-FROM cumulative_returns JOIN portfolios USING (portfolio_id)
+FROM cumulative_returns JOIN (SELECT DISTINCT * FROM portfolios) USING (portfolio_id)
 WHERE external_id IS NOT NULL
 GROUP BY external_id
 """
@@ -38,7 +38,9 @@ SELECT * FROM published FULL JOIN rebuilt USING (portfolio_id, dt)
 INVESTED_RETURNS_EXTRACT_SQL = """
 SELECT DISTINCT
     portfolio_id, dt, twr, nav, bank_account, state, risk_level, strategy, created_dt, external_id
-FROM cumulative_returns JOIN navs USING (portfolio_id, dt) JOIN portfolios USING (portfolio_id)
+FROM cumulative_returns
+JOIN (SELECT DISTINCT * FROM navs) USING (portfolio_id, dt)
+JOIN (SELECT DISTINCT * FROM portfolios) USING (portfolio_id)
 WHERE isfinite(twr) AND nav > 40000 AND state = 'Invested' AND created_dt < dt - 7
 """
 
