@@ -8,7 +8,7 @@ from tests.support.files import file_names, read_csv
 from tests.support.tables import jan, portfolio, roster_lines, series
 from wealthloom import Period
 from wealthloom.jobs import composites
-from wealthloom.jobs.stages import run_stages
+from wealthloom.jobs.stages import forget_progress, run_stages
 
 CUTOFF = jan(4)
 JANUARY = Period(jan(1), jan(31))
@@ -75,6 +75,17 @@ def test_stages_start_over_with_new_parameters_or_after_a_finished_run(spark, ou
     assert first.call_count == second.call_count == 3
 
 
+def test_stages_start_over_once_their_progress_is_forgotten(spark, output):
+    stages = {"first": Mock(), "second": Mock(side_effect=[InterruptedError, None])}
+    with pytest.raises(InterruptedError):
+        run_stages(spark, output, "january", stages)
+
+    forget_progress(spark, output)
+    run_stages(spark, output, "january", stages)
+
+    assert stages["first"].call_count == 2
+
+
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_the_last_stage_runs_on_files_made_elsewhere(spark, output, newline):
     files = {

@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.files import file_names, read_csv
 from tests.support.tables import jan, portfolio, roster, series
 from wealthloom import Cohort, Period
 from wealthloom.jobs import daily_cohorts
 from wealthloom.jobs.daily_cohorts import DETAIL, SPLIT_COLUMNS, Scope
+from wealthloom.sources.exports import CsvExport
 
 CORE, GREEN = Cohort("Core", 10), Cohort("Core Green", 20)
 SCOPE = Scope(Period(jan(1), jan(2)), cohorts=[CORE, GREEN])
@@ -101,6 +102,23 @@ def test_a_narrower_rerun_replaces_only_what_it_covers(tables, output, split_by)
     assert file_names(Path(output, DETAIL, "strategy=Core Green")) == other_cohort
 
 
+def test_carried_rows_survive_a_stop_that_destroys_their_slice(tables, output, monkeypatch):
+    everything = rows_of(daily_cohorts.export_detail(tables, output, SCOPE))
+    one_day = replace(SCOPE, period=Period(jan(2), jan(2)))
+    replace_slices = CsvExport.replace_slices
+
+    def stop_with_emptied_slices(export, rows, slices):
+        replace_slices(export, rows.limit(0), slices)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CsvExport, "replace_slices", stop_with_emptied_slices)
+        daily_cohorts.export_detail(tables, output, one_day)
+    daily_cohorts.export_detail(tables, output, one_day)
+
+    assert_rows(daily_cohorts.saved_detail(tables.spark, output, SCOPE), everything)
+
+
 def test_a_rerun_cannot_mix_two_layouts(tables, output):
     daily_cohorts.export_detail(tables, output, SCOPE, ["dt"])
     with pytest.raises(ValueError, match="is split by"):

@@ -149,3 +149,15 @@ def test_a_real_folder_with_other_field_names_is_loaded_and_streamed(spark, tmp_
     )
     current = CurrentAllocations(tables, output, delivery_format).catch_up()
     assert_rows(current, [("P1", 0, NINTH, "Cash", 5.0)])
+
+
+def test_loading_a_day_does_not_open_other_days_files(spark, tmp_path, output, configure):
+    folder = tmp_path / "drop zone" / "snapshots"
+    folder.mkdir(parents=True)
+    (folder / "a_20231009_0.json.gz").write_bytes(landed("", [record("P1", 1)])["file_bytes"])
+    # Made-up filler that is too long for Spark to read, so opening it would fail the load.
+    (folder / "a_20231010_0.json.gz").write_bytes(b"x" * 2_000)
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    tables = Warehouse(spark, str(tmp_path), {"allocation_files": str(folder.parent)})
+
+    assert_rows(job.load_day(tables, output, NINTH).select("portfolio_id"), [("P1",)])

@@ -34,8 +34,7 @@ def run(warehouse: Warehouse, output: str, cutoff: date, period: Period) -> Data
         MATRIX: lambda: export_matrix(warehouse, output, period),
         REPORT: lambda: export_report(spark, output),
     }
-    parameters = repr((warehouse.folder, warehouse.landing, warehouse.catalog, cutoff, period))
-    run_stages(spark, output, parameters, stages)
+    run_stages(spark, f"{output}/_composite_progress", repr((warehouse, cutoff, period)), stages)
     return CsvExport(spark, output, REPORT).read(REPORT_SCHEMA)
 
 

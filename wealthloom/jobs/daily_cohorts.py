@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wealthloom.domain import COHORT, STANDARD_COHORTS, Cohort, Period
 from wealthloom.functions.cohorts import in_cohorts
 from wealthloom.functions.dates import in_period
+from wealthloom.jobs.stages import forget_progress, run_stages
 from wealthloom.operators.daily_cohorts import cohort_detail, daily_cohort_stats, qualifying_returns
 from wealthloom.operators.matrices import cohort_days, cohort_matrix
 from wealthloom.operators.returns import NAV_THRESHOLD
 from wealthloom.operators.rosters import listings_in_scope
 from wealthloom.scratch import materialize
-from wealthloom.sources.exports import CsvExport
+from wealthloom.sources.exports import CsvExport, ParquetExport
 from wealthloom.sources.warehouse import Warehouse
 
 DETAIL = "detail"
@@ -25,6 +26,9 @@ DETAIL_SCHEMA = (
     "daily_return double, nav decimal(18,2)"
 )
 
+_CARRIED = "carried_detail"
+_PROGRESS = "_detail_progress"
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -57,6 +61,7 @@ def run(
     """
     _check_split(split_by)
     spark = warehouse.spark
+    forget_progress(spark, f"{output}/{_PROGRESS}")
     # The figures are taken from the saved rows, so they always agree with the evidence.
     detail = CsvExport(spark, output, DETAIL).write(detail_rows(warehouse, scope), split_by)
     stats = materialize(daily_cohort_stats(detail, scope.period, scope.cohorts))
@@ -72,20 +77,30 @@ def export_detail(
     """Replace the saved detail rows within the scope, and keep all others.
 
     Only slices that overlap the scope are rewritten. Where a slice is wider than the scope,
-    such as a cohort's folder when one month is rerun, its other rows are carried over.
+    such as a cohort's folder when one month is rerun, its other rows are carried over. They
+    are set aside first, so that repeating a stopped run finds them even if the slice is gone.
     """
     _check_split(split_by)
-    export = CsvExport(warehouse.spark, output, DETAIL)
+    spark = warehouse.spark
+    export = CsvExport(spark, output, DETAIL)
     rows = detail_rows(warehouse, scope)
     if not export.exists():
         return export.write(rows, split_by)
 
-    saved = export.read(DETAIL_SCHEMA)
-    overlapping = cohort_days(warehouse.spark, scope.period, scope.cohorts).select(*split_by)
-    carried = saved.where(~scope.covers_row()).join(overlapping, list(split_by), "left_semi")
-    outdated = saved.where(scope.covers_row()).select(*split_by).distinct()
-    export.replace_slices(rows.unionByName(materialize(carried)), materialize(outdated))
-    return saved_detail(warehouse.spark, output, scope)
+    carried = ParquetExport(spark, output, _CARRIED)
+
+    def set_aside() -> None:
+        overlapping = cohort_days(spark, scope.period, scope.cohorts).select(*split_by)
+        others = export.read(DETAIL_SCHEMA).where(~scope.covers_row())
+        carried.save(others.join(overlapping, list(split_by), "left_semi"))
+
+    def rewrite() -> None:
+        outdated = materialize(saved_detail(spark, output, scope).select(*split_by).distinct())
+        export.replace_slices(rows.unionByName(carried.read(DETAIL_SCHEMA)), outdated)
+
+    stages = {"set aside": set_aside, "rewrite": rewrite}
+    run_stages(spark, f"{output}/{_PROGRESS}", repr((warehouse, scope, split_by)), stages)
+    return saved_detail(spark, output, scope)
 
 
 def saved_detail(spark: SparkSession, output: str, scope: Scope) -> DataFrame:

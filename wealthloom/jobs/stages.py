@@ -8,14 +8,14 @@ from wealthloom.sources.filesystem import Location
 
 
 def run_stages(
-    spark: SparkSession, output: str, parameters: str, stages: Mapping[str, Callable[[], object]]
+    spark: SparkSession, note_path: str, parameters: str, stages: Mapping[str, Callable[[], object]]
 ) -> None:
     """Run the stages in order, skipping those that an interrupted run already finished.
 
     The progress note holds the parameters and then one line per finished stage. A run with
     other parameters, or after one that got to its end, starts from the first stage.
     """
-    note = Location(spark, f"{output}/_progress")
+    note = Location(spark, note_path)
     lines = (note.read_text() or "").splitlines()
     if lines[:1] != [parameters] or lines[1:] == list(stages):
         lines = [parameters]
@@ -25,3 +25,10 @@ def run_stages(
             stage()
             lines.append(name)
             note.write_text("\n".join(lines))
+
+
+def forget_progress(spark: SparkSession, note_path: str) -> None:
+    """Keep an interrupted run from being resumed, because its saved files are out of date."""
+    note = Location(spark, note_path)
+    if note.exists():
+        note.write_text("")

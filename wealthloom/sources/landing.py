@@ -55,8 +55,10 @@ def read_allocation_files(
     files = (reader or spark.read).load(
         folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True
     )
+    # A filter on the metadata's path skips files unopened; one on the path column would not.
+    path = percent_decoded(F.col("_metadata.file_path"))
     return files.select(
-        relative_to(F.col("path"), Location(spark, folder).qualified()).alias("file_path"),
+        relative_to(path, Location(spark, folder).qualified()).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )

@@ -27,7 +27,7 @@ class Warehouse:
     maps any name to a table in the session's catalog. ``stream_options`` go to every stream.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     folder: str
     landing: Mapping[str, str] = field(default_factory=dict)
     catalog: Mapping[str, str] = field(default_factory=dict)
