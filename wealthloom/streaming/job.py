@@ -45,12 +45,13 @@ class StreamJob(ABC):
     schema: str
     key: Sequence[str] = ()
     output_mode = "append"
+    snapshot_every = KeyedTable.snapshot_every
 
     def __init__(self, warehouse: Warehouse, output: str):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.folder = f"{output}/{self.name}"
-        self.table = KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.key)
+        self.table = self._table("table", self.schema, self.key)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -83,10 +84,13 @@ class StreamJob(ABC):
 
     def log(self, name: str, rows: DataFrame, version: int) -> Logged:
         """Append a batch's rows to one of the job's logs; a replay takes the place of the first."""
-        log = KeyedTable(self.spark, f"{self.folder}/{name}", rows.schema.toDDL())
+        log = self._table(name, rows.schema.toDDL())
         log.upsert(version, rows)
         return Logged(log.read(before=version), log.read_version(version))
 
+    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, self.snapshot_every)
+
     def _store_once(self, batch: DataFrame, version: int) -> None:
         expected = self.table.next_version()
         if version == expected:
