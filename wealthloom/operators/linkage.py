@@ -19,10 +19,7 @@ LINKING_IDS = ("external_id", "account_id", "bank_account")
 
 def linked_groups(portfolios: DataFrame, linking_ids: Sequence[str] = LINKING_IDS) -> DataFrame:
     """Each portfolio's ``group_id``, the smallest portfolio id of its party, and ``group_size``."""
-    edges = materialize(_links(portfolios, linking_ids))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-
+    edges = connected_components(_links(portfolios, linking_ids))
     members = (
         portfolios.select("portfolio_id")
         .distinct()
@@ -35,6 +32,17 @@ def linked_groups(portfolios: DataFrame, linking_ids: Sequence[str] = LINKING_ID
     )
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Turn links ``(high, low)`` into one link from each node to the smallest of its component.
+
+    ``high`` must exceed ``low``. The smallest node itself gets no row.
+    """
+    edges = materialize(links)
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
 def _links(portfolios: DataFrame, linking_ids: Sequence[str]) -> DataFrame:
     """Tie the holders of an id to the smallest of them, not each to all the others."""
     holders = portfolios.unpivot("portfolio_id", list(linking_ids), "kind", "id").dropna()
