@@ -8,10 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wealthloom.session import configured
 from wealthloom.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster.
@@ -37,12 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read that table.
 
     This cuts the lineage and gives the planner the true size, so it broadcasts the result
-    only if it really is small. The table is removed when the application ends.
+    only if it really is small. The shuffles that led to the table are released at once, so a
+    long job needs only the disk of its largest step. The table lasts until the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     Location(spark, path).create_temporary()
-    rows.write.parquet(path, mode="append")
+    with configured(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
