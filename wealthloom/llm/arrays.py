@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +38,25 @@ def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], len(columns[0])])
 
 
-def keyed_runs(
+def sorted_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
-) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut sorted batches wherever their non-null numeric ``keys`` change."""
-    for batch in batches:
-        columns = [batch[key].to_numpy() for key in keys]
-        for start, end in runs(*columns):
-            yield tuple(column[start] for column in columns), batch[start:end]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each value of the non-null numeric ``keys`` in sorted batches, with a stream of its rows."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, end in runs(*columns):
+                yield tuple(column[start] for column in columns), batch[start:end]
+
+    for values, group in groupby(pieces(), key=itemgetter(0)):
+        yield values, map(itemgetter(1), group)
+
+
+def row_strings(rows: np.ndarray) -> pa.Array:
+    """The rows of a byte matrix as Arrow strings of fixed width."""
+    count, width = rows.shape
+    return pa.Array.from_buffers(pa.binary(width), count, [None, pa.py_buffer(rows.ravel())])
 
 
 def group_numbers(values: np.ndarray | pa.Array) -> np.ndarray:
@@ -85,3 +98,8 @@ class Incidence:
     def column_sums(self, per_row: np.ndarray) -> np.ndarray:
         """A vector times the matrix."""
         return np.bincount(self.column, per_row[self.row], self.shape[1])
+
+    def columns(self, chosen: np.ndarray) -> "Incidence":
+        """Only the columns of a mask, numbered anew."""
+        kept, number = chosen[self.column], np.cumsum(chosen, dtype=np.int32) - 1
+        return Incidence(self.row[kept], number[self.column[kept]], (self.shape[0], chosen.sum()))

@@ -12,8 +12,15 @@ from dataclasses import dataclass, replace
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wealthloom.llm.arrays import group_numbers, offsets_of, owners, ranges, run_heads, scramble
-from wealthloom.llm.previous_factors import row_strings
+from wealthloom.llm.arrays import (
+    group_numbers,
+    offsets_of,
+    owners,
+    ranges,
+    row_strings,
+    run_heads,
+    scramble,
+)
 
 _CACHED_WINDOWS = 2**15
 

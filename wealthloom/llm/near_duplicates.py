@@ -13,8 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.llm import minhash
-from wealthloom.llm.arrays import keyed_runs
+from wealthloom.llm.arrays import sorted_groups
 from wealthloom.llm.multi_index import ANY_SLOT, MultiIndex
 from wealthloom.llm.texts import of_text
 from wealthloom.operators.linkage import connected_components
@@ -230,5 +228,4 @@ def _by_tile(members: DataFrame) -> DataFrame:
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, parts in groupby(keyed_runs(batches, "tile", "slot"), key=itemgetter(0)):
-        yield pa.concat_batches([part for _, part in parts])
+    return (pa.concat_batches(list(rows)) for _, rows in sorted_groups(batches, "tile", "slot"))

@@ -5,14 +5,9 @@ nearest such neighbour in suffix order: the previous or the next smaller positio
 """
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
-
-def row_strings(rows: np.ndarray) -> pa.Array:
-    """The rows of a byte matrix as Arrow strings of fixed width."""
-    count, width = rows.shape
-    return pa.Array.from_buffers(pa.binary(width), count, [None, pa.py_buffer(rows.ravel())])
+from wealthloom.llm.arrays import row_strings
 
 
 def longest_previous_factors(suffixes: np.ndarray, positions: np.ndarray) -> np.ndarray:
