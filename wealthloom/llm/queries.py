@@ -11,9 +11,27 @@ from wealthloom.llm import sharding
 from wealthloom.llm.corpus import SHARDS, cyclic_weights, read_table
 from wealthloom.llm.decontamination import mark_contamination
 from wealthloom.llm.languages import fit_languages, identify_languages
+from wealthloom.llm.markov import RandomnessModel
 from wealthloom.llm.mixing import Mixture
 from wealthloom.llm.near_duplicates import near_duplicates
+from wealthloom.llm.neighbours import nearest_neighbours
+from wealthloom.llm.pseudonyms import pseudonymise
 from wealthloom.llm.repeats import remove_repeats
+from wealthloom.llm.secret_scan import RULES, scan_secrets, training_tokens
+from wealthloom.llm.toxicity import fit_toxicity, score_toxicity
+
+PSEUDONYM_KEY_SETTING = "spark.wealthloom.pseudonyms.secret"
+EXAMPLE_PSEUDONYM_KEY = "public example, protects nothing"
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under the key in the session's settings.
+
+    Without that setting a public example key is used, which anyone could reverse.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_PSEUDONYM_KEY)
+    replaced = pseudonymise(read_table(spark, folder, "documents"), key)
+    return replaced.select("doc_id", "text", _count("pseudonyms").alias("n_pseudonyms"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +60,24 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20, recall=0.95)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic, by a chain that first judges whether it is spam.
+
+    Spam is what the labels call low quality.
+    """
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").withColumn("spam", F.col("quality") == 0)
+    scored = score_toxicity(documents, fit_toxicity(documents, labels, ["spam", "toxic"]))
+    is_toxic = (F.col("toxic_score") >= 0.5).alias("toxic")
+    return scored.select("doc_id", is_toxic, "toxic_score", "spam_score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, in three epochs."""
     mixture = Mixture(read_table(spark, folder, "documents"))
@@ -69,6 +105,27 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by rule, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        fields = ("kind", "start", "end")
+        names = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(names, ",")
+
+    documents = read_table(spark, folder, "documents")
+    scanned = scan_secrets(documents, RandomnessModel.fit(training_tokens(documents)))
+    return scanned.select(
+        "doc_id",
+        *(_count(of_kinds(rule.kind)).alias(f"n_{rule.kind}") for rule in RULES),
+        F.sha2(listed(of_kinds(*(rule.kind for rule in RULES))), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out quarter."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
