@@ -1,10 +1,13 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.support.messy import messy_tables
+from tests.support.query_plans import physical_plan
 from tests.support.tables import write_tables
 from wealthloom import Warehouse, build_session
+from wealthloom.session import configured
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +37,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_folder():
     """The sample warehouse at a scale factor."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
+    if not (samples := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return lambda scale: os.path.join(samples, f"sf{scale}")
 
 
 @pytest.fixture(scope="session")
@@ -57,16 +62,19 @@ def output(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    previous = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all DataFrames that get written during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    open_writer = frame_type.write.fget
+
+    def recording_writer(rows):
+        plans.append(physical_plan(rows))
+        return open_writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return plans

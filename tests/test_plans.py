@@ -25,20 +25,6 @@ def sql_of(name):
 WITH_SQL = [name for name in PLANS if sql_of(name)]
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of all DataFrames that get written during the test."""
-    plans, frame_type = [], type(spark.range(0))
-    open_writer = frame_type.write.fget
-
-    def recording_writer(rows):
-        plans.append(physical_plan(rows))
-        return open_writer(rows)
-
-    monkeypatch.setattr(frame_type, "write", property(recording_writer))
-    return plans
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_the_sample_warehouse(spark, sample_folder, name):
     folder = sample_folder(0.001)
