@@ -1,5 +1,7 @@
 """Calendar arithmetic. It stays on dates, so the session's time zone never matters."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def in_period(day: str, period: Period) -> Column:
     return F.col(day).between(period.start, period.end)
 
 
+def instant(moment: datetime) -> Column:
+    """A time without a zone as a literal; a plain literal would be read in the session's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

@@ -1,11 +1,16 @@
-"""NAV histories of hand-picked portfolios that are known by a label."""
+"""Histories of hand-picked portfolios that are known by a label."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wealthloom.domain import PORTFOLIO_DAY
+from wealthloom.functions.numbers import finite, return_between
 from wealthloom.operators.master import resolve_portfolio_ids
+from wealthloom.operators.pruning import only_portfolios
+from wealthloom.operators.series import side_by_side
 from wealthloom.scratch import materialize
 
 
@@ -20,10 +25,12 @@ def nav_matrix(navs: DataFrame, labels: DataFrame, names: Sequence[str]) -> Data
     ``labels`` maps ``label`` to ``portfolio_id``. A name without a series stays as a column of
     nulls, so the layout never depends on the data.
     """
-    # At most one row per name, so the broadcast is no larger than the argument.
+    # At most one row per name, so what is fetched and broadcast is no larger than the argument.
     wanted = labels.where(F.col("label").isin(list(names))).groupBy("label")
-    ids = F.broadcast(wanted.agg(F.min("portfolio_id").alias("portfolio_id")))
-    by_day = navs.join(ids, "portfolio_id").groupBy("dt")
+    chosen = wanted.agg(F.min("portfolio_id").alias("portfolio_id")).toArrow()
+    histories = only_portfolios(navs, chosen["portfolio_id"].to_pylist())
+    ids = F.broadcast(navs.sparkSession.createDataFrame(chosen))
+    by_day = histories.join(ids, "portfolio_id").groupBy("dt")
     return by_day.pivot("label", list(names)).agg(F.max("nav"))
 
 
@@ -32,7 +39,8 @@ def labelled_nav(navs: DataFrame, portfolios: DataFrame, labels: DataFrame) -> D
     # With its true size known, a short list is broadcast and the NAVs are never shuffled whole.
     resolved = materialize(resolve_portfolio_ids(labels, portfolios).drop("external_id"))
     label_columns = resolved.drop("portfolio_id").columns
-    histories = navs.select("portfolio_id", "dt", "nav").join(resolved, "portfolio_id")
+    wanted = only_portfolios(navs.select(*PORTFOLIO_DAY, "nav"), resolved)
+    histories = wanted.join(resolved, "portfolio_id")
     return histories.groupBy(*label_columns, "dt").agg(F.max("nav").alias("nav"))
 
 
@@ -41,3 +49,39 @@ def labelled_nav_matrix(
 ) -> DataFrame:
     """``nav_matrix`` for labels that name an ``external_id``."""
     return nav_matrix(navs, resolve_portfolio_ids(labels, portfolios), names)
+
+
+def requested_series(
+    request: DataFrame,
+    portfolios: DataFrame,
+    navs: DataFrame,
+    cumulative_returns: DataFrame,
+    start: date,
+    end: date,
+) -> DataFrame:
+    """Per list, label and day with either: ``nav``, ``twr``, and the label's ``period_return``.
+
+    A label names a ``portfolio_id``, or else an ``external_id`` to be resolved. The period runs
+    from the close of ``start`` to that of ``end``. ``in_navs`` marks the days with a NAV row.
+    """
+    columns = ["list_name", "label", "portfolio_id"]
+    by_external_id = resolve_portfolio_ids(request.where(F.isnull("portfolio_id")), portfolios)
+    resolved = materialize(
+        request.where(F.isnotnull("portfolio_id")).select(columns).union(by_external_id[columns])
+    ).distinct()
+    days = side_by_side(
+        only_portfolios(navs, resolved).select(*PORTFOLIO_DAY, "nav", F.lit(True).alias("in_navs")),
+        only_portfolios(cumulative_returns, resolved).select(
+            *PORTFOLIO_DAY, finite(F.col("twr")).alias("twr")
+        ),
+    )
+
+    def twr_on(day: date) -> Column:
+        twr = F.when(F.col("dt") == day, F.col("twr"))
+        return F.max(twr).over(Window.partitionBy("portfolio_id"))
+
+    return (
+        days.withColumn("period_return", return_between(twr_on(start), twr_on(end)))
+        .join(resolved, "portfolio_id")
+        .select(*columns, "dt", "nav", "twr", "period_return", "in_navs")
+    )

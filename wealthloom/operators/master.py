@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.domain import COHORT
+from wealthloom.operators.pruning import Ids, only_portfolios
 
 
 def distinct_attributes(portfolios: DataFrame, *columns: str) -> DataFrame:
@@ -30,9 +31,9 @@ def known_ids(portfolios: DataFrame, column: str) -> DataFrame:
     return portfolios.select(column).distinct().withColumn("is_known", F.lit(True))
 
 
-def portfolio_info(portfolios: DataFrame, ids: DataFrame) -> DataFrame:
+def portfolio_info(portfolios: DataFrame, ids: Ids) -> DataFrame:
     """Every master row of the portfolios in ``ids``, as often as it is stored."""
-    return portfolios.join(ids, "portfolio_id", "left_semi")
+    return only_portfolios(portfolios, ids)
 
 
 def resolve_portfolio_ids(labels: DataFrame, portfolios: DataFrame) -> DataFrame:

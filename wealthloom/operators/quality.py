@@ -11,7 +11,13 @@ from wealthloom.functions.numbers import is_finite
 from wealthloom.operators.ledger import DEPOSIT, WITHDRAWAL, is_type
 from wealthloom.operators.master import id_pairs, known_ids, portfolio_cohorts
 from wealthloom.operators.performance import levels
-from wealthloom.operators.series import by_day, finite_returns, known_navs, twr_per_day
+from wealthloom.operators.series import (
+    by_day,
+    finite_returns,
+    known_navs,
+    side_by_side,
+    twr_per_day,
+)
 from wealthloom.operators.skew import exact_medians
 from wealthloom.scratch import materialize
 
@@ -110,14 +116,8 @@ def return_reconciliation(
     stored = daily_returns.where(is_finite("daily_return")).select(*PORTFOLIO_DAY, "daily_return")
     day_before = F.lag("dt").over(by_day()) == F.date_sub("dt", 1)
     implied = F.when(day_before, F.col("level") / F.lag("level").over(by_day()) - 1)
-    # One aggregate both merges the copies and lines the two series up.
-    days = (
-        levels(cumulative_returns)
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*PORTFOLIO_DAY)
-        .agg(F.max("level").alias("level"), F.max("daily_return").alias("stored"))
-        .withColumn("implied", implied)
-    )
+    days = side_by_side(levels(cumulative_returns), stored.toDF(*PORTFOLIO_DAY, "stored"))
+    days = days.withColumn("implied", implied)
     has_implied, has_stored = F.col("implied").isNotNull(), F.col("stored").isNotNull()
     difference = F.abs(F.col("implied") - F.col("stored"))
     return (

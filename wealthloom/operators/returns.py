@@ -9,7 +9,8 @@ from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import weekday_on_or_before
 from wealthloom.functions.numbers import compounded, finite, is_finite, return_between
 from wealthloom.operators.master import id_pairs
-from wealthloom.operators.series import by_day, twr_per_day, with_same_day_nav
+from wealthloom.operators.pruning import Ids, only_portfolios
+from wealthloom.operators.series import by_day, side_by_side, twr_history, with_same_day_nav
 
 NAV_THRESHOLD = 40_000
 EXTRACT_ATTRIBUTES = (
@@ -22,10 +23,13 @@ EXTRACT_ATTRIBUTES = (
 )
 
 
-def period_return(cumulative_returns: DataFrame, start: date, end: date) -> DataFrame:
+def period_return(
+    cumulative_returns: DataFrame, start: date, end: date, ids: Ids | None = None
+) -> DataFrame:
     """Each portfolio's return from the close of ``start`` to the close of ``end``.
 
-    No nearby day stands in for a missing one; the return is null instead.
+    No nearby day stands in for a missing one; the return is null instead. Given ``ids``, only
+    those portfolios are read.
     """
     if start is None or end is None:
         raise ValueError("a period return needs both a start and an end date")
@@ -34,7 +38,8 @@ def period_return(cumulative_returns: DataFrame, start: date, end: date) -> Data
         return F.max(F.when(F.col("dt") == day, finite(F.col("twr"))))
 
     return (
-        cumulative_returns.where(F.col("dt").isin(start, end))
+        only_portfolios(cumulative_returns, ids)
+        .where(F.col("dt").isin(start, end))
         .groupBy("portfolio_id")
         .agg(twr_on(start).alias("start_twr"), twr_on(end).alias("end_twr"))
         .withColumn("period_return", return_between(F.col("start_twr"), F.col("end_twr")))
@@ -54,7 +59,7 @@ def to_daily_returns(cumulative_returns: DataFrame, ids: DataFrame | None = None
     A null, or a loss of everything or more, drops its own row and the next one. Given ``ids``,
     other portfolios are left out before their series are sorted.
     """
-    history = twr_per_day(cumulative_returns)
+    history = twr_history(cumulative_returns)
     if ids is not None:
         history = history.join(ids, "portfolio_id", "left_semi")
     steps = history.select(
@@ -80,37 +85,24 @@ def fold_weekends(daily_returns: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def revised_daily_returns(history: DataFrame, since: date) -> DataFrame:
+def revised_daily_returns(recent: DataFrame) -> DataFrame:
     """The daily returns that new rows add or change; null where a return must not exist.
 
-    ``history`` is all cumulative rows so far, flagged ``is_new``. No new row is dated before
-    ``since``. A new row affects its own day and that of the row after it.
+    ``recent`` has the end of each portfolio's series, with a finite or null ``twr``, flagged
+    ``is_new``. It starts before the weekday of the first new row, or at the very beginning.
+    A new row affects its own day and that of the row after it.
     """
-    steps = _recent_steps(history, since).where("is_revised")
-    return steps.select(*PORTFOLIO_DAY, "daily_return")
+    return _recent_steps(recent).where("is_revised").select(*PORTFOLIO_DAY, "daily_return")
 
 
-def revised_weekday_returns(history: DataFrame, since: date) -> DataFrame:
-    """``revised_daily_returns`` with weekends folded. ``since`` must be a weekday."""
-    folded = fold_weekends(_recent_steps(history, since), F.bool_or("is_revised").alias("revised"))
+def revised_weekday_returns(recent: DataFrame) -> DataFrame:
+    """``revised_daily_returns`` with weekends folded."""
+    folded = fold_weekends(_recent_steps(recent), F.bool_or("is_revised").alias("revised"))
     return folded.where("revised").select(*PORTFOLIO_DAY, "weekday_return")
 
 
-def _recent_steps(history: DataFrame, since: date) -> DataFrame:
-    """Of the history before ``since``, only each portfolio's last row is shuffled."""
-    twr = finite(F.col("twr"))
-    recent = (
-        history.where(F.col("dt") >= since)
-        .groupBy(*PORTFOLIO_DAY)
-        .agg(F.max(twr).alias("twr"), F.bool_or("is_new").alias("is_new"))
-    )
-    anchors = (
-        history.where(F.col("dt") < since)
-        .groupBy("portfolio_id")
-        .agg(F.max("dt").alias("dt"), F.max_by(twr, "dt").alias("twr"))
-        .withColumn("is_new", F.lit(False))
-    )
-    return recent.unionByName(anchors).select(
+def _recent_steps(recent: DataFrame) -> DataFrame:
+    return side_by_side(recent).select(
         *PORTFOLIO_DAY,
         _step_return().alias("daily_return"),
         (F.col("is_new") | F.lag("is_new", default=False).over(by_day())).alias("is_revised"),

@@ -5,7 +5,7 @@ portfolio has at most one row per calendar day, so a window over it is small at
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import days_through
 from wealthloom.functions.numbers import finite, is_finite
 from wealthloom.operators.day_sets import pack_days, runs
+from wealthloom.operators.pruning import Ids, only_portfolios
 
 
 def by_day() -> WindowSpec:
@@ -21,6 +22,23 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("portfolio_id").orderBy("dt")
 
 
+def by_portfolio(series: DataFrame) -> DataFrame:
+    """The distinct rows of a series, with each portfolio's rows in one partition.
+
+    Merging the copies by day would take one shuffle, and a window over the portfolio a second.
+    Gathering each portfolio's days in a set does both in one, and still merges before it.
+    """
+    day = F.struct(*series.drop("portfolio_id").columns)
+    gathered = series.groupBy("portfolio_id").agg(F.collect_set(day).alias("days"))
+    return gathered.select("portfolio_id", F.inline("days"))
+
+
+def twr_history(cumulative_returns: DataFrame) -> DataFrame:
+    """``twr_per_day``, laid out ``by_portfolio``."""
+    twr = finite(F.col("twr")).alias("twr")
+    return by_portfolio(cumulative_returns.select(*PORTFOLIO_DAY, twr))
+
+
 def twr_per_day(cumulative_returns: DataFrame) -> DataFrame:
     """``(portfolio_id, dt, twr)`` once per day, with non-finite values as null."""
     return cumulative_returns.groupBy(*PORTFOLIO_DAY).agg(F.max(finite(F.col("twr"))).alias("twr"))
@@ -42,6 +60,13 @@ def known_navs(navs: DataFrame) -> DataFrame:
     return nav_per_day(navs.where(F.col("nav").isNotNull()))
 
 
+def side_by_side(*series: DataFrame) -> DataFrame:
+    """Several series in one shuffle: a row per portfolio and day of any, with all their values."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), series)
+    values = (F.max(name).alias(name) for name in stacked.drop(*PORTFOLIO_DAY).columns)
+    return by_portfolio(stacked).groupBy(*PORTFOLIO_DAY).agg(*values)
+
+
 def with_same_day_nav(series: DataFrame, value: str, navs: DataFrame) -> DataFrame:
     """``(portfolio_id, dt, value, nav)`` once for each day of the series with a known NAV.
 
@@ -62,26 +87,25 @@ def with_same_day_nav(series: DataFrame, value: str, navs: DataFrame) -> DataFra
     )
 
 
-def return_series(cumulative_returns: DataFrame, ids: DataFrame) -> DataFrame:
+def return_series(cumulative_returns: DataFrame, ids: Ids) -> DataFrame:
     """The cumulative returns of the portfolios in ``ids``; ``recency`` 1 is the newest."""
-    return _newest_first(twr_per_day(cumulative_returns), ids)
+    return _newest_first(only_portfolios(twr_history(cumulative_returns), ids))
 
 
-def nav_series(navs: DataFrame, ids: DataFrame) -> DataFrame:
+def nav_series(navs: DataFrame, ids: Ids) -> DataFrame:
     """The NAVs of the portfolios in ``ids``; ``recency`` 1 is the newest."""
-    return _newest_first(nav_per_day(navs), ids)
+    return _newest_first(only_portfolios(by_portfolio(navs.select(*PORTFOLIO_DAY, "nav")), ids))
 
 
-def _newest_first(series: DataFrame, ids: DataFrame) -> DataFrame:
+def _newest_first(series: DataFrame) -> DataFrame:
     recency = F.row_number().over(Window.partitionBy("portfolio_id").orderBy(F.desc("dt")))
-    wanted = series.join(ids.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
-    return wanted.withColumn("recency", recency)
+    return series.withColumn("recency", recency)
 
 
 def fill_navs(navs: DataFrame) -> DataFrame:
     """A NAV for every day between a portfolio's first and last, carried on from ``source_dt``."""
     last_day = F.coalesce(F.date_sub(F.lead("dt").over(by_day()), 1), "dt")
-    spans = known_navs(navs).select(
+    spans = by_portfolio(navs.select(*PORTFOLIO_DAY, "nav").dropna()).select(
         "portfolio_id", "nav", F.col("dt").alias("source_dt"), last_day.alias("last_day")
     )
     day = F.explode(days_through("source_dt", "last_day"))
