@@ -11,8 +11,9 @@ from wealthloom.functions.numbers import parse_number
 
 _NODE_FIELDS = "name: string, values: array<struct<rawValue: string>>"
 _OPEN_NODE = f"struct<{_NODE_FIELDS}, subLines: array<variant>>"
-_LEAVES = "array<struct<name: string, value: double, depth: int>>"
+_LEAVES = f"array<struct<{_NODE_FIELDS}, depth: int>>"
 _SHORTEST_PARENT = len('{"subLines":[]}')
+_USUAL_DEPTH = 8
 
 
 def node_schema(levels: int) -> str:
@@ -21,26 +22,6 @@ def node_schema(levels: int) -> str:
     return f"struct<{_NODE_FIELDS}{below}>"
 
 
-def parse_document(text: Column, schema: str) -> Column:
-    """Read text as ``schema``; null unless it is exactly one complete JSON document.
-
-    Going through a variant makes a field of the wrong type null without harming its
-    neighbours. Spark stops reading after the first JSON value, so the text is put in an
-    envelope whose last field is reached only if nothing is missing or left over.
-    """
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"sealed":true}'))
-    parsed = F.try_variant_get(
-        F.try_parse_json(envelope), "$", f"struct<documents: array<{schema}>, sealed: boolean>"
-    )
-    intact = F.filter(F.array(parsed), lambda read: read.sealed & (F.size(read.documents) == 1))
-    return F.get(F.get(intact, 0).documents, 0)
-
-
-def root_node(payload: Column, levels: int) -> Column:
-    """The payload's tree to ``levels`` levels below the root; null if it has no tree."""
-    return parse_document(payload, f"struct<resultLine: {node_schema(levels)}>").resultLine
-
-
 def first_value(values: Column) -> Column:
     """The first of a node's ``values`` as a finite number, else null."""
     return parse_number(F.get(values, 0).rawValue)
@@ -87,25 +68,30 @@ def subtree(node: Column, levels: int, path: tuple[Column, ...] = ()) -> Column:
     return F.concat(own, F.flatten(below))
 
 
-def leaves(payload: Column) -> Column:
-    """``(name, value, depth)`` of every node without lines below the root, at any depth.
+def leaves(report: Column) -> Column:
+    """``(name, values, depth)`` of every node without lines in a variant, at any depth.
 
-    The tree is opened one level per step, with the rest kept as variants. A text cannot nest
-    deeper than its length allows, which gives a number of steps that always suffices.
+    The tree is opened one level per step, with the rest kept as variants. If a few steps leave
+    something, that cannot nest deeper than its length allows, which bounds the further steps.
     """
-    top = parse_document(payload, f"struct<resultLine: struct<subLines: array<{_OPEN_NODE}>>>")
-    depths = F.sequence(F.lit(1), (F.octet_length(payload) / _SHORTEST_PARENT).cast("int") + 1)
+
+    def finish(walk: Column) -> Column:
+        further = (F.length(F.to_json(walk.level)) / _SHORTEST_PARENT).cast("int") + 1
+        depths = F.sequence(F.lit(_USUAL_DEPTH + 1), _USUAL_DEPTH + further)
+        return F.aggregate(depths, walk, _descend).found
+
+    top = F.try_variant_get(report, "$.resultLine.subLines", f"array<{_OPEN_NODE}>")
     start = F.struct(
-        children(top.resultLine).alias("level"), F.array().cast(_LEAVES).alias("found")
+        F.coalesce(top, F.array()).alias("level"), F.array().cast(_LEAVES).alias("found")
     )
-    return F.aggregate(depths, start, _descend, lambda walk: walk.found)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_USUAL_DEPTH)), start, _descend, finish)
 
 
 def _descend(walk: Column, depth: Column) -> Column:
     found = F.transform(
         F.filter(walk.level, lambda node: F.size(children(node)) == 0),
         lambda node: F.struct(
-            node["name"].alias("name"), node_value(node).alias("value"), depth.alias("depth")
+            node["name"].alias("name"), node["values"].alias("values"), depth.alias("depth")
         ),
     )
     below = F.transform(

@@ -10,16 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wealthloom.functions.numbers import array_sum, parse_number
-from wealthloom.functions.payloads import (
-    child_values,
-    children,
-    first_value,
-    leaves,
-    node_schema,
-    parse_document,
-    root_node,
-    subtree,
-)
+from wealthloom.functions.payloads import child_values, children, first_value, subtree
+from wealthloom.operators.payloads import with_leaves, with_root, with_shape
 from wealthloom.operators.series import as_of_join
 
 SNAPSHOT = ("portfolio_id", "snapshot_dt")
@@ -41,9 +33,7 @@ def asset_classes(records: DataFrame) -> DataFrame:
 
 
 def _roots(records: DataFrame, levels: int) -> DataFrame:
-    """A filter on the parsed tree would be pushed down and parse twice; a generator is not."""
-    root = F.explode(F.array_compact(F.array(root_node(F.col("payload"), levels))))
-    return records.select(*SNAPSHOT, root.alias("root"))
+    return with_root(records, levels).where(F.col("root").isNotNull()).select(*SNAPSHOT, "root")
 
 
 def _once_per_snapshot(rows: DataFrame) -> DataFrame:
@@ -92,17 +82,7 @@ def sum_check(records: DataFrame, max_depth: int = 2, tolerance: float = 0.005)
 
 def profile(records: DataFrame) -> DataFrame:
     """The shape of every payload: its keys and its root's, its headers and its class count."""
-    schema = f"struct<headers: array<string>, resultLine: {node_schema(1)}>"
-    report = F.col("report")
-    root_keys = F.json_object_keys(F.get_json_object("payload", "$.resultLine"))
-    shapes = records.withColumn("report", parse_document(F.col("payload"), schema)).select(
-        *SNAPSHOT,
-        F.when(report.isNotNull(), F.json_object_keys("payload")).alias("payload_keys"),
-        F.when(report.resultLine.isNotNull(), root_keys).alias("root_keys"),
-        report.headers.alias("headers"),
-        F.array_size(report.resultLine.subLines).alias("class_count"),
-    )
-    return _once_per_snapshot(shapes)
+    return _once_per_snapshot(with_shape(records).select(*SNAPSHOT, "shape.*"))
 
 
 def class_named(name: str) -> Column:
@@ -120,7 +100,7 @@ def class_values(records: DataFrame, **picks: Column) -> DataFrame:
 
     For example ``class_values(records, cash=class_named("Cash")["value"])``.
     """
-    classes = records.withColumn("classes", child_values(root_node(F.col("payload"), 1)))
+    classes = with_root(records, 1).withColumn("classes", child_values(F.col("root")))
     return _once_per_snapshot(classes.withColumns(picks).select(*SNAPSHOT, *picks))
 
 
@@ -168,11 +148,11 @@ def look_through(records: DataFrame) -> DataFrame:
     """The firm's exposure to each ultimate holding, following funds of funds to any depth."""
     # The copies' shuffle already groups each snapshot, so the first aggregate needs none.
     per_portfolio = (
-        _once_per_snapshot(records)
-        .select(*SNAPSHOT, F.inline(leaves(F.col("payload"))))
+        with_leaves(_once_per_snapshot(records))
+        .select(*SNAPSHOT, F.inline("leaves"))
         .where(F.col("name").isNotNull())
         .groupBy(*SNAPSHOT, F.col("name").alias("holding"))
-        .agg(F.sum("value").alias("value"), F.max("depth").alias("depth"))
+        .agg(F.sum(first_value(F.col("values"))).alias("value"), F.max("depth").alias("depth"))
     )
     return per_portfolio.groupBy("snapshot_dt", "holding").agg(
         F.sum("value").alias("total_value"),

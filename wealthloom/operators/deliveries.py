@@ -11,18 +11,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.functions.paths import day_in_path
-from wealthloom.functions.payloads import (
-    child_values,
-    node_schema,
-    node_value,
-    parse_document,
-    root_node,
-)
+from wealthloom.functions.payloads import child_values, node_schema, node_value
 from wealthloom.operators.allocations import one_row_per_class
+from wealthloom.operators.json_reading import Reading, member, read_json
+from wealthloom.operators.payloads import with_root
 
 # Among deliveries for one snapshot, the one that sorts last by these columns wins.
 DELIVERY_ORDER = ("modified_at", "file_path", "position")
@@ -43,33 +39,45 @@ def open_files(files: DataFrame, delivery_format: DeliveryFormat = DeliveryForma
 
     The content is ``records`` for a record file and ``root`` for a bare report.
     """
+    id_field, payload_field = delivery_format.id_field, delivery_format.payload_field
+
+    def in_spark(document: Column) -> Column:
+        as_sent = f"array<struct<`{id_field}`: string, `{payload_field}`: string>>"
+        records = F.try_variant_get(document, "$", as_sent)
+        return F.struct(
+            records.cast("array<struct<portfolio_id: string, payload: string>>").alias("records"),
+            F.try_variant_get(document, "$.resultLine", node_schema(1)).alias("root"),
+        )
+
+    def in_python(document: object) -> dict:
+        if not isinstance(document, list):
+            return {"root": member(document, "resultLine")}
+        fields = {"portfolio_id": id_field, "payload": payload_field}.items()
+        return {"records": [{to: member(each, sent) for to, sent in fields} for each in document]}
+
     texts = _gunzip(files.where(F.col("file_path").startswith(delivery_format.prefix)))
-    document = F.explode(F.array(parse_document(F.col("text"), "variant")))
-    as_sent = f"`{delivery_format.id_field}`: string, `{delivery_format.payload_field}`: string"
-    records = F.try_variant_get("document", "$", f"array<struct<{as_sent}>>")
     layout = (
-        F.when(F.col("document").isNull(), "unreadable")
-        .when(F.col("records").isNotNull(), "records")
-        .when(F.col("root").isNotNull(), "bare")
+        F.when(F.col("content").isNull(), "unreadable")
+        .when(F.col("content.records").isNotNull(), "records")
+        .when(F.col("content.root").isNotNull(), "bare")
         .otherwise("other")
     )
-    return (
-        texts.select("file_path", "modified_at", document.alias("document"))
-        .withColumn("snapshot_dt", day_in_path(F.col("file_path")))
-        .withColumn("records", records.cast("array<struct<portfolio_id: string, payload: string>>"))
-        .withColumn("root", F.try_variant_get("document", "$.resultLine", node_schema(1)))
-        .withColumn("layout", layout)
-        .drop("document")
+    return read_json(texts, "text", "content", Reading(in_spark, in_python)).select(
+        "file_path",
+        "modified_at",
+        day_in_path(F.col("file_path")).alias("snapshot_dt"),
+        "content.*",
+        layout.alias("layout"),
     )
 
 
 def _gunzip(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``text``, null unless they are complete gzipped UTF-8.
 
-    Spark has no function for this, so it is the one step that runs in Python. Its code is
-    nested so that it travels with the task and needs no installation on the executors.
+    Spark has no function for this, so it runs in Python. Its code is nested so that it travels
+    with the task and needs no installation on the executors.
     """
-    files_per_batch = 32
+    inflated_bytes_per_batch = 32 * 2**20
 
     def text_of(content: bytes) -> str | None:
         try:
@@ -79,10 +87,14 @@ def _gunzip(files: DataFrame) -> DataFrame:
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, files_per_batch):
-                part = batch.slice(start, files_per_batch)
-                texts = pa.array(map(text_of, part["file_bytes"].to_pylist()), pa.string())
-                yield part.drop_columns("file_bytes").append_column("text", texts)
+            texts, inflated = [], 0
+            for end, content in enumerate(batch["file_bytes"], start=1):
+                texts.append(text_of(content.as_py()))
+                inflated += len(texts[-1] or "")
+                if inflated >= inflated_bytes_per_batch or end == batch.num_rows:
+                    part = batch[end - len(texts) : end].drop_columns("file_bytes")
+                    yield part.append_column("text", pa.array(texts, pa.string()))
+                    texts, inflated = [], 0
 
     return files.select("file_path", "modified_at", "file_bytes").mapInArrow(
         expand, "file_path string, modified_at timestamp_ntz, text string"
@@ -92,15 +104,14 @@ def _gunzip(files: DataFrame) -> DataFrame:
 def folder_summary(opened: DataFrame) -> DataFrame:
     """Each file's layout and, for record files, how many records, portfolios and trees it has."""
     portfolios = F.array_distinct(F.array_compact("records.portfolio_id"))
-    trees = F.filter("records.payload", lambda payload: root_node(payload, 0).isNotNull())
-    return opened.select(
-        "file_path",
-        "snapshot_dt",
-        "layout",
-        F.array_size("records").cast("bigint").alias("record_count"),
-        F.array_size(portfolios).cast("bigint").alias("portfolio_count"),
-        F.array_size(trees).cast("bigint").alias("tree_count"),
-    )
+    per_file = {
+        "record_count": F.array_size("records").cast("bigint"),
+        "portfolio_count": F.array_size(portfolios).cast("bigint"),
+    }
+    file = ["file_path", "snapshot_dt", "layout", *per_file]
+    payloads = opened.withColumns(per_file).select(*file, F.inline_outer("records"))
+    trees = F.when(F.col("layout") == "records", F.count("root"))
+    return with_root(payloads, 0).groupBy(*file).agg(trees.alias("tree_count"))
 
 
 def bare_reports(opened: DataFrame) -> DataFrame:
@@ -127,14 +138,12 @@ def deliveries(opened: DataFrame) -> DataFrame:
         .when(F.col("root").isNull(), "payload has no tree")
     )
     file_columns = ("file_path", "modified_at", "snapshot_dt", "layout")
-    return (
+    records = (
         opened.select(*file_columns, F.posexplode_outer("records").alias("position", "record"))
         .where(F.col("position").isNotNull() | is_unreadable)
         .select(*file_columns, "position", "record.*")
-        .withColumn("root", F.explode(F.array(root_node(F.col("payload"), 1))))
-        .withColumn("reason", reason)
-        .drop("layout")
     )
+    return with_root(records, 1).withColumn("reason", reason).drop("layout")
 
 
 def loaded_records(delivered: DataFrame) -> DataFrame:

@@ -18,8 +18,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A holdings report that repeats a key is read with the last value instead of rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
