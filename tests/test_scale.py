@@ -16,6 +16,8 @@ from wealthloom import Period, Warehouse
 from wealthloom.jobs import bucketing, daily_cohorts, topups
 from wealthloom.operators import flows, ledger, returns, risk, skew
 from wealthloom.operators.daily_cohorts import qualifying_returns
+from wealthloom.operators.pruning import MAX_LITERAL_IDS, only_portfolios
+from wealthloom.operators.series import nav_series
 from wealthloom.plans.catalogue import PLANS
 from wealthloom.streaming.ledger import TransactionFeed
 
@@ -176,3 +178,48 @@ def test_bucketed_series_give_the_same_rows_without_a_shuffle(spark, messy_folde
     for expected, result in zip(reports(plain), reports(bucketed)):
         assert "Exchange" not in physical_plan(result)
         assert_rows(result, rows_of(expected))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "return_series",
+        "nav_series",
+        "nav_daily_filled",
+        "returns_from_cumulative",
+        "weekend_folded_returns",
+        "max_drawdown",
+        "rolling_volatility",
+        "return_reconciliation",
+    ],
+)
+def test_a_series_is_shuffled_once_after_its_copies_are_merged(spark, messy_folder, name):
+    plan = physical_plan(PLANS[name](spark, messy_folder))
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange hashpartitioning\(portfolio_id.*\n.*partial_collect_set", plan)
+
+
+def test_returns_navs_and_members_meet_in_one_shuffle(spark, messy_folder):
+    scope = daily_cohorts.Scope(Period.year(2023))
+    plan = physical_plan(daily_cohorts.detail_rows(Warehouse(spark, messy_folder), scope))
+    assert plan.partition("Union")[0].count("Exchange") == 1
+    assert "ShuffledHashJoin" not in plan and not re.search(r"Exchange .*\bdt#", plan)
+
+
+@pytest.mark.parametrize("name", ["nav_matrix", "labelled_nav", "labelled_nav_matrix"])
+def test_a_lookups_ids_reach_the_scan(spark, messy_folder, name):
+    (scan,) = scans(PLANS[name](spark, messy_folder))["navs"]
+    assert "In(portfolio_id, [" in scan
+
+
+def test_a_lookup_reads_only_its_buckets(spark, messy_folder, output):
+    tables = bucketing.bucket_series(Warehouse(spark, messy_folder), output, "pruned_", buckets=4)
+    assert "SelectedBucketsCount: 1 out of 4" in physical_plan(nav_series(tables["navs"], ["P1"]))
+
+
+def test_a_long_list_of_ids_is_never_cut_short(spark):
+    rows = spark.range(3 * MAX_LITERAL_IDS).selectExpr("string(id) AS portfolio_id")
+    ids = [str(number) for number in range(2 * MAX_LITERAL_IDS)]
+
+    assert only_portfolios(rows, ids).count() == len(ids)
+    assert only_portfolios(rows, rows).count() == rows.count()

@@ -7,6 +7,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField
@@ -16,6 +17,7 @@ from wealthloom.jobs.stages import run_stages
 from wealthloom.operators.composites import composite_report, composite_returns, eligible_members
 from wealthloom.operators.matrices import cohort_matrix, roster_matrix
 from wealthloom.operators.rosters import cohort_columns, fixed_listings
+from wealthloom.scratch import materialize
 from wealthloom.sources.exports import CsvExport
 from wealthloom.sources.warehouse import Warehouse
 from wealthloom.sources.wide_csv import WideCsv
@@ -29,10 +31,11 @@ REPORT_SCHEMA = "dt date, risk_level int, twr double, member_count bigint, strat
 def run(warehouse: Warehouse, output: str, cutoff: date, period: Period) -> DataFrame:
     """Run all stages for every cohort in the roster files, resuming an interrupted run."""
     spark = warehouse.spark
+    roster = cache(lambda: saved_roster(spark, output))
     stages = {
         ROSTER: lambda: export_roster(warehouse, output, cutoff),
-        MATRIX: lambda: export_matrix(warehouse, output, period),
-        REPORT: lambda: export_report(spark, output),
+        MATRIX: lambda: export_matrix(warehouse, output, period, roster()),
+        REPORT: lambda: export_report(spark, output, roster()),
     }
     run_stages(spark, f"{output}/_composite_progress", repr((warehouse, cutoff, period)), stages)
     return CsvExport(spark, output, REPORT).read(REPORT_SCHEMA)
@@ -53,19 +56,23 @@ def export_roster(
     CsvExport(warehouse.spark, output, ROSTER).save(roster_matrix(members, cohorts))
 
 
-def export_matrix(warehouse: Warehouse, output: str, period: Period) -> None:
+def export_matrix(
+    warehouse: Warehouse, output: str, period: Period, roster: WideCsv | None = None
+) -> None:
     """Save the mean weekday returns of the saved roster's cohorts, in date order."""
-    roster = saved_roster(warehouse.spark, output)
+    roster = roster or saved_roster(warehouse.spark, output)
     composites = composite_returns(
         roster.long(), warehouse["cumulative_returns"], warehouse["portfolios"], period
     )
-    matrix = cohort_matrix(composites, "dt", "twr", roster.cohorts)
+    # Saved first, or sampling the dates for their order would repeat the last aggregate.
+    matrix = cohort_matrix(materialize(composites), "dt", "twr", roster.cohorts)
     CsvExport(warehouse.spark, output, MATRIX).save(matrix)
 
 
-def export_report(spark: SparkSession, output: str) -> DataFrame:
+def export_report(spark: SparkSession, output: str, roster: WideCsv | None = None) -> DataFrame:
     """Save the long report: one row per filled cell of the saved matrix."""
-    composites, members = saved_matrix(spark, output).long(), saved_roster(spark, output).long()
+    roster = roster or saved_roster(spark, output)
+    composites, members = saved_matrix(spark, output).long(), roster.long()
     report = composite_report(composites, members).sortWithinPartitions(*COHORT, "dt")
     return CsvExport(spark, output, REPORT).write(report)
 

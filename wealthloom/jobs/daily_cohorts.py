@@ -10,7 +10,7 @@ from wealthloom.domain import COHORT, STANDARD_COHORTS, Cohort, Period
 from wealthloom.functions.cohorts import in_cohorts
 from wealthloom.functions.dates import in_period
 from wealthloom.jobs.stages import forget_progress, run_stages
-from wealthloom.operators.daily_cohorts import cohort_detail, daily_cohort_stats, qualifying_returns
+from wealthloom.operators.daily_cohorts import cohort_detail, daily_cohort_stats, memberships
 from wealthloom.operators.matrices import cohort_days, cohort_matrix
 from wealthloom.operators.returns import NAV_THRESHOLD
 from wealthloom.operators.rosters import listings_in_scope
@@ -45,11 +45,11 @@ class Scope:
 
 def detail_rows(warehouse: Warehouse, scope: Scope) -> DataFrame:
     """Return and NAV of every member that counts, per day and cohort."""
-    returns = qualifying_returns(warehouse["daily_returns"], warehouse["navs"], scope.min_nav)
+    in_scope = in_period("dt", scope.period)
+    returns, navs = (warehouse[name].where(in_scope) for name in ("daily_returns", "navs"))
     listings = listings_in_scope(warehouse["daily_rosters"], scope.period, scope.cohorts)
-    return cohort_detail(
-        returns.where(in_period("dt", scope.period)), warehouse["portfolios"], listings
-    )
+    members = memberships(listings, warehouse["portfolios"])
+    return cohort_detail(returns, navs, members, scope.min_nav)
 
 
 def run(
@@ -62,8 +62,9 @@ def run(
     _check_split(split_by)
     spark = warehouse.spark
     forget_progress(spark, f"{output}/{_PROGRESS}")
-    # The figures are taken from the saved rows, so they always agree with the evidence.
-    detail = CsvExport(spark, output, DETAIL).write(detail_rows(warehouse, scope), split_by)
+    # The evidence and the figures come from one columnar copy, so they always agree.
+    detail = materialize(detail_rows(warehouse, scope))
+    CsvExport(spark, output, DETAIL).save(detail, split_by)
     stats = materialize(daily_cohort_stats(detail, scope.period, scope.cohorts))
     for name, value in MATRICES.items():
         matrix = cohort_matrix(stats, "dt", value, scope.cohorts, lambda cohort: cohort.label("_"))

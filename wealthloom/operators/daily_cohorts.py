@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.domain import COHORT, PORTFOLIO_DAY, Cohort, Period
-from wealthloom.functions.numbers import is_finite
-from wealthloom.operators.day_sets import join_on_days, merge_days, pack_days
+from wealthloom.functions.dates import month_start
+from wealthloom.functions.numbers import finite, is_finite
+from wealthloom.operators.day_sets import includes, merge_days, pack_days
 from wealthloom.operators.master import id_pairs
 from wealthloom.operators.matrices import cohort_days
 from wealthloom.operators.returns import NAV_THRESHOLD
@@ -32,19 +33,54 @@ def return_panel(returns: DataFrame, portfolios: DataFrame, universe: DataFrame)
     return panel.select(*PORTFOLIO_DAY, "daily_return", "external_id", "nav")
 
 
-def cohort_detail(returns: DataFrame, portfolios: DataFrame, listings: DataFrame) -> DataFrame:
-    """The ``qualifying_returns`` of each cohort's members on the days they are listed.
+def memberships(listings: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Per portfolio, external id, cohort and ``month``, the packed ``days`` on which it is listed.
+
+    Packing comes first, so ids are translated once a month instead of once a day.
+    """
+    return pack_days(listings, ["external_id", *COHORT]).join(id_pairs(portfolios), "external_id")
+
+
+def cohort_detail(
+    daily_returns: DataFrame,
+    navs: DataFrame,
+    members: DataFrame,
+    min_nav: Decimal | int = NAV_THRESHOLD,
+) -> DataFrame:
+    """The ``qualifying_returns`` of each cohort on the days of its ``memberships``.
 
     A portfolio that is listed under two ids or in two cohorts counts under each.
     """
-    return join_on_days(returns, _listed_days(listings, portfolios), "portfolio_id").select(
+    return _member_days(daily_returns, navs.where(F.col("nav") >= min_nav), members).select(
         "dt", *COHORT, "portfolio_id", "external_id", "daily_return", "nav"
     )
 
 
-def _listed_days(listings: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Packing comes first, so ids are translated once a month instead of once a day."""
-    return pack_days(listings, ["external_id", *COHORT]).join(id_pairs(portfolios), "external_id")
+def _member_days(daily_returns: DataFrame, navs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each membership's days that have both a return and a NAV.
+
+    The three tables meet in one shuffle, as sets per portfolio and month. Those merge copies
+    beforehand, and the calendar bounds them.
+    """
+    key = ("portfolio_id", month_start("dt").alias("month"))
+    valued = F.struct("dt", finite(F.col("daily_return")).alias("daily_return"))
+    worth = F.struct("dt", "nav")
+    listed = F.struct(*members.drop("portfolio_id", "month").columns)
+    months = (
+        members.select("portfolio_id", "month", listed.alias("listed"))
+        .unionByName(daily_returns.select(*key, valued.alias("returns")), allowMissingColumns=True)
+        .unionByName(navs.select(*key, worth.alias("navs")), allowMissingColumns=True)
+        .groupBy("portfolio_id", "month")
+        .agg(*(F.collect_set(name).alias(name) for name in ("listed", "returns", "navs")))
+    )
+    nav = F.get("nav_values", F.array_position("nav_days", F.col("dt")).cast("int") - 1)
+    return (
+        months.withColumns({"nav_days": F.col("navs.dt"), "nav_values": F.col("navs.nav")})
+        .select("*", F.inline("listed"))
+        .select("*", F.inline("returns"))
+        .withColumn("nav", nav)
+        .where(includes("days", "dt") & F.col("nav").isNotNull())
+    )
 
 
 def cohort_means(detail: DataFrame) -> DataFrame:
@@ -67,12 +103,12 @@ def nav_weighted_returns(
 
     A portfolio counts once per cohort even if it is listed under two ids.
     """
-    members = merge_days(_listed_days(listings, portfolios), ["portfolio_id", *COHORT])
+    members = merge_days(memberships(listings, portfolios), ["portfolio_id", *COHORT])
     openings = navs.where(F.col("nav") > 0).withColumn("dt", F.date_add("dt", 1))
     usable = daily_returns.where(is_finite("daily_return"))
     gain = F.sum(F.col("nav") * F.col("daily_return"))
     return (
-        join_on_days(with_same_day_nav(usable, "daily_return", openings), members, "portfolio_id")
+        _member_days(usable, openings, members)
         .groupBy("dt", *COHORT)
         .agg(
             F.count("*").alias("portfolio_count"),

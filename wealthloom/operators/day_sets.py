@@ -14,10 +14,15 @@ from wealthloom.functions.dates import month_start
 _DAYS_IN_MONTH = 31
 
 
+def day_bit(day: Column | str) -> Column:
+    """The bit that stands for a day within its month."""
+    return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
+
+
 def pack_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, month, days)``, where ``days`` has a bit set for each ``dt`` that occurs."""
-    bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("dt") - 1)
-    return rows.groupBy(*keys, month_start("dt").alias("month")).agg(F.bit_or(bit).alias("days"))
+    months = rows.groupBy(*keys, month_start("dt").alias("month"))
+    return months.agg(F.bit_or(day_bit("dt")).alias("days"))
 
 
 def merge_days(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,24 +30,16 @@ def merge_days(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.groupBy(*keys, "month").agg(F.bit_or("days").alias("days"))
 
 
-def join_on_days(daily: DataFrame, packed: DataFrame, key: str) -> DataFrame:
-    """Join each daily row to the packed rows of its ``key`` that include its ``dt``.
-
-    The packed side is much the smaller, so it is hashed per partition and nothing is sorted.
-    """
-    return (
-        daily.withColumn("month", month_start("dt"))
-        .join(packed.hint("shuffle_hash"), [key, "month"])
-        .where(F.bit_get("days", F.dayofmonth("dt") - 1) == 1)
-        .drop("month", "days")
-    )
+def includes(days: Column | str, day: Column | str) -> Column:
+    """Whether a month's packed ``days`` include a day of that month."""
+    return F.bit_get(days, F.dayofmonth(day) - 1) == 1
 
 
 def runs(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, first_dt, last_dt)`` for each longest run of consecutive days."""
     days = F.col("days")
-    starts = _dates(days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1))))
-    ends = _dates(days.bitwiseAND(F.bitwise_not(F.shiftright(days, 1))))
+    starts = dates(days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1))))
+    ends = dates(days.bitwiseAND(F.bitwise_not(F.shiftright(days, 1))))
     pieces = packed.select(*keys, F.inline(F.arrays_zip(starts, ends)).alias("first_dt", "last_dt"))
 
     # A run that crosses the end of a month comes in several pieces.
@@ -57,7 +54,7 @@ def runs(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _dates(days: Column) -> Column:
+def dates(days: Column) -> Column:
     """The dates of the set bits. Most months have a single run, which needs no search."""
     offsets = F.sequence(F.lit(0), F.lit(_DAYS_IN_MONTH - 1))
     searched = F.filter(offsets, lambda offset: F.bit_get(days, offset) == 1)
