@@ -44,3 +44,13 @@ def test_late_rows_insert_update_and_delete_even_after_a_stop(
         [("P1", jan(2), 0.0), ("P1", jan(5), 0.1), ("P1", jan(30), 0.1), ("P2", jan(2), 0.0)],
     )
     assert loaded_through(return_table(spark, output)) == LATE
+
+
+def test_a_source_without_files_is_merged_by_its_load_times_alone(spark, warehouse_of, output):
+    stored = warehouse_of(cumulative_returns=series("P1", "twr", {jan(2): 0.1, jan(3): 0.21}))
+    spark.createDataFrame(stored["cumulative_returns"].toArrow()).createTempView("without_files")
+    tables = Warehouse(spark, output, catalog={"cumulative_returns": "without_files"})
+
+    update(tables, output, before=night_after(jan(3)))
+
+    assert_rows(update(tables, output), [("P1", jan(2), 0.1), ("P1", jan(3), 0.1)])

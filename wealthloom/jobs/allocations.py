@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wealthloom.functions.dates import instant
 from wealthloom.operators import deliveries
 from wealthloom.operators.allocations import SNAPSHOT
 from wealthloom.operators.deliveries import DELIVERY_ORDER, QUARANTINE_SCHEMA, DeliveryFormat
-from wealthloom.scratch import cached
+from wealthloom.operators.pruning import on_days_of
+from wealthloom.scratch import cached, materialize
 from wealthloom.sources.exports import CsvExport, ParquetExport
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
@@ -16,6 +18,8 @@ from wealthloom.sources.warehouse import Warehouse
 DAILY_RECORDS = "loaded_records"
 UNREADABLE_FILES = "unreadable_files"
 
+_FILE = ["file_path", "modified_at"]
+_FILE_SCHEMA = "file_path string, modified_at timestamp_ntz"
 _SNAPSHOT_SCHEMA = (
     "portfolio_id string, snapshot_dt date, payload string, "
     "modified_at timestamp_ntz, file_path string, position int"
@@ -58,18 +62,31 @@ def merge(
 ) -> DataFrame:
     """Upsert the landed files into the snapshot table, so that the latest usable delivery wins.
 
-    The table starts as a copy of ``allocation_records``. Each row remembers its delivery, so
-    files that were merged before, or that were overtaken since, change nothing.
+    The table starts as a copy of ``allocation_records``. Merged files are logged and not opened
+    again unless they are re-sent. Each row remembers its delivery, so a file that was overtaken,
+    or that is merged twice after a stop, changes nothing.
     """
-    table = snapshot_table(warehouse.spark, output)
+    spark = warehouse.spark
+    table = snapshot_table(spark, output)
     if table.latest_version() is None:
         table.upsert(0, warehouse["allocation_records"].dropDuplicates(list(SNAPSHOT)))
 
-    quarantine = quarantine_table(warehouse.spark, output)
-    opened = deliveries.open_files(warehouse["allocation_files"], delivery_format)
+    merged = KeyedTable(spark, f"{output}/merged_files", _FILE_SCHEMA)
+    files = warehouse["allocation_files"]
+    files = files.where(F.col("file_path").startswith(delivery_format.prefix))
+    new = materialize(files.select(_FILE).join(merged.read(), _FILE, "left_anti"))
+    if oldest := new.agg(F.min("modified_at")).first()[0]:
+        files = files.where(F.col("modified_at") >= instant(oldest)).join(new, _FILE, "left_semi")
+        opened = deliveries.open_files(files, delivery_format)
+        _upsert(opened, table, quarantine_table(spark, output))
+        merged.upsert(merged.next_version(), new)
+    return table.read().select(*SNAPSHOT, "payload", F.col("file_path").alias("source_path"))
+
+
+def _upsert(opened: DataFrame, table: KeyedTable, quarantine: KeyedTable) -> None:
     with cached(deliveries.deliveries(opened).drop("root")) as delivered:
         quarantine.upsert(quarantine.next_version(), deliveries.rejected(delivered))
         candidates = deliveries.usable(delivered)
-        winners = deliveries.superseding(candidates, table.read(), SNAPSHOT, DELIVERY_ORDER)
+        stored = table.read().where(on_days_of(candidates, "snapshot_dt"))
+        winners = deliveries.superseding(candidates, stored, SNAPSHOT, DELIVERY_ORDER)
         table.upsert(table.next_version(), winners)
-    return table.read().select(*SNAPSHOT, "payload", F.col("file_path").alias("source_path"))

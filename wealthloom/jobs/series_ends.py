@@ -1,0 +1,75 @@
+"""What an incremental return job remembers of each series, so that it rarely needs the history.
+
+Per portfolio, that is its last few rows and the last day of each of its months. A row that comes
+on time is served from the former alone. For a late one, the latter tell how far back that one
+portfolio's history has to be read.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wealthloom.domain import PORTFOLIO_DAY
+from wealthloom.functions.dates import month_start, weekday_on_or_before
+from wealthloom.functions.numbers import finite
+from wealthloom.operators.pruning import only_portfolios
+from wealthloom.sources.exports import ParquetExport
+from wealthloom.sources.keyed_table import KeyedTable
+
+_TAIL_ROWS = 7
+_SCHEMA = "portfolio_id string, tail array<struct<dt: date, twr: double>>, month_ends array<date>"
+
+
+class SeriesEnds:
+    """That memory, kept in a job's ``folder`` in step with the versions of its table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._ends = KeyedTable(spark, f"{folder}/series_ends", _SCHEMA, ["portfolio_id"])
+        self._arrivals = ParquetExport(spark, folder, "latest_arrivals")
+
+    def advance(self, version: int, new: DataFrame, history: DataFrame) -> DataFrame:
+        """Take in cumulative returns, and give the ``recent`` rows that their revision needs.
+
+        ``history`` has at least all earlier rows. A version can be repeated after a stop.
+        """
+        twr = finite(F.col("twr")).alias("twr")
+        arrivals = self._arrivals.write(
+            new.groupBy("portfolio_id")
+            .agg(F.sort_array(F.collect_set(F.struct("dt", twr))).alias("new"))
+            .join(self._ends.read(before=version), "portfolio_id", "left")
+        )
+        self._ends.upsert(version, _moved_on(arrivals))
+
+        is_old = F.lit(False).alias("is_new")
+        recent = arrivals.select("portfolio_id", F.inline("tail"), is_old).union(
+            arrivals.select("portfolio_id", F.inline("new"), F.lit(True))
+        )
+        late = _beyond_the_tail(arrivals)
+        if earliest := late.agg(F.min("from_dt")).first()[0]:
+            reread = only_portfolios(history.where(F.col("dt") >= earliest), late)
+            reread = reread.join(late, "portfolio_id").where(F.col("dt") >= F.col("from_dt"))
+            recent = recent.union(reread.select(*PORTFOLIO_DAY, twr, is_old))
+        return recent
+
+
+def _beyond_the_tail(arrivals: DataFrame) -> DataFrame:
+    """The portfolios that need older rows than their tail has, and from which day on."""
+    since = weekday_on_or_before(F.get("new", 0)["dt"])
+    earlier = F.array_max(F.filter("month_ends", lambda day: day < since))
+    from_dt = F.coalesce(earlier, month_start(F.array_min("month_ends")))
+    is_late = (F.size("tail") == _TAIL_ROWS) & (F.get("tail", 0)["dt"] >= since)
+    return arrivals.where(is_late).select("portfolio_id", from_dt.alias("from_dt")).distinct()
+
+
+def _moved_on(arrivals: DataFrame) -> DataFrame:
+    def merged(old: str, new: str) -> Column:
+        return F.sort_array(F.concat(F.coalesce(old, F.array()), new))
+
+    def ends_month(day: Column, place: Column) -> Column:
+        return ~month_start(day).eqNullSafe(month_start(F.get("days", place + 1)))
+
+    newest = F.array_distinct(F.slice(F.reverse(merged("tail", "new")), 1, 2 * _TAIL_ROWS))
+    return arrivals.withColumn("days", merged("month_ends", "new.dt")).select(
+        "portfolio_id",
+        F.reverse(F.slice(newest, 1, _TAIL_ROWS)).alias("tail"),
+        F.filter("days", ends_month).alias("month_ends"),
+    )

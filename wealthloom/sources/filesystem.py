@@ -34,6 +34,10 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> int:
+        """When this file, or this folder's list of entries, last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -1,5 +1,6 @@
 """The source tables by name, as batch or streaming DataFrames."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -45,6 +46,27 @@ class Warehouse:
             return _as_declared(self.spark.table(self.catalog[name]), name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def with_extras(self, name: str) -> DataFrame:
+        """The whole table with its declared columns, followed by any others that it stores.
+
+        Finding those takes a look at every file's footer, which plain indexing spares.
+        """
+        if name in self.landing:
+            return self[name]
+        if name in self.catalog:
+            stored = self.spark.table(self.catalog[name])
+            return stored.to(_widened(name, stored.schema))
+        stored = self.spark.read.parquet(self._path(name), mergeSchema=True)
+        return self.spark.read.schema(_widened(name, stored.schema)).parquet(self._path(name))
+
+    def state_of(self, name: str) -> object:
+        """A value that changes when the table's files do; each time, if they cannot be seen."""
+        files = sorted(self[name].inputFiles())
+        if name in self.catalog:
+            return files or uuid.uuid4()
+        place = Location(self.spark, self.landing.get(name) or self._path(name))
+        return files, place.size(), place.modified_at()
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream: those there now, then new ones as they appear."""
         reader = self.spark.readStream.options(**self.stream_options)
@@ -58,12 +80,12 @@ class Warehouse:
             path = self._path(f"{{{name}}}")
         return reader.schema(SCHEMAS[name]).parquet(path)
 
-    def register_views(self) -> None:
-        """Make every table that is present available to SQL under its name."""
+    def register_views(self, names: Iterable[str] = SCHEMAS) -> None:
+        """Make those of the tables that are present available to SQL, with all their columns."""
         stored = Location(self.spark, self.folder).child_names()
-        for name in SCHEMAS:
+        for name in names:
             if name in self.landing or name in self.catalog or f"{name}.parquet" in stored:
-                self[name].createOrReplaceTempView(name)
+                self.with_extras(name).createOrReplaceTempView(name)
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` with every declared column that is missing or retyped.
@@ -87,6 +109,12 @@ class Warehouse:
         return f"{self.folder}/{name}.parquet"
 
 
+def _widened(name: str, stored: StructType) -> StructType:
+    declared = StructType.fromDDL(SCHEMAS[name])
+    extras = [column for column in stored if column.name.lower() not in declared.names]
+    return StructType([*declared, *extras])
+
+
 def _as_declared(table: DataFrame, name: str) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS[name])
     # Renaming sheds the table's name. With it, Spark overlooks that a union of two bucketed

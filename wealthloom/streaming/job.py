@@ -1,13 +1,14 @@
 """What all streaming jobs share: starting, resuming, and storing each batch exactly once."""
 
+import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wealthloom.sources.exports import ParquetExport
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
 
@@ -19,19 +20,8 @@ class Logged(NamedTuple):
     new: DataFrame
 
     def history(self) -> DataFrame:
-        """All rows, flagged ``is_new``."""
-        earlier = self.earlier.withColumn("is_new", F.lit(False))
-        return earlier.unionByName(self.new.withColumn("is_new", F.lit(True)))
-
-    def is_touched(self, day: str) -> Column:
-        """Whether a date column has a value that it also has in the new rows.
-
-        There is at most one value per calendar day. As literals they let scans skip files.
-        """
-        days = self.new.agg(F.collect_set(day)).first()[0]
-        # As text they reach the JVM in one call; ``isin`` would make several for each day.
-        literals = ", ".join(f"DATE '{touched}'" for touched in days)
-        return F.expr(f"{day} IN ({literals})") if days else F.lit(False)
+        """All rows."""
+        return self.earlier.unionByName(self.new)
 
 
 class StreamJob(ABC):
@@ -88,6 +78,20 @@ class StreamJob(ABC):
         log.upsert(version, rows)
         return Logged(log.read(before=version), log.read_version(version))
 
+    def prepared(
+        self, name: str, tables: Sequence[str], build: Callable[..., DataFrame], *settings: object
+    ) -> DataFrame:
+        """``build(*tables, *settings)`` for static tables, saved for all later batches and starts.
+
+        It is built again only if those tables' files or the settings change.
+        """
+        inputs = repr([*map(self.warehouse.state_of, tables), *settings])
+        digest = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+        saved = ParquetExport(self.spark, self.folder, f"{name}/{digest}")
+        if not saved.is_complete():
+            saved.save(build(*(self.warehouse[table] for table in tables), *settings))
+        return self.spark.read.parquet(saved.path)
+
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, self.snapshot_every)
 

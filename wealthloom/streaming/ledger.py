@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wealthloom.domain import Period
 from wealthloom.operators import flows, ledger, topups
 from wealthloom.operators.ledger import DEPOSIT, WEALTH, WITHDRAWAL, is_type
+from wealthloom.operators.pruning import on_days_of, only_portfolios
 from wealthloom.operators.topups import TopupPolicy
 from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ class LedgerJob(StreamJob):
         """
         ids = batch.select("transaction_id", F.col("loaded_at").cast("date").alias("load_day"))
         seen = self.log("seen_ids", ids, version)
-        earlier = seen.earlier.where(seen.is_touched("load_day")).select("transaction_id")
+        earlier = seen.earlier.where(on_days_of(seen.new, "load_day")).select("transaction_id")
         return batch.distinct().join(earlier.distinct(), "transaction_id", "left_anti")
 
 
@@ -83,13 +84,13 @@ class PortfolioRevisions(LedgerJob):
         """What the batch adds, per portfolio and day or week."""
 
     @abstractmethod
-    def derive(self, subtotals: DataFrame) -> DataFrame:
-        """The output rows of the portfolios whose subtotals from all batches are given."""
+    def derive(self, subtotals: DataFrame, touched: DataFrame) -> DataFrame:
+        """The output rows of the ``touched`` portfolios, given their subtotals of all batches."""
 
     def store(self, batch: DataFrame, version: int) -> None:
         logged = self.log("subtotals", self.subtotals(batch, version), version)
         touched = logged.new.select("portfolio_id").distinct()
-        rows = self.derive(logged.history().join(touched, "portfolio_id", "left_semi"))
+        rows = self.derive(only_portfolios(logged.history(), touched), touched)
         self.table.replace_keys(version, touched, rows)
 
 
@@ -109,7 +110,7 @@ class DepositBursts(PortfolioRevisions):
     def subtotals(self, batch: DataFrame, version: int) -> DataFrame:
         return flows.daily_deposits(ledger.cash_flows(self.first_seen(batch, version)))
 
-    def derive(self, subtotals: DataFrame) -> DataFrame:
+    def derive(self, subtotals: DataFrame, touched: DataFrame) -> DataFrame:
         return flows.deposit_bursts(subtotals)
 
 
@@ -138,9 +139,14 @@ class TopupMonitor(PortfolioRevisions):
         bookings = self.first_seen(batch.where(is_flow), version).unionByName(batch.where(~is_flow))
         return topups.weekly_activity(bookings, self.period)
 
-    def derive(self, subtotals: DataFrame) -> DataFrame:
-        master_data = (self.warehouse[name] for name in ("accounts", "portfolios", "navs"))
-        monitored = topups.monitored_portfolios(*master_data, self.period, self.policy)
+    def derive(self, subtotals: DataFrame, touched: DataFrame) -> DataFrame:
+        static = ("accounts", "portfolios", "navs")
+        monitored = self.prepared("monitored", static, _monitored, self.period, self.policy)
         activity = topups.combine_activity(subtotals)
-        candidates = topups.topup_candidates(activity, monitored, self.period)
-        return topups.topup_check(candidates, self.policy)
+        due = topups.topup_candidates(activity, only_portfolios(monitored, touched), self.period)
+        return topups.topup_check(due, self.policy)
+
+
+def _monitored(*arguments: DataFrame | Period | TopupPolicy) -> DataFrame:
+    """In portfolio order, so that a batch with few portfolios skips most of the saved files."""
+    return topups.monitored_portfolios(*arguments).orderBy("portfolio_id")

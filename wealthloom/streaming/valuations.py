@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.domain import COHORT, PORTFOLIO_DAY
+from wealthloom.functions.dates import month_start
+from wealthloom.jobs.series_ends import SeriesEnds
 from wealthloom.operators.assets import latest_navs
-from wealthloom.operators.daily_cohorts import cohort_detail, cohort_means, qualifying_returns
+from wealthloom.operators.daily_cohorts import cohort_detail, cohort_means, memberships
+from wealthloom.operators.pruning import on_days_of
 from wealthloom.operators.returns import NAV_THRESHOLD, revised_daily_returns
 from wealthloom.operators.rosters import daily_listings
 from wealthloom.sources.warehouse import Warehouse
@@ -38,8 +41,8 @@ class DailyReturns(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         logged = self.log("observations", batch, version)
-        since = logged.new.agg(F.min("dt")).first()[0]
-        revised = revised_daily_returns(logged.history(), since)
+        recent = SeriesEnds(self.spark, self.folder).advance(version, logged.new, logged.earlier)
+        revised = revised_daily_returns(recent)
         self.table.upsert(version, revised, delete_where=F.col("daily_return").isNull())
 
 
@@ -47,6 +50,7 @@ class CohortReturns(StreamJob):
     """Keeps the daily cohort means, pairing each return with its NAV whichever comes first.
 
     Every day that a batch touches is worked out again from the log, and no other day is read.
+    The rosters are packed once, in month order, and a batch reads only the months that it needs.
     """
 
     name = "cohort_returns"
@@ -64,9 +68,13 @@ class CohortReturns(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         logged = self.log("observations", batch, version)
-        is_touched = logged.is_touched("dt")
-        history = logged.history().where(is_touched)
-        returns = qualifying_returns(history.where(F.col("nav").isNull()), history, self.min_nav)
-        listings = daily_listings(self.warehouse["daily_rosters"]).where(is_touched)
-        detail = cohort_detail(returns, self.warehouse["portfolios"], listings)
+        history = logged.history().where(on_days_of(logged.new, "dt"))
+        months = logged.new.select(month_start("dt").alias("month"))
+        members = self.prepared("memberships", ("daily_rosters", "portfolios"), _memberships)
+        members = members.where(on_days_of(months, "month"))
+        detail = cohort_detail(history.where(F.col("nav").isNull()), history, members, self.min_nav)
         self.table.upsert(version, cohort_means(detail))
+
+
+def _memberships(daily_rosters: DataFrame, portfolios: DataFrame) -> DataFrame:
+    return memberships(daily_listings(daily_rosters), portfolios).orderBy("month", "portfolio_id")
