@@ -1,9 +1,11 @@
 """Folders of raw deliveries, read into the shape of the source tables they stand for."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wealthloom.functions.cohorts import roster_file_parts
 from wealthloom.functions.paths import percent_decoded, relative_to
 from wealthloom.sources.filesystem import Location
 
@@ -14,15 +16,19 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_daily_rosters(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, external_id)`` of every line of the roster files in a folder.
 
-    A file has the header ``,0`` and lines ``<index>,<id>``. The header is kept as a row
-    without an id, so that a file that lists nobody is still seen.
+    A file has the header ``,0`` and lines ``<index>,<id>``. Only files with a well-formed name
+    are opened, since a stray one may hold anything. The folder's listing adds a row without an
+    id for every file, so that strays and files that list nobody are still seen.
     """
-    lines = spark.read.csv(folder, schema=_ROSTER_FILE_SCHEMA, escape='"')
+    files = spark.read.csv(folder, schema=_ROSTER_FILE_SCHEMA, escape='"', multiLine=True)
+    name = percent_decoded(F.col("_metadata.file_name"))
     is_header = F.col("row_index").isNull() & (F.col("external_id") == "0")
-    return lines.select(
-        percent_decoded(F.col("_metadata.file_name")).alias("file_name"),
-        F.when(~is_header, F.col("external_id")).alias("external_id"),
+    lines = files.where(roster_file_parts(name)["dt"].isNotNull()).select(
+        name.alias("file_name"), F.when(~is_header, F.col("external_id")).alias("external_id")
     )
+    paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    listed = paths.select(percent_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
+    return lines.unionByName(listed, allowMissingColumns=True)
 
 
 def read_fixed_roster_lines(spark: SparkSession, folder: str) -> DataFrame:
