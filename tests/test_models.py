@@ -184,3 +184,13 @@ def test_models_cope_with_a_single_example(spark, warehouse_of):
     assert_rows(plans.potential_assets_model(spark, folder), [("A", money(1), "train", 1.0)])
     assert plans.topup_propensity_model(spark, folder).where("probability < 0.5").count() == 13
     assert_rows(plans.allocation_clusters(spark, folder), [("P1", [0, 0, 0, 0, 1, 0], 0)])
+
+
+def test_a_portfolio_that_moves_three_percent_a_day_gets_a_high_risk(sample, warehouse_of, output):
+    days = {date(2023, 1, 1) + timedelta(number): 0.03 * (-1) ** number for number in range(90)}
+    wild = warehouse_of(daily_returns=series("wild", "daily_return", days))["daily_returns"]
+    returns, benchmarks = sample["daily_returns"].union(wild), sample["benchmark_returns"]
+
+    result = risk_level.predict_risk_levels(returns, sample["portfolios"], benchmarks, output)
+
+    assert result.where("portfolio_id = 'wild'").first().predicted_risk >= 90

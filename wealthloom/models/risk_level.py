@@ -9,19 +9,18 @@ from wealthloom.operators.series import finite_returns
 from wealthloom.scratch import materialize
 
 NAME = "risk_level"
-FEATURES = ("beta", "mean_move")
+FEATURES = ("relative_move", "typical_move")
 RISK_RANGE = (10.0, 100.0)
 
-# A return this far from the market's in one day is taken for a pricing error.
-_IMPLAUSIBLE_GAP = 0.02
-
 
 def return_features(
     daily_returns: DataFrame, benchmark_returns: DataFrame, min_days: int = 60
 ) -> DataFrame:
-    """How strongly each portfolio follows the market, and how much it moves on a market day.
+    """How much each portfolio typically moves, against the market and by itself.
 
     The market is the mean of all benchmarks. The portfolio's own would give its label away.
+    Both features are quantiles over all days, so a pricing error counts as one large move and no
+    day has to be discarded. The second is the upper quartile, which quiet weekends do not reach.
     """
     market = (
         benchmark_returns.where(is_finite("daily_return"))
@@ -29,15 +28,14 @@ def return_features(
         .agg(F.avg("daily_return").alias("market"))
     )
     own = F.col("daily_return")
-    plausible = F.when(F.abs(own - F.col("market")) < _IMPLAUSIBLE_GAP, own)
     return (
         finite_returns(daily_returns)
         .join(market, "dt", "left")
         .groupBy("portfolio_id")
         .agg(
             F.count("*").alias("days"),
-            F.regr_slope(plausible, "market").alias("beta"),
-            F.avg(F.abs(plausible)).alias("mean_move"),
+            F.median(F.abs(F.try_divide(own, "market"))).alias("relative_move"),
+            F.percentile(F.abs(own), 0.75).alias("typical_move"),
         )
         .where(F.col("days") >= min_days)
         .fillna(0.0, subset=FEATURES)

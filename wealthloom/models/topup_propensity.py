@@ -21,6 +21,7 @@ from wealthloom.scratch import materialize
 from wealthloom.sources.exports import CsvExport
 
 NAME = "topup_propensity"
+TRAINING_WEEKS = 39
 FEATURES = ("log_recent_deposits", "quarter_activity", "month_activity", "monthly_echoes")
 
 _WEEK = ("portfolio_id", "week_start")
@@ -91,11 +92,13 @@ def _weekly_signals(days: DataFrame) -> DataFrame:
 
 
 def predict_topups(
-    transactions: DataFrame, period: Period, output: str, training_weeks: int = 39
+    transactions: DataFrame, period: Period, output: str, training_weeks: int = TRAINING_WEEKS
 ) -> DataFrame:
     """Train on the weeks before the period and give a ``probability`` for each Monday in it.
 
-    With no earlier weeks to learn from, that is the share of recent weeks with a deposit.
+    The labelled examples are every portfolio's last ``training_weeks`` Mondays before the period.
+    Older weeks feed only their features. More weeks give a steadier model, fewer a more current
+    one. With nothing to learn from, the probability is the share of recent weeks with a deposit.
     """
     folder, mondays = f"{output}/{NAME}", period.monday_to_monday()
     all_weeks = Period(mondays.start - timedelta(weeks=training_weeks), mondays.end)
