@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from wealthloom.sources.exports import CsvExport, ParquetExport
+from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import Warehouse
 
 
@@ -14,11 +15,11 @@ def run_sql(
     parameters: Mapping[str, object] | None = None,
     export: CsvExport | ParquetExport | None = None,
 ) -> DataFrame:
-    """Run a Spark SQL statement in which the source tables go by their names.
+    """Run a Spark SQL statement in which the source tables go by their names, in full.
 
     Markers such as ``:as_of`` are bound to ``parameters`` as typed values, never pasted into
     the text. Given an ``export``, the result is also saved there.
     """
-    warehouse.register_views()
+    warehouse.register_views(name for name in SCHEMAS if name in statement.lower())
     result = warehouse.spark.sql(statement, args=dict(parameters or {}))
     return result if export is None else export.write(result)

@@ -13,8 +13,9 @@ PORTFOLIOS = "transacting_portfolios"
 def export_transactions(
     warehouse: Warehouse, output: str, business_line: str = WEALTH
 ) -> DataFrame:
-    """Replace the CSV of a business line's transactions with their external ids."""
-    rows = enriched_transactions(warehouse["transactions"], warehouse["portfolios"], business_line)
+    """Replace the CSV of a business line's transactions, in full, with their external ids."""
+    transactions = warehouse.with_extras("transactions")
+    rows = enriched_transactions(transactions, warehouse["portfolios"], business_line)
     return CsvExport(warehouse.spark, output, TRANSACTIONS).write(rows)
 
 

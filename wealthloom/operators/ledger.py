@@ -57,9 +57,12 @@ def with_external_ids(transactions: DataFrame, portfolios: DataFrame) -> DataFra
 
     If the ids are too many to broadcast, both sides reach the join straight from a shuffle.
     That is the form in which adaptive execution splits a pooled portfolio over many tasks.
+    A ledger that has an ``external_id`` of its own keeps it as ``delivered_external_id``.
     """
-    joined = transactions.join(id_pairs(portfolios), "portfolio_id")
-    return joined.select(*transactions.columns, "external_id")
+    transactions = transactions.withColumnRenamed("external_id", "delivered_external_id")
+    ids = id_pairs(portfolios)
+    joined = transactions.join(ids, transactions["portfolio_id"] == ids["portfolio_id"])
+    return joined.drop(ids["portfolio_id"])
 
 
 def enriched_transactions(
