@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from wealthloom.sources.schemas import SCHEMAS
-
 _SPARK_TYPES = {
     "integer": "int",
     "timestamp": "timestamp_ntz",
@@ -20,11 +18,9 @@ _SPARK_TYPES = {
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table in the warehouse folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 

@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql.types import StructType
+
 from wealthloom.domain import COHORT, STANDARD_COHORTS, Cohort, Period
 from wealthloom.jobs import (
     adhoc,
@@ -14,10 +16,12 @@ from wealthloom.jobs import (
     composites,
     daily_cohorts,
     extracts,
+    requests,
     rosters,
     topups,
     weekday_returns,
 )
+from wealthloom.jobs.loaded_ledger import LoadedLedger
 from wealthloom.models import allocation_clusters, potential_assets, risk_level, topup_propensity
 from wealthloom.operators.deliveries import DeliveryFormat
 from wealthloom.operators.ledger import WEALTH
@@ -26,6 +30,7 @@ from wealthloom.operators.topups import TopupPolicy
 from wealthloom.plans.catalogue import PLANS
 from wealthloom.session import build_session
 from wealthloom.sources.exports import CsvExport, ParquetExport
+from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import Warehouse
 from wealthloom.streaming.allocations import CurrentAllocations
 from wealthloom.streaming.ledger import DepositBursts, TopupMonitor, TransactionFeed, WeeklyFlows
@@ -55,13 +60,30 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _labelled(text: str) -> tuple[str, str]:
+    return _pair(text) if "=" in text else (text, text)
+
+
 _DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+_LABELLED = {"type": _labelled, "nargs": "+", "default": [], "metavar": "[LABEL=]ID"}
 _OPTIONS = {
     "--data": {"required": True, "help": "the warehouse folder"},
     "--output": {"required": True, "help": "the folder to write into"},
     "--landing": {**_PAIRS, "help": "read a table from a folder of its raw files"},
     "--table": {**_PAIRS, "help": "read a table from the catalog"},
+    "--ledger": {"help": "read the transactions from the output folder of load-ledger"},
+    "--deliveries": {"nargs": "+", "required": True, "help": "Parquet files or folders"},
+    "--ids": {"nargs": "+", "help": "only these portfolios"},
+    "--portfolios": {**_LABELLED, "help": "portfolio ids"},
+    "--external-ids": {**_LABELLED, "help": "ids in the second system"},
+    "--list-name": {"default": "request", "help": "what to call the list of those ids"},
+    "--request": {"help": "a CSV of list_name, label, and portfolio_id or external_id"},
+    "--training-weeks": {
+        "type": int,
+        "default": topup_propensity.TRAINING_WEEKS,
+        "help": "how many weeks before the period give labelled examples (default: %(default)s)",
+    },
     "--start": {**_DAY, "help": "the first day"},
     "--end": {**_DAY, "help": "the last day"},
     "--day": _DAY,
@@ -103,6 +125,7 @@ _PERIOD = ("--start", "--end")
 _SOURCES = ("--landing", "--table")
 _SCOPE = (*_PERIOD, "--min-nav", "--cohorts", "--split-by", *_SOURCES)
 _POLICY = ("--business-line", "--created-from", "--tolerance", "--table")
+_REQUEST = ("--portfolios", "--external-ids", "--list-name", "--request")
 _DELIVERIES = ("--prefix", "--id-field", "--payload-field", *_SOURCES)
 
 
@@ -113,20 +136,33 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     _EXPORTS[args.format](warehouse.spark, args.output, args.report).save(rows)
 
 
-@_command("sql", "statement", "--param", "--format", *_SOURCES)
+@_command("sql", "statement", "--param", "--format", "--ledger", *_SOURCES)
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run a SQL statement and save its result."""
     export = _EXPORTS[args.format](warehouse.spark, args.output, "query_result")
     adhoc.run_sql(warehouse, args.statement, dict(args.param), export)
 
 
-@_command("period-return", *_PERIOD, "--format", "--table")
+@_command("period-return", *_PERIOD, "--ids", "--format", "--table")
 def _period_return(warehouse: Warehouse, args: Namespace) -> None:
     """Save each portfolio's return from the close of one day to the close of another."""
-    rows = period_return(warehouse["cumulative_returns"], args.start, args.end)
+    rows = period_return(warehouse["cumulative_returns"], args.start, args.end, args.ids)
     _EXPORTS[args.format](warehouse.spark, args.output, "period_return").save(rows)
 
 
+@_command("lookup", *_REQUEST, *_PERIOD, "--table")
+def _lookup(warehouse: Warehouse, args: Namespace) -> None:
+    """Save the series, period returns and NAV matrices of portfolios of your choice."""
+    spark = warehouse.spark
+    ids = dict(args.portfolios), dict(args.external_ids)
+    request = requests.request_of(spark, args.list_name, *ids)
+    if args.request:
+        listed = spark.read.csv(args.request, header=True, escape='"', multiLine=True)
+        request = request.union(listed.to(StructType.fromDDL(SCHEMAS["id_labels"])))
+    request = request.fillna({"list_name": args.list_name})
+    requests.export(warehouse, args.output, request, args.start, args.end)
+
+
 @_command("composite", "--cutoff", *_PERIOD, *_SOURCES)
 def _composite(warehouse: Warehouse, args: Namespace) -> None:
     """Build the fixed-composite report, resuming an interrupted run."""
@@ -175,13 +211,21 @@ def _topup_backfill(warehouse: Warehouse, args: Namespace) -> None:
     topups.backfill(warehouse, args.output, _period(args), _policy(args), args.breaches_only)
 
 
-@_command("extract", "--business-line", "--table")
+@_command("extract", "--business-line", "--ledger", "--table")
 def _extract(warehouse: Warehouse, args: Namespace) -> None:
     """Export a business line's transactions with external ids, and the list of its portfolios."""
     extracts.export_transactions(warehouse, args.output, args.business_line)
     extracts.export_portfolios(warehouse, args.output, args.business_line)
 
 
+@_command("load-ledger", "--deliveries")
+def _load_ledger(warehouse: Warehouse, args: Namespace) -> None:
+    """Load ledger deliveries into one table, keeping whatever further columns they have."""
+    for path in args.deliveries:
+        delivery = warehouse.spark.read.parquet(path, mergeSchema=True)
+        LoadedLedger(warehouse.spark, args.output).load(delivery)
+
+
 @_command("load-daily-rosters", *_SOURCES)
 def _load_daily_rosters(warehouse: Warehouse, args: Namespace) -> None:
     """Load the daily roster files into a membership table."""
@@ -247,10 +291,12 @@ def _train_assets(warehouse: Warehouse, args: Namespace) -> None:
     ParquetExport(warehouse.spark, args.output, "estimated_assets").save(estimates)
 
 
-@_command("train-topups", *_PERIOD, "--table")
+@_command("train-topups", *_PERIOD, "--training-weeks", "--table")
 def _train_topups(warehouse: Warehouse, args: Namespace) -> None:
     """Learn from the weeks before a period who will deposit in each week of it."""
-    chances = topup_propensity.predict_topups(warehouse["transactions"], _period(args), args.output)
+    chances = topup_propensity.predict_topups(
+        warehouse["transactions"], _period(args), args.output, args.training_weeks
+    )
     ParquetExport(warehouse.spark, args.output, "topup_probabilities").save(chances)
 
 
@@ -285,7 +331,7 @@ def build_parser() -> ArgumentParser:
     commands.add_parser("list", help="List the standard reports.")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler, landing=[], table=[])
+        command.set_defaults(handler=handler, landing=[], table=[], ledger=None)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -299,4 +345,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(plan)}")
         return
     spark = build_session(f"wealthloom {args.command}")
-    args.handler(Warehouse(spark, args.data, dict(args.landing), dict(args.table)), args)
+    warehouse = Warehouse(spark, args.data, dict(args.landing), dict(args.table))
+    if args.ledger:
+        warehouse = LoadedLedger(spark, args.ledger).within(warehouse)
+    args.handler(warehouse, args)

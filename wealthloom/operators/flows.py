@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import month_start
-from wealthloom.functions.numbers import MONEY_TOTAL, no_money
+from wealthloom.functions.numbers import MONEY_TOTAL, growth, no_money
 from wealthloom.operators.ledger import DEPOSIT, FLOW_COLUMNS, WITHDRAWAL, is_type, total_of
-from wealthloom.operators.series import as_of_join, by_day, known_navs
+from wealthloom.operators.performance import levels
+from wealthloom.operators.series import as_of_join, by_day, known_navs, side_by_side
 from wealthloom.operators.skew import running_totals
+from wealthloom.scratch import materialize
 
 
 def running_net_deposits(flows: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def running_net_deposits(flows: DataFrame) -> DataFrame:
 
 def flows_against_nav(flows: DataFrame, navs: DataFrame) -> DataFrame:
     """Each flow as a share of the portfolio's last known NAV before its day."""
-    flows = _with_day(flows)
+    flows = _with_day(materialize(flows))
     valuations = known_navs(navs).withColumnsRenamed({"dt": "nav_dt", "nav": "prior_nav"})
     days = as_of_join(flows.select(*PORTFOLIO_DAY).distinct(), valuations, "nav_dt", same_day=False)
     share = F.when(F.col("prior_nav") > 0, F.col("amount").cast("double") / F.col("prior_nav"))
@@ -38,7 +40,7 @@ def flows_against_nav(flows: DataFrame, navs: DataFrame) -> DataFrame:
 
 def withdrawals_after_deposits(flows: DataFrame, lookback_days: int = 30) -> DataFrame:
     """Withdrawals with the deposits made on their own day or in the days before it."""
-    flows = _with_day(flows)
+    flows = _with_day(materialize(flows))
     deposit = F.when(is_type(DEPOSIT) & (F.col("amount") > 0), F.col("amount"))
     lookback = (
         Window.partitionBy("portfolio_id")
@@ -99,6 +101,34 @@ def monthly_nav_bridge(flows: DataFrame, navs: DataFrame) -> DataFrame:
     )
 
 
+def rebuilt_returns(flows: DataFrame, navs: DataFrame, cumulative_returns: DataFrame) -> DataFrame:
+    """Time-weighted returns from NAVs and flows alone, beside the stored ones, to check those.
+
+    Each known NAV but the first closes a step from the one before it. The step's return leaves
+    out the flows since, and is null unless both values are positive. ``rebuilt_twr`` chains them.
+    """
+    paid = _with_day(flows).groupBy(*PORTFOLIO_DAY).agg(F.sum("amount").alias("paid"))
+    paid_so_far = F.coalesce(F.sum("paid").over(by_day()), no_money()).cast(MONEY_TOTAL)
+    steps = (
+        side_by_side(navs.select(*PORTFOLIO_DAY, "nav"), paid, levels(cumulative_returns))
+        .withColumn("paid", paid_so_far)
+        .where(F.col("nav").isNotNull())
+        .withColumn("previous", F.lag(F.struct("dt", "nav", "paid", "level")).over(by_day()))
+        .where(F.col("previous").isNotNull())
+    )
+    net_flow = (F.col("paid") - F.col("previous.paid")).cast(MONEY_TOTAL)
+    closing, opening = F.col("nav") - net_flow, F.col("previous.nav")
+    rebuilt = F.when((closing > 0) & (opening > 0), closing.cast("double") / opening - 1)
+    return steps.withColumn("rebuilt_return", rebuilt).select(
+        *PORTFOLIO_DAY,
+        F.col("previous.dt").alias("previous_dt"),
+        net_flow.alias("net_flow"),
+        "rebuilt_return",
+        F.coalesce(growth("rebuilt_return").over(by_day()) - 1, F.lit(0.0)).alias("rebuilt_twr"),
+        (F.col("level") / F.col("previous.level") - 1).alias("stored_return"),
+    )
+
+
 def daily_deposits(flows: DataFrame) -> DataFrame:
     """Number and sum of each portfolio's positive deposits per day."""
     deposits = _with_day(flows).where(is_type(DEPOSIT) & (F.col("amount") > 0))

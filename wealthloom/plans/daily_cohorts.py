@@ -6,9 +6,10 @@ from wealthloom.domain import Cohort
 from wealthloom.functions.dates import in_period
 from wealthloom.jobs import daily_cohorts as job
 from wealthloom.operators import daily_cohorts, rosters
+from wealthloom.operators.attrition import roster_attrition
 from wealthloom.operators.matrices import cohort_matrix
 from wealthloom.plans.settings import DAILY_ROSTER_PERIOD
-from wealthloom.scratch import new_folder
+from wealthloom.scratch import materialize, new_folder
 from wealthloom.sources.warehouse import Warehouse
 
 _SCOPE = job.Scope(DAILY_ROSTER_PERIOD)
@@ -70,7 +71,14 @@ def membership_spells(spark: SparkSession, folder: str) -> DataFrame:
     return rosters.membership_spells(rosters.daily_listings(files))
 
 
+def daily_roster_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members of each daily roster reach the cohort report, and why the others do not."""
+    tables = Warehouse(spark, folder)
+    listings = rosters.daily_listings(tables["daily_rosters"])
+    return roster_attrition(listings, tables["portfolios"], tables["daily_returns"], tables["navs"])
+
+
 def _matrix(tables: Warehouse, value: str) -> DataFrame:
     detail = job.detail_rows(tables, _SCOPE)
     stats = daily_cohorts.daily_cohort_stats(detail, _SCOPE.period, _SCOPE.cohorts)
-    return cohort_matrix(stats, "dt", value, _SCOPE.cohorts, Cohort.column_name)
+    return cohort_matrix(materialize(stats), "dt", value, _SCOPE.cohorts, Cohort.column_name)

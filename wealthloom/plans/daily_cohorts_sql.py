@@ -126,3 +126,34 @@ SELECT
 FROM spells
 GROUP BY external_id, strategy, risk_level, spell
 """
+
+DAILY_ROSTER_ATTRITION_SQL = f"""
+WITH {LISTINGS}, {ID_PAIRS}, {NAV_DAYS},
+return_days AS (SELECT DISTINCT portfolio_id, dt, true AS returned FROM daily_returns),
+members AS (
+    SELECT dt, strategy, risk_level, external_id, max(CASE
+        WHEN portfolio_id IS NULL THEN 0
+        WHEN returned IS NULL THEN 1
+        WHEN nav IS NULL THEN 2
+        WHEN nav < 40000 THEN 3
+        ELSE 4
+    END) AS outcome
+    FROM listings
+    LEFT JOIN id_pairs USING (external_id)
+    LEFT JOIN return_days USING (portfolio_id, dt)
+    LEFT JOIN nav_days USING (portfolio_id, dt)
+    GROUP BY ALL
+)
+SELECT
+    dt,
+    strategy,
+    risk_level,
+    count(*) AS listed_count,
+    count(*) FILTER (outcome = 0) AS unknown_count,
+    count(*) FILTER (outcome = 1) AS no_return_count,
+    count(*) FILTER (outcome = 2) AS no_nav_count,
+    count(*) FILTER (outcome = 3) AS below_threshold_count,
+    count(*) FILTER (outcome = 4) AS included_count
+FROM members
+GROUP BY ALL
+"""

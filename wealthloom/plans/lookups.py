@@ -1,10 +1,14 @@
 """Series and master data of chosen portfolios."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wealthloom.jobs import requests
 from wealthloom.operators import labels, master, series
-from wealthloom.plans.settings import SHOWCASE_LABELS, WATCH_LABELS
+from wealthloom.plans.settings import SHOWCASE_LABELS, WATCH_LABELS, YEAR
+from wealthloom.scratch import new_folder
 from wealthloom.sources.warehouse import Warehouse
 
 
@@ -34,7 +38,7 @@ def nav_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def portfolio_info(spark: SparkSession, folder: str) -> DataFrame:
     """Every master row of the portfolios on the watch list."""
     tables = Warehouse(spark, folder)
-    return master.portfolio_info(tables["portfolios"], _listed(tables, "watch"))
+    return master.portfolio_info(tables.with_extras("portfolios"), _listed(tables, "watch"))
 
 
 def resolve_portfolio_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,5 +70,12 @@ def labelled_nav_matrix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def portfolio_request_export(spark: SparkSession, folder: str) -> DataFrame:
+    """NAVs, cumulative returns and the year's return of every listed portfolio, with matrices."""
+    tables, output = Warehouse(spark, folder), new_folder(spark, "request")
+    start = YEAR.start - timedelta(days=1)
+    return requests.export(tables, output, tables["id_labels"], start, YEAR.end)
+
+
 def _listed(tables: Warehouse, list_name: str) -> DataFrame:
     return tables["id_labels"].where(F.col("list_name") == list_name)

@@ -66,3 +66,22 @@ FROM ({LABELLED_NAV_SQL})
 WHERE list_name = 'showcase' AND label IN {SHOWCASE_LABELS}
 GROUP BY dt
 """
+
+PORTFOLIO_REQUEST_EXPORT_SQL = f"""
+WITH {TWRS}, {NAV_DAYS},
+requested AS (
+    SELECT DISTINCT list_name, label, coalesce(portfolio_id, (
+        SELECT min(portfolio_id) FROM portfolios WHERE external_id = id_labels.external_id
+    )) AS portfolio_id
+    FROM id_labels
+),
+periods AS (
+    SELECT portfolio_id, (1 + later.twr) / nullif(1 + earlier.twr, 0) - 1 AS period_return
+    FROM twrs AS earlier JOIN twrs AS later USING (portfolio_id)
+    WHERE earlier.dt = '2022-12-31' AND later.dt = '2023-12-31'
+)
+SELECT list_name, label, portfolio_id, dt, nav, twr, period_return
+FROM (SELECT * FROM nav_days FULL JOIN twrs USING (portfolio_id, dt))
+JOIN requested USING (portfolio_id)
+LEFT JOIN periods USING (portfolio_id)
+"""

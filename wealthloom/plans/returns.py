@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.jobs import weekday_returns
-from wealthloom.operators import money_weighted, performance, returns
+from wealthloom.operators import flows, money_weighted, performance, returns
 from wealthloom.operators.ledger import cash_flows
 from wealthloom.plans.settings import RETURNS_PUBLISHED_AT, YEAR
 from wealthloom.scratch import new_folder
@@ -68,3 +68,11 @@ def money_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
     tables = Warehouse(spark, folder)
     flows = cash_flows(tables["transactions"])
     return money_weighted.money_weighted_return(flows, tables["navs"], YEAR)
+
+
+def twr_rebuild_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns rebuilt from NAVs and cash flows, as an independent check on the stored ones."""
+    tables = Warehouse(spark, folder)
+    return flows.rebuilt_returns(
+        cash_flows(tables["transactions"]), tables["navs"], tables["cumulative_returns"]
+    )

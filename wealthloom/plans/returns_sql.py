@@ -1,6 +1,14 @@
 """The returns of single portfolios in DuckDB SQL."""
 
-from wealthloom.plans.common_sql import FINITE_RETURNS, LEVELS, STEP_RETURNS, TWRS, WEEKDAY_RETURNS
+from wealthloom.plans.common_sql import (
+    FINITE_RETURNS,
+    FLOWS,
+    LEVELS,
+    NAV_DAYS,
+    STEP_RETURNS,
+    TWRS,
+    WEEKDAY_RETURNS,
+)
 
 PERIOD_RETURN_SQL = f"""
 WITH {TWRS},
@@ -80,3 +88,38 @@ FROM months JOIN levels USING (portfolio_id)
 WHERE dt <= month_end
 GROUP BY 1, 2
 """
+
+TWR_REBUILD_FROM_LEDGER_SQL = f"""
+WITH {FLOWS}, {LEVELS}, {NAV_DAYS},
+steps AS (
+    SELECT *, lag(dt) OVER history AS previous_dt, lag(nav) OVER history AS previous_nav
+    FROM nav_days
+    WHERE nav IS NOT NULL
+    WINDOW history AS (PARTITION BY portfolio_id ORDER BY dt)
+    QUALIFY previous_dt IS NOT NULL
+),
+rebuilt AS (
+    SELECT
+        portfolio_id,
+        dt,
+        previous_dt,
+        net_flow,
+        CASE WHEN nav > net_flow AND previous_nav > 0
+            THEN (nav - net_flow)::DOUBLE / previous_nav - 1 END AS rebuilt_return
+    FROM (
+        SELECT steps.*, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS net_flow
+        FROM steps LEFT JOIN flows ON flows.portfolio_id = steps.portfolio_id
+            AND transaction_dt > previous_dt AND transaction_dt <= dt
+        GROUP BY ALL
+    )
+)
+SELECT
+    rebuilt.*,
+    product(1 + coalesce(rebuilt_return, 0))
+        OVER (PARTITION BY rebuilt.portfolio_id ORDER BY rebuilt.dt) - 1 AS rebuilt_twr,
+    later.level / earlier.level - 1 AS stored_return
+FROM rebuilt
+LEFT JOIN levels AS later ON later.portfolio_id = rebuilt.portfolio_id AND later.dt = rebuilt.dt
+LEFT JOIN levels AS earlier
+    ON earlier.portfolio_id = rebuilt.portfolio_id AND earlier.dt = previous_dt
+"""
