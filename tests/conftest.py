@@ -7,6 +7,7 @@ from tests.support.messy import messy_tables
 from tests.support.query_plans import physical_plan
 from tests.support.tables import write_tables
 from wealthloom import Warehouse, build_session
+from wealthloom.plans.catalogue import PLANS
 from wealthloom.session import configured
 
 
@@ -78,3 +79,9 @@ def written_plans(spark, monkeypatch):
 
     monkeypatch.setattr(frame_type, "write", property(recording_writer))
     return plans
+
+
+@pytest.fixture
+def report(spark, warehouse_of):
+    """Runs a standard report on a warehouse of the given rows."""
+    return lambda name, **tables: PLANS[name](spark, warehouse_of(**tables).folder)
