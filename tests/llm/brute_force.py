@@ -72,7 +72,8 @@ def duplicate_groups(documents, size=2):
 
 
 def base_secrets(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [(f"(?ai){assign}", 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = sorted(
         (match.start(group), kind, match.end(group))

@@ -50,7 +50,8 @@ def test_held_out_texts_get_their_language_whatever_their_label(documents_of, mo
 
 def test_a_code_switched_text_is_cut_where_its_language_changes(documents_of, model):
     writer = Writer(15)
-    parts = [(name, writer.prose(n, name)) for name, n in [("south", 6), ("east", 3), ("north", 11)]]
+    words = {"south": 6, "east": 3, "north": 11}
+    parts = [(name, writer.prose(count, name)) for name, count in words.items()]
     text = " — 42 ".join(part for _, part in parts)
 
     row = identify_languages(documents_of([(1, text)]), model).first()

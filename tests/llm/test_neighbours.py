@@ -30,7 +30,8 @@ def test_best_bin_first_reaches_every_leaf_once_and_widens_without_reordering():
 
 def test_calibrated_visits_reach_the_recall_on_other_queries_with_few_leaves(table_of):
     random = np.random.default_rng(2)
-    clustered = random.normal(size=(30, 16))[np.arange(3_000) % 30] + random.normal(0, 0.4, (3_000, 16))
+    centres = random.normal(size=(30, 16))
+    clustered = centres[np.arange(3_000) % 30] + random.normal(0, 0.4, (3_000, 16))
     vectors = clustered * random.uniform(0.5, 2, (3_000, 1))
     table = table_of("embeddings", enumerate(vectors.tolist()))
     index = TreeIndex.build(table, SMALL)

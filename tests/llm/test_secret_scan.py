@@ -27,12 +27,13 @@ IDENTIFIERS = [
 
 @pytest.fixture(scope="module")
 def model(spark, sample_folder):
-    return RandomnessModel.fit(training_tokens(read_table(spark, sample_folder(0.001), "documents")))
+    documents = read_table(spark, sample_folder(0.001), "documents")
+    return RandomnessModel.fit(training_tokens(documents))
 
 
 def spans(scanned, condition):
-    listed = "concat_ws(':', span.kind, span.start, span.end)"
-    return scanned.selectExpr("doc_id", f"transform(filter(secrets, {condition}), span -> {listed})")
+    listed = "span -> concat_ws(':', span.kind, span.start, span.end)"
+    return scanned.selectExpr("doc_id", f"transform(filter(secrets, {condition}), {listed})")
 
 
 def test_rules_match_brute_force_at_their_limits_and_on_odd_rows(documents_of, model):

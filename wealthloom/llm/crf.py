@@ -49,8 +49,8 @@ class Chain:
         lattice = Lattice(self.scores(batch.features), batch.word, batch.lengths, self.transitions)
         truth = np.eye(len(self.weights))[batch.label]
         surprise = (truth - lattice.marginals()).T
-        words = batch.features.shape[0]
-        by_feature = [batch.features.column_sums(np.bincount(batch.word, s, words)) for s in surprise]
+        by_word = (np.bincount(batch.word, each, batch.features.shape[0]) for each in surprise)
+        by_feature = list(map(batch.features.column_sums, by_word))
         later = np.flatnonzero(ranges(0, batch.lengths))
         observed = truth[later - 1].T @ truth[later]
         return np.array(by_feature), observed - lattice.expected_transitions()

@@ -118,8 +118,8 @@ class TreeIndex:
         true_leaves = dict(exact.collect())
         turns = []
         for query_id, vector in queries.collect():
-            turn = {leaf: at for at, leaf in enumerate(tree.best_bins(np.array(vector), every_leaf))}
-            turns += [turn[leaf] for leaf in true_leaves.get(query_id, [])]
+            order = tree.best_bins(np.array(vector), every_leaf)
+            turns += map(order.index, true_leaves.get(query_id, []))
 
         visits = 1
         while visits < every_leaf and sum(turn < visits for turn in turns) < recall * len(turns):

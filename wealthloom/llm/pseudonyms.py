@@ -76,10 +76,10 @@ def _rewrite(documents: DataFrame, key: str, formats: Sequence[Format], inverse:
     )
 
     text = F.col("document.text")
-    rewritten = F.when(F.size("found") > 0, interleave(F.split(text, pattern), F.col("found.value")))
+    rewritten = interleave(F.split(text, pattern), F.col("found.value"))
     result = (
         F.col("document")
-        .withField("text", rewritten.otherwise(text))
+        .withField("text", F.when(F.size("found") > 0, rewritten).otherwise(text))
         .withField("pseudonyms", F.filter("found", lambda each: each["kind"].isNotNull()))
     )
     # A generator keeps the optimiser from copying the search into each column that uses it.

@@ -1,10 +1,14 @@
 """The corpus reports that plain DuckDB SQL can state, written for clarity and not for scale."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
 
-BENCHMARK_OVERLAP_SQL = rf"""
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+
+BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (
-    SELECT doc_id, item_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    SELECT doc_id, item_id, {_ALPHANUMERIC_WORDS} AS words
     FROM (
         SELECT doc_id, text FROM documents
         UNION ALL BY NAME
@@ -19,11 +23,8 @@ windows AS (
     WHERE item_id IS NOT NULL AND size > 0
 ),
 passages AS (
-    SELECT
-        doc_id,
-        unnest(range(1, len(words) - size + 2)) AS start,
-        unnest(list_transform(range(1, len(words) - size + 2), i -> words[i:i + size - 1])) AS passage
-    FROM texts, (SELECT DISTINCT size FROM windows)
+    SELECT doc_id, starts.unnest AS start, words[start:start + size - 1] AS passage
+    FROM texts, (SELECT DISTINCT size FROM windows), unnest(range(1, len(words) - size + 2)) starts
     WHERE doc_id IS NOT NULL
 ),
 hits AS (
@@ -45,13 +46,13 @@ FROM texts LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
 
-DUPLICATE_GROUPS_SQL = rf"""
+DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, CASE
         WHEN len(words) < 2 THEN words
-        ELSE list_distinct(list_transform(range(1, len(words)), i -> words[i] || ' ' || words[i + 1]))
+        ELSE list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
     END AS shingles
-    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+    FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents)
 ),
 members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (

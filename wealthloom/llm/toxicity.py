@@ -68,7 +68,8 @@ def fit_toxicity(
     )
     used = np.any([link.weights != 0 for link in links], axis=0)
     links = [Link(link.weights[used], link.carried) for link in links]
-    return ToxicityModel(tuple(categories), encoded.dictionary.filter(recurring).filter(used), links)
+    vocabulary = encoded.dictionary.filter(recurring).filter(used)
+    return ToxicityModel(tuple(categories), vocabulary, links)
 
 
 def score_toxicity(documents: DataFrame, model: "ToxicityModel") -> DataFrame:
