@@ -6,6 +6,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer
 from tests.support.compare import assert_rows
 from wealthloom.llm import minhash
+from wealthloom.llm.components import smallest_reachable
 from wealthloom.llm.multi_index import MultiIndex
 from wealthloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
@@ -32,9 +33,20 @@ def test_a_close_pair_is_reported_under_exactly_one_of_its_shared_keys():
     rows[1, :12], rows[2, -index.radius - 1 :] = 1, 2
     shared = np.flatnonzero(~rows[1, index.slots].any(axis=1))
 
-    pairs = [pair for slot in shared for pair in index.close_pairs(rows, np.arange(3), slot)]
+    close, far = (index.joins(rows[[other] * len(shared)], rows[0], shared) for other in (1, 2))
 
-    assert [(row, partners.tolist()) for row, partners in pairs] == [(0, [1])]
+    assert len(shared) > 1 and close.sum() == 1 and not far.any()
+
+
+@pytest.mark.parametrize("links_per_task", [1_000, 10])
+def test_components_are_the_same_however_the_links_are_dealt(spark, links_per_task):
+    chain = Writer(0).sample(range(40), 40)
+    links = [*zip(chain, chain[1:]), (51, 50), (50, 51), (60, 60)]
+    table = spark.createDataFrame(links, "doc_id long, other long")
+
+    components = smallest_reachable(table, len(links), links_per_task)
+
+    assert_rows(components, [(51, 50), *((node, 0) for node in range(1, 40))])
 
 
 def test_signature_distances_have_the_binomial_spread_that_the_radius_relies_on():
@@ -50,7 +62,7 @@ def test_signature_distances_have_the_binomial_spread_that_the_radius_relies_on(
 
 
 @pytest.mark.parametrize("shingle_words, block_size", [(2, 256), (2, 6), (5, 6)])
-def test_odd_rows_chains_and_large_groups_match_brute_force(documents_of, shingle_words, block_size):
+def test_odd_rows_chains_and_crowds_match_brute_force(documents_of, shingle_words, block_size):
     writer = Writer(5)
     base, chain = writer.prose(100), [writer.prose(100)]
     for _ in range(12):

@@ -38,6 +38,12 @@ def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], len(columns[0])])
 
 
+def run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For each row, where its run of equal rows ends."""
+    bounds = np.append(np.flatnonzero(run_heads(*columns)), len(columns[0]))
+    return np.repeat(bounds[1:], np.diff(bounds))
+
+
 def sorted_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:

@@ -5,19 +5,38 @@ is one shingle, and a null or blank text has none.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from wealthloom.llm.arrays import offsets_of, ranges, records, scramble
+from wealthloom.llm.arrays import offsets_of, owners, ranges, records, scramble
 from wealthloom.llm.texts import NOT_WHITESPACE, Words, from_flat_bytes, hashes
 
 SIGNED = "n_shingles long, signature binary"
 
 
-def shingle_set(text: bytes, shingle_words: int) -> frozenset[bytes]:
-    """The distinct shingles of a UTF-8 text."""
-    words = text.lower().split()
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    return frozenset(map(b" ".join, zip(*shifted)))
+class ShingleSets:
+    """The full shingle sets of some texts. Shingles are numbered by their words, not hashed."""
+
+    def __init__(self, texts: pa.Array, shingle_words: int):
+        words = Words.of(texts, NOT_WHITESPACE)
+        padded, starts, counts = _lay_out(words.distinct()[1] + 1, words.counts, shingle_words)
+        shingle = np.zeros(len(starts), np.int64)
+        for shift in range(shingle_words):
+            shingle, distinct = pd.factorize(shingle << 32 | padded[starts + shift])
+        text, self._members = np.divmod(pd.unique(owners(counts) << 32 | shingle), 2**32)
+        self._sizes = np.bincount(text, minlength=len(texts))
+        self._offsets = offsets_of(self._sizes)
+        self._marked = np.zeros(len(distinct), bool)
+
+    def overlaps(self, text: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of one set's intersection and of its union with each of the others."""
+        own = self._members[self._offsets[text] : self._offsets[text + 1]]
+        sizes = self._sizes[others]
+        self._marked[own] = True
+        found = self._marked[self._members[ranges(self._offsets[others], sizes)]]
+        self._marked[own] = False
+        shared = np.diff(offsets_of(found)[offsets_of(sizes)])
+        return shared, len(own) + sizes - shared
 
 
 def sign(shingle_words: int, symbols: int, bits: int, texts: pa.Array) -> pa.Array:
@@ -45,13 +64,18 @@ def sign(shingle_words: int, symbols: int, bits: int, texts: pa.Array) -> pa.Arr
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts, NOT_WHITESPACE)
     vocabulary, numbers = words.distinct()
-    # Zeros after each text fill up the only shingle of a short one.
-    gaps = np.repeat(np.cumsum(words.counts), shingle_words)
-    padded = np.insert(hashes(vocabulary)[numbers], gaps, 0)
-    counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-
+    padded, starts, counts = _lay_out(hashes(vocabulary)[numbers], words.counts, shingle_words)
     combined = np.uint64(0)
     for shift, factor in enumerate(scramble(np.arange(shingle_words)) | np.uint64(1)):
         combined = combined + np.roll(padded, -shift) * factor
-    starts = offsets_of(words.counts + shingle_words)[:-1]
-    return scramble(combined[ranges(starts, counts)]), counts
+    return scramble(combined[starts]), counts
+
+
+def _lay_out(words: np.ndarray, counts: np.ndarray, shingle_words: int) -> tuple[np.ndarray, ...]:
+    """The words padded, where each shingle starts among them, and each text's number of shingles.
+
+    The zeros after each text fill up the only shingle of a short one.
+    """
+    padded = np.insert(words, np.repeat(np.cumsum(counts), shingle_words), 0)
+    shingles = np.maximum(counts - shingle_words + 1, counts > 0)
+    return padded, ranges(offsets_of(counts + shingle_words)[:-1], shingles), shingles

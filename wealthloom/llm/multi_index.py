@@ -7,7 +7,6 @@ that Hamming radius shares a key, with certainty.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -17,11 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wealthloom.llm.arrays import runs
 from wealthloom.llm.texts import flat_bytes
 
-ANY_SLOT = -1
-
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -86,19 +82,13 @@ class MultiIndex:
         """A row of symbols per signature."""
         return flat_bytes(signatures)[0].reshape(-1, self.symbols)
 
-    def close_pairs(
-        self, rows: np.ndarray, sorted_groups: np.ndarray, slot: int
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row with the rows of later groups that are within the radius.
+    def joins(self, left: np.ndarray, right: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Whether each pair of rows is within the radius and shares no key before its ``slot``.
 
-        A pair is reported only under the first ``slot`` in which it shares a key, so that it
-        is examined once although it meets in many buckets. ``ANY_SLOT`` lifts that rule.
+        A close pair meets in many buckets, and is thus examined only in the first of them.
         """
-        for start, end in list(runs(sorted_groups))[:-1]:
-            for row in range(start, end):
-                differs = rows[end:] != rows[row]
-                close = np.flatnonzero(differs.sum(axis=1, dtype=np.uint16) <= self.radius)
-                if len(close) and slot > 0:
-                    close = close[differs[close][:, self.slots[:slot].T].any(axis=1).all(axis=1)]
-                if len(close):
-                    yield row, close + end
+        differs = left != right
+        close = differs.sum(axis=1, dtype=np.uint16) <= self.radius
+        broken_keys = differs[close][:, self.slots.T].any(axis=1)
+        close[close] = broken_keys.argmin(axis=1) >= slot[close]
+        return close

@@ -9,26 +9,21 @@ are first compared with one central document each, and those that it gathers are
 with each other. All remaining pairs are examined, so no bucket is capped and no link is lost.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.llm import minhash
-from wealthloom.llm.arrays import sorted_groups
-from wealthloom.llm.multi_index import ANY_SLOT, MultiIndex
+from wealthloom.llm.components import smallest_reachable
+from wealthloom.llm.multi_index import MultiIndex
 from wealthloom.llm.texts import of_text
-from wealthloom.operators.linkage import connected_components
+from wealthloom.llm.tiles import TileComparison, confirmed_links
 from wealthloom.scratch import materialize
 
-_BUSY_BUCKET = 4
+_BUSY_BUCKET = 16
 _TOLERATED_MISS = 1e-4
-_TILES_PER_BATCH = 256
 
 
 def near_duplicates(
@@ -36,7 +31,7 @@ def near_duplicates(
     shingle_words: int = 5,
     similarity: float = 0.8,
     index: MultiIndex = MultiIndex(),
-    block_size: int = 256,
+    block_size: int = 512,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -61,18 +56,16 @@ def near_duplicates(
     )
     copies = linkable.join(originals.select("digest", F.col("doc_id").alias("other")), "digest")
 
-    comparison = _Comparison(index, shingle_words, Fraction(str(similarity)))
-    confirm = partial(_confirmed_links, originals, texts.drop("digest"), comparison)
+    signatures, texts = originals.drop("digest"), texts.drop("digest")
+    comparison = TileComparison(index, shingle_words, Fraction(str(similarity)))
     postings = _shared_keys(originals, index)
-    gathered = confirm(_centre_tiles(postings))
-    remaining = confirm(_bucket_tiles(postings, gathered, index, block_size))
+    tiles = _centre_tiles(postings).join(signatures, "doc_id")
+    gathered = confirmed_links(tiles, texts, comparison)
+    tiles = _bucket_tiles(postings, gathered, index, block_size).join(signatures, "doc_id")
+    remaining = confirmed_links(tiles, texts, comparison)
 
     links = copies.select("doc_id", "other").union(gathered).union(remaining)
-    components = connected_components(
-        links.where(F.col("doc_id") != F.col("other"))
-        .select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-        .distinct()
-    )
+    components = smallest_reachable(links, at_most=signed.count() + remaining.count())
     return signed.join(components, F.col("doc_id") == F.col("high"), "left").select(
         "doc_id",
         "n_shingles",
@@ -105,18 +98,24 @@ def _shared_keys(originals: DataFrame, index: MultiIndex) -> DataFrame:
 
 
 def _centre_tiles(postings: DataFrame) -> DataFrame:
-    """Pair each member of a busy bucket with the best-connected document of its buckets."""
-    busy = postings.where(F.col("bucket_size") > _BUSY_BUCKET)
-    reach = busy.groupBy("doc_id").agg(F.sum("bucket_size").alias("reach"))
-    centres = busy.join(reach, "doc_id").groupBy("key")
-    centres = centres.agg(F.max(F.struct("reach", "doc_id")).alias("centre"))
-    members = F.array(_member("centre", "centre"), _member("doc_id", "doc_id"))
-    return (
-        busy.join(materialize(centres), "key")
+    """Tiles of two: each member of a busy bucket, after the centre of its busiest one.
+
+    The centre is the member whose buckets are fullest, as an original's are among its copies.
+    """
+    homes = (
+        postings.where(F.col("bucket_size") > _BUSY_BUCKET)
         .groupBy("doc_id")
-        .agg(F.max("centre")["doc_id"].alias("centre"))
-        .where(F.col("centre") != F.col("doc_id"))
-        .select(members.alias("members"), F.lit(ANY_SLOT).cast("long").alias("slot"))
+        .agg(
+            F.max(F.struct("bucket_size", "key"))["key"].alias("key"),
+            F.struct(F.sum("bucket_size"), "doc_id").alias("rank"),
+        )
+    )
+    centres = materialize(homes.groupBy("key").agg(F.max("rank")["doc_id"].alias("centre")))
+    pairs = homes.join(centres, "key").where(F.col("centre") != F.col("doc_id"))
+    return pairs.select(
+        F.col("doc_id").alias("tile"),
+        F.lit(0).alias("slot"),
+        F.posexplode(F.array("centre", "doc_id")).alias("group", "doc_id"),
     )
 
 
@@ -128,104 +127,26 @@ def _bucket_tiles(
     A large bucket is dealt into blocks and a tile holds two of them. Its largest group gets
     *inner* blocks of its own, which need to meet only the *outer* blocks of the other members.
     """
-    known = gathered.groupBy("doc_id").agg(F.min("other").alias("group"))
-    members = postings.join(materialize(known), "doc_id", "left")
-    members = members.withColumn("group", F.coalesce("group", "doc_id"))
+    members = postings.join(gathered, "doc_id", "left")
+    members = members.withColumn("group", F.coalesce("other", "doc_id"))
     largest = materialize(
-        members.groupBy("key", "group")
+        members.where(F.col("bucket_size") > 2 * block_size)
+        .groupBy("key", "group")
         .count()
         .groupBy("key")
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
+        .agg(F.max(F.struct("count", "group")).alias("largest"))
     )
 
-    inner_size = F.when(F.col("bucket_size") > 2 * block_size, F.col("largest.count")).otherwise(0)
+    inner_size = F.coalesce("largest.count", F.lit(0))
     inner = F.ceil(inner_size / block_size)
     outer = F.ceil((F.col("bucket_size") - inner_size) / block_size)
-    is_inner = (inner > 0) & (F.col("group") == F.col("largest.group"))
-    draw = F.xxhash64("doc_id")
+    is_inner, draw = F.col("group") == F.col("largest.group"), F.xxhash64("doc_id")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     partners = F.when(outer + inner > 1, F.array_remove(partners, block)).otherwise(partners)
+    tile = F.xxhash64("key", F.least(block, "meets"), F.greatest(block, "meets"))
     return (
-        members.join(largest, "key")
-        .select("key", "doc_id", "group", block.alias("block"), F.explode(partners).alias("meets"))
-        .groupBy("key", F.least("block", "meets"), F.greatest("block", "meets"))
-        .agg(F.sort_array(F.collect_list(_member("group", "doc_id"))).alias("members"))
-        .groupBy("members")
-        .agg(F.min(index.slot_of("key")).alias("slot"))
+        members.join(largest, "key", "left")
+        .withColumn("meets", F.explode(F.when(outer > 0, partners)))
+        .select(tile.alias("tile"), index.slot_of("key").alias("slot"), "group", "doc_id")
     )
-
-
-def _member(group: str, doc_id: str) -> Column:
-    return F.struct(F.col(group).alias("group"), F.col(doc_id).alias("doc_id"))
-
-
-@dataclass(frozen=True)
-class _Comparison:
-    """The two passes over sorted tiles: by signature, then by text."""
-
-    index: MultiIndex
-    shingle_words: int
-    similarity: Fraction
-
-    def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The members that have a partner within the radius, and so need their text."""
-        found = []
-        for tile in _tiles(batches):
-            involved = np.zeros(len(tile), bool)
-            for member, partners in self._close_pairs(tile):
-                involved[member] = involved[partners] = True
-            if involved.any():
-                found.append(tile.filter(involved))
-            if len(found) == _TILES_PER_BATCH:
-                yield pa.concat_batches(found)
-                found = []
-        yield from found
-
-    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A spanning forest of each tile's similar pairs, from later members to earlier ones."""
-        for tile in _tiles(batches):
-            texts = tile["text"].cast(pa.large_binary()).to_pylist()
-            sets = [minhash.shingle_set(text or b"", self.shingle_words) for text in texts]
-            group = tile["group"].to_numpy().copy()
-            links = []
-            for member, partners in self._close_pairs(tile):
-                for partner in partners[group[partners] != group[member]].tolist():
-                    if group[partner] != group[member] and self._alike(sets[member], sets[partner]):
-                        group[group == group[partner]] = group[member]
-                        links.append((partner, member))
-            if links:
-                doc_id, other = tile["doc_id"].to_numpy()[np.transpose(links)]
-                yield pa.record_batch({"doc_id": doc_id, "other": other})
-
-    def _close_pairs(self, tile: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        rows = self.index.matrix(tile["signature"])
-        return self.index.close_pairs(rows, tile["group"].to_numpy(), tile["slot"][0].as_py())
-
-    def _alike(self, left: frozenset, right: frozenset) -> bool:
-        shared = len(left & right)
-        needed, scale = self.similarity.as_integer_ratio()
-        return shared > 0 and shared * scale >= needed * (len(left) + len(right) - shared)
-
-
-def _confirmed_links(
-    originals: DataFrame, texts: DataFrame, comparison: _Comparison, tiles: DataFrame
-) -> DataFrame:
-    """Links ``(doc_id, other)`` that connect whatever is similar within each tile."""
-    members = (
-        tiles.select(F.xxhash64("members").alias("tile"), "slot", F.posexplode("members"))
-        .select("tile", "slot", "pos", "col.*")
-        .join(originals.select("doc_id", "signature"), "doc_id")
-    )
-    involved = materialize(_by_tile(members).mapInArrow(comparison.screen, members.schema))
-    with_texts = _by_tile(involved.join(texts, "doc_id"))
-    return materialize(with_texts.mapInArrow(comparison.link, "doc_id long, other long"))
-
-
-def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition("tile").sortWithinPartitions("tile", "slot", "pos")
-
-
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.concat_batches(list(rows)) for _, rows in sorted_groups(batches, "tile", "slot"))
