@@ -17,7 +17,7 @@ WITH texts AS (
 ),
 windows AS (
     SELECT DISTINCT item_id, size, unnest(
-        list_transform(range(1, len(words) - size + 2), i -> words[i:i + size - 1])
+        list_transform(range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])
     ) AS passage
     FROM (SELECT *, least(len(words), 10) AS size FROM texts)
     WHERE item_id IS NOT NULL AND size > 0
