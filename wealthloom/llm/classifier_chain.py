@@ -13,7 +13,7 @@ from wealthloom.llm.arrays import Incidence
 
 _STEPS = 300
 _LEARNING_RATE = 0.25
-_PENALTY = 0.01
+_PENALTY = 0.1
 
 
 @dataclass(frozen=True)

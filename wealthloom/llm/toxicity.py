@@ -1,7 +1,8 @@
 """Score texts for several categories of toxicity with a classifier chain.
 
 A text's features are the words, word stems and runs of punctuation that occur anywhere in it.
-Presence counts, not frequency, so one insult is not diluted by a long document around it.
+Presence is a feature by itself, so one insult is not diluted by a long document around it. Being
+repeated and being dense are further ones, for the terms that are harmless now and then.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wealthloom.llm.arrays import Incidence, lists, owners, run_heads
+from wealthloom.llm.arrays import Incidence, lists, owners, ranges, scramble
 from wealthloom.llm.classifier_chain import Link, fit_chain, predict_chain
 from wealthloom.llm.sampling import labelled_sample, text_key
 from wealthloom.llm.texts import LETTERS_AND_DIGITS, Words, alphabet, hashes, lower_case, of_text
 
 _PUNCTUATION = alphabet(rb"[!-/:-@\[-`{-~]")
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 5, 7)
+_WORDS_PER_DENSE_TERM = 400
+
+# The low bits of a feature say whether its term is present, also dense, or also repeated.
+_TERM_MASK = ~3
+
 _LABEL_VALUES = {"0": 0.0, "1": 1.0, "?": np.nan}
 
 
@@ -93,34 +99,46 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's list of probabilities."""
-        features, _ = _features(texts, self.vocabulary)
+        features = _known_features(texts, self.vocabulary)
         has_text = pc.match_substring_regex(texts, r"\S").fill_null(False).to_numpy(False)
         scores = predict_chain(self.links, features) * has_text[:, None]
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self.links), scores.ravel())
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    features, vocabulary = _features(texts)
-    return lists(features.row, len(texts), vocabulary.take(features.column))
+    text, feature = _features(texts)
+    return lists(text, len(texts), pa.array(feature))
+
+
+def _known_features(texts: pa.Array, vocabulary: pa.Array) -> Incidence:
+    text, feature = _features(texts, pc.bit_wise_and(vocabulary, _TERM_MASK).unique())
+    column = pc.index_in(feature, vocabulary).fill_null(-1).to_numpy()
+    return Incidence(text[column >= 0], column[column >= 0], (len(texts), len(vocabulary)))
 
 
-def _features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Incidence, pa.Array]:
-    """Which texts have which features of ``vocabulary``; by default, of all that they have."""
+def _features(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers, ascending, with their features of the hashed ``terms``; by default, of all."""
     words, marks = Words.of(texts, LETTERS_AND_DIGITS), Words.of(texts, _PUNCTUATION)
     (spellings, word), (signs, mark) = words.distinct(), marks.distinct()
     # A closing blank tells a whole word from a stem with the same letters.
     closed = pc.binary_join_element_wise(lower_case(spellings), " ", "")
     forms = [closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS)]
     kinds = [(form, word, words.counts) for form in forms] + [(signs, mark, marks.counts)]
-    hashed = [pa.array(hashes(values).view(np.int64)) for values, _, _ in kinds]
-    if vocabulary is None:
-        vocabulary = pa.concat_arrays(hashed).unique()
+    hashed = [
+        pa.array(scramble(hashes(values) + np.uint64(kind)).view(np.int64) & _TERM_MASK)
+        for kind, (values, _, _) in enumerate(kinds)
+    ]
+    if terms is None:
+        terms = pa.concat_arrays(hashed).unique()
 
     pairs = []
     for values, (_, token, counts) in zip(hashed, kinds):
-        column = pc.index_in(values, vocabulary).fill_null(-1).to_numpy()[token]
-        known = np.flatnonzero(column >= 0)
-        pairs.append(np.searchsorted(np.cumsum(counts), known, side="right") << 32 | column[known])
-    pairs = np.sort(np.concatenate(pairs))
-    row, column = np.divmod(pairs[run_heads(pairs)], 2**32)
-    return Incidence(row, column, (len(texts), len(vocabulary))), vocabulary
+        term = pc.index_in(values, terms).fill_null(-1).to_numpy()[token]
+        known = np.flatnonzero(term >= 0)
+        pairs.append(np.searchsorted(np.cumsum(counts), known, side="right") << 32 | term[known])
+    pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+    text, term = np.divmod(pairs, 2**32)
+
+    is_dense = times * _WORDS_PER_DENSE_TERM >= words.counts[text]
+    levels = 1 + is_dense.astype(int) + (is_dense & (times > 1))
+    return np.repeat(text, levels), ranges(0, levels) + np.repeat(terms.to_numpy()[term], levels)
