@@ -66,6 +66,7 @@ def identify_languages(documents: DataFrame, model: "LanguageModel") -> DataFram
     and ``score`` is that share. ``segments`` are the runs of words with the same likeliest
     language, in code points. A null text, one without a letter, or any text under a model
     without languages is ``und`` with score 0. Columns with these three names are replaced.
+    Repeated rows are judged alike, and an empty table stays empty.
     """
     found = _identified(model)
     return documents.withColumns({name: found[name] for name in ("lang_pred", "score", "segments")})

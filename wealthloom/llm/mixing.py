@@ -22,7 +22,8 @@ class Mixture:
 
     A null text has size 0 and a null source is a source like any other. Repeated rows all count
     and are taken equally often. A source without words or without a positive weight is left
-    out. The same ``seed`` gives the same mix, however the rows are partitioned.
+    out, and an empty table gives an empty mix. Texts are counted in full, and further columns
+    may have any name. The same ``seed`` gives the same mix, however the rows are partitioned.
     """
 
     def __init__(self, documents: DataFrame, seed: int = 0):

@@ -41,7 +41,8 @@ def near_duplicates(
     million. A tile holds about twice ``block_size`` documents.
 
     Null and blank texts, and rows with a null id, link with nothing and are kept. Rows with the
-    same id are one node with the links of all their texts. Other columns are ignored.
+    same id are one node with the links of all their texts. Other columns are ignored, texts of
+    any length are compared in full, and an empty table gives no rows.
     """
     if index.miss_probability(similarity) > _TOLERATED_MISS:
         raise ValueError(f"the index's radius is too small for a similarity of {similarity}")

@@ -23,9 +23,9 @@ def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     """Rewrite ``text``, and add ``pseudonyms``: the ``kind`` and new ``value`` of each, in order.
 
     Everything else keeps its bytes and its place, including numbers that fail validation. Each
-    row is handled alone and in full. A null text stays null and has no pseudonyms, and a column
-    named ``pseudonyms`` is replaced. A digest of ``key`` is part of the query plan, so plans and
-    event logs need the same protection as the key.
+    row is handled alone and in full. A null text stays null and has no pseudonyms, an empty
+    table stays empty, and a column named ``pseudonyms`` is replaced. A digest of ``key`` is part
+    of the query plan, so plans and event logs need the same protection as the key.
     """
     return _rewrite(documents, key, formats, inverse=False)
 

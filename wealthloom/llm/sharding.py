@@ -55,7 +55,8 @@ def assign_shards(
     Each boundary lies within ``tolerance`` of a shard's ``size`` from its ideal place, or as near
     as whole rows allow, so a row larger than a shard can leave another shard empty. Rows with
     equal keys share a shard and take consecutive slots in no promised order. A null key sorts
-    first and a null size is 0. Columns named ``shard`` or ``slot`` are replaced.
+    first and a null size is 0. Columns named ``shard`` or ``slot`` are replaced, and an empty
+    table stays empty.
 
     Shards are sorted in as many pieces as there are shuffle partitions, so that few large
     shards still use the whole cluster.
