@@ -8,6 +8,7 @@ from tests.support.tables import append_rows, jan, night_after, series
 from wealthloom import Warehouse
 from wealthloom.jobs.weekday_returns import loaded_through, return_table, update
 from wealthloom.plans.returns_sql import WEEKEND_FOLDED_RETURNS_SQL
+from wealthloom.sources.filesystem import Location
 from wealthloom.sources.keyed_table import KeyedTable
 
 LATE = datetime(2024, 3, 1)
@@ -54,3 +55,14 @@ def test_a_source_without_files_is_merged_by_its_load_times_alone(spark, warehou
     update(tables, output, before=night_after(jan(3)))
 
     assert_rows(update(tables, output), [("P1", jan(2), 0.1), ("P1", jan(3), 0.1)])
+
+
+def test_a_table_without_remembered_series_ends_is_continued_correctly(spark, warehouse_of, output):
+    twrs = {jan(2): 0.1, jan(3): 0.21, jan(4): 0.331}
+    table = return_table(spark, output)
+    table.upsert(0, spark.createDataFrame([("P1", jan(day), 0.1) for day in (2, 3)], table.schema))
+    Location(spark, f"{table.path}/loaded_through/0").write_text(night_after(jan(3)).isoformat())
+
+    updated = update(warehouse_of(cumulative_returns=series("P1", "twr", twrs)), output)
+
+    assert_rows(updated, [("P1", day, 0.1) for day in twrs])

@@ -5,39 +5,43 @@ on time is served from the former alone. For a late one, the latter tell how far
 portfolio's history has to be read.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import month_start, weekday_on_or_before
 from wealthloom.functions.numbers import finite
 from wealthloom.operators.pruning import only_portfolios
-from wealthloom.sources.exports import ParquetExport
+from wealthloom.scratch import cached
 from wealthloom.sources.keyed_table import KeyedTable
 
 _TAIL_ROWS = 7
 _SCHEMA = "portfolio_id string, tail array<struct<dt: date, twr: double>>, month_ends array<date>"
 
 
-class SeriesEnds:
-    """That memory, kept in a job's ``folder`` in step with the versions of its table."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._ends = KeyedTable(spark, f"{folder}/series_ends", _SCHEMA, ["portfolio_id"])
-        self._arrivals = ParquetExport(spark, folder, "latest_arrivals")
-
-    def advance(self, version: int, new: DataFrame, history: DataFrame) -> DataFrame:
-        """Take in cumulative returns, and give the ``recent`` rows that their revision needs.
-
-        ``history`` has at least all earlier rows. A version can be repeated after a stop.
-        """
-        twr = finite(F.col("twr")).alias("twr")
-        arrivals = self._arrivals.write(
-            new.groupBy("portfolio_id")
-            .agg(F.sort_array(F.collect_set(F.struct("dt", twr))).alias("new"))
-            .join(self._ends.read(before=version), "portfolio_id", "left")
-        )
-        self._ends.upsert(version, _moved_on(arrivals))
+@contextmanager
+def recent_rows(
+    folder: str, version: int, new: DataFrame, history: DataFrame
+) -> Iterator[DataFrame]:
+    """Take in ``new`` cumulative returns, and give the rows that revising their returns needs.
+
+    The memory lies in the job's ``folder``, in step with the ``version`` of its table, which can
+    be repeated after a stop. ``history`` has at least all earlier rows.
+    """
+    ends = KeyedTable(new.sparkSession, f"{folder}/series_ends", _SCHEMA, ["portfolio_id"])
+    twr = finite(F.col("twr")).alias("twr")
+    if ends.next_version() < version:
+        # A table from before this memory existed: revise all of it once.
+        new = new.unionByName(history)
+        for missed in range(ends.next_version(), version):
+            ends.upsert(missed, new.limit(0))
+    gathered = F.sort_array(F.collect_set(F.struct("dt", twr))).alias("new")
+    arrivals = new.groupBy("portfolio_id").agg(gathered)
+    with cached(arrivals.join(ends.read(before=version), "portfolio_id", "left")) as arrivals:
+        ends.upsert(version, _moved_on(arrivals))
 
         is_old = F.lit(False).alias("is_new")
         recent = arrivals.select("portfolio_id", F.inline("tail"), is_old).union(
@@ -48,7 +52,7 @@ class SeriesEnds:
             reread = only_portfolios(history.where(F.col("dt") >= earliest), late)
             reread = reread.join(late, "portfolio_id").where(F.col("dt") >= F.col("from_dt"))
             recent = recent.union(reread.select(*PORTFOLIO_DAY, twr, is_old))
-        return recent
+        yield recent
 
 
 def _beyond_the_tail(arrivals: DataFrame) -> DataFrame:

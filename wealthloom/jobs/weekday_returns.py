@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import instant
-from wealthloom.jobs.series_ends import SeriesEnds
+from wealthloom.jobs.series_ends import recent_rows
 from wealthloom.operators.returns import revised_weekday_returns
 from wealthloom.sources.filesystem import Location
 from wealthloom.sources.keyed_table import KeyedTable
@@ -62,10 +62,10 @@ def update(warehouse: Warehouse, output: str, before: datetime | None = None) ->
         version = table.next_version()
         # Written first, the mark takes effect together with the version it belongs to.
         _mark(table, version).write_text("\n".join([newest.isoformat(), *done, *finished]))
-        ends = SeriesEnds(warehouse.spark, table.path)
-        recent = ends.advance(version, pending.where(is_new), source.where(is_due))
-        changes = revised_weekday_returns(recent)
-        table.upsert(version, changes, delete_where=F.col("weekday_return").isNull())
+        new, history = pending.where(is_new), source.where(is_due)
+        with recent_rows(table.path, version, new, history) as recent:
+            changes = revised_weekday_returns(recent)
+            table.upsert(version, changes, delete_where=F.col("weekday_return").isNull())
     return table.read()
 
 
