@@ -8,8 +8,11 @@ Stages keep every column of the documents, whatever its name, and turn an empty
 empty table. Texts of any length are judged whole.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wealthloom import build_session
 from wealthloom.llm import sharding
 from wealthloom.llm.corpus import SHARDS, cyclic_weights, read_table
 from wealthloom.llm.decontamination import decontaminate
@@ -67,8 +70,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents."""
+    """Apply ``STAGES`` to the folder's documents. Saving the last result is left to the caller."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and save its shards."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the result")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus pipeline"), args.corpus), args.shards)
+
+
+if __name__ == "__main__":
+    main()
