@@ -1,6 +1,9 @@
-"""Counting the rows that Spark reads and shuffles."""
+"""Counting the rows that Spark reads and shuffles, from its event log."""
 
+import json
+import tempfile
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,19 +15,26 @@ class Work(NamedTuple):
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """The totals of all stages that ``action`` runs."""
-    context = spark.sparkContext._jsc.sc()
-    first = _next_job(context)
-    action()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, _next_job(context)))
-    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
-    stages = list(map(context.statusStore().lastStageAttempt, stage_ids))
+    """The totals of all tasks that ``action`` runs. Events are logged only meanwhile."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain = plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", context.applicationAttemptId(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = map(json.loads, Path(folder, "work").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     return Work(
-        read=sum(stage.inputRecords() for stage in stages),
-        shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+        read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
     )
-
-
-def _next_job(context: object) -> int:
-    return context.dagScheduler().numTotalJobs()
