@@ -26,6 +26,8 @@ def test_list_names_every_report(capsys):
     [
         ("report first_return_date --format csv", "first_return_date"),
         (f"period-return {JANUARY}", "period_return"),
+        (f"period-return {JANUARY} --ids P1 P2", "period_return"),
+        ("portfolio-info --ids P1 --format csv", "portfolio_info"),
         (f"composite --cutoff 2022-07-01 {JANUARY}", "report"),
         (f"daily-cohorts {JANUARY} --min-nav 50000.5 --cohorts 'Active+ 50'", "row_counts"),
         (f"cohort-detail {JANUARY} --split-by risk_level", "detail/risk_level=10"),
@@ -40,7 +42,7 @@ def test_list_names_every_report(capsys):
         ("bucket-series --table-prefix cli_ --buckets 2", "cli_navs"),
         ("train-risk-levels", "predicted_risk_levels"),
         ("train-assets", "estimated_assets"),
-        (f"train-topups {JANUARY}", "topup_probabilities"),
+        (f"train-topups {JANUARY} --training-weeks 52", "topup_probabilities"),
         ("train-clusters --day 2023-01-31", "allocation_cluster_centres"),
         ("stream latest_nav", "latest_nav/table"),
         (f"stream-topups {JANUARY}", "topup_monitor/table"),
@@ -61,3 +63,10 @@ def test_composite_stages_run_one_by_one(run, output):
 def test_sql_takes_parameters_and_exports_its_result(run, output):
     run("sql 'SELECT DISTINCT dt FROM navs WHERE dt = :day' --param day=2023-01-05 --format csv")
     assert read_csv(Path(output, "query_result")) == (["dt"], [["2023-01-05"]])
+
+
+def test_sql_reads_a_loaded_ledger(run, messy_folder, output):
+    run(f"load-ledger --deliveries {messy_folder}/transactions.parquet")
+    copies = "SELECT count(*) > 0, count(*) - count(DISTINCT transaction_id) FROM transactions"
+    run(f"sql '{copies}' --ledger '{output}' --format csv")
+    assert read_csv(Path(output, "query_result"))[1] == [["true", "0"]]

@@ -25,6 +25,7 @@ from wealthloom.jobs.loaded_ledger import LoadedLedger
 from wealthloom.models import allocation_clusters, potential_assets, risk_level, topup_propensity
 from wealthloom.operators.deliveries import DeliveryFormat
 from wealthloom.operators.ledger import WEALTH
+from wealthloom.operators.master import portfolio_info
 from wealthloom.operators.returns import NAV_THRESHOLD, period_return
 from wealthloom.operators.topups import TopupPolicy
 from wealthloom.plans.catalogue import PLANS
@@ -150,6 +151,13 @@ def _period_return(warehouse: Warehouse, args: Namespace) -> None:
     _EXPORTS[args.format](warehouse.spark, args.output, "period_return").save(rows)
 
 
+@_command("portfolio-info", "--ids", "--format", "--table")
+def _portfolio_info(warehouse: Warehouse, args: Namespace) -> None:
+    """Save every master row of some portfolios, with all its stored columns."""
+    rows = portfolio_info(warehouse.with_extras("portfolios"), args.ids)
+    _EXPORTS[args.format](warehouse.spark, args.output, "portfolio_info").save(rows)
+
+
 @_command("lookup", *_REQUEST, *_PERIOD, "--table")
 def _lookup(warehouse: Warehouse, args: Namespace) -> None:
     """Save the series, period returns and NAV matrices of portfolios of your choice."""

@@ -31,7 +31,7 @@ def known_ids(portfolios: DataFrame, column: str) -> DataFrame:
     return portfolios.select(column).distinct().withColumn("is_known", F.lit(True))
 
 
-def portfolio_info(portfolios: DataFrame, ids: Ids) -> DataFrame:
+def portfolio_info(portfolios: DataFrame, ids: Ids | None) -> DataFrame:
     """Every master row of the portfolios in ``ids``, as often as it is stored."""
     return only_portfolios(portfolios, ids)
 

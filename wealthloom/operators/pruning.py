@@ -20,13 +20,14 @@ def only_portfolios(rows: DataFrame, ids: Ids | None) -> DataFrame:
     if ids is None:
         return rows
     if isinstance(ids, DataFrame):
-        table = ids.select("portfolio_id").distinct()
+        table = ids.select("portfolio_id")
         ids = table.limit(MAX_LITERAL_IDS + 1).toArrow()[0].to_pylist()
     else:
         listed = pa.table({"portfolio_id": pa.array(ids, pa.string())})
         table = rows.sparkSession.createDataFrame(listed)
     if len(ids) > MAX_LITERAL_IDS:
-        return rows.join(table.toDF("_wanted"), F.col("portfolio_id") == F.col("_wanted"), "semi")
+        wanted = table.distinct().toDF("_wanted")
+        return rows.join(wanted, F.col("portfolio_id") == F.col("_wanted"), "left_semi")
     return rows.where(F.col("portfolio_id").isin([each for each in ids if each is not None]))
 
 

@@ -68,4 +68,6 @@ def sql_transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_preview(spark: SparkSession, folder: str) -> DataFrame:
     """A quick look at some raw ledger rows."""
-    return run_sql(Warehouse(spark, folder), PREVIEW, {"row_count": PREVIEW_ROWS})
+    tables = Warehouse(spark, folder)
+    preview = run_sql(tables, PREVIEW, {"row_count": PREVIEW_ROWS})
+    return preview.select(tables["transactions"].columns)

@@ -10,7 +10,9 @@ from wealthloom.sources.warehouse import Warehouse
 
 def wealth_transaction_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The wealth business's transactions with external ids, as saved for the second system."""
-    return extracts.export_transactions(Warehouse(spark, folder), new_folder(spark, "extract"))
+    tables = Warehouse(spark, folder)
+    saved = extracts.export_transactions(tables, new_folder(spark, "extract"))
+    return saved.select(*tables["transactions"].columns, "external_id")
 
 
 def transacting_portfolios(spark: SparkSession, folder: str) -> DataFrame:
