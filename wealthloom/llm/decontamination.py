@@ -37,7 +37,7 @@ def mark_contamination(
 
     A hit ``(start, end, item_id)`` is a maximal run of document words covered by verbatim
     matches with that item of at least ``window`` words, or of the whole item if it is shorter.
-    Every row is judged alone and in full, whatever its length or other values; columns with
+    Every row is searched alone and in full, whatever its length or other values; columns with
     these three names are replaced. No documents give no rows, and an empty benchmark no hits.
     Each ``block_bytes`` of benchmark cost one pass.
     """

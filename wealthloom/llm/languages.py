@@ -60,13 +60,13 @@ def fit_languages(documents: DataFrame, sample_bytes: int = 4 * 2**20) -> "Langu
 
 
 def identify_languages(documents: DataFrame, model: "LanguageModel") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``segments``, judging each whole ``text`` and nothing else.
+    """Add ``lang_pred``, ``score`` and ``segments``, from each whole ``text`` and nothing else.
 
     ``lang_pred`` has the largest expected share of the words, ties going to the first by name,
     and ``score`` is that share. ``segments`` are the runs of words with the same likeliest
     language, in code points. A null text, one without a letter, or any text under a model
     without languages is ``und`` with score 0. Columns with these three names are replaced.
-    Repeated rows are judged alike, and an empty table stays empty.
+    Repeated rows score alike, and an empty table stays empty.
     """
     found = _identified(model)
     return documents.withColumns({name: found[name] for name in ("lang_pred", "score", "segments")})
@@ -77,7 +77,7 @@ def keep_identified(
 ) -> DataFrame:
     """The documents in which one language holds ``min_score`` of the words, columns unchanged.
 
-    A model without languages cannot judge, and rejects only the texts that have no letter.
+    A model without languages cannot score, and rejects only the texts that have no letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))

@@ -67,7 +67,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is toxic, by a chain that first judges whether it is spam.
+    """Whether each document is toxic, by a chain that first predicts whether it is spam.
 
     Spam is what the labels call low quality.
     """

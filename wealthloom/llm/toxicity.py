@@ -81,7 +81,7 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: "ToxicityModel") -> DataFrame:
     """Add a probability ``<category>_score`` per category, replacing columns of those names.
 
-    Each whole text is judged alone, so repeated rows score alike. A null or blank text scores 0,
+    Each whole text is read alone, so repeated rows score alike. A null or blank text scores 0,
     and an empty table stays empty.
     """
     scores = of_text(model.predict, "array<double>")
