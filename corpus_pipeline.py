@@ -5,7 +5,7 @@ Its result is saved as Parquet in the cluster's shared folder and read again by
 lost executor never costs more than one stage.
 
 Stages keep every column of the documents, whatever its name, and turn an empty table into an
-empty table. Texts of any length are judged whole.
+empty table. Texts of any length are read whole.
 """
 
 from argparse import ArgumentParser
@@ -25,7 +25,7 @@ from wealthloom.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, those without a letter, and those in which no language has half the words.
 
-    The languages are learned from ``lang``. A document whose ``lang`` is null is judged too.
+    The languages are learned from ``lang``. A document whose ``lang`` is null is scored too.
     """
     return keep_identified(docs, fit_languages(docs), min_score=0.5)
 
