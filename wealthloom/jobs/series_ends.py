@@ -32,15 +32,12 @@ def recent_rows(
     be repeated after a stop. ``history`` has at least all earlier rows.
     """
     ends = KeyedTable(new.sparkSession, f"{folder}/series_ends", _SCHEMA, ["portfolio_id"])
-    twr = finite(F.col("twr")).alias("twr")
-    if ends.next_version() < version:
-        # A table from before this memory existed: revise all of it once.
-        new = new.unionByName(history)
-        for missed in range(ends.next_version(), version):
-            ends.upsert(missed, new.limit(0))
-    gathered = F.sort_array(F.collect_set(F.struct("dt", twr))).alias("new")
-    arrivals = new.groupBy("portfolio_id").agg(gathered)
-    with cached(arrivals.join(ends.read(before=version), "portfolio_id", "left")) as arrivals:
+    # A table from before this memory existed gets it from the history, once.
+    for missed in range(ends.next_version(), version):
+        known = history if missed == version - 1 else history.limit(0)
+        ends.upsert(missed, _moved_on(_arrivals(known, ends.read(before=0))))
+
+    with cached(_arrivals(new, ends.read(before=version))) as arrivals:
         ends.upsert(version, _moved_on(arrivals))
 
         is_old = F.lit(False).alias("is_new")
@@ -51,10 +48,17 @@ def recent_rows(
         if earliest := late.agg(F.min("from_dt")).first()[0]:
             reread = only_portfolios(history.where(F.col("dt") >= earliest), late)
             reread = reread.join(late, "portfolio_id").where(F.col("dt") >= F.col("from_dt"))
-            recent = recent.union(reread.select(*PORTFOLIO_DAY, twr, is_old))
+            recent = recent.union(reread.select(*PORTFOLIO_DAY, finite(F.col("twr")), is_old))
         yield recent
 
 
+def _arrivals(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per portfolio, its ``new`` rows in order beside what is remembered of it."""
+    days = F.collect_set(F.struct("dt", finite(F.col("twr")).alias("twr")))
+    gathered = rows.groupBy("portfolio_id").agg(F.sort_array(days).alias("new"))
+    return gathered.join(ends, "portfolio_id", "left")
+
+
 def _beyond_the_tail(arrivals: DataFrame) -> DataFrame:
     """The portfolios that need older rows than their tail has, and from which day on."""
     since = weekday_on_or_before(F.get("new", 0)["dt"])
