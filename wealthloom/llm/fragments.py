@@ -66,26 +66,29 @@ class Fragments:
         everything = cls(padded, length, start, np.diff(cuts), anchors[start], doc_ids[text])
         return everything.take(start < past_last[text]).split(most_windows(length))
 
+    def __add__(self, other: "Fragments") -> "Fragments":
+        joined = map(np.concatenate, zip(self._columns(), other._columns()))
+        return Fragments(self.data, self.length, *joined)
+
     def take(self, rows: np.ndarray) -> "Fragments":
         """The fragments chosen by a mask or by indices."""
-        columns = (self.start, self.windows, self.anchor, self.doc_id)
-        return Fragments(self.data, self.length, *(column[rows] for column in columns))
+        return Fragments(self.data, self.length, *(column[rows] for column in self._columns()))
 
-    def split(self, limit: int | np.ndarray) -> "Fragments":
-        """Cut each fragment to at most its ``limit`` of windows. The windows keep their order."""
-        limit = np.broadcast_to(limit, self.windows.shape)
+    def split(self, limit: int) -> "Fragments":
+        """Cut the fragments to at most ``limit`` windows. The windows keep their order."""
         pieces = -(-self.windows // limit)
-        parent = owners(pieces)
-        whole, skipped = self.take(parent), ranges(0, pieces) * limit[parent]
-        windows = np.minimum(limit[parent], whole.windows - skipped)
+        whole, skipped = self.take(owners(pieces)), ranges(0, pieces) * limit
+        windows = np.minimum(limit, whole.windows - skipped)
         return replace(whole, start=whole.start + skipped, windows=windows)
 
-    def scatter(self, crowded: np.ndarray) -> "Fragments":
-        """Cut the ``crowded`` fragments into single windows, each anchored by all its bytes."""
-        pieces = self.split(np.where(crowded, 1, self.windows))
-        single = np.repeat(crowded, np.where(crowded, self.windows, 1))
-        pieces.anchor[single] = _hashes(self.data, pieces.start[single], self.length)
-        return pieces
+    def scatter(self) -> "Fragments":
+        """Every window as a fragment of its own, anchored by all its bytes."""
+        singles = self.split(1)
+        return replace(singles, anchor=_hashes(self.data, singles.start, self.length))
+
+    def window_starts(self) -> np.ndarray:
+        """Where each window of each fragment starts."""
+        return ranges(self.start, self.windows)
 
     def content(self) -> np.ndarray:
         """A row of bytes per fragment, padded with zeros."""
@@ -94,7 +97,7 @@ class Fragments:
         rows *= np.tri(width, dtype=np.uint8)[self.windows + self.length - 2]
         return rows
 
-    def first_copies(self) -> tuple[np.ndarray, Spread]:
+    def first_copies(self) -> tuple["Fragments", Spread]:
         """Choose, among fragments with the same bytes, one in the document with the least id.
 
         The others repeat what it repeats, and repeat all of it if their document is a later one.
@@ -111,7 +114,10 @@ class Fragments:
             first_window = offsets_of(self.windows[chosen])[group]
             return repeated[ranges(first_window, self.windows)] | np.repeat(later, self.windows)
 
-        return chosen, spread
+        return self.take(chosen), spread
+
+    def _columns(self) -> tuple[np.ndarray, ...]:
+        return self.start, self.windows, self.anchor, self.doc_id
 
 
 def _anchor_length(length: int) -> int:

@@ -1,57 +1,98 @@
 """Longest previous factors (Crochemore and Ilie, 2008) of a set of suffixes.
 
 Among all suffixes at smaller positions, the one that shares most with a given suffix is its
-nearest such neighbour in suffix order: the previous or the next smaller position.
+nearest such neighbour in suffix order: the previous or the next smaller position. What the two
+share is the least of the common prefixes of the adjacent suffixes between them.
 """
 
 import numpy as np
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from wealthloom.llm.arrays import row_strings
+from wealthloom.llm.arrays import run_heads
 
 
-def longest_previous_factors(suffixes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """For each row of bytes, its longest common prefix with any row at a smaller position."""
-    order = pc.array_sort_indices(row_strings(suffixes)).to_numpy().astype(np.int64)
-    suffixes = suffixes[order]
-    positions = positions[order]
-    count = len(order)
+def longest_previous_factors(
+    data: np.ndarray, starts: np.ndarray, depth: int, positions: np.ndarray, at_least: int = 1
+) -> np.ndarray:
+    """For each suffix, its longest common prefix with any suffix at a smaller position.
 
-    previous = previous_smaller(positions)
-    following = count - 1 - previous_smaller(positions[::-1])[::-1]
-    longest = np.zeros(count, np.int64)
-    for neighbour in (previous, following):
-        shared = _common_prefix(suffixes, suffixes.take(neighbour, axis=0, mode="clip"))
-        np.maximum(longest, shared, out=longest, where=(neighbour >= 0) & (neighbour < count))
+    A suffix is the ``depth`` bytes of ``data`` from one of the ``starts``; eight more bytes must
+    follow. Factors shorter than ``at_least`` are not searched for and come out as 0.
+    """
+    order = suffix_order(data, starts, depth)
+    shared = _adjacent_prefixes(data, starts[order], depth)
+    shared[shared < at_least] = 0
+    positions = positions[order]
 
-    factors = np.empty_like(longest)
-    factors[order] = longest
+    factors = np.empty(len(order), shared.dtype)
+    factors[order] = np.maximum(
+        _shared_with_previous_smaller(positions, shared),
+        _shared_with_previous_smaller(positions[::-1], shared[::-1])[::-1],
+    )
     return factors
 
 
-def previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The index of the nearest strictly smaller value to the left of each value, or -1.
+def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """The suffix array: indices into ``starts``, in the order of the suffixes.
 
-    Each search skips blocks of halving size whose minimum is not smaller, so no order of the
-    values takes more than a logarithmic number of steps.
+    Each pass sorts every group of tied suffixes by a few more bytes. Duplicates share long
+    prefixes, so after the first passes a group skips to where its members first differ.
     """
-    # minima[level][i] is the least of the 2 ** level values that end at i, after a sentinel.
-    minima = [np.insert(values, 0, np.iinfo(values.dtype).min)]
-    while (step := 2 ** (len(minima) - 1)) < len(values):
-        wider = minima[-1].copy()
-        np.minimum(minima[-1][step:], minima[-1][:-step], out=wider[step:])
-        minima.append(wider)
-
-    nearest = np.arange(len(values))
-    searching = np.flatnonzero(minima[0][:-1] >= values)
-    at, wanted = searching.copy(), values[searching]
-    for level in reversed(range(len(minima))):
-        at -= (minima[level][at] >= wanted) * 2**level
-    nearest[searching] = at
-    return nearest - 1
-
-
-def _common_prefix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    differs = left != right
-    first = differs.argmax(axis=1)
-    return np.where((first == 0) & ~differs[:, 0], left.shape[1], first)
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=1)
+    order = np.arange(len(starts))
+    tied, known = order.copy(), np.zeros(len(starts), np.int64)
+    head = tied == 0
+    while len(tied):
+        # Group, bytes and index share one integer, which sorts far faster than an argsort.
+        group = (np.cumsum(head) - 1).view(np.uint64)
+        index_bits = len(tied).bit_length()
+        step = (64 - index_bits - int(group[-1]).bit_length()) // 8
+        members = order[tied]
+        key = group << 8 * step | words[starts[members] + known] >> 64 - 8 * step
+        key = np.sort(key << index_bits | np.arange(len(tied), dtype=np.uint64))
+        order[tied] = members[(key & 2**index_bits - 1).view(np.int64)]
+
+        head = run_heads(key >> index_bits)
+        accompanied = np.flatnonzero(~(head & np.roll(head, -1)))
+        tied, head, known = tied[accompanied], head[accompanied], known[accompanied] + step
+        if len(tied) and known.min() > 8:
+            shared = _adjacent_prefixes(data, starts[order[tied]], depth)
+            shared[head[1:]] = depth
+            firsts = np.flatnonzero(head)
+            common = np.minimum.reduceat(shared, firsts).astype(np.int64)
+            known = np.repeat(common, np.diff(firsts, append=len(tied)))
+        unfinished = np.flatnonzero(known < depth)
+        tied, head, known = tied[unfinished], head[unfinished], known[unfinished]
+    return order
+
+
+def _adjacent_prefixes(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """How many bytes each suffix but the first shares with the one before it."""
+    rows = sliding_window_view(data, depth + 1)[starts]
+    differs = rows[1:] != rows[:-1]
+    differs[:, depth] = True
+    return differs.argmax(axis=1).astype(np.min_scalar_type(depth))
+
+
+def _shared_with_previous_smaller(positions: np.ndarray, adjacent: np.ndarray) -> np.ndarray:
+    """What each suffix shares with the nearest one before it that has a smaller position.
+
+    A search skips blocks of halving size without a smaller position, so no order of the
+    positions takes more than a logarithmic number of steps. It never has to cross a 0.
+    """
+    shared = np.insert(adjacent, 0, 0)[: len(positions)]
+    longest_run = np.diff(np.flatnonzero(shared == 0), append=len(shared)).max(initial=1)
+    levels = [(np.ascontiguousarray(positions), shared)]
+    while 2 ** len(levels) <= longest_run:
+        half = 2 ** (len(levels) - 1)
+        levels.append(tuple(np.minimum(least, np.roll(least, half)) for least in levels[-1]))
+
+    at = np.flatnonzero((adjacent > 0) & (positions[:-1] >= positions[1:]))
+    searching = at + 1
+    own, result = positions[searching], shared[searching]
+    for level, (least_position, least_shared) in reversed(list(enumerate(levels))):
+        skips = np.flatnonzero((least_position[at] >= own) & (result > 0))
+        result[skips] = np.minimum(result[skips], least_shared[at[skips]])
+        at[skips] -= 2**level
+    shared[searching] = result
+    return shared

@@ -7,25 +7,25 @@ times the text. So the suffix array is built in buckets, over the suffixes that
 2. A census finds the anchors that occur in several documents. No other suffix can have a match.
 3. Their fragments are bucketed by anchor. Each bucket sorts its suffixes and takes their
    longest previous factors, with the document's id as the position.
-4. The verdicts return to the shards, which cut out the repeated bytes.
+4. A flag per window returns to the shards, which cut out the repeated bytes.
 
-Hashes only route; bytes decide. A shard sends equal fragments once, and a crowded anchor's
-windows are scattered one by one, so a passage found everywhere adds one record per shard.
+Hashes only route; bytes decide. A crowded anchor's windows are scattered one by one, and a shard
+sends each of them once, so a passage found everywhere adds a record per shard to many buckets.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wealthloom.llm.arrays import group_numbers, lists, offsets_of, ranges, records, runs, scramble
-from wealthloom.llm.fragments import Fragments, fragment_bytes
+from wealthloom.llm.arrays import lists, offsets_of, ranges, records, runs, scramble
+from wealthloom.llm.fragments import Fragments, fragment_bytes, most_windows
 from wealthloom.llm.previous_factors import longest_previous_factors
 from wealthloom.llm.texts import flat_bytes, from_flat_bytes, slices
 from wealthloom.scratch import materialize
@@ -48,8 +48,8 @@ class Sizes:
 
     shard_bytes: int = 4 * 2**20
     census_bytes: int = 16 * 2**20
-    bucket_suffixes: int = 2**18
-    crowded_windows: int = 2**14
+    bucket_suffixes: int = 2**17
+    crowded_windows: int = 2**12
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, sizes: Sizes = Sizes()) -> DataFrame:
@@ -57,7 +57,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, sizes: Sizes = Sizes(
 
     Returns per input row ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans, the ``kept``
     bytes, and those as ``text``, where a character that was cut in two becomes U+FFFD. Other
-    columns are ignored. Strings are judged on the input and never cross documents.
+    columns are ignored. Strings are sought in the input and never cross documents.
 
     A null text is empty. Repeats inside one document stay, and so do those between rows with the
     same id. A null id comes after all others. A text of any length stays whole in one shard.
@@ -71,8 +71,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, sizes: Sizes = Sizes(
     shards = shards.hint("merge").join(kinds.drop("suffixes"), "shard", "left")
 
     search = _Search(census, _buckets(kinds, "suffixes", sizes.bucket_suffixes))
-    verdicts = _exchange(shards, search.ask, search.answer, "verdicts")
-    shards = shards.hint("merge").join(verdicts.drop("suffixes"), "shard", "left")
+    flags = _exchange(shards, search.ask, search.answer, "flags")
+    shards = shards.hint("merge").join(flags.drop("suffixes"), "shard", "left")
 
     result = _per_shard(shards, search.cut, _RESULT)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
@@ -86,9 +86,8 @@ def _pack(documents: DataFrame, shard_bytes: int) -> DataFrame:
             for rows in slices(batch["text"], shard_bytes):
                 ids = batch["doc_id"][rows]
                 data, offsets = flat_bytes(batch["text"][rows])
-                packed = pa.compress(data, "zstd", asbytes=True)
                 doc_ids = pa.ListArray.from_arrays([0, len(ids)], ids)
-                yield pa.record_batch([doc_ids, [offsets], [packed], [len(data)]], schema)
+                yield pa.record_batch([doc_ids, [offsets], [_compress(data)], [len(data)]], schema)
 
     schema = _arrow_schema(_SHARDS)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -102,8 +101,7 @@ class _Shard:
         self.row = row
         self.doc_ids = row["doc_ids"].values
         self.offsets = row["offsets"].values.to_numpy()
-        data = pa.decompress(row["packed"].as_buffer(), self.offsets[-1], "zstd", asbytes=True)
-        self.data = np.frombuffer(data, np.uint8)
+        self.data = np.frombuffer(_expand(row["packed"].as_py()), np.uint8)
 
     def fragments(self, length: int) -> Fragments:
         doc_ids = self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -117,7 +115,7 @@ class _Shard:
         return [
             pa.repeat(self.row["shard"], len(parts)),
             [buckets[start] for start, _ in parts],
-            [asked[start:end].tobytes() for start, end in parts],
+            [_compress(asked[start:end]) for start, end in parts],
         ]
 
     def answers(self, column: str, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -139,7 +137,7 @@ class _Census:
 
     def ask(self, shard: _Shard) -> list:
         fragments = shard.fragments(self.length)
-        anchors, group = self._distinct(fragments)
+        group, anchors = pd.factorize(fragments.anchor)
         some_id = np.empty(len(anchors), np.int64)
         some_id[group] = fragments.doc_id
 
@@ -151,25 +149,20 @@ class _Census:
 
     def answer(self, questions: pa.Array) -> tuple[pa.Array, np.ndarray]:
         asked, offsets = _unpack(questions, _CENSUS_RECORD)
-        group = group_numbers(np.ascontiguousarray(asked["anchor"]))
+        group, _ = pd.factorize(asked["anchor"])
         shared = (np.bincount(group)[group] > 1) | asked["shared"]
         crowded = np.bincount(group, asked["windows"])[group] > self.crowded_windows
         kinds = np.select([~shared, crowded], [_LONELY, _CROWDED], _SHARED).astype(np.uint8)
         suffixes = np.diff(offsets_of(asked["windows"] * shared)[offsets])
         return from_flat_bytes(kinds, offsets), suffixes
 
-    def shared_fragments(self, shard: _Shard) -> tuple[Fragments, np.ndarray]:
-        """The fragments that may have a match, and whether each one's anchor is crowded."""
+    def shared_and_crowded(self, shard: _Shard) -> tuple[Fragments, Fragments]:
+        """The fragments that may have a match, by the kind of their anchor."""
         fragments = shard.fragments(self.length)
-        anchors, group = self._distinct(fragments)
+        group, anchors = pd.factorize(fragments.anchor)
         one_each = np.ones(len(anchors), np.int64)
         kinds = shard.answers("kinds", _bucket_of(anchors, self.buckets), one_each)[group]
-        return fragments.take(kinds != _LONELY), kinds[kinds != _LONELY] == _CROWDED
-
-    @staticmethod
-    def _distinct(fragments: Fragments) -> tuple[np.ndarray, np.ndarray]:
-        encoded = pa.array(fragments.anchor).dictionary_encode()
-        return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        return fragments.take(kinds == _SHARED), fragments.take(kinds == _CROWDED)
 
 
 @dataclass(frozen=True)
@@ -193,34 +186,35 @@ class _Search:
 
     def answer(self, questions: pa.Array) -> tuple[pa.Array, np.ndarray]:
         asked, offsets = _unpack(questions, self._record)
-        count, width = asked["content"].shape
-        padded = np.pad(asked["content"], ((0, 0), (0, width))).ravel()
-        starts = ranges(np.arange(count) * 2 * width, asked["windows"])
-        suffixes = sliding_window_view(padded, width)[starts]
+        length, depth = self.census.length, asked["content"].shape[1]
+        padded = np.pad(asked["content"], ((0, 0), (0, most_windows(length) + 8)))
+        starts = ranges(np.arange(len(padded)) * padded.shape[1], asked["windows"])
         rank = np.unique(asked["doc_id"], return_inverse=True)[1].astype(np.int32)
+        positions = np.repeat(rank, asked["windows"])
 
-        factors = longest_previous_factors(suffixes, np.repeat(rank, asked["windows"]))
+        factors = longest_previous_factors(padded.ravel(), starts, depth, positions, length)
         offsets = offsets_of(asked["windows"])[offsets]
-        repeated = (factors >= self.census.length).view(np.uint8)
+        repeated = (factors >= length).view(np.uint8)
         return from_flat_bytes(repeated, offsets), np.diff(offsets)
 
     def cut(self, shard: _Shard) -> list:
         sent, locate = self._condense(shard)
-        verdicts = shard.answers("verdicts", _bucket_of(sent.anchor, self.buckets), sent.windows)
-        return _without_windows(shard, locate(verdicts.view(bool)), self.census.length)
+        flags = shard.answers("flags", _bucket_of(sent.anchor, self.buckets), sent.windows)
+        return _without_windows(shard, locate(flags.view(bool)), self.census.length)
 
     def _condense(self, shard: _Shard) -> tuple[Fragments, Callable[[np.ndarray], np.ndarray]]:
-        """What the shard sends, and a function from its verdicts to all repeated windows."""
-        shared, crowded = self.census.shared_fragments(shard)
-        firsts, spread_to_shared = shared.first_copies()
-        pieces = shared.take(firsts).scatter(crowded[firsts])
-        sent, spread_to_pieces = pieces.first_copies()
+        """What the shard sends, and a function from its flags to all repeated windows."""
+        shared, crowded = self.census.shared_and_crowded(shard)
+        distinct, spread_to_crowded = crowded.first_copies()
+        singles, spread_to_distinct = distinct.scatter().first_copies()
 
-        def locate(verdicts: np.ndarray) -> np.ndarray:
-            repeated = spread_to_shared(spread_to_pieces(verdicts))
-            return ranges(shared.start, shared.windows)[repeated]
+        def locate(flags: np.ndarray) -> np.ndarray:
+            of_shared, of_singles = np.split(flags, [shared.windows.sum()])
+            of_crowded = spread_to_crowded(spread_to_distinct(of_singles))
+            repeated = [shared.window_starts()[of_shared], crowded.window_starts()[of_crowded]]
+            return np.sort(np.concatenate(repeated), kind="stable")
 
-        return pieces.take(sent), locate
+        return shared + singles, locate
 
 
 def _without_windows(shard: _Shard, windows: np.ndarray, length: int) -> list:
@@ -280,8 +274,18 @@ def _bucket_of(anchors: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _unpack(questions: pa.Array, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(questions)
-    return data.view(record), offsets // record.itemsize
+    parts = list(map(_expand, questions.to_pylist()))
+    offsets = offsets_of([len(part) // record.itemsize for part in parts])
+    return np.frombuffer(b"".join(parts), record), offsets
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """Text shrinks much more this way than under the shuffle's own codec."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _expand(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
 
 
 def _arrow_schema(columns: str) -> pa.Schema:
