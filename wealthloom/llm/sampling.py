@@ -1,6 +1,7 @@
 """Bounded samples of labelled texts, for fitting models."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.scratch import materialize
@@ -28,21 +29,24 @@ def labelled_sample(documents: DataFrame, labelled: DataFrame, max_bytes: int) -
     """
     keys = materialize(labelled.select("text_key.*", "label").dropna().distinct())
     totals = keys.groupBy("label").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
-    totals = materialize(totals)
-    if (classes := totals.count()) > MAX_CLASSES:
-        raise ValueError(f"there are {classes} different labels, but at most {MAX_CLASSES} fit")
-    share = max_bytes // max(classes, 1)
+    totals = totals.limit(MAX_CLASSES + 1).toArrow()
+    if len(totals) > MAX_CLASSES:
+        raise ValueError(f"there are more than {MAX_CLASSES} different labels")
+    spark, share = documents.sparkSession, max_bytes // max(len(totals), 1)
 
-    # Thinning each label to about twice its share first keeps the window's partitions small.
+    # Each label is thinned to about twice its share, and only those keys are fetched and cut.
     rate = 2 * share / F.col("bytes") + _SPARE_ROWS / F.col("rows")
-    of_label = Window.partitionBy("label")
-    chosen = (
-        keys.join(F.broadcast(totals), "label")
-        .where((F.col("draw") / 2.0**64 + 0.5 <= rate) & (F.col("size") <= share))
-        .withColumn("filled", F.sum("size").over(of_label.orderBy("draw", "size")))
-        .where(F.col("filled") <= share)
-        .withColumn("weight", F.col("rows") / F.count("*").over(of_label))
-    )
+    is_offered = (F.col("draw") / 2.0**64 + 0.5 <= rate) & (F.col("size") <= share)
+    offered = keys.join(F.broadcast(spark.createDataFrame(totals)), "label").where(is_offered)
+    chosen = spark.createDataFrame(_first_of_each_label(offered.toArrow(), share))
+
     texts = documents.select("text", text_key()).select("text", "text_key.*")
     sample = texts.join(F.broadcast(chosen), ["draw", "size"])
     return sample.select("text", "label", "draw", "weight").distinct()
+
+
+def _first_of_each_label(offered: pa.Table, share: int) -> pa.Table:
+    keys = offered.to_pandas().sort_values(["draw", "size"])
+    keys = keys[keys.groupby("label")["size"].cumsum() <= share]
+    weight = keys["rows"] / keys.groupby("label")["rows"].transform("count")
+    return offered.take(keys.index.to_numpy()).append_column("weight", pa.array(weight, "double"))
