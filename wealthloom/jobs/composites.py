@@ -15,9 +15,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from wealthloom.domain import COHORT, Cohort, Period
 from wealthloom.jobs.stages import run_stages
 from wealthloom.operators.composites import composite_report, composite_returns, eligible_members
-from wealthloom.operators.matrices import cohort_matrix, roster_matrix
+from wealthloom.operators.matrices import day_matrix, roster_matrix
 from wealthloom.operators.rosters import cohort_columns, fixed_listings
-from wealthloom.scratch import materialize
 from wealthloom.sources.exports import CsvExport
 from wealthloom.sources.warehouse import Warehouse
 from wealthloom.sources.wide_csv import WideCsv
@@ -64,8 +63,7 @@ def export_matrix(
     composites = composite_returns(
         roster.long(), warehouse["cumulative_returns"], warehouse["portfolios"], period
     )
-    # Saved first, or sampling the dates for their order would repeat the last aggregate.
-    matrix = cohort_matrix(materialize(composites), "dt", "twr", roster.cohorts)
+    matrix = day_matrix(composites, "twr", period, roster.cohorts)
     CsvExport(warehouse.spark, output, MATRIX).save(matrix)
 
 

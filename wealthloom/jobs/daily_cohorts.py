@@ -11,7 +11,7 @@ from wealthloom.functions.cohorts import in_cohorts
 from wealthloom.functions.dates import in_period
 from wealthloom.jobs.stages import forget_progress, run_stages
 from wealthloom.operators.daily_cohorts import cohort_detail, daily_cohort_stats, memberships
-from wealthloom.operators.matrices import cohort_days, cohort_matrix
+from wealthloom.operators.matrices import cohort_days, day_matrix
 from wealthloom.operators.returns import NAV_THRESHOLD
 from wealthloom.operators.rosters import listings_in_scope
 from wealthloom.scratch import materialize
@@ -67,7 +67,7 @@ def run(
     CsvExport(spark, output, DETAIL).save(detail, split_by)
     stats = materialize(daily_cohort_stats(detail, scope.period, scope.cohorts))
     for name, value in MATRICES.items():
-        matrix = cohort_matrix(stats, "dt", value, scope.cohorts, lambda cohort: cohort.label("_"))
+        matrix = day_matrix(stats, value, scope.period, scope.cohorts, lambda each: each.label("_"))
         CsvExport(spark, output, name).save(matrix)
     return stats
 

@@ -35,13 +35,37 @@ def cohort_matrix(
     The cohorts are given, not discovered, so one without rows keeps its column. A single
     range shuffle serves both the pivot and the order of the result.
     """
+    cells = _cells(rows, index, value, cohorts).repartitionByRange(index)
+    return _pivoted(cells, index, value, cohorts, naming)
+
+
+def day_matrix(
+    rows: DataFrame,
+    value: str,
+    period: Period,
+    cohorts: Sequence[Cohort],
+    naming: Naming = Cohort.label,
+) -> DataFrame:
+    """``cohort_matrix`` for days in a period. A partition per year orders it without sampling."""
+    year = F.year("dt") - period.start.year
+    cells = _cells(rows, "dt", value, cohorts).withColumn("year", year)
+    by_year = cells.repartitionById(period.end.year - period.start.year + 1, "year")
+    return _pivoted(by_year, "dt", value, cohorts, naming)
+
+
+def _cells(rows: DataFrame, index: str, value: str, cohorts: Sequence[Cohort]) -> DataFrame:
+    return rows.where(in_cohorts(cohorts)).select(index, cohort_label().alias("cohort"), value)
+
+
+def _pivoted(
+    cells: DataFrame, index: str, value: str, cohorts: Sequence[Cohort], naming: Naming
+) -> DataFrame:
+    keys = cells.drop("cohort", value).columns
     return (
-        rows.where(in_cohorts(cohorts))
-        .select(index, cohort_label().alias("cohort"), value)
-        .repartitionByRange(index)
-        .groupBy(index)
+        cells.groupBy(keys)
         .pivot("cohort", [cohort.label() for cohort in cohorts])
         .agg(F.max(value))
+        .drop(*(key for key in keys if key != index))
         .sortWithinPartitions(index)
         .toDF(index, *map(naming, cohorts))
     )

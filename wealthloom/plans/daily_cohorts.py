@@ -7,9 +7,9 @@ from wealthloom.functions.dates import in_period
 from wealthloom.jobs import daily_cohorts as job
 from wealthloom.operators import daily_cohorts, rosters
 from wealthloom.operators.attrition import roster_attrition
-from wealthloom.operators.matrices import cohort_matrix
+from wealthloom.operators.matrices import day_matrix
 from wealthloom.plans.settings import DAILY_ROSTER_PERIOD
-from wealthloom.scratch import materialize, new_folder
+from wealthloom.scratch import new_folder
 from wealthloom.sources.warehouse import Warehouse
 
 _SCOPE = job.Scope(DAILY_ROSTER_PERIOD)
@@ -81,4 +81,4 @@ def daily_roster_attrition(spark: SparkSession, folder: str) -> DataFrame:
 def _matrix(tables: Warehouse, value: str) -> DataFrame:
     detail = job.detail_rows(tables, _SCOPE)
     stats = daily_cohorts.daily_cohort_stats(detail, _SCOPE.period, _SCOPE.cohorts)
-    return cohort_matrix(materialize(stats), "dt", value, _SCOPE.cohorts, Cohort.column_name)
+    return day_matrix(stats, value, _SCOPE.period, _SCOPE.cohorts, Cohort.column_name)
