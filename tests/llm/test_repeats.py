@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from wealthloom.llm.previous_factors import longest_previous_factors
 from wealthloom.llm.repeats import Sizes, remove_repeats
 
 TINY = Sizes(shard_bytes=700, census_bytes=9_000, bucket_suffixes=4_000, crowded_windows=40)
+RELAYED = replace(TINY, fan_out=4)
 
 
 @settings(deadline=None, max_examples=200)
@@ -52,7 +54,9 @@ def test_later_copies_go_and_the_first_stays(documents_of):
     )
 
 
-@pytest.mark.parametrize("length, sizes", [(50, Sizes()), (50, TINY), (7, TINY), (1, TINY)])
+@pytest.mark.parametrize(
+    "length, sizes", [(50, Sizes()), (50, TINY), (7, TINY), (1, TINY), (50, RELAYED), (7, RELAYED)]
+)
 def test_odd_rows_and_crowded_passages_match_brute_force(documents_of, length, sizes):
     writer = Writer(1)
     passage, half = writer.prose(20, "south"), writer.prose(6)

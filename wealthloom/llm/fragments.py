@@ -38,6 +38,17 @@ def fragment_bytes(length: int) -> int:
     return most_windows(length) + length - 1
 
 
+def copy_groups(
+    content: np.ndarray, windows: np.ndarray, doc_id: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal fragments alike, and tell which have a copy in a document with a smaller id."""
+    group = group_numbers(row_strings(content)).astype(np.int64)
+    group = group_numbers(group << 32 | windows)
+    least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, group, doc_id)
+    return group, doc_id > least[group]
+
+
 @dataclass(frozen=True)
 class Fragments:
     """Runs of ``windows`` windows of ``length`` bytes, each run from a ``start`` in ``data``."""
@@ -102,12 +113,8 @@ class Fragments:
 
         The others repeat what it repeats, and repeat all of it if their document is a later one.
         """
-        group = group_numbers(row_strings(self.content())).astype(np.int64)
-        group = group_numbers(group * (most_windows(self.length) + 1) + self.windows)
-        least = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, group, self.doc_id)
-        later = self.doc_id > least[group]
-        chosen = np.empty(len(least), np.int64)
+        group, later = copy_groups(self.content(), self.windows, self.doc_id)
+        chosen = np.empty(group.max(initial=-1) + 1, np.int64)
         chosen[group[~later]] = np.flatnonzero(~later)
 
         def spread(repeated: np.ndarray) -> np.ndarray:

@@ -9,8 +9,9 @@ times the text. So the suffix array is built in buckets, over the suffixes that
    longest previous factors, with the document's id as the position.
 4. A flag per window returns to the shards, which cut out the repeated bytes.
 
-Hashes only route; bytes decide. A crowded anchor's windows are scattered one by one, and a shard
-sends each of them once, so a passage found everywhere adds a record per shard to many buckets.
+Hashes only route; bytes decide. A crowded anchor's windows are scattered one by one. A shard
+sends each of them once, and so does every relay on the way (see ``parcels``), so a passage found
+everywhere does not crowd any bucket.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,21 +22,21 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from wealthloom.llm.arrays import lists, offsets_of, ranges, records, runs, scramble
-from wealthloom.llm.fragments import Fragments, fragment_bytes, most_windows
+from wealthloom.llm.arrays import lists, offsets_of, ranges, records, run_heads, scramble
+from wealthloom.llm.fragments import Fragments, copy_groups, fragment_bytes, most_windows
+from wealthloom.llm.parcels import PARCELS, Route, arrow_schema, compress, expand
 from wealthloom.llm.previous_factors import longest_previous_factors
 from wealthloom.llm.texts import flat_bytes, from_flat_bytes, slices
 from wealthloom.scratch import materialize
 
-_LONELY, _SHARED, _CROWDED = range(3)
-_CENSUS_RECORD = np.dtype([("anchor", "<u8"), ("windows", "<u2"), ("shared", "?")])
+# A question that a relay drops is answered by zeros, which must therefore mean crowded.
+_CROWDED, _SHARED, _LONELY = range(3)
+
+# Where a record goes, which shard asked, and the place among that shard's questions.
+_ADDRESS = [("to", "<i8"), ("shard", "<i8"), ("place", "<u4")]
 
 _SHARDS = "doc_ids array<long>, offsets array<long>, packed binary, size long"
-_QUESTIONS = "shard long, bucket long, question binary"
-_ANSWERS = "shard long, bucket long, answer binary, suffixes long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -44,12 +45,15 @@ class Sizes:
     """How much one task holds at a time. These never change the result.
 
     ``crowded_windows`` is the number of windows under one anchor from which they are scattered.
+    ``fan_out`` is the most parcels that a shard or bucket packs. Each such factor in the number
+    of shards or buckets costs one more shuffle of the questions and of the answers.
     """
 
     shard_bytes: int = 4 * 2**20
     census_bytes: int = 16 * 2**20
     bucket_suffixes: int = 2**17
     crowded_windows: int = 2**12
+    fan_out: int = 2**12
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, sizes: Sizes = Sizes()) -> DataFrame:
@@ -65,13 +69,14 @@ def remove_repeats(documents: DataFrame, length: int = 50, sizes: Sizes = Sizes(
     if length < 1:
         raise ValueError("length must be positive")
     shards = materialize(_pack(documents, sizes.shard_bytes))
+    shard_count = shards.count()
 
     census = _Census(length, _buckets(shards, "size", sizes.census_bytes), sizes.crowded_windows)
-    kinds = _exchange(shards, census.ask, census.answer, "kinds")
+    kinds = _exchange(shards, shard_count, census, sizes.fan_out, "kinds")
     shards = shards.hint("merge").join(kinds.drop("suffixes"), "shard", "left")
 
     search = _Search(census, _buckets(kinds, "suffixes", sizes.bucket_suffixes))
-    flags = _exchange(shards, search.ask, search.answer, "flags")
+    flags = _exchange(shards, shard_count, search, sizes.fan_out, "flags")
     shards = shards.hint("merge").join(flags.drop("suffixes"), "shard", "left")
 
     result = _per_shard(shards, search.cut, _RESULT)
@@ -87,9 +92,10 @@ def _pack(documents: DataFrame, shard_bytes: int) -> DataFrame:
                 ids = batch["doc_id"][rows]
                 data, offsets = flat_bytes(batch["text"][rows])
                 doc_ids = pa.ListArray.from_arrays([0, len(ids)], ids)
-                yield pa.record_batch([doc_ids, [offsets], [_compress(data)], [len(data)]], schema)
+                packed = compress(data.tobytes())
+                yield pa.record_batch([doc_ids, [offsets], [packed], [len(data)]], schema)
 
-    schema = _arrow_schema(_SHARDS)
+    schema = arrow_schema(_SHARDS)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(pack, _SHARDS).withColumn("shard", F.monotonically_increasing_id())
 
@@ -101,29 +107,17 @@ class _Shard:
         self.row = row
         self.doc_ids = row["doc_ids"].values
         self.offsets = row["offsets"].values.to_numpy()
-        self.data = np.frombuffer(_expand(row["packed"].as_py()), np.uint8)
+        self.data = expand(row["packed"].as_py())
 
     def fragments(self, length: int) -> Fragments:
         doc_ids = self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         return Fragments.of(self.data, self.offsets, doc_ids, length)
 
-    def questions(self, buckets: np.ndarray, asked: np.ndarray) -> list:
-        """A row per bucket with this shard's records for it."""
-        order = np.argsort(buckets, kind="stable")
-        buckets, asked = buckets[order], asked[order]
-        parts = list(runs(buckets))
-        return [
-            pa.repeat(self.row["shard"], len(parts)),
-            [buckets[start] for start, _ in parts],
-            [_compress(asked[start:end]) for start, end in parts],
-        ]
-
-    def answers(self, column: str, buckets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The answers in the order of the records that were asked, ``lengths`` bytes for each."""
-        order = np.argsort(buckets, kind="stable")
-        answers = np.empty(lengths.sum(), np.uint8)
-        received = np.frombuffer(b"".join(self.row[column].as_py() or []), np.uint8)
-        answers[ranges(offsets_of(lengths)[order], lengths[order])] = received
+    def answers(self, column: str, buckets: np.ndarray, width: int) -> np.ndarray:
+        """A row of ``width`` bytes for each question that was put to one of ``buckets``."""
+        received = np.frombuffer(self.row[column].as_py() or b"", np.uint8).reshape(-1, width)
+        answers = np.zeros((len(buckets), width), np.uint8)
+        answers[np.argsort(buckets, kind="stable")[: len(received)]] = received
         return answers
 
 
@@ -135,35 +129,49 @@ class _Census:
     buckets: int
     crowded_windows: int
 
-    def ask(self, shard: _Shard) -> list:
+    record = np.dtype([*_ADDRESS, ("anchor", "<u8"), ("windows", "<u4"), ("shared", "?")])
+    answer_bytes = 1
+
+    def ask(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The shard's distinct anchors, and a record for each."""
         fragments = shard.fragments(self.length)
         group, anchors = pd.factorize(fragments.anchor)
         some_id = np.empty(len(anchors), np.int64)
         some_id[group] = fragments.doc_id
 
-        asked = np.zeros(len(anchors), _CENSUS_RECORD)
-        asked["anchor"] = anchors
-        asked["windows"] = np.bincount(group, fragments.windows).clip(max=2**16 - 1)
+        asked = np.zeros(len(anchors), self.record)
+        asked["anchor"], asked["windows"] = anchors, np.bincount(group, fragments.windows)
         asked["shared"][group[fragments.doc_id != some_id[group]]] = True
-        return shard.questions(_bucket_of(anchors, self.buckets), asked)
+        return anchors, asked
 
-    def answer(self, questions: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        asked, offsets = _unpack(questions, _CENSUS_RECORD)
-        group, _ = pd.factorize(asked["anchor"])
-        shared = (np.bincount(group)[group] > 1) | asked["shared"]
-        crowded = np.bincount(group, asked["windows"])[group] > self.crowded_windows
-        kinds = np.select([~shared, crowded], [_LONELY, _CROWDED], _SHARED).astype(np.uint8)
-        suffixes = np.diff(offsets_of(asked["windows"] * shared)[offsets])
-        return from_flat_bytes(kinds, offsets), suffixes
+    def thin(self, asked: np.ndarray) -> np.ndarray:
+        """Let one record stand for all those of an anchor that is already crowded."""
+        group, windows, kinds = self._tally(asked)
+        crowded = kinds == _CROWDED
+        asked["windows"][crowded], asked["shared"][crowded] = windows[crowded], True
+        return asked[~crowded | run_heads(np.maximum.accumulate(group))]
+
+    def answer(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each record's kind, and how many suffixes it leaves to be sorted."""
+        _, _, kinds = self._tally(asked)
+        return kinds[:, None], asked["windows"] * (kinds != _LONELY)
 
     def shared_and_crowded(self, shard: _Shard) -> tuple[Fragments, Fragments]:
         """The fragments that may have a match, by the kind of their anchor."""
         fragments = shard.fragments(self.length)
         group, anchors = pd.factorize(fragments.anchor)
-        one_each = np.ones(len(anchors), np.int64)
-        kinds = shard.answers("kinds", _bucket_of(anchors, self.buckets), one_each)[group]
+        answers = shard.answers("kinds", _bucket_of(anchors, self.buckets), self.answer_bytes)
+        kinds = answers.ravel()[group]
         return fragments.take(kinds == _SHARED), fragments.take(kinds == _CROWDED)
 
+    def _tally(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per record, its anchor's number by first appearance, total windows and kind."""
+        group, _ = pd.factorize(asked["anchor"])
+        shared = (np.bincount(group)[group] > 1) | asked["shared"]
+        windows = np.bincount(group, asked["windows"]).clip(max=2**32 - 1)[group]
+        kinds = np.select([~shared, windows > self.crowded_windows], [_LONELY, _CROWDED], _SHARED)
+        return group, windows, kinds
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -173,19 +181,29 @@ class _Search:
     buckets: int
 
     @property
-    def _record(self) -> np.dtype:
-        width = fragment_bytes(self.census.length)
-        return np.dtype([("doc_id", "<i8"), ("windows", "<i4"), ("content", "u1", (width,))])
+    def record(self) -> np.dtype:
+        content = ("content", "u1", (fragment_bytes(self.census.length),))
+        return np.dtype([*_ADDRESS, ("doc_id", "<i8"), ("windows", "<i4"), content])
 
-    def ask(self, shard: _Shard) -> list:
+    @property
+    def answer_bytes(self) -> int:
+        return -(-most_windows(self.census.length) // 8)
+
+    def ask(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The anchors of the fragments that the shard sends, and a record for each."""
         sent, _ = self._condense(shard)
-        asked = np.empty(len(sent.start), self._record)
+        asked = np.empty(len(sent.start), self.record)
         asked["doc_id"], asked["windows"] = sent.doc_id, sent.windows
         asked["content"] = sent.content()
-        return shard.questions(_bucket_of(sent.anchor, self.buckets), asked)
+        return sent.anchor, asked
+
+    def thin(self, asked: np.ndarray) -> np.ndarray:
+        """Drop the fragments that an earlier document has as a whole: none of them is new."""
+        _, later = copy_groups(asked["content"], asked["windows"], asked["doc_id"])
+        return asked[~later]
 
-    def answer(self, questions: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        asked, offsets = _unpack(questions, self._record)
+    def answer(self, asked: np.ndarray) -> tuple[np.ndarray, int]:
+        """Per record, a bit for each window that is new. No suffixes are left to be sorted."""
         length, depth = self.census.length, asked["content"].shape[1]
         padded = np.pad(asked["content"], ((0, 0), (0, most_windows(length) + 8)))
         starts = ranges(np.arange(len(padded)) * padded.shape[1], asked["windows"])
@@ -193,14 +211,21 @@ class _Search:
         positions = np.repeat(rank, asked["windows"])
 
         factors = longest_previous_factors(padded.ravel(), starts, depth, positions, length)
-        offsets = offsets_of(asked["windows"])[offsets]
-        repeated = (factors >= length).view(np.uint8)
-        return from_flat_bytes(repeated, offsets), np.diff(offsets)
+        is_window = self._window_bits(asked["windows"])
+        is_new = np.zeros_like(is_window)
+        is_new[is_window] = factors < length
+        return np.packbits(is_new, axis=1), 0
 
     def cut(self, shard: _Shard) -> list:
+        """The result's columns for the shard's documents."""
         sent, locate = self._condense(shard)
-        flags = shard.answers("flags", _bucket_of(sent.anchor, self.buckets), sent.windows)
-        return _without_windows(shard, locate(flags.view(bool)), self.census.length)
+        flags = shard.answers("flags", _bucket_of(sent.anchor, self.buckets), self.answer_bytes)
+        is_repeated = np.unpackbits(flags, axis=1)[self._window_bits(sent.windows)] == 0
+        return _without_windows(shard, locate(is_repeated), self.census.length)
+
+    def _window_bits(self, windows: np.ndarray) -> np.ndarray:
+        """Which bits of each answer stand for a window."""
+        return np.arange(8 * self.answer_bytes) < windows[:, None]
 
     def _condense(self, shard: _Shard) -> tuple[Fragments, Callable[[np.ndarray], np.ndarray]]:
         """What the shard sends, and a function from its flags to all repeated windows."""
@@ -232,30 +257,46 @@ def _without_windows(shard: _Shard, windows: np.ndarray, length: int) -> list:
 
 
 def _exchange(
-    shards: DataFrame,
-    ask: Callable[[_Shard], list],
-    answer: Callable[[pa.Array], tuple[pa.Array, np.ndarray]],
-    column: str,
+    shards: DataFrame, shard_count: int, step: _Census | _Search, fan_out: int, column: str
 ) -> DataFrame:
     """Send the shards' questions to their buckets, and save each shard's answers as ``column``."""
-    schema = _arrow_schema(_ANSWERS)
-
-    def answer_bucket(bucket: pa.Table) -> pa.Table:
-        answers = answer(bucket["question"].combine_chunks())
-        return pa.table([bucket["shard"], bucket["bucket"], *answers], schema=schema)
-
-    questions = _per_shard(shards, ask, _QUESTIONS)
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "answer")))["answer"]
-    return materialize(
-        questions.groupBy("bucket")
-        .applyInArrow(answer_bucket, _ANSWERS)
-        .groupBy("shard")
-        .agg(in_order.alias(column), F.sum("suffixes").alias("suffixes"))
-    )
+    route = Route(max(shard_count, step.buckets), fan_out)
+    reply = np.dtype([*_ADDRESS, ("suffixes", "<u4"), ("answer", "u1", (step.answer_bytes,))])
+
+    def ask(shard: _Shard) -> list:
+        number, (anchors, asked) = shard.row["shard"].as_py(), step.ask(shard)
+        asked["to"] = buckets = _bucket_of(anchors, step.buckets)
+        asked = asked.take(np.argsort(buckets, kind="stable"))
+        asked["shard"], asked["place"] = number, np.arange(len(asked))
+        return route.send(number, asked)
+
+    def answer(bucket: int, asked: np.ndarray) -> list:
+        replies = np.empty(len(asked), reply)
+        replies["to"] = _bucket_of(asked["shard"], shard_count)
+        replies["shard"], replies["place"] = asked["shard"], asked["place"]
+        replies["answer"], replies["suffixes"] = step.answer(asked)
+        return route.send(bucket, replies)
+
+    questions = _per_shard(shards, ask, PARCELS)
+    replies = route.deliver(questions, step.record, answer, PARCELS, step.thin)
+    filed = f"shard long, {column} binary, suffixes long"
+    return materialize(route.deliver(replies, reply, _file_replies, filed))
+
+
+def _file_replies(_receiver: int, replies: np.ndarray) -> list:
+    """Columns with a row per shard: its number, its answers by place, and its suffixes."""
+    numbers, answers, suffixes = pd.unique(replies["shard"]), [], []
+    for number in numbers:
+        own = replies.compress(replies["shard"] == number)
+        by_place = np.zeros((own["place"].max() + 1, own["answer"].shape[1]), np.uint8)
+        by_place[own["place"]] = own["answer"]
+        answers.append(by_place.tobytes())
+        suffixes.append(own["suffixes"].sum(dtype=np.int64))
+    return [numbers, answers, suffixes]
 
 
 def _per_shard(shards: DataFrame, function: Callable[[_Shard], list], returns: str) -> DataFrame:
-    schema = _arrow_schema(returns)
+    schema = arrow_schema(returns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,22 +312,3 @@ def _buckets(rows: DataFrame, amount: str, per_bucket: int) -> int:
 
 def _bucket_of(anchors: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(anchors) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-
-
-def _unpack(questions: pa.Array, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    parts = list(map(_expand, questions.to_pylist()))
-    offsets = offsets_of([len(part) // record.itemsize for part in parts])
-    return np.frombuffer(b"".join(parts), record), offsets
-
-
-def _compress(values: np.ndarray) -> bytes:
-    """Text shrinks much more this way than under the shuffle's own codec."""
-    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
-
-
-def _expand(packed: bytes) -> bytes:
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-
-
-def _arrow_schema(columns: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(columns))
