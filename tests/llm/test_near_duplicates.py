@@ -1,14 +1,30 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from wealthloom.llm import minhash
 from wealthloom.llm.components import smallest_reachable
 from wealthloom.llm.multi_index import MultiIndex
 from wealthloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from wealthloom.llm.tiles import confirmed_links
+
+
+@pytest.fixture
+def compared_tiles(monkeypatch):
+    """The ``(tile, doc_id)`` of the comparison with the centres, and of the one after it."""
+    steps = []
+
+    def recording(members, texts, comparison):
+        steps.append(rows_of(members.select("tile", "doc_id")))
+        return confirmed_links(members, texts, comparison)
+
+    monkeypatch.setattr("wealthloom.llm.near_duplicates.confirmed_links", recording)
+    return steps
 
 
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(1, 4, 12, 2), MultiIndex(4, 9, 3, 0)])
@@ -79,6 +95,29 @@ def test_odd_rows_chains_and_crowds_match_brute_force(documents_of, shingle_word
     assert_rows(result, brute_force.duplicate_groups(rows, shingle_words))
 
 
+def test_the_centre_of_a_crowd_travels_once_per_block(documents_of, compared_tiles):
+    base = Writer(7).prose(300)
+    rows = [(number, f"{base} copy{number}") for number in range(400)]
+
+    result = near_duplicates(documents_of(rows), block_size=100)
+
+    assert_rows(result.select("doc_id", "component_id"), [(number, 0) for number in range(400)])
+    journeys = Counter(doc_id for _, doc_id in compared_tiles[0])
+    assert len(journeys) > 380 and max(journeys.values()) <= 4
+
+
+def test_long_texts_are_dealt_into_tiles_by_their_bytes(documents_of, compared_tiles):
+    writer = Writer(8)
+    shared = writer.prose(8_000)
+    rows = [(number, f"{shared} {writer.prose(1_100)}") for number in range(24)]
+    rows.append((24, writer.edited(rows[7][1], 5)))
+
+    result = near_duplicates(documents_of(rows), block_size=16)
+
+    assert_rows(result, brute_force.duplicate_groups(rows, 5))
+    assert all(max(Counter(tile for tile, _ in step).values()) <= 10 for step in compared_tiles)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(documents_of):
     writer = Writer(6)
     text, other = writer.prose(200), writer.prose(200)

@@ -9,6 +9,7 @@ are first compared with one central document each, and those that it gathers are
 with each other. All remaining pairs are examined, so no bucket is capped and no link is lost.
 """
 
+from dataclasses import replace
 from fractions import Fraction
 from functools import partial
 
@@ -22,6 +23,7 @@ from wealthloom.llm.texts import of_text
 from wealthloom.llm.tiles import TileComparison, confirmed_links
 from wealthloom.scratch import materialize
 
+_BYTES_PER_WEIGHT = 8 * 2**10
 _BUSY_BUCKET = 16
 _TOLERATED_MISS = 1e-4
 
@@ -38,7 +40,8 @@ def near_duplicates(
     Documents are linked if the Jaccard similarity of their shingle sets reaches ``similarity``.
     A component's id is the smallest ``doc_id`` reachable by links, and that document is kept.
     With the default index, a pair at exactly 0.8 falls outside the radius three times in a
-    million. A tile holds about twice ``block_size`` documents.
+    million. A tile holds about twice ``block_size`` documents, where a long one counts once for
+    every 8 KB, so that its bytes are bounded too.
 
     Null and blank texts, and rows with a null id, link with nothing and are kept. Rows with the
     same id are one node with the links of all their texts. Other columns are ignored, texts of
@@ -49,19 +52,22 @@ def near_duplicates(
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     sign = of_text(partial(minhash.sign, shingle_words, index.symbols, index.bits), minhash.SIGNED)
-    signed = materialize(texts.withColumn("sign", sign).select("doc_id", "digest", "sign.*"))
+    weight = F.least(F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT), F.lit(block_size))
+    signed = materialize(
+        texts.withColumn("sign", sign).select("doc_id", "digest", weight.alias("weight"), "sign.*")
+    )
 
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals = materialize(
-        linkable.groupBy("digest", "signature").agg(F.min("doc_id").alias("doc_id"))
+        linkable.groupBy("digest", "signature", "weight").agg(F.min("doc_id").alias("doc_id"))
     )
     copies = linkable.join(originals.select("digest", F.col("doc_id").alias("other")), "digest")
 
-    signatures, texts = originals.drop("digest"), texts.drop("digest")
+    signatures, texts = originals.select("doc_id", "signature"), texts.drop("digest")
     comparison = TileComparison(index, shingle_words, Fraction(str(similarity)))
     postings = _shared_keys(originals, index)
-    tiles = _centre_tiles(postings).join(signatures, "doc_id")
-    gathered = confirmed_links(tiles, texts, comparison)
+    tiles = _centre_tiles(postings, block_size).join(signatures, "doc_id")
+    gathered = confirmed_links(tiles, texts, replace(comparison, groups_are_linked=False))
     tiles = _bucket_tiles(postings, gathered, index, block_size).join(signatures, "doc_id")
     remaining = confirmed_links(tiles, texts, comparison)
 
@@ -92,32 +98,38 @@ def drop_near_duplicates(
 
 
 def _shared_keys(originals: DataFrame, index: MultiIndex) -> DataFrame:
-    """``key``, ``doc_id`` and ``bucket_size`` for the keys that several documents have."""
-    postings = originals.select(F.explode(index.keys("signature")).alias("key"), "doc_id")
-    sizes = postings.groupBy("key").agg(F.count("*").alias("bucket_size"))
-    return materialize(postings.join(materialize(sizes.where(F.col("bucket_size") > 1)), "key"))
+    """``key``, ``doc_id``, its ``weight`` and their sum ``bucket_size``, for each shared key."""
+    key = F.explode(index.keys("signature")).alias("key")
+    postings = originals.select(key, "doc_id", "weight")
+    size_if_shared = F.when(F.count("*") > 1, F.sum("weight"))
+    sizes = materialize(postings.groupBy("key").agg(size_if_shared.alias("bucket_size")).dropna())
+    return materialize(postings.join(sizes, "key"))
 
 
-def _centre_tiles(postings: DataFrame) -> DataFrame:
-    """Tiles of two: each member of a busy bucket, after the centre of its busiest one.
+def _centre_tiles(postings: DataFrame, block_size: int) -> DataFrame:
+    """Tiles of a centre and a block of the documents whose busiest bucket it shares.
 
     The centre is the member whose buckets are fullest, as an original's are among its copies.
+    It travels once per block, however many documents are compared with it.
     """
     homes = (
         postings.where(F.col("bucket_size") > _BUSY_BUCKET)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "weight")
         .agg(
             F.max(F.struct("bucket_size", "key"))["key"].alias("key"),
             F.struct(F.sum("bucket_size"), "doc_id").alias("rank"),
         )
     )
-    centres = materialize(homes.groupBy("key").agg(F.max("rank")["doc_id"].alias("centre")))
-    pairs = homes.join(centres, "key").where(F.col("centre") != F.col("doc_id"))
+    centres = homes.groupBy("key").agg(
+        F.max("rank")["doc_id"].alias("centre"),
+        F.ceil(F.sum("weight") / block_size).alias("blocks"),
+    )
+    pairs = homes.join(materialize(centres), "key").where(F.col("centre") != F.col("doc_id"))
     return pairs.select(
-        F.col("doc_id").alias("tile"),
+        F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tile"),
         F.lit(0).alias("slot"),
         F.posexplode(F.array("centre", "doc_id")).alias("group", "doc_id"),
-    )
+    ).distinct()
 
 
 def _bucket_tiles(
@@ -133,12 +145,12 @@ def _bucket_tiles(
     largest = materialize(
         members.where(F.col("bucket_size") > 2 * block_size)
         .groupBy("key", "group")
-        .count()
+        .agg(F.sum("weight").alias("size"))
         .groupBy("key")
-        .agg(F.max(F.struct("count", "group")).alias("largest"))
+        .agg(F.max(F.struct("size", "group")).alias("largest"))
     )
 
-    inner_size = F.coalesce("largest.count", F.lit(0))
+    inner_size = F.coalesce("largest.size", F.lit(0))
     inner = F.ceil(inner_size / block_size)
     outer = F.ceil((F.col("bucket_size") - inner_size) / block_size)
     is_inner, draw = F.col("group") == F.col("largest.group"), F.xxhash64("doc_id")

@@ -20,11 +20,15 @@ from wealthloom.scratch import materialize
 
 @dataclass(frozen=True)
 class TileComparison:
-    """What makes two members close, and what makes them similar."""
+    """What makes two members close, and what makes them similar.
+
+    If ``groups_are_linked`` within, one link between two groups stands for all the others.
+    """
 
     index: MultiIndex
     shingle_words: int
     similarity: Fraction
+    groups_are_linked: bool = True
 
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Most tiles are tiny, so a whole batch of them advances one partner at a time."""
@@ -54,12 +58,15 @@ class TileComparison:
         needed, scale = self.similarity.as_integer_ratio()
         for member in range(len(tile) - 1):
             partners = member + np.flatnonzero(group[member:] != group[member])
+            if not len(partners):
+                break
             partners = partners[self.index.joins(rows[partners], rows[member], slot[partners])]
             shared, union = sets.overlaps(member, partners)
             for partner in partners[(shared > 0) & (shared * scale >= needed * union)]:
                 if group[partner] != group[member]:
-                    group[group == group[partner]] = group[member]
                     yield partner, member
+                    if self.groups_are_linked:
+                        group[group == group[partner]] = group[member]
 
 
 def confirmed_links(members: DataFrame, texts: DataFrame, comparison: TileComparison) -> DataFrame:
