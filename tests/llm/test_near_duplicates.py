@@ -99,11 +99,12 @@ def test_the_centre_of_a_crowd_travels_once_per_block(documents_of, compared_til
     base = Writer(7).prose(300)
     rows = [(number, f"{base} copy{number}") for number in range(400)]
 
-    result = near_duplicates(documents_of(rows), block_size=100)
+    result = near_duplicates(documents_of(rows))
 
     assert_rows(result.select("doc_id", "component_id"), [(number, 0) for number in range(400)])
     journeys = Counter(doc_id for _, doc_id in compared_tiles[0])
-    assert len(journeys) > 380 and max(journeys.values()) <= 4
+    members = Counter(tile for tile, _ in compared_tiles[0])
+    assert len(journeys) > 380 and max(journeys.values()) <= 13 and max(members.values()) <= 64
 
 
 def test_long_texts_are_dealt_into_tiles_by_their_bytes(documents_of, compared_tiles):

@@ -25,6 +25,7 @@ from wealthloom.scratch import materialize
 
 _BYTES_PER_WEIGHT = 8 * 2**10
 _BUSY_BUCKET = 16
+_CENTRE_BLOCK = 32
 _TOLERATED_MISS = 1e-4
 
 
@@ -66,7 +67,7 @@ def near_duplicates(
     signatures, texts = originals.select("doc_id", "signature"), texts.drop("digest")
     comparison = TileComparison(index, shingle_words, Fraction(str(similarity)))
     postings = _shared_keys(originals, index)
-    tiles = _centre_tiles(postings, block_size).join(signatures, "doc_id")
+    tiles = _centre_tiles(postings).join(signatures, "doc_id")
     gathered = confirmed_links(tiles, texts, replace(comparison, groups_are_linked=False))
     tiles = _bucket_tiles(postings, gathered, index, block_size).join(signatures, "doc_id")
     remaining = confirmed_links(tiles, texts, comparison)
@@ -106,11 +107,11 @@ def _shared_keys(originals: DataFrame, index: MultiIndex) -> DataFrame:
     return materialize(postings.join(sizes, "key"))
 
 
-def _centre_tiles(postings: DataFrame, block_size: int) -> DataFrame:
+def _centre_tiles(postings: DataFrame) -> DataFrame:
     """Tiles of a centre and a block of the documents whose busiest bucket it shares.
 
     The centre is the member whose buckets are fullest, as an original's are among its copies.
-    It travels once per block, however many documents are compared with it.
+    It travels once per block. Small blocks make that cheap enough, and spread a crowd evenly.
     """
     homes = (
         postings.where(F.col("bucket_size") > _BUSY_BUCKET)
@@ -122,7 +123,7 @@ def _centre_tiles(postings: DataFrame, block_size: int) -> DataFrame:
     )
     centres = homes.groupBy("key").agg(
         F.max("rank")["doc_id"].alias("centre"),
-        F.ceil(F.sum("weight") / block_size).alias("blocks"),
+        F.ceil(F.sum("weight") / _CENTRE_BLOCK).alias("blocks"),
     )
     pairs = homes.join(materialize(centres), "key").where(F.col("centre") != F.col("doc_id"))
     return pairs.select(
