@@ -1,10 +1,18 @@
-"""The operators' results worked out in the plainest way, for rows of ``(doc_id, text)``."""
+"""The operators' results worked out in the plainest way.
+
+Documents are rows of ``(doc_id, text)``, and vectors rows of ``(vec_id, embedding, label)``.
+"""
 
 import hashlib
 import math
 import re
+import struct
+from collections import Counter
 from itertools import combinations, groupby
 
+import numpy as np
+from tokenizers import Tokenizer
+
 
 def sha256(data):
     return hashlib.sha256(data).hexdigest()
@@ -82,3 +90,92 @@ def base_secrets(text):
         if len(match[group]) >= least
     )
     return [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in found]
+
+
+def integer_vectors(rows, scale):
+    for vec_id, embedding, label in rows:
+        if embedding is not None and all(x is not None and math.isfinite(x) for x in embedding):
+            yield vec_id, [math.floor(scale * float(np.float32(x))) for x in embedding], label
+
+
+def hard_negatives(rows, anchor_every, positives=5, negatives=10):
+    complete = [row for row in integer_vectors(rows, 256) if None not in row]
+    by_id = {row[0]: row for row in sorted(complete, reverse=True)}
+    for anchor_id, anchor, anchor_label in (by_id[key] for key in by_id if key % anchor_every == 0):
+        ranked = sorted(
+            (-sum(a * b for a, b in zip(anchor, vector)), vec_id, label == anchor_label)
+            for vec_id, vector, label in by_id.values()
+            if vec_id != anchor_id
+        )
+        alike = [(vec_id, -score) for score, vec_id, same in ranked if same]
+        others = [(vec_id, -score) for score, vec_id, same in ranked if not same]
+        for positive_id, best in alike[:positives]:
+            inside = [row for row in others if 30 * best <= 100 * row[1] <= 90 * best]
+            for rank, (negative_id, score) in enumerate(inside[:negatives], start=1):
+                yield anchor_id, positive_id, rank, negative_id, best, score
+
+
+def nearest_entry(part, entries):
+    distances = [sum((a - b) ** 2 for a, b in zip(part, entry)) for entry in entries]
+    return distances.index(min(distances)), min(distances)
+
+
+def vector_codes(rows, parts=8, entries=16, rounds=6):
+    kept = sorted(integer_vectors(rows, 4096), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    width = math.ceil(max(len(vector) for _, vector, _ in kept) / parts)
+    components, choices = [], []
+    for start in range(0, parts * width, width):
+        cut = [(vector + [0] * parts * width)[start : start + width] for _, vector, _ in kept]
+        codebook = cut[:entries]
+        for _ in range(rounds):
+            chosen = [nearest_entry(part, codebook)[0] for part in cut]
+            for index in set(chosen):
+                members = [part for part, choice in zip(cut, chosen) if choice == index]
+                codebook[index] = [sum(column) // len(members) for column in zip(*members)]
+        components += [str(value) for entry in codebook for value in entry]
+        choices.append([nearest_entry(part, codebook) for part in cut])
+
+    coded, totals = [], Counter()
+    for (vec_id, _, label), *chosen in zip(kept, *choices):
+        indexes, errors = zip(*chosen)
+        coded.append((vec_id, bytes(indexes).hex(), sum(errors), label))
+        totals[label] += sum(errors)
+    digest = sha256(",".join(components).encode())
+    return [(vec_id, code, error, totals[label], digest) for vec_id, code, error, label in coded]
+
+
+def token_pieces(documents, vocabulary, capacity):
+    tokenizer = Tokenizer.from_str(vocabulary)
+    for doc_id, text in documents:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
+            start = max(end - capacity, 0)
+            yield doc_id, piece, start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+
+
+def best_two_fit(lengths, capacity):
+    unpacked, bins = sorted(lengths, reverse=True), []
+    while unpacked:
+        items, rest = [], []
+        for length in unpacked:
+            (items if sum(items) + length <= capacity else rest).append(length)
+        room = capacity - sum(items[:-1])
+        fitting = [length for length in rest if length < room] if room > items[-1] else []
+        pairs = [pair for pair in combinations(fitting, 2) if items[-1] < sum(pair) <= room]
+        if len(items) > 1 and pairs:
+            rest.append(items.pop())
+            for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):
+                items.append(rest.pop(rest.index(length)))
+        bins.append(sorted(items, reverse=True))
+        unpacked = sorted(rest, reverse=True)
+    return bins
+
+
+def laid_out(places):
+    """The lengths in each sequence, from ``(sequence_id, offset, length)`` that leave no gaps."""
+    bins = {}
+    for sequence_id, offset, length in sorted(places):
+        assert offset == sum(bins.setdefault(sequence_id, []))
+        bins[sequence_id].append(length)
+    assert list(bins) == list(range(len(bins)))
+    return list(bins.values())

@@ -1,7 +1,9 @@
 """Small corpora. Every text, number and name in them is made up for the tests."""
 
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -17,15 +19,20 @@ SCHEMAS = {
     ),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
-    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    ),
 }
 
 ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "\0" * 70, "— … ¿", "😀 naïve İß Ω", "ab " * 9_000]
 
+ODD_VECTORS = [None, [], [0.0] * 16, [1.0, None], [math.nan] * 16, [1.0, -math.inf], [0.5, -0.25]]
+
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING_NAMES = [
     *"key size draw row document piece shard slot found hits digest sign count label".split(),
     *"score group kept target epochs secrets pseudonyms vector leaf toxic_score".split(),
+    *"cell block lane turn is_anchor window coded code error length ids copy place".split(),
     "a.b",
     "with space",
 ]
@@ -48,6 +55,13 @@ class Writer(random.Random):
         return " ".join(words)
 
 
+def clustered_vectors(count, width, clusters, spread=0.05, seed=0):
+    random = np.random.default_rng(seed)
+    centres = random.normal(size=(clusters, width)) / math.sqrt(width)
+    vectors = centres[random.integers(clusters, size=count)]
+    return (vectors + spread * random.normal(size=vectors.shape)).astype(np.float32).tolist()
+
+
 def arrow_table(name, rows):
     schema = SCHEMAS[name]
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -44,6 +44,12 @@ def run_ends(*columns: np.ndarray) -> np.ndarray:
     return np.repeat(bounds[1:], np.diff(bounds))
 
 
+def first_per_group(count: int, group: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """The indices of each numbered group's first ``count`` rows in that order."""
+    rows = np.lexsort([*reversed(order), group])
+    return rows[ranges(0, np.bincount(group)) < count]
+
+
 def sorted_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
