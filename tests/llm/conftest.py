@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import CLASHING_NAMES, arrow_table
+from wealthloom.llm.tokens import read_vocabulary
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +12,8 @@ def table_of(spark):
     def build(name, rows):
         table = arrow_table(name, rows)
         for column in CLASHING_NAMES:
-            table = table.append_column(column, pa.repeat("extra", len(table)))
+            if column not in table.column_names:
+                table = table.append_column(column, pa.repeat("extra", len(table)))
         return spark.createDataFrame(table).repartition(3)
 
     return build
@@ -21,3 +23,9 @@ def table_of(spark):
 def documents_of(table_of):
     """Builds documents from rows of ``doc_id``, ``text`` and optionally ``lang`` and ``source``."""
     return lambda rows: table_of("documents", rows)
+
+
+@pytest.fixture(scope="session")
+def vocabulary():
+    """A public byte-level BPE."""
+    return read_vocabulary("byte_bpe_50k.json")
