@@ -4,21 +4,28 @@ The results are compact reports: digests and counts stand in for the texts and s
 operators themselves return.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wealthloom.llm import sharding
 from wealthloom.llm.corpus import SHARDS, cyclic_weights, read_table
 from wealthloom.llm.decontamination import mark_contamination
+from wealthloom.llm.hard_negatives import mine_hard_negatives
 from wealthloom.llm.languages import fit_languages, identify_languages
 from wealthloom.llm.markov import RandomnessModel
 from wealthloom.llm.mixing import Mixture
 from wealthloom.llm.near_duplicates import near_duplicates
 from wealthloom.llm.neighbours import nearest_neighbours
+from wealthloom.llm.packing import pack, token_pieces
+from wealthloom.llm.product_codes import compress, fit_codebooks
 from wealthloom.llm.pseudonyms import pseudonymise
 from wealthloom.llm.repeats import remove_repeats
 from wealthloom.llm.secret_scan import RULES, scan_secrets, training_tokens
+from wealthloom.llm.tokens import read_vocabulary
 from wealthloom.llm.toxicity import fit_toxicity, score_toxicity
+from wealthloom.scratch import materialize
 
 PSEUDONYM_KEY_SETTING = "spark.wealthloom.pseudonyms.secret"
 EXAMPLE_PSEUDONYM_KEY = "public example, protects nothing"
@@ -139,5 +146,35 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2, similarity=0.8)
 
 
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and its five best positives, ten negatives at 30% to 90%."""
+    return mine_hard_negatives(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in sequences of 2,048 tokens."""
+    documents = read_table(spark, folder, "documents")
+    pieces = token_pieces(documents, read_vocabulary("byte_bpe_50k.json"), capacity=2048, end_id=0)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as eight indexes into codebooks of sixteen, with its and its label's error."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    # In a struct, the null label joins to itself.
+    group = F.struct("label").alias("group")
+    coded = materialize(compress(vectors, codebooks).select("vec_id", group, "code", "error"))
+    totals = materialize(coded.groupBy("group").agg(F.sum("error").alias("label_error")))
+    return coded.join(totals, "group").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
