@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads and shuffles, from its event log."""
+"""Counting Spark's jobs and the rows that they read and shuffle, from its event log."""
 
 import json
 import tempfile
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 class Work(NamedTuple):
     read: int
     shuffled: int
+    jobs: int
+    most_read_by_a_task: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -32,9 +34,12 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
         finally:
             context.removeSparkListener(logger)
             logger.stop()
-        events = map(json.loads, Path(folder, "work").read_text().splitlines())
+        events = list(map(json.loads, Path(folder, "work").read_text().splitlines()))
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    read = [task["Input Metrics"]["Records Read"] for task in tasks]
     return Work(
-        read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        read=sum(read),
         shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        jobs=sum(event["Event"] == "SparkListenerJobStart" for event in events),
+        most_read_by_a_task=max(read, default=0),
     )

@@ -4,8 +4,14 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support.compare import assert_rows
-from wealthloom.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from wealthloom.sources.filesystem import Location
+from wealthloom.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_step,
+    released_afterwards,
+    shared_folder,
+)
+from wealthloom.sources.filesystem import TemporaryFolder
 
 
 def session_without_a_shared_folder(master):
@@ -38,4 +44,25 @@ def test_a_single_machine_gets_a_temporary_folder():
 
 def test_a_folder_that_already_exists_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        Location(spark, str(tmp_path)).create_temporary()
+        TemporaryFolder(spark, str(tmp_path))
+
+
+def test_a_block_releases_only_its_own_tables_even_if_it_fails(spark):
+    earlier = materialize(spark.range(2))
+    before = set(Path(shared_folder(spark)).iterdir())
+
+    with pytest.raises(InterruptedError), released_afterwards():
+        materialize(materialize(earlier))
+        raise InterruptedError
+
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert_rows(earlier, [(0,), (1,)])
+
+
+def test_a_step_leaves_nothing_but_its_result(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+
+    result = materialize_step(spark, lambda: materialize(materialize(spark.range(2))))
+
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+    assert_rows(result, [(0,), (1,)])

@@ -3,18 +3,22 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wealthloom.session import configured
-from wealthloom.sources.filesystem import Location
+from wealthloom.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The tables of the innermost ``released_afterwards`` block, if one is open.
+_block_tables: ContextVar[list[TemporaryFolder]] = ContextVar("block_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster.
@@ -41,16 +45,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and gives the planner the true size, so it broadcasts the result
     only if it really is small. The shuffles that led to the table are released at once, so a
-    long job needs only the disk of its largest step. The table lasts until the application ends.
+    long job needs only the disk of its largest step. The table lasts until the application ends,
+    or the ``released_afterwards`` block in which it is made.
     """
-    spark = rows.sparkSession
+    return materialize_step(rows.sparkSession, lambda: rows)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a step, and release the tables that it made on the way."""
     path = new_folder(spark, "intermediate")
-    Location(spark, path).create_temporary()
-    with configured(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, mode="append")
+    _block_tables.get([]).append(TemporaryFolder(spark, path))
+    with released_afterwards():
+        rows = step()
+        with configured(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove the tables that are materialized in this block when it ends, and nothing else."""
+    opened = _block_tables.set([])
+    try:
+        yield
+    finally:
+        tables = _block_tables.get()
+        _block_tables.reset(opened)
+        for table in tables:
+            table.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several sinks are written from it."""

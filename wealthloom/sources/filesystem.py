@@ -11,6 +11,11 @@ WHOLE_FOLDER = {
 }
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 class Location:
     """A file or folder, resolved through the session's Hadoop configuration."""
 
@@ -62,9 +67,24 @@ class Location:
         finally:
             stream.close()
 
-    def create_temporary(self) -> None:
-        """Make a new folder here that lasts until the application ends."""
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path, at which nothing may be yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.qualified()} to {target.qualified()}")
+
+
+class TemporaryFolder(Location):
+    """A new folder that lasts until it is discarded, or else until the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.qualified())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now, unless it was moved away."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wealthloom.scratch import released_afterwards
 from wealthloom.sources.exports import ParquetExport
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
@@ -98,7 +99,8 @@ class StreamJob(ABC):
     def _store_once(self, batch: DataFrame, version: int) -> None:
         expected = self.table.next_version()
         if version == expected:
-            self.store(batch, version)
+            with released_afterwards():
+                self.store(batch, version)
         elif version == expected - 1:
             # Stored just before a stop. Spark still has to run it to commit its own state.
             batch.write.format("noop").mode("append").save()
