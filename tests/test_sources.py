@@ -1,17 +1,20 @@
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
-from tests.support.files import read_csv
+from tests.support.files import file_names, read_csv
 from tests.support.messy import MEMOS
 from wealthloom import Warehouse
-from wealthloom.sources.exports import CsvExport
+from wealthloom.sources.exports import SUPERSEDED, CsvExport, ParquetExport
+from wealthloom.sources.filesystem import TemporaryFolder
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import SchemaMismatch
 
@@ -36,6 +39,33 @@ def test_an_export_leaves_the_rest_of_its_output_folder_alone(spark, tmp_path):
     assert notes.read_text() == "keep"
 
 
+@pytest.mark.parametrize("kind", [CsvExport, ParquetExport])
+def test_a_failed_rerun_leaves_the_previous_export_and_nothing_else(spark, output, kind, monkeypatch):
+    export = kind(spark, output, "numbers")
+    export.save(spark.range(2))
+    files = file_names(output)
+    last_task_fails = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error(F.lit("lost")))
+
+    with pytest.raises(PySparkException, match="lost"):
+        export.save(spark.range(8).select(last_task_fails.alias("id")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TemporaryFolder, "move_to", Mock(side_effect=InterruptedError))
+        export.save(spark.range(9))
+
+    assert export.is_complete() and file_names(output) == files
+    assert_rows(export.read("id bigint"), [(0,), (1,)])
+
+
+def test_an_export_can_be_made_from_its_previous_edition_which_is_kept(spark, output):
+    export = CsvExport(spark, output, "numbers/day=1")
+    first = export.write(spark.range(1))
+
+    assert_rows(export.write(first.selectExpr("id + 5 AS id")), [(5,)])
+    (superseded,) = Path(output, "numbers", SUPERSEDED, "day=1").iterdir()
+    assert read_csv(superseded) == (["id"], [["0"]])
+    assert_rows(spark.read.csv(f"{output}/numbers", header=True), [("5", 1)])
+
+
 @pytest.mark.parametrize("name", ["", ".", "../beside", "/elsewhere"])
 def test_an_export_cannot_overwrite_its_output_folder_or_leave_it(spark, output, name):
     with pytest.raises(ValueError, match="inside its folder"):

@@ -1,11 +1,15 @@
 """CSV and Parquet outputs.
 
 An export is a named folder inside a job's output folder. Writing replaces that export and
-nothing beside it.
+nothing beside it. The new edition is written aside and moved into place only when it is complete,
+so a failed rerun leaves the previous one as it was. After a successful one, that is kept under
+``_superseded`` and left to the storage's retention rules.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +17,9 @@ from pyspark.sql.types import StructType
 
 from wealthloom.functions.csv_text import csv_cells
 from wealthloom.scratch import cached
-from wealthloom.sources.filesystem import SUCCESS_MARKER, WHOLE_FOLDER, Location
+from wealthloom.sources.filesystem import SUCCESS_MARKER, WHOLE_FOLDER, Location, TemporaryFolder
+
+SUPERSEDED = "_superseded"
 
 # RFC 4180 quoting, with padding and line breaks inside cells left as they are.
 _CSV_DIALECT = {
@@ -35,6 +41,9 @@ _CSV_OUTPUT = {
 # null marker is something else, so it gets a code point that Unicode reserves as no character.
 _NO_CHARACTER = chr(0xFFFF)
 
+# With such code points as separator and quote, a single cell is written just as it is.
+_VERBATIM = {**_CSV_OUTPUT, "header": "false", "sep": _NO_CHARACTER, "quote": chr(0xFFFE)}
+
 
 @dataclass(frozen=True)
 class Export:
@@ -61,6 +70,27 @@ class Export:
         """Whether the last write of the whole export ran to its end."""
         return Location(self.spark, f"{self.path}/{SUCCESS_MARKER}").exists()
 
+    def _publish(self, writer: DataFrameWriter) -> None:
+        writer = writer.options(**WHOLE_FOLDER)
+        if not self.exists():
+            writer.save(self.path)
+            return
+        # Spark's readers pass over folders whose names start with an underscore.
+        parent, _, name = self.path.rpartition("/")
+        edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        staged = TemporaryFolder(self.spark, f"{parent}/_staged-{edition}")
+        published = Location(self.spark, self.path)
+        superseded = Location(self.spark, f"{parent}/{SUPERSEDED}/{name}/{edition}")
+        try:
+            writer.save(staged.qualified(), mode="append")
+            published.move_to(superseded)
+            staged.move_to(published)
+        finally:
+            if not published.exists():
+                superseded.move_to(published)
+            staged.discard()
+        self.spark.catalog.refreshByPath(self.path)
+
 
 class ParquetExport(Export):
     """A table for further processing."""
@@ -70,9 +100,9 @@ class ParquetExport(Export):
         self.save(rows)
         return self.read(rows.schema)
 
-    def save(self, rows: DataFrame) -> None:
+    def save(self, rows: DataFrame, **options: str) -> None:
         """Replace the table with ``rows``."""
-        rows.write.mode("overwrite").options(**WHOLE_FOLDER).parquet(self.path)
+        self._publish(rows.write.format("parquet").options(**options))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The saved rows."""
@@ -92,7 +122,7 @@ class CsvExport(Export):
 
     def save(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Replace the whole export with ``rows``."""
-        _writer(rows, split_by).options(**WHOLE_FOLDER, **_CSV_OUTPUT).csv(self.path)
+        self._publish(_writer(rows, split_by).options(**_CSV_OUTPUT))
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Replace the slices that ``rows`` fall in or ``slices`` lists, and no others.
@@ -106,10 +136,19 @@ class CsvExport(Export):
             raise ValueError(f"{self.path} is split by {existing}, not by {split_by}")
         header = ",".join(name for name in rows.columns if name not in split_by)
         with cached(rows):
-            self._overwrite_slices(rows, split_by, _CSV_OUTPUT)
+            self._overwrite_slices(_writer(rows, split_by).options(**_CSV_OUTPUT))
             empty = slices.join(rows.select(*split_by).distinct(), split_by, "left_anti")
-            # As the only cell of a tab-separated line, the header is written without quotes.
-            self._overwrite_slices(empty.withColumn("line", F.lit(header)), split_by, {"sep": "\t"})
+            self.replace_lines(empty.withColumn("line", F.lit(header)))
+
+    def replace_lines(self, lines: DataFrame) -> None:
+        """Replace slices by finished text, in the order given, so each can have its own header.
+
+        The export is split by the columns other than ``line``. Spark never writes an empty line,
+        so one inside a quoted cell gets a carriage return.
+        """
+        pieces = F.split(F.regexp_replace("line", r"(?<=\n)(?=\n)", "\r"), "\n")
+        writer = lines.withColumn("line", F.explode(pieces)).write.format("csv").options(**_VERBATIM)
+        self._overwrite_slices(writer.partitionBy(lines.drop("line").columns))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The saved rows. Filters on the columns it is split by skip whole folders."""
@@ -132,14 +171,12 @@ class CsvExport(Export):
         """The cells of the header, exactly as written."""
         return self.spark.read.text(self.path).select(csv_cells(F.col("value"))).first()[0]
 
-    def _overwrite_slices(
-        self, rows: DataFrame, split_by: Sequence[str], options: dict[str, str]
-    ) -> None:
-        _writer(rows, split_by).options(partitionOverwriteMode="dynamic", **options).csv(self.path)
+    def _overwrite_slices(self, writer: DataFrameWriter) -> None:
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 def _writer(rows: DataFrame, split_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing gives a small slice one file and spreads a large one over many tasks."""
     if split_by:
         rows = rows.hint("rebalance", *split_by)
-    return rows.write.mode("overwrite").partitionBy(*split_by)
+    return rows.write.format("csv").partitionBy(*split_by)
