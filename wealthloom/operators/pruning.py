@@ -1,36 +1,78 @@
-"""Filters that reach the scan. As literals, ids and days let it skip buckets, files and pages."""
+"""Filters that reach the scan, and let it skip partitions, buckets, files and pages."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from datetime import date
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wealthloom.functions.dates import month_start
+from wealthloom.sources.id_partitions import in_partitions_of
+
 MAX_LITERAL_IDS = 256
 
+# Parquet tests a page against each id of a list up to this length, and else only against its ends.
+_IDS_PER_LIST = 10
+
 # Portfolio ids, as plain values or as the column ``portfolio_id`` of a frame.
 Ids = DataFrame | Collection[str]
 
 
-def only_portfolios(rows: DataFrame, ids: Ids | None) -> DataFrame:
+def only_portfolios(
+    rows: DataFrame, ids: Ids | None, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The rows of the given portfolios, or all rows for None.
 
-    Few ids become a filter on the scan and more become a join, so no list is ever cut short.
+    Any number of ids selects the folders of a table that is partitioned by id. Within those, few
+    ids become a filter on the scan and more become a join, so no list is ever cut short. That
+    join comes after ``arrange``, so that the two can share a shuffle by portfolio.
     """
     if ids is None:
-        return rows
+        return arrange(rows)
     if isinstance(ids, DataFrame):
         table = ids.select("portfolio_id")
         ids = table.limit(MAX_LITERAL_IDS + 1).toArrow()[0].to_pylist()
     else:
         listed = pa.table({"portfolio_id": pa.array(ids, pa.string())})
         table = rows.sparkSession.createDataFrame(listed)
+    rows = arrange(in_partitions_of(rows, table))
     if len(ids) > MAX_LITERAL_IDS:
         wanted = table.distinct().toDF("_wanted")
         return rows.join(wanted, F.col("portfolio_id") == F.col("_wanted"), "left_semi")
     return rows.where(F.col("portfolio_id").isin([each for each in ids if each is not None]))
 
 
+def only_portfolio_months(series: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a series in the distinct ``portfolio_id`` and ``month`` pairs of ``wanted``.
+
+    Every month reaches the scan as a range of days. The months with the fewest portfolios also
+    name those, up to ``MAX_LITERAL_IDS`` in all. Where the series is sorted by month and
+    portfolio, such a month costs a few pages, whatever else is wanted from other months.
+    """
+    demand = sorted((count, month) for month, count in wanted.groupBy("month").count().collect())
+    if not demand:
+        return series.limit(0)
+    totals = accumulate(count for count, _ in demand)
+    quiet = [month for total, (_, month) in zip(totals, demand) if total <= MAX_LITERAL_IDS]
+    by_month = wanted.where(F.col("month").isin(quiet)).groupBy("month")
+    named = dict(by_month.agg(F.collect_list("portfolio_id")).collect())
+
+    def is_wanted(month: date) -> Column:
+        in_month = F.col("dt").between(month, F.last_day(F.lit(month)))
+        if not (ids := named.get(month)):
+            return in_month
+        lists = (ids[start : start + _IDS_PER_LIST] for start in range(0, len(ids), _IDS_PER_LIST))
+        return in_month & reduce(or_, map(F.col("portfolio_id").isin, lists))
+
+    scanned = series.where(reduce(or_, (is_wanted(month) for _, month in demand)))
+    dated = scanned.withColumn("month", month_start("dt"))
+    return dated.join(wanted, ["portfolio_id", "month"], "left_semi").select(series.columns)
+
+
 def on_days_of(rows: DataFrame, day: str) -> Column:
     """Whether a date column has a value that it also has in ``rows``; the calendar bounds those."""
     days = rows.agg(F.collect_set(day)).first()[0]

@@ -89,12 +89,12 @@ def with_same_day_nav(series: DataFrame, value: str, navs: DataFrame) -> DataFra
 
 def return_series(cumulative_returns: DataFrame, ids: Ids) -> DataFrame:
     """The cumulative returns of the portfolios in ``ids``; ``recency`` 1 is the newest."""
-    return _newest_first(only_portfolios(twr_history(cumulative_returns), ids))
+    return _newest_first(only_portfolios(cumulative_returns, ids, twr_history))
 
 
 def nav_series(navs: DataFrame, ids: Ids) -> DataFrame:
     """The NAVs of the portfolios in ``ids``; ``recency`` 1 is the newest."""
-    return _newest_first(only_portfolios(by_portfolio(navs.select(*PORTFOLIO_DAY, "nav")), ids))
+    return _newest_first(only_portfolios(navs.select(*PORTFOLIO_DAY, "nav"), ids, by_portfolio))
 
 
 def _newest_first(series: DataFrame) -> DataFrame:

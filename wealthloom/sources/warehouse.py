@@ -3,11 +3,13 @@
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wealthloom.sources.filesystem import Location
+from wealthloom.sources.id_partitions import hide_partitions
 from wealthloom.sources.landing import LANDING_READERS, read_allocation_files
 from wealthloom.sources.schemas import SCHEMAS
 
@@ -24,8 +26,9 @@ class Warehouse:
     """A folder with one Parquet file or folder, ``<name>.parquet``, per source table.
 
     Single tables can come from elsewhere. ``landing`` maps ``daily_rosters``,
-    ``fixed_roster_lines`` or ``allocation_files`` to a folder of the raw files, and ``catalog``
-    maps any name to a table in the session's catalog. ``stream_options`` go to every stream.
+    ``fixed_roster_lines`` or ``allocation_files`` to a folder of the raw files. ``catalog`` maps
+    any name to a table in the session's catalog, and ``paths`` to another Parquet file or folder.
+    ``stream_options`` go to every stream.
     """
 
     spark: SparkSession = field(repr=False)
@@ -33,9 +36,11 @@ class Warehouse:
     landing: Mapping[str, str] = field(default_factory=dict)
     catalog: Mapping[str, str] = field(default_factory=dict)
     stream_options: Mapping[str, str] = field(default_factory=_DEFAULT_STREAM_OPTIONS.copy)
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if unknown := (self.landing.keys() - LANDING_READERS) | (self.catalog.keys() - SCHEMAS):
+        stored_elsewhere = self.catalog.keys() | self.paths.keys()
+        if unknown := (self.landing.keys() - LANDING_READERS) | (stored_elsewhere - SCHEMAS.keys()):
             raise ValueError(f"cannot read these from elsewhere: {', '.join(sorted(unknown))}")
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -44,7 +49,7 @@ class Warehouse:
             return LANDING_READERS[name](self.spark, self.landing[name])
         if name in self.catalog:
             return _as_declared(self.spark.table(self.catalog[name]), name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return hide_partitions(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
 
     def with_extras(self, name: str) -> DataFrame:
         """The whole table with its declared columns, followed by any others that it stores.
@@ -57,7 +62,15 @@ class Warehouse:
             stored = self.spark.table(self.catalog[name])
             return stored.to(_widened(name, stored.schema))
         stored = self.spark.read.parquet(self._path(name), mergeSchema=True)
-        return self.spark.read.schema(_widened(name, stored.schema)).parquet(self._path(name))
+        reader = self.spark.read.schema(_widened(name, stored.schema))
+        return hide_partitions(reader.parquet(self._path(name)))
+
+    def listing(self, name: str) -> DataFrame | None:
+        """One row for each of the table's files, unopened; None unless it is a plain folder."""
+        folder = self._catalog_folder(name) if name in self.catalog else self._path(name)
+        if folder is None or name in self.landing:
+            return None
+        return self.spark.read.load(folder, format="binaryFile")
 
     def state_of(self, name: str) -> object:
         """A value that changes when the table's files do; each time, if they cannot be seen."""
@@ -77,14 +90,15 @@ class Warehouse:
         path = self._path(name)
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the path of a single file.
-            path = self._path(f"{{{name}}}")
-        return reader.schema(SCHEMAS[name]).parquet(path)
+            folder, separator, file = path.rpartition("/")
+            path = f"{folder}{separator}{{{file}}}"
+        return reader.schema(SCHEMAS[name]).parquet(path).to(StructType.fromDDL(SCHEMAS[name]))
 
     def register_views(self, names: Iterable[str] = SCHEMAS) -> None:
         """Make those of the tables that are present available to SQL, with all their columns."""
         stored = Location(self.spark, self.folder).child_names()
         for name in names:
-            if name in self.landing or name in self.catalog or f"{name}.parquet" in stored:
+            if name in {*self.landing, *self.catalog, *self.paths} or f"{name}.parquet" in stored:
                 self.with_extras(name).createOrReplaceTempView(name)
 
     def check_schemas(self, names: Iterable[str]) -> None:
@@ -106,7 +120,20 @@ class Warehouse:
             raise SchemaMismatch("; ".join(problems))
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.paths.get(name, f"{self.folder}/{name}.parquet")
+
+    def _catalog_folder(self, name: str) -> str | None:
+        """Where a catalog table lies, if it consists of exactly the Parquet files in a folder."""
+        table = self.catalog[name]
+        self.spark.catalog.refreshTable(table)
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
+        details = {row.col_name: row.data_type for row in described.collect()}
+        is_plain = details.get("Provider") == "parquet" and "# Partition Information" not in details
+        return unquote(details["Location"]) if is_plain else None
+
+
+# Anything that gives the source tables by name.
+Tables = Warehouse | Mapping[str, DataFrame]
 
 
 def _widened(name: str, stored: StructType) -> StructType:
