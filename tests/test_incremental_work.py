@@ -64,6 +64,27 @@ def test_only_a_late_row_needs_history_and_only_its_own(spark, warehouse_of, out
     assert_matches_sql(run(tables, output), sql, tables.folder)
 
 
+@pytest.mark.parametrize("run, sql", RETURN_JOBS.values(), ids=RETURN_JOBS)
+def test_a_late_row_reads_only_the_pages_around_it(spark, warehouse_of, output, run, sql):
+    def arrives(twrs, portfolios, **columns):
+        rows = [row for n in range(portfolios) for row in series(f"P{n}", "twr", twrs, **columns)]
+        append_rows(tables.folder, "cumulative_returns", rows)
+        return len(rows)
+
+    tables, gaps = warehouse_of(), (GAP, DAYS[70], DAYS[-20])
+    history = arrives({day: n / 1000 for n, day in enumerate(DAYS) if day not in gaps}, 300)
+    run(tables, output)
+
+    arrives({gaps[0]: 0.2}, 1, loaded_at=datetime(2024, 6, 1))
+    assert work_of(spark, lambda: run(tables, output)).read < history / 20
+
+    # If everyone is late, two of the ten months are read whole, but none of those between.
+    arrives({gaps[1]: 0.3}, 1, loaded_at=datetime(2024, 6, 2))
+    arrives({gaps[2]: 0.4}, 300, loaded_at=datetime(2024, 6, 2))
+    assert work_of(spark, lambda: run(tables, output)).read < history / 3
+    assert_matches_sql(run(tables, output), sql, tables.folder)
+
+
 def test_static_rosters_are_packed_again_only_when_they_change(spark, warehouse_of, output):
     ids = [f"X{number}" for number in NUMBERS]
     tables = warehouse_of(

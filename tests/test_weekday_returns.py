@@ -1,4 +1,5 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -12,6 +13,7 @@ from wealthloom.sources.filesystem import Location
 from wealthloom.sources.keyed_table import KeyedTable
 
 LATE = datetime(2024, 3, 1)
+REBUILT = f"SELECT * EXCLUDE (observations) FROM ({WEEKEND_FOLDED_RETURNS_SQL})"
 
 
 def test_updates_in_steps_equal_a_full_rebuild(spark, messy_folder, output):
@@ -19,8 +21,26 @@ def test_updates_in_steps_equal_a_full_rebuild(spark, messy_folder, output):
     for before in (datetime(2020, 1, 1), datetime(2023, 1, 8), datetime(2023, 12, 25), None, None):
         table = update(tables, output, before)
 
-    rebuilt = f"SELECT * EXCLUDE (observations) FROM ({WEEKEND_FOLDED_RETURNS_SQL})"
-    assert_matches_sql(table, rebuilt, messy_folder)
+    assert_matches_sql(table, REBUILT, messy_folder)
+
+
+def test_sparse_series_that_arrive_in_any_order_equal_a_full_rebuild(warehouse_of, output):
+    dice, rows = random.Random(2), []
+    for number, density in enumerate([0.02, 0.05, 0.1, 0.3, 0.9] * 12):
+        days = [jan(1) + timedelta(day) for day in range(400) if dice.random() < density]
+        for day in days:
+            loaded_at = LATE + timedelta(dice.choices([0, 1, 2], [len(days), 1, 1])[0])
+            twr = dice.choice([None, *(dice.random() for _ in range(9))])
+            rows += series(f"P{number}", "twr", {day: twr}, loaded_at=loaded_at)
+    # The weekend after the next row lies in a month that holds nothing else of interest.
+    rows += series("P99", "twr", {jan(1) + timedelta(day): day / 99 for day in range(151, 170)})
+    rows += series("P99", "twr", {jan(9): 0.5}, loaded_at=LATE + timedelta(200))
+    tables = warehouse_of(cumulative_returns=rows)
+
+    for days in (1, 2, 199, 201):
+        table = update(tables, output, before=LATE + timedelta(days))
+
+    assert_matches_sql(table, REBUILT, tables.folder)
 
 
 def test_late_rows_insert_update_and_delete_even_after_a_stop(

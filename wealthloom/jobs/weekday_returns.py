@@ -1,29 +1,20 @@
 """A stored table of weekday returns that is kept current instead of rebuilt."""
 
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import instant
-from wealthloom.jobs.series_ends import recent_rows
+from wealthloom.jobs.series_memory import SeriesMemory
 from wealthloom.operators.returns import revised_weekday_returns
+from wealthloom.sources.file_log import Backlog
 from wealthloom.sources.filesystem import Location
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
 
 _SCHEMA = "portfolio_id string, dt date, weekday_return double"
-_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-
-
-class _Progress(NamedTuple):
-    """The latest ``loaded_at`` merged, and the ids of the source files that are fully merged."""
-
-    loaded_through: datetime | None
-    files: list[str]
 
 
 def return_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -33,7 +24,9 @@ def return_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def loaded_through(table: KeyedTable) -> datetime | None:
     """The latest ``loaded_at`` among the rows that the table reflects."""
-    return _progress(table).loaded_through
+    if (version := table.latest_version()) is None:
+        return None
+    return datetime.fromisoformat(_mark(table, version).read_text().split()[0])
 
 
 def update(warehouse: Warehouse, output: str, before: datetime | None = None) -> DataFrame:
@@ -42,47 +35,28 @@ def update(warehouse: Warehouse, output: str, before: datetime | None = None) ->
     The outcome equals a full rebuild: a late row also corrects or deletes the return after it.
     Rows stamped with the very instant of the last update are taken again, in case their load
     was still under way. A filter on ``loaded_at`` does not reach a Parquet scan, so the files
-    that hold nothing more are remembered and skipped instead.
+    that hold nothing more are logged and skipped instead.
     """
     table = return_table(warehouse.spark, output)
-    mark, done = _progress(table)
-    source = warehouse["cumulative_returns"]
-    is_due = F.lit(True) if before is None else F.col("loaded_at") < instant(before)
-    is_new = is_due if mark is None else is_due & (F.col("loaded_at") >= instant(mark))
-
-    file_id = _FILE_ID if _has_files(source) else "NULL"
-    pending = source.where(f"({file_id} IN ({', '.join(done)})) IS NOT TRUE") if done else source
-    newest, finished = (
-        pending.groupBy(F.expr(file_id).cast("string").alias("file"))
-        .agg(F.max(F.when(is_new, F.col("loaded_at"))).alias("last"), F.every(is_due).alias("all"))
-        .agg(F.max("last"), F.collect_list(F.when(F.col("all"), F.col("file"))))
-        .first()
-    )
-    if newest is not None:
-        version = table.next_version()
+    memory, version = SeriesMemory(warehouse.spark, table.path), table.next_version()
+    is_new = is_due = F.lit(True) if before is None else F.col("loaded_at") < instant(before)
+    if mark := loaded_through(table):
+        is_new = is_due & (F.col("loaded_at") >= instant(mark))
+        if memory.lags_behind(version):
+            merged = warehouse["cumulative_returns"].where(F.col("loaded_at") <= instant(mark))
+            memory.catch_up(version, merged)
+
+    backlog = Backlog.of(warehouse, "cumulative_returns", f"{table.path}/merged_files")
+    new = backlog.rows.where(is_new)
+    if newest := new.agg(F.max("loaded_at")).first()[0]:
         # Written first, the mark takes effect together with the version it belongs to.
-        _mark(table, version).write_text("\n".join([newest.isoformat(), *done, *finished]))
-        new, history = pending.where(is_new), source.where(is_due)
-        with recent_rows(table.path, version, new, history) as recent:
+        _mark(table, version).write_text(newest.isoformat())
+        with memory.take_in(version, new) as recent:
             changes = revised_weekday_returns(recent)
             table.upsert(version, changes, delete_where=F.col("weekday_return").isNull())
+    backlog.finish(still_needed=backlog.rows.where(~is_due))
     return table.read()
 
 
-def _progress(table: KeyedTable) -> _Progress:
-    if (version := table.latest_version()) is None:
-        return _Progress(None, [])
-    moment, *files = _mark(table, version).read_text().split()
-    return _Progress(datetime.fromisoformat(moment), files)
-
-
 def _mark(table: KeyedTable, version: int) -> Location:
     return Location(table.spark, f"{table.path}/loaded_through/{version}")
-
-
-def _has_files(source: DataFrame) -> bool:
-    """A view or a table in another system cannot say which file a row comes from."""
-    try:
-        return bool(source.selectExpr(_FILE_ID).columns)
-    except AnalysisException:
-        return False

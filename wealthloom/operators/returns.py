@@ -88,9 +88,9 @@ def fold_weekends(daily_returns: DataFrame, *extra: Column) -> DataFrame:
 def revised_daily_returns(recent: DataFrame) -> DataFrame:
     """The daily returns that new rows add or change; null where a return must not exist.
 
-    ``recent`` has the end of each portfolio's series, with a finite or null ``twr``, flagged
-    ``is_new``. It starts before the weekday of the first new row, or at the very beginning.
-    A new row affects its own day and that of the row after it.
+    ``recent`` has stretches of each portfolio's series, with a finite or null ``twr``, flagged
+    ``is_new``. A new row affects its own day and that of the row after it, so its stretch runs
+    from the row before its weekday through the weekend of the row after it.
     """
     return _recent_steps(recent).where("is_revised").select(*PORTFOLIO_DAY, "daily_return")
 

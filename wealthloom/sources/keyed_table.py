@@ -20,6 +20,7 @@ from wealthloom.sources.filesystem import Location
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 _CHANGES_WORTH_A_SNAPSHOT = 0.25
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass
@@ -31,6 +32,9 @@ class KeyedTable:
     Every ``snapshot_every`` versions the changes are folded into a snapshot, provided they
     have grown to a fair part of the table; a large table is thus not rewritten for a trickle.
     Nothing is deleted: superseded folders are left to the storage's retention rules.
+
+    With ``cluster_by``, each folder is sorted that way across its files and has small pages, so
+    that a filter on those columns reads little more than the rows that it selects.
     """
 
     spark: SparkSession
@@ -38,6 +42,7 @@ class KeyedTable:
     schema: str
     key: Sequence[str] = ()
     snapshot_every: int = 20
+    cluster_by: Sequence[Column] = ()
 
     def latest_version(self) -> int | None:
         """The last complete version, or None for a table that was never written."""
@@ -55,9 +60,9 @@ class KeyedTable:
         """
         deleted = F.lit(False) if delete_where is None else delete_where
         stamped = rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
-        self._folder(_CHANGES, version).save(stamped.to(self._stored_schema()))
+        self._save(_CHANGES, version, stamped.to(self._stored_schema()))
         if version and version % self.snapshot_every == 0 and self._has_outgrown_base(version):
-            self._folder(_SNAPSHOTS, version).save(self._state(version).where("NOT _deleted"))
+            self._save(_SNAPSHOTS, version, self._state(version).where("NOT _deleted"))
 
     def replace_keys(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
         """Replace everything stored under ``keys`` by ``rows``, which may leave a key empty."""
@@ -72,6 +77,11 @@ class KeyedTable:
         """Only the rows that one version wrote."""
         return _visible(self._scan([self._folder(_CHANGES, version)]))
 
+    def _save(self, kind: str, version: int, rows: DataFrame) -> None:
+        if self.cluster_by:
+            rows = rows.orderBy(*self.cluster_by)
+        self._folder(kind, version).save(rows, **(_SMALL_PAGES if self.cluster_by else {}))
+
     def _state(self, version: int) -> DataFrame:
         folders = self._folders(version)
         if len(folders) < 2 or not self.key:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wealthloom.domain import COHORT, PORTFOLIO_DAY
 from wealthloom.functions.dates import month_start
-from wealthloom.jobs.series_ends import recent_rows
+from wealthloom.jobs.series_memory import SeriesMemory
 from wealthloom.operators.assets import latest_navs
 from wealthloom.operators.daily_cohorts import cohort_detail, cohort_means, memberships
 from wealthloom.operators.pruning import on_days_of
@@ -40,8 +40,7 @@ class DailyReturns(StreamJob):
         return self.warehouse.stream("cumulative_returns").select(*PORTFOLIO_DAY, "twr")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        logged = self.log("observations", batch, version)
-        with recent_rows(self.folder, version, logged.new, logged.earlier) as recent:
+        with SeriesMemory(self.spark, self.folder).take_in(version, batch) as recent:
             revised = revised_daily_returns(recent)
             self.table.upsert(version, revised, delete_where=F.col("daily_return").isNull())
 
