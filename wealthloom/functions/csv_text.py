@@ -13,6 +13,16 @@ def csv_cells(line: Column) -> Column:
     return F.transform(cells, _unquoted)
 
 
+def csv_line(cells: Column) -> Column:
+    """An array of texts as a line. Cells that are empty or hold a special character get quotes."""
+    return F.array_join(F.transform(cells, _quoted), ",")
+
+
+def _quoted(cell: Column) -> Column:
+    enclosed = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike(r'[",\r\n]|\A\z'), enclosed).otherwise(cell)
+
+
 def _unquoted(cell: Column) -> Column:
     is_quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
     inner = F.substring(cell, 2, F.length(cell) - 2)

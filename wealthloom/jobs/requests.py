@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 from datetime import date
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wealthloom.operators.labels import requested_series
+from wealthloom.operators.sheets import matrix_lines
 from wealthloom.sources.exports import CsvExport, ParquetExport
 from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import Warehouse
@@ -34,19 +33,13 @@ def export(
     """Save the NAVs, cumulative returns and period return behind every label of the ``request``.
 
     It has the columns of ``id_labels``. Each list also gets a CSV of dates by labels, newest
-    first, in which a label without a series stays as an empty column.
+    first, in which a label without a series stays as an empty column. One write saves them all.
     """
     spark = warehouse.spark
     tables = (warehouse[name] for name in ("portfolios", "navs", "cumulative_returns"))
     series = ParquetExport(spark, output, SERIES).write(
         requested_series(request, *tables, start, end)
     )
-    # The labels become column headings, so the files cannot be planned without them.
-    headings = request.groupBy("list_name").agg(F.sort_array(F.collect_set("label")))
-    for list_name, labels in headings.collect():
-        valued = series.where((F.col("list_name") == list_name) & F.col("in_navs"))
-        matrix = valued.groupBy("dt").pivot("label", labels).agg(F.max("nav"))
-        newest_first = matrix.toDF("dt", *map(str, range(len(labels)))).orderBy(F.desc("dt"))
-        folder = f"{MATRICES}/list_name={quote(list_name, safe='')}"
-        CsvExport(spark, output, folder).save(newest_first.toDF("dt", *labels))
+    lines = matrix_lines(request, series.where("in_navs"), "nav")
+    CsvExport(spark, output, MATRICES).replace_lines(lines)
     return series.drop("in_navs")
