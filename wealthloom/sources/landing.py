@@ -1,17 +1,24 @@
 """Folders of raw deliveries, read into the shape of the source tables they stand for."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wealthloom.functions.cohorts import roster_file_parts
 from wealthloom.functions.paths import percent_decoded, relative_to
-from wealthloom.sources.filesystem import Location
+from wealthloom.sources.filesystem import Location, split_bytes
 
 _ROSTER_FILE_SCHEMA = "row_index string, external_id string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A line whose cells are each free of quotes or wholly quoted, so that no record goes on after it.
+_CELL = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
+
+# A task holds a file's packed bytes, though never all that they inflate to.
+MAX_PACKED_BYTES = 2**30
+
 
 def read_daily_rosters(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, external_id)`` of every line of the roster files in a folder.
@@ -19,18 +26,49 @@ def read_daily_rosters(spark: SparkSession, folder: str) -> DataFrame:
     A file has the header ``,0`` and lines ``<index>,<id>``. Only files with a well-formed name
     are opened, since a stray one may hold anything. The folder's listing adds a row without an
     id for every file, so that strays and files that list nobody are still seen.
+
+    A large file is read in splits, by several tasks, unless it has a quoted line break.
     """
     files = spark.read.csv(folder, schema=_ROSTER_FILE_SCHEMA, escape='"', multiLine=True)
-    name = percent_decoded(F.col("_metadata.file_name"))
-    is_header = F.col("row_index").isNull() & (F.col("external_id") == "0")
-    lines = files.where(roster_file_parts(name)["dt"].isNotNull()).select(
-        name.alias("file_name"), F.when(~is_header, F.col("external_id")).alias("external_id")
-    )
+    is_split = _can_be_split(files, folder)
+    if is_split is None:
+        lines = _roster_lines(files)
+    else:
+        in_splits = spark.read.csv(folder, schema=_ROSTER_FILE_SCHEMA, escape='"').where(is_split)
+        lines = _roster_lines(files.where(~is_split)).union(_roster_lines(in_splits))
     paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
     listed = paths.select(percent_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
     return lines.unionByName(listed, allowMissingColumns=True)
 
 
+def _roster_lines(files: DataFrame) -> DataFrame:
+    is_header = F.col("row_index").isNull() & (F.col("external_id") == "0")
+    external_id = F.when(~is_header, F.col("external_id")).alias("external_id")
+    return files.where(_is_roster()).select(_file_name(), external_id)
+
+
+def _can_be_split(files: DataFrame, folder: str) -> Column | None:
+    """Whether a file is larger than a split and has a record per line; None if none is that large.
+
+    Only the large files are searched, themselves in splits, and only the exceptions are named.
+    """
+    spark, path = files.sparkSession, F.col("_metadata.file_path")
+    is_large = _is_roster() & (F.col("_metadata.file_size") > split_bytes(spark))
+    if files.where(is_large).isEmpty():
+        return None
+    lines = spark.read.text(folder, lineSep="\n").where(is_large)
+    exceptions = lines.where(~F.col("value").rlike(_WHOLE_RECORD)).agg(F.collect_set(path))
+    return is_large & ~path.isin(exceptions.first()[0])
+
+
+def _file_name() -> Column:
+    return percent_decoded(F.col("_metadata.file_name")).alias("file_name")
+
+
+def _is_roster() -> Column:
+    return roster_file_parts(_file_name())["dt"].isNotNull()
+
+
 def read_fixed_roster_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line_no, line_text)`` of the wide roster files under a folder.
 
@@ -56,18 +94,21 @@ def read_allocation_files(
 ) -> DataFrame:
     """``(file_path, modified_at, file_bytes)`` of every non-empty file under a folder.
 
-    Pass ``spark.readStream`` as the reader to pick the files up as they land.
+    Pass ``spark.readStream`` as the reader to pick the files up as they land. A file of more
+    than ``MAX_PACKED_BYTES`` is not opened, and has null in place of its bytes.
     """
     files = (reader or spark.read).load(
         folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True
     )
     # A filter on the metadata's path skips files unopened; one on the path column would not.
     path = percent_decoded(F.col("_metadata.file_path"))
-    return files.select(
+    described = (
         relative_to(path, Location(spark, folder).qualified()).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
     )
+    fits = F.col("length") <= MAX_PACKED_BYTES
+    opened = files.where(fits).select(*described, F.col("content").alias("file_bytes"))
+    return opened.unionByName(files.where(~fits).select(*described), allowMissingColumns=True)
 
 
 LANDING_READERS = {
