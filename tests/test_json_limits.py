@@ -9,7 +9,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.messy import messy_tables
 from tests.support.query_plans import physical_plan
 from tests.support.tables import jan, landed, node, payload
-from wealthloom.operators import allocations, deliveries
+from wealthloom.operators import allocations, deliveries, json_reading
 
 CASH = payload(node("Total", 5, node("Cash", 5)))
 
@@ -66,17 +66,26 @@ def test_validity_depends_on_no_limit_and_no_setting(records_of, configure, repe
 
 
 @pytest.mark.parametrize("operator", [allocations.nodes, allocations.look_through])
-def test_both_parsers_give_the_same_rows(records_of, operator):
+def test_both_parsers_give_the_same_rows(records_of, written_plans, operator):
     texts = {row["payload"] or "" for row in messy_tables()["allocation_records"]}
     plain = {str(number): text for number, text in enumerate(texts)}
     rejected = {name: with_repeated_key(text) for name, text in plain.items()}
 
     by_spark = operator(records_of(plain))
 
-    assert physical_plan(by_spark).count("parseJson") == 1
+    assert "".join([*written_plans, physical_plan(by_spark)]).count("parseJson") == 1
     assert_rows(operator(records_of(rejected)), rows_of(by_spark))
 
 
+def test_only_rejected_texts_pass_through_python(records_of, written_plans, monkeypatch):
+    repeated = with_repeated_key(CASH)
+    monkeypatch.setattr(json_reading, "_load", {repeated: json_reading._load(repeated)}.__getitem__)
+    records = records_of({"valid": CASH, "null": None, "repeated": repeated})
+
+    assert_rows(allocations.top_level(records).select("portfolio_id"), [("valid",), ("repeated",)])
+    assert "parseJson" in written_plans[0] and "Python" not in written_plans[0]
+
+
 def test_one_odd_record_does_not_make_its_file_unreadable(warehouse_of):
     records = [{"portfolio_id": "P1", "payload": text} for text in (CASH, CASH + " " * 21 * 2**20)]
     repeated = b'[{"portfolio_id": "P0", "portfolio_id": "P1"}, {"portfolio_id": "P1"}]'

@@ -10,7 +10,7 @@ from wealthloom.operators import deliveries
 from wealthloom.operators.allocations import SNAPSHOT
 from wealthloom.operators.deliveries import DELIVERY_ORDER, QUARANTINE_SCHEMA, DeliveryFormat
 from wealthloom.operators.pruning import on_days_of
-from wealthloom.scratch import cached, materialize
+from wealthloom.scratch import materialize, released_afterwards
 from wealthloom.sources.exports import CsvExport, ParquetExport
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
@@ -38,7 +38,8 @@ def load_day(
     """
     spark, partition = warehouse.spark, f"snapshot_dt={day}"
     files = warehouse["allocation_files"].where(F.col("file_path").contains(f"{day:%Y%m%d}"))
-    with cached(deliveries.deliveries(deliveries.open_files(files, delivery_format))) as delivered:
+    with released_afterwards():
+        delivered = deliveries.deliveries(deliveries.open_files(files, delivery_format))
         unreadable = delivered.where(F.col("position").isNull()).select("file_path", "reason")
         CsvExport(spark, output, f"{UNREADABLE_FILES}/{partition}").save(unreadable)
         records = deliveries.loaded_records(delivered)
@@ -84,7 +85,8 @@ def merge(
 
 
 def _upsert(opened: DataFrame, table: KeyedTable, quarantine: KeyedTable) -> None:
-    with cached(deliveries.deliveries(opened).drop("root")) as delivered:
+    with released_afterwards():
+        delivered = deliveries.deliveries(opened).drop("root")
         quarantine.upsert(quarantine.next_version(), deliveries.rejected(delivered))
         candidates = deliveries.usable(delivered)
         stored = table.read().where(on_days_of(candidates, "snapshot_dt"))

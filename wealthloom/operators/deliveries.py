@@ -5,19 +5,16 @@ string. A bare report is one payload as the whole file. Damaged files are classi
 raised, and nothing is salvaged from them.
 """
 
-import gzip
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.functions.paths import day_in_path
-from wealthloom.functions.payloads import child_values, node_schema, node_value
+from wealthloom.functions.payloads import child_values, node_value
 from wealthloom.operators.allocations import one_row_per_class
-from wealthloom.operators.json_reading import Reading, member, read_json
+from wealthloom.operators.gzipped_json import DOCUMENT, OVERSIZED, RECORDS, UNREADABLE, unpack
 from wealthloom.operators.payloads import with_root
 
 # Among deliveries for one snapshot, the one that sorts last by these columns wins.
@@ -27,97 +24,47 @@ QUARANTINE_SCHEMA = "file_path string, position int, reason string"
 
 @dataclass(frozen=True)
 class DeliveryFormat:
-    """Where in the landing folder the reports lie, and what a record calls its two fields."""
+    """Where in the landing folder the reports lie, and what a record calls its two fields.
+
+    A file may inflate to any size. But a task must hold one record or bare report at a time, so
+    a file with one of more than ``max_report_chars`` is quarantined as oversized.
+    """
 
     prefix: str = "snapshots/"
     id_field: str = "portfolio_id"
     payload_field: str = "payload"
+    max_report_chars: int = 256 * 2**20
 
 
 def open_files(files: DataFrame, delivery_format: DeliveryFormat = DeliveryFormat()) -> DataFrame:
-    """One row per file under the prefix: its ``snapshot_dt``, ``layout`` and parsed content.
+    """``unpack`` the files under the prefix, and add the ``snapshot_dt`` from their paths."""
+    fields = delivery_format.id_field, delivery_format.payload_field
+    chosen = files.where(F.col("file_path").startswith(delivery_format.prefix))
+    opened = unpack(chosen, fields, delivery_format.max_report_chars)
+    return opened.withColumn("snapshot_dt", day_in_path(F.col("file_path")))
 
-    The content is ``records`` for a record file and ``root`` for a bare report.
-    """
-    id_field, payload_field = delivery_format.id_field, delivery_format.payload_field
-
-    def in_spark(document: Column) -> Column:
-        as_sent = f"array<struct<`{id_field}`: string, `{payload_field}`: string>>"
-        records = F.try_variant_get(document, "$", as_sent)
-        return F.struct(
-            records.cast("array<struct<portfolio_id: string, payload: string>>").alias("records"),
-            F.try_variant_get(document, "$.resultLine", node_schema(1)).alias("root"),
-        )
-
-    def in_python(document: object) -> dict:
-        if not isinstance(document, list):
-            return {"root": member(document, "resultLine")}
-        fields = {"portfolio_id": id_field, "payload": payload_field}.items()
-        return {"records": [{to: member(each, sent) for to, sent in fields} for each in document]}
-
-    texts = _gunzip(files.where(F.col("file_path").startswith(delivery_format.prefix)))
-    layout = (
-        F.when(F.col("content").isNull(), "unreadable")
-        .when(F.col("content.records").isNotNull(), "records")
-        .when(F.col("content.root").isNotNull(), "bare")
-        .otherwise("other")
-    )
-    return read_json(texts, "text", "content", Reading(in_spark, in_python)).select(
-        "file_path",
-        "modified_at",
-        day_in_path(F.col("file_path")).alias("snapshot_dt"),
-        "content.*",
-        layout.alias("layout"),
-    )
 
+def folder_summary(opened: DataFrame) -> DataFrame:
+    """Each file's layout and, for record files, how many records, portfolios and trees it has."""
 
-def _gunzip(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by ``text``, null unless they are complete gzipped UTF-8.
+    def of_records(count: Column) -> Column:
+        return F.when(F.col("found") == RECORDS, count)
 
-    Spark has no function for this, so it runs in Python. Its code is nested so that it travels
-    with the task and needs no installation on the executors.
-    """
-    inflated_bytes_per_batch = 32 * 2**20
-
-    def text_of(content: bytes) -> str | None:
-        try:
-            return gzip.decompress(content).decode("utf-8")
-        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-            return None
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, inflated = [], 0
-            for end, content in enumerate(batch["file_bytes"], start=1):
-                texts.append(text_of(content.as_py()))
-                inflated += len(texts[-1] or "")
-                if inflated >= inflated_bytes_per_batch or end == batch.num_rows:
-                    part = batch[end - len(texts) : end].drop_columns("file_bytes")
-                    yield part.append_column("text", pa.array(texts, pa.string()))
-                    texts, inflated = [], 0
-
-    return files.select("file_path", "modified_at", "file_bytes").mapInArrow(
-        expand, "file_path string, modified_at timestamp_ntz, text string"
+    kind = F.when(F.count("root") > 0, "bare").otherwise("other")
+    files = with_root(opened, 0).withColumnRenamed("layout", "found")
+    summary = files.groupBy("file_path", "snapshot_dt", "found").agg(
+        F.when(F.col("found") == DOCUMENT, kind).otherwise(F.col("found")).alias("layout"),
+        of_records(F.count("position")).alias("record_count"),
+        of_records(F.count_distinct("portfolio_id")).alias("portfolio_count"),
+        of_records(F.count("root")).alias("tree_count"),
     )
-
-
-def folder_summary(opened: DataFrame) -> DataFrame:
-    """Each file's layout and, for record files, how many records, portfolios and trees it has."""
-    portfolios = F.array_distinct(F.array_compact("records.portfolio_id"))
-    per_file = {
-        "record_count": F.array_size("records").cast("bigint"),
-        "portfolio_count": F.array_size(portfolios).cast("bigint"),
-    }
-    file = ["file_path", "snapshot_dt", "layout", *per_file]
-    payloads = opened.withColumns(per_file).select(*file, F.inline_outer("records"))
-    trees = F.when(F.col("layout") == "records", F.count("root"))
-    return with_root(payloads, 0).groupBy(*file).agg(trees.alias("tree_count"))
+    return summary.drop("found")
 
 
 def bare_reports(opened: DataFrame) -> DataFrame:
     """The asset classes of the files that hold a single report."""
     root = F.col("root")
-    reports = opened.select(
+    reports = with_root(opened.where(F.col("layout") == DOCUMENT), 1).select(
         "file_path", root["name"].alias("root_name"), child_values(root).alias("classes")
     )
     return one_row_per_class(reports).select(
@@ -126,24 +73,20 @@ def bare_reports(opened: DataFrame) -> DataFrame:
 
 
 def deliveries(opened: DataFrame) -> DataFrame:
-    """One row per record with its parsed ``root``, and one without a position per unreadable file.
+    """One row per record with its parsed ``root``, and one without a position per rejected file.
 
     ``reason`` says why a row cannot update a portfolio's holdings, and is null if it can.
     """
-    is_unreadable = F.col("layout") == "unreadable"
     reason = (
-        F.when(is_unreadable, "unreadable file")
+        F.when(F.col("layout") == UNREADABLE, "unreadable file")
+        .when(F.col("layout") == OVERSIZED, "oversized file or report")
         .when(F.col("snapshot_dt").isNull(), "no snapshot day in path")
         .when(F.col("portfolio_id").isNull(), "no portfolio id")
         .when(F.col("root").isNull(), "payload has no tree")
     )
-    file_columns = ("file_path", "modified_at", "snapshot_dt", "layout")
-    records = (
-        opened.select(*file_columns, F.posexplode_outer("records").alias("position", "record"))
-        .where(F.col("position").isNotNull() | is_unreadable)
-        .select(*file_columns, "position", "record.*")
-    )
-    return with_root(records, 1).withColumn("reason", reason).drop("layout")
+    records = opened.where(F.isnotnull("position") | F.col("layout").isin(UNREADABLE, OVERSIZED))
+    parsed = with_root(records.withColumn("as_sent", F.col("payload")), 1)
+    return parsed.withColumnRenamed("as_sent", "payload").withColumn("reason", reason).drop("layout")
 
 
 def loaded_records(delivered: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark's parser reads nearly everything, once, in the JVM. But it rejects valid documents that
 nest more than 1,000 deep, have a string over 20 MB or repeat a key, just as it rejects broken
-ones. Only the rejected texts go on to Python's parser, which has the last word.
+ones. Its results are saved, and a side branch takes just the rejected texts from there to Python's
+parser, which has the last word.
 """
 
 import json
@@ -18,9 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from wealthloom.scratch import materialize
+
 # Tasks carry this module's code, so that it needs no installation on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Integers of any length stay text. NaN and Infinity are not JSON, and ``int`` refuses them.
+STRICT_JSON = {"parse_int": str, "parse_constant": int}
+
 _SEAL = uuid.uuid4().hex
 
 
@@ -45,8 +51,22 @@ def elements(holder: object, name: str) -> list:
     return found if isinstance(found := member(holder, name), list) else []
 
 
+def as_text(value: object) -> bytes | None:
+    """A parsed value for a text column, in UTF-8: a string as it is, anything else as JSON."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    return text.encode(errors="replace")
+
+
+def is_balanced(text: str) -> bool:
+    """Whether a text closes as many brackets as it opens, outside its strings."""
+    brackets = re.sub(r'"[^"\\]*(?:\\.[^"\\]*)*"', "", text)
+    return all(brackets.count(opens) == brackets.count(closes) for opens, closes in ("[]", "{}"))
+
+
 def read_json(rows: DataFrame, text: str, name: str, reading: Reading) -> DataFrame:
-    """Add the ``reading`` of column ``text``; null unless that is exactly one JSON document.
+    """Replace column ``text`` by its ``reading``; null unless it is exactly one JSON document.
 
     A field of the wrong type is null and does not harm its neighbours. A complete document that
     nests too deeply even for Python, thousands of levels, stops the job with a clear error.
@@ -69,21 +89,20 @@ def read_json(rows: DataFrame, text: str, name: str, reading: Reading) -> DataFr
         results = (in_python(*document) if document else None for document in loaded)
         return pa.array([_fitted(result, arrow_type) for result in results], arrow_type)
 
-    rejected = F.when(F.size("_attempt") == 0, F.col(text))
-    result = F.array(F.coalesce(F.get("_attempt", 0), reread(rejected)))
-    return attempted.withColumn(name, F.explode(result)).drop("_attempt")
+    outcome = {name: F.get("_attempt", 0), text: F.when(F.size("_attempt") == 0, F.col(text))}
+    saved = materialize(attempted.withColumns(outcome).drop("_attempt"))
+    rejected = saved.where(F.isnotnull(text)).withColumn(name, F.explode(F.array(reread(text))))
+    return saved.where(F.isnull(text)).unionByName(rejected).drop(text)
 
 
 def _load(text: str | None) -> list:
     """The document in a list, or an empty list if the text is not JSON."""
     try:
-        # NaN and Infinity are not JSON, and ``int`` refuses them.
-        return [] if text is None else [json.loads(text, parse_int=str, parse_constant=int)]
+        return [] if text is None else [json.loads(text, **STRICT_JSON)]
     except ValueError:
         return []
     except RecursionError:
-        brackets = re.sub(r'"[^"\\]*(?:\\.[^"\\]*)*"', "", text)
-        if any(brackets.count(opens) != brackets.count(closes) for opens, closes in ("[]", "{}")):
+        if not is_balanced(text):
             return []
         raise ValueError(f"a JSON document nests too deeply to be read: {text[:80]}") from None
 
@@ -95,7 +114,4 @@ def _fitted(value: object, wanted: pa.DataType) -> object:
     if pa.types.is_list(wanted):
         is_array = isinstance(value, list)
         return [_fitted(each, wanted.value_type) for each in value] if is_array else None
-    if pa.types.is_string(wanted) and value is not None:
-        text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
-        return text.encode(errors="replace")
-    return value
+    return as_text(value) if pa.types.is_string(wanted) else value

@@ -1,4 +1,7 @@
-"""The ways to read the column ``payload``: as a tree of fixed depth, as leaves, or as a shape."""
+"""The ways to read the column ``payload``: as a tree of fixed depth, as leaves, or as a shape.
+
+Each drops the text once it is read.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ from wealthloom.jobs.allocations import quarantine_table
 from wealthloom.operators import deliveries
 from wealthloom.operators.allocations import one_row_per_class
 from wealthloom.operators.deliveries import DELIVERY_ORDER, DeliveryFormat
-from wealthloom.scratch import cached
 from wealthloom.sources.warehouse import Warehouse
 from wealthloom.streaming.job import StreamJob
 
@@ -36,16 +35,16 @@ class CurrentAllocations(StreamJob):
 
     def changes(self) -> DataFrame:
         files = self.warehouse.stream("allocation_files")
-        delivered = deliveries.deliveries(deliveries.open_files(files, self.delivery_format))
-        return delivered.withColumn("classes", child_values(F.col("root"))).drop("payload", "root")
+        return deliveries.open_files(files, self.delivery_format)
 
     def store(self, batch: DataFrame, version: int) -> None:
         order = ("snapshot_dt", *DELIVERY_ORDER)
-        with cached(batch) as delivered:
-            self.quarantine.upsert(version, deliveries.rejected(delivered))
-            candidates = deliveries.usable(delivered)
-            newest = deliveries.superseding(candidates, self.table.read(), self.key, order)
-            self.table.upsert(version, newest)
+        delivered = deliveries.deliveries(batch)
+        self.quarantine.upsert(version, deliveries.rejected(delivered))
+        classes = deliveries.usable(delivered).withColumn("classes", child_values(F.col("root")))
+        candidates = classes.drop("payload", "root")
+        newest = deliveries.superseding(candidates, self.table.read(), self.key, order)
+        self.table.upsert(version, newest)
 
     def result(self) -> DataFrame:
         reports = self.table.read().select("portfolio_id", "snapshot_dt", "classes")
