@@ -47,7 +47,14 @@ def excluded_members(
 def composite_returns(
     members: DataFrame, cumulative_returns: DataFrame, portfolios: DataFrame, period: Period
 ) -> DataFrame:
-    """``twr``, the mean return per cohort and weekday, and the ``contributors`` behind it.
+    """``twr``, the mean return per cohort and weekday, and the ``contributors`` behind it."""
+    return _means(member_returns(members, cumulative_returns, portfolios, period))
+
+
+def member_returns(
+    members: DataFrame, cumulative_returns: DataFrame, portfolios: DataFrame, period: Period
+) -> DataFrame:
+    """The weekday returns behind the composites, once per cohort and id under which each is listed.
 
     Only the end of the period can prune the scan. The first day's return needs the row before
     it, which may lie any distance back, and a closing Friday takes in the weekend after it.
@@ -60,8 +67,39 @@ def composite_returns(
         fold_weekends(to_daily_returns(history, holders))
         .where(in_period("dt", period))
         .join(holders, "portfolio_id")
-        .groupBy("dt", *COHORT)
-        .agg(F.avg("weekday_return").alias("twr"), F.count("*").alias("contributors"))
+        .select("dt", *COHORT, "portfolio_id", "weekday_return")
+    )
+
+
+def _means(returns: DataFrame) -> DataFrame:
+    days = returns.groupBy("dt", *COHORT)
+    return days.agg(F.avg("weekday_return").alias("twr"), F.count("*").alias("contributors"))
+
+
+def contributions(returns: DataFrame) -> DataFrame:
+    """Split each composite's monthly return among its portfolios, given the ``member_returns``.
+
+    A portfolio's part of a day's mean is scaled by what the composite had grown to by that day of
+    the month. The parts thus add up to the compounded ``composite_return``, without a residual.
+    """
+    returns = materialize(returns)
+    month = Window.partitionBy(*COHORT, "month")
+    earlier_days = month.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    grown = F.coalesce(growth("twr").over(earlier_days), F.lit(1.0))
+    # One row per cohort and day, so the members of a popular cohort never meet in a window.
+    days = _means(returns).withColumn("month", month_start("dt"))
+    weights = days.withColumns(
+        {"weight": grown / F.col("contributors"), "composite_return": growth("twr").over(month) - 1}
+    )
+    day_bits = F.bit_or(F.expr("shiftleft(1L, dayofmonth(dt))"))
+    return (
+        returns.join(materialize(weights), ["dt", *COHORT])
+        .groupBy(*COHORT, "month", "portfolio_id")
+        .agg(
+            F.bit_count(day_bits).cast("bigint").alias("day_count"),
+            F.sum(F.col("weekday_return") * F.col("weight")).alias("contribution"),
+            F.max("composite_return").alias("composite_return"),
+        )
     )
 
 

@@ -69,6 +69,10 @@ def weekly_activity(
     All earlier history goes into the period's first Monday. With ``as_known_then``, a report
     sees only the rows loaded by its own day.
     """
+    return combine_activity(_entries(transactions, period, as_known_then))
+
+
+def _entries(transactions: DataFrame, period: Period, as_known_then: bool = False) -> DataFrame:
     mondays = period.monday_to_monday()
     visible_from = F.col("transaction_dt")
     if as_known_then:
@@ -88,15 +92,16 @@ def weekly_activity(
         )
         .distinct()
     )
-    return combine_activity(entries.withColumn("latest_deposit_date", F.col("first_deposit_date")))
+    return entries.withColumn("latest_deposit_date", F.col("first_deposit_date"))
 
 
-def combine_activity(parts: DataFrame) -> DataFrame:
-    """One ``weekly_activity`` from that of several disjoint parts of the ledger."""
+def combine_activity(parts: DataFrame, *extra: Column) -> DataFrame:
+    """One ``weekly_activity`` from that of disjoint parts of the ledger, with ``extra`` figures."""
     return parts.groupBy(*CASH_ACCOUNT, "week").agg(
         F.min("first_deposit_date").alias("first_deposit_date"),
         F.max("latest_deposit_date").alias("latest_deposit_date"),
         F.sum("net_deposit").alias("net_deposit"),
+        *extra,
     )
 
 
@@ -105,8 +110,7 @@ def _standings(activity: DataFrame, period: Period) -> DataFrame:
     so_far = Window.partitionBy(*CASH_ACCOUNT).orderBy("week")
     before_next = F.date_sub(F.lead("week").over(so_far), 7)
     standings = activity.select(
-        *CASH_ACCOUNT,
-        "week",
+        *activity.drop("first_deposit_date", "latest_deposit_date", "net_deposit").columns,
         F.coalesce(before_next, F.lit(period.monday_to_monday().end)).alias("last_week"),
         F.min("first_deposit_date").over(so_far).alias("first_deposit_date"),
         F.max("latest_deposit_date").over(so_far).alias("latest_deposit_date"),
@@ -123,6 +127,29 @@ def net_deposits(transactions: DataFrame, period: Period) -> DataFrame:
     return standings.select(report_date, "*").drop("week", "last_week")
 
 
+def topups_made(transactions: DataFrame, period: Period) -> DataFrame:
+    """For each Monday, the cash accounts with a repeat deposit in the seven days before it.
+
+    ``topup_date`` is the last such deposit. The other figures include the Monday itself.
+    """
+    deposit, week = F.col("latest_deposit_date"), F.col("week")
+    midweek = F.max(F.when(deposit < week, deposit)).alias("midweek_deposit")
+    standings = _standings(combine_activity(_entries(transactions, period), midweek), period)
+    earlier = F.lag(deposit).over(Window.partitionBy(*CASH_ACCOUNT).orderBy("week"))
+    # A Monday's deposit belongs to the next report, even if nothing else is booked until then.
+    reports = F.array(
+        F.struct(week.alias("report_date"), F.col("before_monday").alias("topup_date")),
+        F.struct(F.date_add(week, 7).alias("report_date"), deposit.alias("topup_date")),
+    )
+    return (
+        standings.withColumn("before_monday", F.greatest(earlier, "midweek_deposit"))
+        .select("*", F.inline(reports))
+        .where(F.col("report_date") <= F.least("last_week", F.date_add("topup_date", 7)))
+        .where(F.col("topup_date") > F.col("first_deposit_date"))
+        .select("report_date", *CASH_ACCOUNT, "topup_date", "latest_deposit_date", "net_deposit")
+    )
+
+
 def account_snapshot(
     accounts: DataFrame,
     portfolios: DataFrame,
@@ -163,15 +190,19 @@ def monitored_portfolios(
 def _with_assets_and_navs(
     master: DataFrame, accounts: DataFrame, navs: DataFrame, period: Period, policy: TopupPolicy
 ) -> DataFrame:
+    declared = accounts.select("account_id", "potential_assets")
+    snapshots = snapshot_navs(navs, period, policy)
+    return master.join(declared, "account_id").join(snapshots, "portfolio_id")
+
+
+def snapshot_navs(navs: DataFrame, period: Period, policy: TopupPolicy) -> DataFrame:
     """A report needs a NAV row exactly ``nav_lag_days`` before it; no earlier one stands in."""
     lag = timedelta(days=policy.nav_lag_days)
     report_date = F.date_add("dt", policy.nav_lag_days)
     due = in_period("dt", Period(period.start - lag, period.end - lag))
-    snapshots = nav_per_day(navs.where(due & (F.weekday(report_date) == MONDAY))).select(
+    return nav_per_day(navs.where(due & (F.weekday(report_date) == MONDAY))).select(
         "portfolio_id", report_date.alias("report_date"), F.col("nav").alias("snapshot_nav")
     )
-    declared = accounts.select("account_id", "potential_assets")
-    return master.join(declared, "account_id").join(snapshots, "portfolio_id")
 
 
 def topup_candidates(activity: DataFrame, monitored: DataFrame, period: Period) -> DataFrame:

@@ -61,6 +61,15 @@ def composite_returns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def composite_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each portfolio's part of its composite's monthly return; the parts add up to it."""
+    tables = Warehouse(spark, folder)
+    members = eligible_members(spark, folder)
+    history, portfolios = tables["cumulative_returns"], tables["portfolios"]
+    returns = composites.member_returns(members, history, portfolios, COMPOSITE_PERIOD)
+    return composites.contributions(returns)
+
+
 def composite_vs_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Each composite's growth curve against the benchmark of its risk level."""
     benchmarks = Warehouse(spark, folder)["benchmark_returns"]

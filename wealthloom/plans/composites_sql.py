@@ -92,6 +92,32 @@ SELECT dt, risk_level, twr, member_count, strategy
 FROM ({COMPOSITE_RETURNS_SQL}) JOIN sizes USING (strategy, risk_level)
 """
 
+COMPOSITE_CONTRIBUTIONS_SQL = f"""
+WITH {ID_PAIRS}, {TWRS}, {WEEKDAY_RETURNS},
+days AS (SELECT *, date_trunc('month', dt)::DATE AS month FROM ({COMPOSITE_RETURNS_SQL})),
+linked AS (
+    SELECT
+        today.*,
+        coalesce(product(1 + other.twr) FILTER (other.dt < today.dt), 1) AS grown,
+        product(1 + other.twr) - 1 AS composite_return
+    FROM days AS today JOIN days AS other USING (strategy, risk_level, month)
+    GROUP BY ALL
+)
+SELECT
+    strategy,
+    risk_level,
+    month,
+    portfolio_id,
+    count(DISTINCT dt) AS day_count,
+    sum(weekday_return / contributors * grown) AS contribution,
+    max(composite_return) AS composite_return
+FROM ({ELIGIBLE_MEMBERS_SQL})
+JOIN id_pairs USING (external_id)
+JOIN weekday_returns USING (portfolio_id)
+JOIN linked USING (strategy, risk_level, dt)
+GROUP BY ALL
+"""
+
 COMPOSITE_VS_BENCHMARK_SQL = f"""
 WITH curves AS (
     SELECT *, product(1 + twr) OVER so_far AS composite_growth, min(dt) OVER so_far AS first_dt

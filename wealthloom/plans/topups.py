@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wealthloom.jobs import topups as job
 from wealthloom.operators import linkage, topups
+from wealthloom.operators.blind_spots import blind_spots
 from wealthloom.operators.ledger import cash_flows
 from wealthloom.plans.settings import TOPUP_REPORT_DATE, YEAR
 from wealthloom.scratch import new_folder
@@ -32,6 +33,13 @@ def topup_late_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return topups.restatements(known, job.reports(tables, YEAR))
 
 
+def topup_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's top-ups that their week's report leaves out, on purpose or for want of data."""
+    tables = Warehouse(spark, folder)
+    names = ("transactions", "accounts", "portfolios", "navs")
+    return blind_spots(*(tables[name] for name in names), YEAR)
+
+
 def net_deposits(spark: SparkSession, folder: str) -> DataFrame:
     """Deposit dates and all-time net deposits of every cash account, on each Monday of the year."""
     return topups.net_deposits(Warehouse(spark, folder)["transactions"], YEAR)

@@ -98,6 +98,43 @@ WHERE known.report_date IS NULL OR settled.report_date IS NULL
     OR known.net_deposit IS DISTINCT FROM settled.net_deposit
 """
 
+TOPUP_BLIND_SPOTS_SQL = f"""
+WITH {_MONDAYS}, {_STANDINGS.format(visible="true")},
+topups AS (
+    SELECT standings.*, max(transaction_dt) AS topup_date
+    FROM standings
+    JOIN transactions ON transactions.portfolio_id = standings.portfolio_id
+        AND transactions.bank_account IS NOT DISTINCT FROM standings.bank_account
+    WHERE transaction_type = 'Deposit' AND transaction_dt > first_deposit_date
+        AND report_date - transaction_dt BETWEEN 1 AND 7
+    GROUP BY ALL
+),
+in_scope AS (
+    SELECT report_date, portfolio_id, count(accounts.account_id) AS clients
+    FROM portfolios
+    JOIN mondays ON created_dt >= DATE '2022-10-03' AND created_dt < report_date - 7
+    LEFT JOIN accounts USING (account_id)
+    WHERE business_line = 'Wealth' AND current_nav > 2000
+    GROUP BY ALL
+),
+valued AS (SELECT DISTINCT portfolio_id, dt + 2 AS report_date, true AS has_nav FROM navs)
+SELECT report_date, portfolio_id, bank_account, topup_date, net_deposit, CASE
+    WHEN portfolio_id NOT IN (SELECT portfolio_id FROM portfolios) THEN 'unknown_portfolio'
+    WHEN clients IS NULL THEN 'out_of_scope'
+    WHEN clients = 0 THEN 'unknown_account'
+    WHEN has_nav IS NULL THEN 'no_nav'
+    ELSE 'deposit_on_report_date'
+END AS reason
+FROM topups
+LEFT JOIN in_scope USING (report_date, portfolio_id)
+LEFT JOIN valued USING (report_date, portfolio_id)
+WHERE NOT EXISTS (
+    FROM ({TOPUP_HISTORY_BACKFILL_SQL}) AS reported
+    WHERE reported.report_date = topups.report_date AND reported.portfolio_id = topups.portfolio_id
+        AND reported.bank_account IS NOT DISTINCT FROM topups.bank_account
+)
+"""
+
 ACCOUNT_SNAPSHOT_SQL = f"""
 WITH {_MONDAYS}, {NAV_DAYS}
 SELECT DISTINCT
