@@ -8,6 +8,9 @@ from wealthloom import cli
 from wealthloom.plans.catalogue import PLANS
 
 JANUARY = "--start 2023-01-01 --end 2023-01-31"
+RELEASED_DAYS = " ".join(
+    f"--{report}-period 2023-01-01 2023-01-31" for report in ("composite", "cohort", "topup")
+)
 
 
 @pytest.fixture
@@ -40,6 +43,8 @@ def test_list_names_every_report(capsys):
         ("merge-allocations --prefix scratch/", "allocation_snapshots"),
         ("update-weekday-returns --before 2023-01-01", "weekday_returns"),
         ("bucket-series --table-prefix cli_ --buckets 2", "cli_navs"),
+        ("partition-series --partitions 2", "series_by_id/navs/id_hash_of_2=1"),
+        (f"release --day 2023-02-01 --cutoff 2022-07-01 {RELEASED_DAYS}", "releases"),
         ("train-risk-levels", "predicted_risk_levels"),
         ("train-assets", "estimated_assets"),
         (f"train-topups {JANUARY} --training-weeks 52", "topup_probabilities"),
@@ -70,3 +75,14 @@ def test_sql_reads_a_loaded_ledger(run, messy_folder, output):
     copies = "SELECT count(*) > 0, count(*) - count(DISTINCT transaction_id) FROM transactions"
     run(f"sql '{copies}' --ledger '{output}' --format csv")
     assert read_csv(Path(output, "query_result"))[1] == [["true", "0"]]
+
+
+def test_a_lookup_reads_partitioned_copies(run, output):
+    lookup = f"period-return {JANUARY} --ids P1 --format csv"
+    run(lookup)
+    from_the_source = read_csv(Path(output, "period_return"))
+
+    run("partition-series --partitions 4")
+    run(f"{lookup} --copies '{output}'")
+
+    assert read_csv(Path(output, "period_return")) == from_the_source

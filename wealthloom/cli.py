@@ -16,6 +16,8 @@ from wealthloom.jobs import (
     composites,
     daily_cohorts,
     extracts,
+    lookup_copies,
+    release,
     requests,
     rosters,
     topups,
@@ -66,6 +68,7 @@ def _labelled(text: str) -> tuple[str, str]:
 
 
 _DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
+_DAYS = {**_DAY, "nargs": 2, "metavar": ("FIRST_DAY", "LAST_DAY")}
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _LABELLED = {"type": _labelled, "nargs": "+", "default": [], "metavar": "[LABEL=]ID"}
 _OPTIONS = {
@@ -74,6 +77,8 @@ _OPTIONS = {
     "--landing": {**_PAIRS, "help": "read a table from a folder of its raw files"},
     "--table": {**_PAIRS, "help": "read a table from the catalog"},
     "--ledger": {"help": "read the transactions from the output folder of load-ledger"},
+    "--copies": {"help": "read the series from the output folder of partition-series"},
+    "--partitions": {"type": int, "required": True, "help": "several times a request's ids"},
     "--deliveries": {"nargs": "+", "required": True, "help": "Parquet files or folders"},
     "--ids": {"nargs": "+", "help": "only these portfolios"},
     "--portfolios": {**_LABELLED, "help": "portfolio ids"},
@@ -88,6 +93,9 @@ _OPTIONS = {
     "--start": {**_DAY, "help": "the first day"},
     "--end": {**_DAY, "help": "the last day"},
     "--day": _DAY,
+    "--composite-period": _DAYS,
+    "--cohort-period": _DAYS,
+    "--topup-period": _DAYS,
     "--cutoff": {**_DAY, "help": "a member's history must start by this day"},
     "--min-nav": {"type": Decimal, "default": NAV_THRESHOLD},
     "--cohorts": {"type": Cohort.from_label, "nargs": "+", "default": STANDARD_COHORTS},
@@ -101,6 +109,7 @@ _OPTIONS = {
     "--prefix": {"default": DeliveryFormat.prefix, "help": "where in the landing folder to look"},
     "--id-field": {"default": DeliveryFormat.id_field},
     "--payload-field": {"default": DeliveryFormat.payload_field},
+    "--max-report-chars": {"type": int, "default": DeliveryFormat.max_report_chars},
     "--before": {"type": datetime.fromisoformat, "help": "ignore rows loaded from this time on"},
     "--param": {**_PAIRS, "help": "text to bind to the marker :NAME"},
     "--interval": {"help": "such as '5 minutes'; without it, stop once caught up"},
@@ -127,7 +136,8 @@ _SOURCES = ("--landing", "--table")
 _SCOPE = (*_PERIOD, "--min-nav", "--cohorts", "--split-by", *_SOURCES)
 _POLICY = ("--business-line", "--created-from", "--tolerance", "--table")
 _REQUEST = ("--portfolios", "--external-ids", "--list-name", "--request")
-_DELIVERIES = ("--prefix", "--id-field", "--payload-field", *_SOURCES)
+_DELIVERIES = ("--prefix", "--id-field", "--payload-field", "--max-report-chars", *_SOURCES)
+_RELEASE = ("--day", "--cutoff", "--composite-period", "--cohort-period", "--topup-period")
 
 
 @_command("report", "report", "--format")
@@ -144,7 +154,7 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     adhoc.run_sql(warehouse, args.statement, dict(args.param), export)
 
 
-@_command("period-return", *_PERIOD, "--ids", "--format", "--table")
+@_command("period-return", *_PERIOD, "--ids", "--format", "--table", "--copies")
 def _period_return(warehouse: Warehouse, args: Namespace) -> None:
     """Save each portfolio's return from the close of one day to the close of another."""
     rows = period_return(warehouse["cumulative_returns"], args.start, args.end, args.ids)
@@ -158,7 +168,7 @@ def _portfolio_info(warehouse: Warehouse, args: Namespace) -> None:
     _EXPORTS[args.format](warehouse.spark, args.output, "portfolio_info").save(rows)
 
 
-@_command("lookup", *_REQUEST, *_PERIOD, "--table")
+@_command("lookup", *_REQUEST, *_PERIOD, "--table", "--copies")
 def _lookup(warehouse: Warehouse, args: Namespace) -> None:
     """Save the series, period returns and NAV matrices of portfolios of your choice."""
     spark = warehouse.spark
@@ -226,6 +236,21 @@ def _extract(warehouse: Warehouse, args: Namespace) -> None:
     extracts.export_portfolios(warehouse, args.output, args.business_line)
 
 
+@_command("release", *_RELEASE, "--min-nav", "--cohorts", "--landing", *_POLICY)
+def _release(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the four main reports together, from what was loaded by a day."""
+    plan = release.ReleasePlan(
+        args.day,
+        args.cutoff,
+        Period(*args.composite_period),
+        daily_cohorts.Scope(Period(*args.cohort_period), args.min_nav, args.cohorts),
+        Period(*args.topup_period),
+        _policy(args),
+        args.business_line,
+    )
+    print(release.publish(warehouse, args.output, plan).folder)
+
+
 @_command("load-ledger", "--deliveries")
 def _load_ledger(warehouse: Warehouse, args: Namespace) -> None:
     """Load ledger deliveries into one table, keeping whatever further columns they have."""
@@ -283,6 +308,12 @@ def _bucket_series(warehouse: Warehouse, args: Namespace) -> None:
     bucketing.bucket_series(warehouse, args.output, args.table_prefix, args.buckets)
 
 
+@_command("partition-series", "--partitions", "--table")
+def _partition_series(warehouse: Warehouse, args: Namespace) -> None:
+    """Make or extend copies of the daily series in which a lookup opens only its own files."""
+    lookup_copies.refresh(warehouse, args.output, args.partitions)
+
+
 @_command("train-risk-levels", "--table")
 def _train_risk_levels(warehouse: Warehouse, args: Namespace) -> None:
     """Learn risk levels from returns; save the model, its scores and its predictions."""
@@ -329,7 +360,7 @@ def _policy(args: Namespace) -> TopupPolicy:
 
 
 def _delivery_format(args: Namespace) -> DeliveryFormat:
-    return DeliveryFormat(args.prefix, args.id_field, args.payload_field)
+    return DeliveryFormat(args.prefix, args.id_field, args.payload_field, args.max_report_chars)
 
 
 def build_parser() -> ArgumentParser:
@@ -339,7 +370,7 @@ def build_parser() -> ArgumentParser:
     commands.add_parser("list", help="List the standard reports.")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler, landing=[], table=[], ledger=None)
+        command.set_defaults(handler=handler, landing=[], table=[], ledger=None, copies=None)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -356,4 +387,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     warehouse = Warehouse(spark, args.data, dict(args.landing), dict(args.table))
     if args.ledger:
         warehouse = LoadedLedger(spark, args.ledger).within(warehouse)
+    if args.copies:
+        warehouse = lookup_copies.reading(warehouse, args.copies)
     args.handler(warehouse, args)

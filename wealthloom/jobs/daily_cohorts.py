@@ -16,7 +16,7 @@ from wealthloom.operators.returns import NAV_THRESHOLD
 from wealthloom.operators.rosters import listings_in_scope
 from wealthloom.scratch import materialize
 from wealthloom.sources.exports import CsvExport, ParquetExport
-from wealthloom.sources.warehouse import Warehouse
+from wealthloom.sources.warehouse import Tables, Warehouse
 
 DETAIL = "detail"
 MATRICES = {"mean_returns": "mean_return", "row_counts": "row_count"}
@@ -43,7 +43,7 @@ class Scope:
         return in_period("dt", self.period) & in_cohorts(self.cohorts)
 
 
-def detail_rows(warehouse: Warehouse, scope: Scope) -> DataFrame:
+def detail_rows(warehouse: Tables, scope: Scope) -> DataFrame:
     """Return and NAV of every member that counts, per day and cohort."""
     in_scope = in_period("dt", scope.period)
     returns, navs = (warehouse[name].where(in_scope) for name in ("daily_returns", "navs"))

@@ -10,14 +10,14 @@ from wealthloom.functions.dates import MONDAY, in_period
 from wealthloom.operators.matrices import calendar
 from wealthloom.operators.topups import REPORT_SCHEMA, TopupPolicy, breaches, topup_history
 from wealthloom.sources.exports import CsvExport
-from wealthloom.sources.warehouse import Warehouse
+from wealthloom.sources.warehouse import Tables, Warehouse
 
 REPORTS = "topup_reports"
 BREACHES = "topup_breaches"
 
 
 def reports(
-    warehouse: Warehouse,
+    warehouse: Tables,
     period: Period,
     policy: TopupPolicy = TopupPolicy(),
     as_known_then: bool = False,

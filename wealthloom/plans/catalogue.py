@@ -15,6 +15,7 @@ from wealthloom.plans import (
     lookups,
     models,
     quality,
+    release,
     returns,
     risk,
     streams,
@@ -31,6 +32,7 @@ _FAMILIES = (
     daily_cohorts,
     topups,
     ledger,
+    release,
     adhoc,
     allocations,
     deliveries,

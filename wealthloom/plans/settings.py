@@ -10,6 +10,7 @@ YEAR = Period.year(REPORT_YEAR)
 COMPOSITE_CUTOFF = date(2022, 7, 1)
 COMPOSITE_PERIOD = Period(date(2022, 7, 1), date(2023, 12, 31))
 DAILY_ROSTER_PERIOD = Period(date(2022, 7, 1), date(2023, 10, 31))
+RELEASE_DATE = date(2024, 1, 1)
 
 TOPUP_REPORT_DATE = date(2023, 2, 13)
 TOPUP_FORECAST_PERIOD = Period(date(2023, 10, 1), date(2023, 12, 31))
