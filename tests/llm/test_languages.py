@@ -83,7 +83,22 @@ def test_documents_without_a_majority_language_are_rejected(documents_of, model)
     assert_rows(keep_identified(documents, fit_languages(documents)).select("doc_id"), [(0,), (1,)])
 
 
-def test_a_training_sample_is_bounded_and_has_whole_texts_of_every_label(documents_of):
+def test_hundreds_of_languages_are_learned_even_from_texts_beyond_their_share(documents_of):
+    def prose(language, words):
+        letters = [chr(0x4E00 + 3 * language + number) for number in range(3)]
+        return " ".join("".join(writer.choices(letters, k=3)) for _ in range(words))
+
+    writer, truth = Writer(19), [(number, f"l{number}") for number in range(300)]
+    rows = [(None, prose(n, 9 if n else 5_000), name) for n, name in truth for _ in range(3)]
+
+    model = fit_languages(documents_of(rows), sample_bytes=2**20, model_bytes=8 * 2**20)
+
+    assert model.chain.weights.nbytes <= 8 * 2**20
+    held_out = documents_of((number, prose(number, 20)) for number, _ in truth)
+    assert_rows(identify_languages(held_out, model)["doc_id", "lang_pred"], truth)
+
+
+def test_a_training_sample_is_bounded_and_cuts_only_texts_too_long_for_it(documents_of):
     rows = [(n, f"{n:036}", "rare" if n < 3 else "common") for n in range(2_000)]
     documents = documents_of([*rows, *[rows[5]] * 1_000, (1, "x" * 9_000, "rare")])
     labelled = documents.select(text_key(), documents["lang"].alias("label"))
@@ -91,5 +106,5 @@ def test_a_training_sample_is_bounded_and_has_whole_texts_of_every_label(documen
     sample = labelled_sample(documents, labelled, max_bytes=10_000)
 
     totals = sample.selectExpr("label", "length(text) AS size", "weight").groupBy("label", "size")
-    assert_rows(totals.agg({"*": "count"}), [("common", 36, 50), ("rare", 36, 3)])
-    assert_rows(totals.sum("weight"), [("common", 36, 1_997.0), ("rare", 36, 4.0)])
+    assert_rows(totals.agg({"*": "count"}), [("common", 36, 50), ("rare", 36, 3), ("rare", 1_186, 1)])
+    assert_rows(sample.groupBy("label").sum("weight"), [("common", 1_997.0), ("rare", 4.0)])

@@ -31,7 +31,7 @@ from wealthloom.llm.texts import NOT_WHITESPACE, Words, code_points, hashes, low
 
 UNDETERMINED = "und"
 
-_FEATURE_BITS = 17
+_FEATURE_BITS = range(8, 18)
 _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 _LEXICON_MIN_TEXTS = 3
@@ -39,6 +39,7 @@ _LEXICON_MIN_TEXTS = 3
 _PASSAGE_WORDS = 16
 _SEQUENCE_WORDS = 64
 _BATCHES = 32
+_BATCH_WORDS_TIMES_LANGUAGES = 2**21
 
 # The lattice holds a number per word and language, so slices shrink as languages are added.
 _SLICE_BYTES_TIMES_LANGUAGES = 12 * 2**20
@@ -47,16 +48,20 @@ _IDENTIFIED = (
 )
 
 
-def fit_languages(documents: DataFrame, sample_bytes: int = 4 * 2**20) -> "LanguageModel":
-    """Learn the languages in ``lang`` from at most ``sample_bytes`` of whole texts.
+def fit_languages(
+    documents: DataFrame, sample_bytes: int = 4 * 2**20, model_bytes: int = 32 * 2**20
+) -> "LanguageModel":
+    """Learn every language in ``lang``, from a ``labelled_sample`` of ``sample_bytes``.
 
-    Each language gets an equal share of the sample. Rows with a null ``text`` or ``lang`` teach
-    nothing; without any others, the model knows no language.
+    There may be any number of them: with many, features share fewer hash slots, down to 256, so
+    that the weights fit ``model_bytes``. Rows with a null ``text`` or ``lang`` teach nothing;
+    without any others, the model knows no language.
     """
     labelled = documents.select(text_key(), F.col("lang").alias("label"))
     sample = labelled_sample(documents, labelled, sample_bytes).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
-    return LanguageModel.fit(sample["text"].combine_chunks(), sample["label"].combine_chunks())
+    texts, labels = (sample[name].combine_chunks() for name in ("text", "label"))
+    return LanguageModel.fit(texts, labels, model_bytes)
 
 
 def identify_languages(documents: DataFrame, model: "LanguageModel") -> DataFrame:
@@ -117,30 +122,32 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, their lexicon and the field: half a megabyte per language."""
+    """The learned languages, their lexicon and the field: up to half a megabyte per language."""
 
     languages: tuple[str, ...]
     lexicon: Lexicon
     chain: Chain
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: pa.Array) -> "LanguageModel":
+    def fit(cls, texts: pa.Array, labels: pa.Array, model_bytes: int) -> "LanguageModel":
         """Learn from a sample of texts in one language each."""
         encoded = labels.dictionary_encode()
         languages, language = tuple(encoded.dictionary.to_pylist()), encoded.indices.to_numpy()
         vocabulary, word, (text, _, _) = _spelled_words(texts)
         lexicon = Lexicon.of(vocabulary, word, text, language)
+        fitting = (bits for bits in _FEATURE_BITS if 4 * len(languages) << bits <= model_bytes)
+        slots = 2 ** max(fitting, default=min(_FEATURE_BITS))
 
         random = np.random.default_rng(0)
         passage = np.cumsum(run_heads(text) | (random.random(len(word)) < 1 / _PASSAGE_WORDS))
         spliced = np.argsort(random.permutation(len(word) + 1)[passage], kind="stable")
-        batches = []
-        for part in filter(len, np.array_split(spliced, _BATCHES)):
+        batches, count = [], len(word) * len(languages) // _BATCH_WORDS_TIMES_LANGUAGES
+        for part in filter(len, np.array_split(spliced, max(count, _BATCHES))):
             used, row = np.unique(word[part], return_inverse=True)
             lengths = np.bincount(np.arange(len(part)) // _SEQUENCE_WORDS)
-            features = _features(vocabulary.take(used), lexicon)
+            features = _features(vocabulary.take(used), lexicon, slots)
             batches.append(Batch(features, row, language[text[part]], lengths))
-        return cls(languages, lexicon, Chain.fit(batches, len(languages), 2**_FEATURE_BITS))
+        return cls(languages, lexicon, Chain.fit(batches, len(languages), slots))
 
     def identify(self, texts: pa.Array) -> pa.Array:
         """Each text's language, score and segments."""
@@ -168,7 +175,7 @@ class LanguageModel:
     def _marginals(self, vocabulary: pa.Array, word: np.ndarray, counts: np.ndarray) -> np.ndarray:
         if not len(word):
             return np.empty((0, 1))
-        scores = self.chain.scores(_features(vocabulary, self.lexicon))
+        scores = self.chain.scores(_features(vocabulary, self.lexicon, self.chain.weights.shape[1]))
         return Lattice(scores, word, counts, self.chain.transitions).marginals()
 
 
@@ -187,7 +194,7 @@ def _spelled_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[np.ndarr
     return encoded.dictionary, word, [column[is_word] for column in tokens.places()]
 
 
-def _features(words: pa.Array, lexicon: Lexicon) -> Incidence:
+def _features(words: pa.Array, lexicon: Lexicon, slots: int) -> Incidence:
     """Hashed features per word. Each word stands between blanks, which mark its affixes."""
     sizes = pc.utf8_length(words).to_numpy() + 2
     padded = pc.binary_join_element_wise(" ", words, " ", "")
@@ -209,5 +216,5 @@ def _features(words: pa.Array, lexicon: Lexicon) -> Incidence:
         found.append((owner[at], ngrams[at]))
 
     row = np.concatenate([rows for rows, _ in found], dtype=np.int32)
-    column = np.concatenate([values for _, values in found]) >> np.uint64(64 - _FEATURE_BITS)
-    return Incidence(row, column.astype(np.int32), (len(words), 2**_FEATURE_BITS))
+    column = np.concatenate([values for _, values in found]) >> np.uint64(65 - slots.bit_length())
+    return Incidence(row, column.astype(np.int32), (len(words), slots))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from wealthloom.scratch import materialize
 
-MAX_CLASSES = 256
+MIN_SHARE_BYTES = 1024
 
 # Each text counts for this much more, so that a bound on bytes also bounds the rows.
 _ROW_BYTES = 64
 _SPARE_ROWS = 32
+_PASSAGES_PER_SHARE = 4
 
 
 def text_key() -> Column:
@@ -20,33 +21,39 @@ def text_key() -> Column:
 
 
 def labelled_sample(documents: DataFrame, labelled: DataFrame, max_bytes: int) -> DataFrame:
-    """Whole texts of at most ``max_bytes`` in all, in equal shares for each label.
+    """Texts of at most ``max_bytes`` in all, in equal shares for each label.
+
+    Every label is in the sample: no share is below ``MIN_SHARE_BYTES``, however many labels there
+    are, and a text beyond a quarter of a share gives a seeded passage of that size.
 
     ``labelled`` has the ``text_key`` and string ``label`` of the documents to draw from. Returns
     ``text``, ``label``, the random ``draw`` and a ``weight``: how many distinct texts the row
-    stands for. Copies count once; null texts, null labels and texts beyond a whole share are
-    never drawn. Only the chosen texts are shuffled.
+    stands for. Copies count once, and null texts and labels not at all. Only the chosen texts
+    are shuffled.
     """
     keys = materialize(labelled.select("text_key.*", "label").dropna().distinct())
-    totals = keys.groupBy("label").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
-    totals = totals.limit(MAX_CLASSES + 1).toArrow()
-    if len(totals) > MAX_CLASSES:
-        raise ValueError(f"there are more than {MAX_CLASSES} different labels")
-    spark, share = documents.sparkSession, max_bytes // max(len(totals), 1)
+    share = max(max_bytes // max(keys.select("label").distinct().count(), 1), MIN_SHARE_BYTES)
+    keys = keys.withColumn("taken", F.least("size", F.lit(share // _PASSAGES_PER_SHARE)))
+    totals = keys.groupBy("label").agg(F.count("*").alias("rows"), F.sum("taken").alias("bytes"))
 
     # Each label is thinned to about twice its share, and only those keys are fetched and cut.
     rate = 2 * share / F.col("bytes") + _SPARE_ROWS / F.col("rows")
-    is_offered = (F.col("draw") / 2.0**64 + 0.5 <= rate) & (F.col("size") <= share)
-    offered = keys.join(F.broadcast(spark.createDataFrame(totals)), "label").where(is_offered)
-    chosen = spark.createDataFrame(_first_of_each_label(offered.toArrow(), share))
+    offered = keys.join(materialize(totals), "label").where(F.col("draw") / 2.0**64 + 0.5 <= rate)
+    chosen = documents.sparkSession.createDataFrame(_first_of_each_label(offered.toArrow(), share))
 
     texts = documents.select("text", text_key()).select("text", "text_key.*")
     sample = texts.join(F.broadcast(chosen), ["draw", "size"])
-    return sample.select("text", "label", "draw", "weight").distinct()
+    return sample.select(_passage().alias("text"), "label", "draw", "weight").distinct()
 
 
 def _first_of_each_label(offered: pa.Table, share: int) -> pa.Table:
     keys = offered.to_pandas().sort_values(["draw", "size"])
-    keys = keys[keys.groupby("label")["size"].cumsum() <= share]
+    keys = keys[keys.groupby("label")["taken"].cumsum() <= share]
     weight = keys["rows"] / keys.groupby("label")["rows"].transform("count")
     return offered.take(keys.index.to_numpy()).append_column("weight", pa.array(weight, "double"))
+
+
+def _passage() -> Column:
+    start = F.pmod("draw", F.col("size") - F.col("taken") + 1) + 1
+    cut = F.substr(F.col("text").cast("binary"), start, F.col("taken") - _ROW_BYTES)
+    return F.make_valid_utf8(cut.cast("string"))

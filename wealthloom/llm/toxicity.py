@@ -39,7 +39,7 @@ def fit_toxicity(
 ) -> "ToxicityModel":
     """Learn the 0/1 columns ``categories`` of ``labels``, chained in that order.
 
-    Training takes at most ``sample_bytes`` of whole texts, in equal shares for each combination
+    Training takes at most ``sample_bytes`` of text, in equal shares for each combination
     of labels and weighted back to their true frequencies. A link uses the features whose G
     statistic reaches ``min_evidence``. A null label is unknown for that category alone, and if
     rows of one ``doc_id`` disagree, 1 wins. A category without any example is never predicted.
