@@ -4,21 +4,52 @@ A pattern describes only a shape, and a pseudonym has the shape of its original.
 separate test that pseudonyms pass again. That is what makes the replacement reversible.
 """
 
-import string
 from abc import ABC, abstractmethod
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wealthloom.llm.feistel import let
 
+# The most characters that any pattern matches.
+LONGEST_VALUE = 601
+
+# The countries that use IBANs, by the length that ISO 13616 registers for them.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# The first and last of each run of digits or letters within which an address's symbols move.
+_ALPHABETS = "09 AZ az ÀÖ ØÞ àö øþ Āſ ƀɏ ΑΡ ΣΩ αρ σω ЀЏ АЯ ая ѐџ Ḁỿ".split()
+
 
 class Format(ABC):
-    """A one-to-one mapping between the valid values of one shape and strings of digits."""
+    """A one-to-one mapping between the valid values of one kind and strings of digits.
+
+    Its ``patterns`` come in order of precedence, and each matches at most one way from any place.
+    """
 
     name: str
-    pattern: str
+    patterns: Sequence[str]
 
     def is_valid(self, value: Column) -> Column:
         """Whether a text of the right shape really is such a value."""
@@ -42,24 +73,42 @@ class Format(ABC):
 
 
 class Card(Format):
-    """A payment card number that passes the Luhn check. Its first digit, the network, stays."""
+    """A payment card number that passes the Luhn check. Its first two digits, the network, stay.
+
+    So does the Luhn sum of each group of four. Beside another such group, a pseudonym can thus be
+    read in exactly the ways in which its original could.
+    """
 
     name = "card"
-    pattern = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+    # No network starts with 00 to 21, so such a group before four others is a year or an amount.
+    patterns = [
+        r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:-\d{4}){3}",
+        r"(?!(?:[01]\d|2[01])\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}",
+    ]
 
     def is_valid(self, value: Column) -> Column:
         return self._luhn_sum(_numerals(value)) % 10 == 0
 
     def digits(self, value: Column) -> Column:
-        return _decimals(F.regexp_extract(_numerals(value), r"\d(\d+)\d", 1))
+        backwards = F.reverse(F.substr(_numerals(value), F.lit(3)))
+        return F.filter(_decimals(backwards), lambda _, place: place % 4 != 0)
 
     def tweak(self, value: Column) -> Column:
-        return F.substring(value, 1, 1)
+        return F.substring(value, 1, 2)
 
     def render(self, value: Column, digits: Column) -> Column:
-        body = F.concat(self.tweak(value), _joined(digits))
-        check = F.pmod(-self._luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
-        return _in_layout(value, F.concat(body, check.cast("string")))
+        def balanced(old: Column, new: Column) -> Column:
+            old, new = F.reverse(old), F.reverse(new)
+            check = F.pmod(self._luhn_sum(old) - self._luhn_sum(F.concat(new, F.lit("0"))), F.lit(10))
+            return F.concat(new, check.cast("string"))
+
+        # Groups are counted from the right, so both sides are cut up backwards.
+        old = F.regexp_extract_all(F.reverse(_numerals(value)), F.lit(".{1,4}"), 0)
+        free = F.concat(_joined(digits), F.reverse(self.tweak(value)))
+        new = F.regexp_extract_all(free, F.lit(".{1,3}"), 0)
+        changed = F.slice(F.zip_with(old, new, balanced), 1, F.floor((_numeral_count(value) + 1) / 4))
+        numerals = F.right(F.array_join(F.reverse(changed), ""), _numeral_count(value) - 2)
+        return _in_layout(value, F.concat(self.tweak(value), numerals))
 
     @staticmethod
     def _luhn_sum(numerals: Column) -> Column:
@@ -72,14 +121,20 @@ class Card(Format):
 
 
 class Iban(Format):
-    """A bank account number that passes the mod-97 check. Its country and letters stay."""
+    """An account number of its country's length that passes the mod-97 check. Its letters stay."""
 
     name = "iban"
-    pattern = r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: ?\d{1,3})?"
+    patterns = [
+        r"(?=[A-Z]{2}\d\d)(?:"
+        + "|".join(
+            rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+            for length, countries in _IBAN_COUNTRIES.items()
+        )
+        + ")"
+    ]
 
     def is_valid(self, value: Column) -> Column:
-        long_enough = F.length(F.replace(value, F.lit(" "))) >= 15
-        return long_enough & (F.substring(value, 3, 2) == self._check_digits(value))
+        return (_numeral_count(value) > 3) & (F.substring(value, 3, 2) == self._check_digits(value))
 
     def digits(self, value: Column) -> Column:
         return _decimals(F.substr(_numerals(value), F.lit(3)))
@@ -105,7 +160,7 @@ class SocialSecurityNumber(Format):
     """A number that could be issued: area 001 to 899 but not 666, and no other part all zeros."""
 
     name = "ssn"
-    pattern = r"\d{3}-\d\d-\d{4}"
+    patterns = [r"\d{3}-\d\d-\d{4}"]
 
     def is_valid(self, value: Column) -> Column:
         return ~value.rlike(r"^(000|666|9)|-00-|-0000$")
@@ -123,14 +178,13 @@ class SocialSecurityNumber(Format):
 
 
 class Phone(Format):
-    """Ten digits in the North American layout, or 8 to 15 after a plus. The country code stays."""
+    """A plus and 8 to 15 digits, of which the country code stays.
+
+    Nothing marks its end, so it takes in all groups that follow and are not of another value.
+    """
 
     name = "phone"
-    pattern = (
-        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-        r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+[2-9](?:[ -]?\d){7,14}"
-    )
+    patterns = [rf"\+[2-9](?:[ -]?\d){{{digits - 1}}}" for digits in range(15, 7, -1)]
 
     def digits(self, value: Column) -> Column:
         return _decimals(F.substr(_numerals(value), F.length(self._country(value)) + 1))
@@ -144,11 +198,19 @@ class Phone(Format):
         return F.regexp_extract(F.regexp_replace(value, "[ -]", ""), r"^\+(1|\d{3})", 1)
 
 
+class NorthAmericanPhone(Phone):
+    """Ten digits in groups of three, three and four, perhaps after a +1."""
+
+    patterns = [
+        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+    ]
+
+
 class Ipv4(Format):
     """Four numbers up to 255 without leading zeros. Each keeps its number of digits."""
 
     name = "ipv4"
-    pattern = r"\d{1,3}(?:\.\d{1,3}){3}"
+    patterns = [r"\d{1,3}(?:\.\d{1,3}){3}"]
 
     def is_valid(self, value: Column) -> Column:
         in_range = F.array_max(self._parts(value).cast("array<int>")) <= 255
@@ -174,72 +236,112 @@ class Ipv4(Format):
 
 
 class Date(Format):
-    """A real day from 1900 to 2099, as ``yyyy-MM-dd``, ``dd.MM.yyyy`` or ``MM/dd/yyyy``."""
+    """A real day from 1900 to 2099, as ``yyyy-M-d``, ``d.M.yyyy`` or ``M/d/yyyy``.
+
+    A month or day below 10 stays below 10, so that one pseudonym fits with and without zeros.
+    A leap day moves only to another year.
+    """
 
     name = "date"
-    pattern = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
+    patterns = [r"\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}"]
 
-    _FIRST_DAY = date(1900, 1, 1)
-    # The two centuries have exactly 17 times 4297 days.
-    _HIGH, _LOW = 17, 4297
+    _FIRST_YEAR, _FIRST_LEAP_YEAR, _LEAP_DAY = 1900, 1904, 229
 
     def is_valid(self, value: Column) -> Column:
-        return self._day_number(value).between(0, self._HIGH * self._LOW - 1)
+        return F.year(self._day(value)).between(self._FIRST_YEAR, self._FIRST_YEAR + 199)
 
     def digits(self, value: Column) -> Column:
-        day = self._day_number(value)
-        return F.array((day / self._LOW).cast("int"), day % self._LOW)
+        year = F.year(self._day(value))
+        leap_year, any_year = F.floor((year - self._FIRST_LEAP_YEAR) / 4), year - self._FIRST_YEAR
+        place = F.array_position(self._days_like(value), self._month_and_day(value)) - 1
+        leap, common = F.array(leap_year / 7, leap_year % 7), F.array(any_year, place)
+        return F.when(self._is_leap_day(value), leap).otherwise(common).cast("array<int>")
 
     def radices(self, value: Column) -> Column:
-        return F.lit([self._HIGH, self._LOW])
+        common = F.array(F.lit(200), F.size(self._days_like(value)))
+        return F.when(self._is_leap_day(value), F.lit([7, 7])).otherwise(common)
 
     def render(self, value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY), digits[0] * self._LOW + digits[1])
-        layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1")
-        return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", layout.otherwise("$0"))
+        leap = (self._FIRST_LEAP_YEAR + 4 * (7 * digits[0] + digits[1])) * 10_000 + self._LEAP_DAY
+        common = (self._FIRST_YEAR + digits[0]) * 10_000 + self._days_like(value)[digits[1]]
+        compact = F.when(self._is_leap_day(value), leap).otherwise(common).cast("string")
+        order = F.when(value.contains("."), "$3 $2 $1").when(value.contains("/"), "$2 $3 $1")
+        new = F.split(F.regexp_replace(compact, "(....)(..)(..)", order.otherwise("$1 $2 $3")), " ")
+        parts = F.zip_with(new, F.split(value, r"\D"), lambda part, old: F.right(part, F.length(old)))
+        return _in_layout(value, _joined(parts))
+
+    def _days_like(self, value: Column) -> Column:
+        """A common year's days, as 100 * month + day, that have as many digits in each."""
+        alike = [[], [], [], []]
+        for day in (date(2001, 1, 1) + timedelta(number) for number in range(365)):
+            alike[2 * (day.month > 9) + (day.day > 9)].append(100 * day.month + day.day)
+        own = self._month_and_day(value)
+        which = 2 * (own > 999).cast("int") + (own % 100 > 9).cast("int")
+        return F.from_json(F.lit(str(alike)), "array<array<int>>")[which]
+
+    def _is_leap_day(self, value: Column) -> Column:
+        return self._month_and_day(value) == self._LEAP_DAY
+
+    def _month_and_day(self, value: Column) -> Column:
+        return let(self._day(value), lambda day: 100 * F.month(day) + F.dayofmonth(day))
 
-    def _day_number(self, value: Column) -> Column:
+    @staticmethod
+    def _day(value: Column) -> Column:
         iso = F.regexp_replace(value, r"(\d+)\.(\d+)\.(\d+)", "$3-$2-$1")
-        iso = F.regexp_replace(iso, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-        return F.datediff(iso.try_cast("date"), F.lit(self._FIRST_DAY))
+        return F.regexp_replace(iso, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2").try_cast("date")
 
 
 class Email(Format):
-    """An address whose local letters and digits are permuted, whatever their case."""
+    """An address whose local digits and Latin, Greek or Cyrillic letters are permuted."""
 
     name = "email"
-    pattern = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 
-    _SYMBOL = "[A-Za-z0-9]"
+    _LETTER = r"A-Za-z\dÀ-ÖØ-öø-ɏΆΈ-ώЀ-ӿḀ-ỿ̀-ͯ"
+    _SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in _ALPHABETS) + "]"
+    patterns = [
+        rf"[{_LETTER}][{_LETTER}._%+-]{{0,63}}+@(?:[{_LETTER}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
+    ]
 
     def digits(self, value: Column) -> Column:
-        return F.transform(self._symbols(value), lambda each: F.ascii(each) - self._origin(each))
+        return F.transform(self._symbols(value), lambda code: code - self._alphabet(code)[0])
 
     def radices(self, value: Column) -> Column:
-        def radix(symbol: Column) -> Column:
-            return F.when(symbol <= "9", 10).otherwise(len(string.ascii_lowercase))
-
-        return F.transform(self._symbols(value), radix)
+        return F.transform(self._symbols(value), lambda code: self._alphabet(code)[1])
 
     def tweak(self, value: Column) -> Column:
         return F.lower(F.substring_index(value, "@", -1))
 
     def render(self, value: Column, digits: Column) -> Column:
-        symbols = F.zip_with(
-            self._symbols(value), digits, lambda old, new: F.char(self._origin(old) + new)
-        )
-        local = _in_layout(F.substring_index(value, "@", 1), _joined(symbols), self._SYMBOL)
+        def moved(old: Column, new: Column) -> Column:
+            return F.lpad(F.hex(self._alphabet(old)[0] + new), 4, "0")
+
+        symbols = F.decode(F.unhex(_joined(F.zip_with(self._symbols(value), digits, moved))), "UTF-16BE")
+        local = _in_layout(F.substring_index(value, "@", 1), symbols, self._SYMBOL)
         return F.concat_ws("@", local, F.substring_index(value, "@", -1))
 
     def _symbols(self, value: Column) -> Column:
-        return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(self._SYMBOL), 0)
+        found = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(self._SYMBOL), 0)
+        return F.transform(found, lambda symbol: F.ascii(symbol))
 
     @staticmethod
-    def _origin(symbol: Column) -> Column:
-        return F.when(symbol <= "9", ord("0")).when(symbol <= "Z", ord("A")).otherwise(ord("a"))
-
-
-FORMATS = (Email(), Iban(), Card(), SocialSecurityNumber(), Phone(), Ipv4(), Date())
+    def _alphabet(code: Column) -> Column:
+        """The first code point and the size of the alphabet that a symbol is in."""
+        alphabets = [[ord(first), ord(last) - ord(first) + 1] for first, last in _ALPHABETS]
+        listed = F.from_json(F.lit(str(alphabets)), "array<array<int>>")
+        return F.element_at(F.filter(listed, lambda alphabet: alphabet[0] <= code), -1)
+
+
+# From the shapes that arise least by chance to those that arise most.
+FORMATS = (
+    Email(),
+    Iban(),
+    SocialSecurityNumber(),
+    NorthAmericanPhone(),
+    Ipv4(),
+    Date(),
+    Card(),
+    Phone(),
+)
 
 
 def interleave(gaps: Column, fillings: Column) -> Column:
@@ -255,6 +357,10 @@ def _numerals(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
+def _numeral_count(value: Column) -> Column:
+    return F.length(_numerals(value))
+
+
 def _decimals(numerals: Column) -> Column:
     return F.split(numerals, "").cast("array<int>")
 

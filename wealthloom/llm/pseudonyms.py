@@ -4,52 +4,131 @@ A value is validated, turned into digits, permuted by a Feistel network and writ
 own layout with fresh check digits. Equal values get equal pseudonyms in every document, even
 when they are spaced differently; different values never collide; and the key restores them.
 Being a permutation, it maps a value to itself as rarely as to any other.
+
+Numbers that stand side by side can be read in several ways. In each such *stretch* of text, every
+reading of every format is validated, and only then are overlaps settled by precedence. Rarely, a
+pseudonym forms a new valid value with a neighbour, which would be restored in its place. The
+stretch is then permuted again until it reads as before (cycle walking; Black and Rogaway, 2002),
+and only there does a value get another pseudonym than elsewhere.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.llm.feistel import let, permute
-from wealthloom.llm.personal_formats import FORMATS, Format, interleave
+from wealthloom.llm.personal_formats import FORMATS, LONGEST_VALUE, Format, interleave
 
 # A value is not part of a longer word or decimal number, though a time may follow a date.
 _BEFORE = r"(?<![0-9A-Za-z])(?<!\d\.)"
 _AFTER = r"(?:(?=T\d\d:)|(?![0-9A-Za-z]|\.\d))"
 
+# Whatever a value can contain, so that all the values which overlap lie in one stretch.
+_STRETCH = r"(?:[\p{L}\p{M}\d._%+@()/:-]|(?<=[\dA-Z)]) (?=[\dA-Z(]))++"
+
+_SPANS = "array<struct<precedence: int, start: int, end: int, kind: string>>"
+_LONGEST_WALK = 64
+
 
 def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Rewrite ``text``, and add ``pseudonyms``: the ``kind`` and new ``value`` of each, in order.
 
-    Everything else keeps its bytes and its place, including numbers that fail validation. Each
-    row is handled alone and in full. A null text stays null and has no pseudonyms, an empty
+    Of overlapping valid values, the earlier of the ``formats`` wins, and then the leftmost.
+    Everything else keeps its characters and its place, including numbers that fail validation.
+    Each row is handled alone and in full. A null text stays null and has no pseudonyms, an empty
     table stays empty, and a column named ``pseudonyms`` is replaced. A digest of ``key`` is part
     of the query plan, so plans and event logs need the same protection as the key.
     """
-    return _rewrite(documents, key, formats, inverse=False)
+    return _Cipher(key, formats, inverse=False).apply(documents)
 
 
 def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo ``pseudonymise``, given the same key and formats."""
-    return _rewrite(documents, key, formats, inverse=True).drop("pseudonyms")
+    return _Cipher(key, formats, inverse=True).apply(documents).drop("pseudonyms")
+
+
+@dataclass(frozen=True)
+class _Cipher:
+    key: str
+    formats: Sequence[Format]
+    inverse: bool
+
+    def apply(self, documents: DataFrame) -> DataFrame:
+        """Rewrite every stretch of every text."""
+        if not self.key:
+            raise ValueError("the key must not be empty")
+        any_shape = "|".join(pattern for each in self.formats for pattern in each.patterns)
+        stretch = f"{_BEFORE}(?=(?:{any_shape}){_AFTER}){_STRETCH}"
+        # Every format has a digit or an at sign, which most texts lack altogether.
+        matches = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(stretch), 0))
+        found = F.transform(F.coalesce(matches, F.array()), self._walked)
+
+        text = F.col("document.text")
+        rewritten = interleave(F.split(text, stretch), F.col("found.text"))
+        result = (
+            F.col("document")
+            .withField("text", F.when(F.size("found") > 0, rewritten).otherwise(text))
+            .withField("pseudonyms", F.flatten(F.transform("found", _listed)))
+        )
+        # A generator keeps the optimiser from copying the search into each column that uses it.
+        searched = documents.select(
+            F.struct("*").alias("document"), F.explode(F.array(found)).alias("found")
+        )
+        return searched.select(result.alias("document")).select("document.*")
+
+    def _walked(self, stretch: Column) -> Column:
+        """The first image of a stretch, as ``text``, whose values have the same ``spans``."""
+
+        def state(text: Column, spans: Column, is_done: bool) -> Column:
+            return F.struct(text.alias("text"), spans.alias("spans"), F.lit(is_done).alias("is_done"))
+
+        def step(walk: Column, _: Column) -> Column:
+            def unless_back(chosen: Column) -> Column:
+                spans = F.coalesce(walk["spans"], chosen)
+                onward = state(self._replaced(walk["text"], spans), spans, False)
+                is_back = (chosen == walk["spans"]) | (F.size(spans) == 0)
+                return F.when(is_back, state(walk["text"], spans, True)).otherwise(onward)
+
+            onward = let(_without_overlaps(self._valid_spans(walk["text"])), unless_back)
+            return F.when(walk["is_done"], walk).otherwise(onward)
+
+        start = state(stretch, F.lit(None).cast(_SPANS), False)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), start, step)
+
+    def _valid_spans(self, text: Column) -> Column:
+        """Every way to read a part of the text as a valid value, overlapping or not."""
+        shapes = [(each.name, pattern) for each in self.formats for pattern in each.patterns]
+        kinds = F.lit([kind for kind, _ in shapes])
 
+        def values_at(ahead: Column) -> Column:
+            anchored = (f"^..{_BEFORE}({pattern}){_AFTER}" for _, pattern in shapes)
+            return F.array(*(F.regexp_extract(ahead, pattern, 1) for pattern in anchored))
 
-def _rewrite(documents: DataFrame, key: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
-    if not key:
-        raise ValueError("the key must not be empty")
+        def spans_at(start: Column) -> Column:
+            def if_valid(value: Column, shape: Column) -> Column:
+                is_valid = self._by_kind(kinds[shape], lambda each: each.is_valid(value))
+                span = F.struct(shape, start, start + F.length(value), kinds[shape])
+                return F.when(value != "", F.when(is_valid, span))
 
-    def by_kind(kind: Column, result: Callable[[Format], Column]) -> Column:
-        return F.coalesce(*(F.when(kind == each.name, result(each)) for each in formats))
+            ahead = F.substr(F.concat(F.lit("  "), text), start, F.lit(LONGEST_VALUE + 8))
+            return F.array_compact(F.transform(let(ahead, values_at), if_valid)).cast(_SPANS)
 
-    def kind_of(value: Column) -> Column:
-        def name_if_valid(each: Format) -> Column:
-            is_shaped = value.rlike(f"^(?:{each.pattern})$")
-            return F.when(is_shaped, F.when(each.is_valid(value), each.name))
+        def start_after(character: Column, place: Column) -> Column:
+            return F.when(~character.rlike("[0-9A-Za-z]"), place + 1)
 
-        return F.coalesce(*map(name_if_valid, formats))
+        starts = F.array_compact(F.transform(F.split(F.concat(F.lit(" "), text), ""), start_after))
+        return F.flatten(F.transform(starts, spans_at))
 
-    def replacement(value: Column, kind: Column) -> Column:
+    def _replaced(self, text: Column, spans: Column) -> Column:
+        def replace(so_far: Column, span: Column) -> Column:
+            pseudonym = let(_value(so_far, span), lambda value: self._pseudonym(value, span["kind"]))
+            return F.overlay(so_far, pseudonym, span["start"])
+
+        return F.aggregate(spans, text, replace)
+
+    def _pseudonym(self, value: Column, kind: Column) -> Column:
         def parse(each: Format) -> Column:
             return F.struct(
                 each.digits(value).alias("digits"),
@@ -58,32 +137,33 @@ def _rewrite(documents: DataFrame, key: str, formats: Sequence[Format], inverse:
             )
 
         def permuted(parsed: Column) -> Column:
-            return permute(parsed["digits"], parsed["radices"], parsed["tweak"], key, inverse)
+            digits, radices, tweak = (parsed[name] for name in ("digits", "radices", "tweak"))
+            return permute(digits, radices, tweak, self.key, self.inverse)
 
-        rendered = let(
-            let(by_kind(kind, parse), permuted),
-            lambda digits: by_kind(kind, lambda each: each.render(value, digits)),
+        return let(
+            let(self._by_kind(kind, parse), permuted),
+            lambda digits: self._by_kind(kind, lambda each: each.render(value, digits)),
         )
-        new_value = F.when(kind.isNull(), value).otherwise(rendered)
-        return F.struct(kind.alias("kind"), new_value.alias("value"))
-
-    # Every format has a digit or an at sign, which most texts lack altogether.
-    pattern = _BEFORE + "(?:" + "|".join(each.pattern for each in formats) + ")" + _AFTER
-    matches = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(pattern), 0))
-    found = F.transform(
-        F.coalesce(matches, F.array()),
-        lambda value: let(kind_of(value), lambda kind: replacement(value, kind)),
-    )
-
-    text = F.col("document.text")
-    rewritten = interleave(F.split(text, pattern), F.col("found.value"))
-    result = (
-        F.col("document")
-        .withField("text", F.when(F.size("found") > 0, rewritten).otherwise(text))
-        .withField("pseudonyms", F.filter("found", lambda each: each["kind"].isNotNull()))
-    )
-    # A generator keeps the optimiser from copying the search into each column that uses it.
-    searched = documents.select(
-        F.struct("*").alias("document"), F.explode(F.array(found)).alias("found")
-    )
-    return searched.select(result.alias("document")).select("document.*")
+
+    def _by_kind(self, kind: Column, result: Callable[[Format], Column]) -> Column:
+        by_name = {each.name: each for each in self.formats}
+        return F.coalesce(*(F.when(kind == name, result(each)) for name, each in by_name.items()))
+
+
+def _without_overlaps(spans: Column) -> Column:
+    def add_if_free(chosen: Column, span: Column) -> Column:
+        is_free = F.forall(chosen, lambda other: (other.end <= span.start) | (span.end <= other.start))
+        return F.when(is_free, F.concat(chosen, F.array(span))).otherwise(chosen)
+
+    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add_if_free)
+
+
+def _listed(walked: Column) -> Column:
+    def entry(span: Column) -> Column:
+        return F.struct(span["kind"].alias("kind"), _value(walked["text"], span).alias("value"))
+
+    return F.transform(F.array_sort(walked["spans"], lambda a, b: a.start - b.start), entry)
+
+
+def _value(text: Column, span: Column) -> Column:
+    return F.substr(text, span["start"], span["end"] - span["start"])
