@@ -73,3 +73,21 @@ def test_saved_shards_hold_their_rows_in_slot_order(spark, configure, tmp_path):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
         assert slots == list(range(300))
+
+
+def test_equal_keys_take_their_slots_in_the_order_of_further_columns(spark):
+    rows = spark.range(90).orderBy(F.hash("id"))
+
+    sharded = sharding.assign_shards(rows, 3, F.col("id") % 3, F.lit(1), then_by=["id"])
+
+    assert_rows(sharded, [(number, number % 3, number // 3) for number in range(90)])
+
+
+def test_a_documents_epochs_are_shuffled_apart_and_alike_in_every_run(documents_of):
+    documents = documents_of([(number, f"text {number}") for number in range(200)] * 3)
+
+    sharded = sharding.shuffle_into_shards(documents, 4)
+
+    order = [doc_id for part in shards_of(sharded, "doc_id").values() for doc_id in part]
+    assert len(order) == 600 and len(list(groupby(order))) > 590
+    assert_rows(sharding.shuffle_into_shards(documents.repartition(5), 4), rows_of(sharded))

@@ -31,14 +31,9 @@ class Splitter(NamedTuple):
     rows_below: int
 
 
-def stored_size() -> Column:
+def stored_size(text: str = "text") -> Column:
     """A document's UTF-8 bytes, none for a null text, plus a fixed overhead per row."""
-    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
-
-
-def shuffled_order(seed: int = 0) -> Column:
-    """A key that puts documents in a seeded random order."""
-    return F.xxhash64(F.lit(seed), "doc_id", "text")
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
 
 
 def equal_texts_together(seed: int = 0) -> Column:
@@ -48,15 +43,20 @@ def equal_texts_together(seed: int = 0) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: Column, size: Column, tolerance: float = 0.001
+    rows: DataFrame,
+    shards: int,
+    key: Column,
+    size: Column,
+    tolerance: float = 0.001,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``shard``, in the order of the integer ``key``, and a gapless ``slot`` from 0 within it.
 
     Each boundary lies within ``tolerance`` of a shard's ``size`` from its ideal place, or as near
     as whole rows allow, so a row larger than a shard can leave another shard empty. Rows with
-    equal keys share a shard and take consecutive slots in no promised order. A null key sorts
-    first and a null size is 0. Columns named ``shard`` or ``slot`` are replaced, and an empty
-    table stays empty.
+    equal keys share a shard and take consecutive slots in the order of the columns ``then_by``.
+    A null key sorts first and a null size is 0. Columns named ``shard`` or ``slot`` are replaced,
+    and an empty table stays empty.
 
     Shards are sorted in as many pieces as there are shuffle partitions, so that few large
     shards still use the whole cluster.
@@ -74,7 +74,8 @@ def assign_shards(
 
     below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [count - below[piece - piece % per_shard] for piece, count in enumerate(below)]
-    place = F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
+    in_order = Window.partitionBy("piece").orderBy("key", *(f"row.{name}" for name in then_by))
+    place = F.row_number().over(in_order) - 1
     placed = (
         F.col("row")
         .withField("shard", F.floor(F.col("piece") / per_shard).cast("int"))
@@ -88,6 +89,32 @@ def assign_shards(
     )
 
 
+def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """``assign_shards`` in a seeded random order, in which every row has a draw of its own.
+
+    Repeated rows, such as a document's epochs, are numbered first and so end up far apart. All
+    values are kept: a column named ``shard`` or ``slot`` gets the prefix ``input_``, as often as
+    it takes to make its name unique.
+    """
+    packed = documents.select(F.struct("*").alias("document"))
+    counted = materialize(packed.groupBy("document").count())
+    copies = counted.select("document", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+    draw = F.xxhash64(F.lit(seed), "document.doc_id", "document.text", "copy")
+    size, ties = stored_size("document.text"), ["document.doc_id", "document.text", "copy"]
+    sharded = assign_shards(copies, shards, draw, size, then_by=ties)
+
+    taken = {"shard", "slot", *map(str.lower, documents.columns)}
+
+    def kept(name: str) -> Column:
+        column = F.col("document")[name]
+        if name.lower() in ("shard", "slot"):
+            while name.lower() in taken:
+                name = f"input_{name}"
+        return column.alias(name)
+
+    return sharded.select(*map(kept, documents.columns), "shard", "slot")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Save the result of ``assign_shards`` in a new folder, with a subfolder per shard.
 
