@@ -9,6 +9,7 @@ import re
 import struct
 from collections import Counter
 from itertools import combinations, groupby
+from os.path import commonprefix
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -59,6 +60,23 @@ def benchmark_overlap(documents, benchmark, window=10):
         yield doc_id, len(words), len(hit), len(items), digest, bool(hit)
 
 
+def longest_leaks(documents, benchmark, window=10):
+    items = [("" if item_id is None else str(item_id), benchmark_words(t)) for item_id, t in benchmark]
+    for doc_id, text in documents:
+        words = benchmark_words(text)
+        matches = [
+            (-length, start, name)
+            for name, item in items
+            for start in range(len(words))
+            for origin in range(len(item))
+            if words[start] == item[origin]
+            and (length := len(commonprefix([words[start : start + len(item)], item[origin:]])))
+            >= min(window, len(item))
+        ]
+        minus_length, start, name = min(matches, default=(None, None, None))
+        yield doc_id, minus_length and -minus_length, start, name
+
+
 def shingles(text, size):
     words = re.findall(rb"[^\x20\x09-\x0D]+", utf8(text).lower())
     starts = range(max(len(words) - size, 0) + 1) if words else []

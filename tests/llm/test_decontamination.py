@@ -1,6 +1,8 @@
 import os
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,8 +11,9 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer
 from tests.support.compare import assert_rows, rows_of
 from tests.support.query_plans import physical_plan
+from wealthloom.llm import decontamination
 from wealthloom.llm.decontamination import decontaminate, longest_matches, mark_contamination
-from wealthloom.llm.suffix_array import SuffixArray
+from wealthloom.llm.suffix_array import SuffixArray, longest_prefixes
 
 SYMBOLS = st.lists(st.sampled_from([0, 1, 1, 1, 1, 2, 3]), max_size=50).map(lambda s: [*s, 0])
 
@@ -22,7 +25,7 @@ def test_a_search_finds_every_occurrence_of_every_prefix_of_every_suffix(symbols
 
     found = {
         (suffix, matches.length, start)
-        for matches in index.search(np.array(pattern))
+        for matches in index.search(SuffixArray(np.array(pattern)))
         for suffix, low, high in zip(matches.suffix, matches.low, matches.high)
         for start in index.order[low:high]
     }
@@ -36,6 +39,28 @@ def test_a_search_finds_every_occurrence_of_every_prefix_of_every_suffix(symbols
     }
 
 
+@settings(deadline=None, max_examples=300)
+@given(SYMBOLS, SYMBOLS)
+def test_every_suffix_gets_its_longest_match_at_its_first_place(needles, haystack):
+    for suffix, found in enumerate(zip(*longest_prefixes(np.array(needles), np.array(haystack)))):
+        wanted = needles[suffix : needles.index(0, suffix)]
+        lengths = [len(os.path.commonprefix([wanted, haystack[at:]])) for at in range(len(haystack))]
+        assert found == (max(lengths), lengths.index(max(lengths))) or found[0] == max(lengths) == 0
+
+
+@pytest.mark.parametrize("word", ["w{}", "same"])
+def test_a_long_leak_takes_about_linear_time(word):
+    def seconds_for(words):
+        text = " ".join(map(word.format, range(words)))
+        block = decontamination._Block(pa.table({"item_id": ["a"], "text": [text]}))
+        started = time.process_time()
+        found = block.hits(10, pa.array([f"own {text}"]))[0].as_py()
+        assert found["longest"] == [{"length": words, "start": 1, "item_id": "a"}]
+        return time.process_time() - started
+
+    assert seconds_for(80_000) < 32 * seconds_for(10_000)
+
+
 @pytest.fixture(scope="module")
 def leaks():
     writer = Writer(3)
@@ -57,7 +82,11 @@ def leaks():
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 200])
-def test_odd_rows_match_brute_force_in_any_blocks(table_of, documents_of, leaks, block_bytes):
+def test_odd_rows_match_brute_force_in_any_blocks(
+    table_of, documents_of, leaks, block_bytes, monkeypatch
+):
+    saved, save = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: saved.append(rows) or save(rows))
     documents, benchmark = leaks
 
     marked = mark_contamination(
@@ -70,6 +99,8 @@ def test_odd_rows_match_brute_force_in_any_blocks(table_of, documents_of, leaks,
         marked.selectExpr("doc_id", "n_words", "n_hit", *digests),
         brute_force.benchmark_overlap(documents, benchmark),
     )
+    assert_rows(marked.select("doc_id", "longest.*"), brute_force.longest_leaks(*leaks))
+    assert not any("text" in rows.schema.simpleString() for rows in saved)
 
 
 def test_only_affected_documents_go_and_none_is_shuffled(table_of, documents_of, leaks):

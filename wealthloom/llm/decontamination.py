@@ -11,6 +11,7 @@ string, and rows with the same id are one item. A null text has no words and mat
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,39 +19,58 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wealthloom.llm.arrays import lists, offsets_of, owners, ranges, records
-from wealthloom.llm.suffix_array import SuffixArray
+from wealthloom.llm.arrays import first_per_group, lists, offsets_of, owners, ranges, records
+from wealthloom.llm.suffix_array import SuffixArray, longest_prefixes
 from wealthloom.llm.texts import LETTERS_AND_DIGITS, Words, of_text, slices
 from wealthloom.scratch import materialize
 
 BLOCK_BYTES = 16 * 2**20
 
-_SHARD_BYTES = 4 * 2**20
+_MIN_SHARD_BYTES = 4 * 2**20
 _HITS = "array<struct<start: long, end: long, item_id: string>>"
+_LONGEST = "array<struct<length: long, start: long, item_id: string>>"
+_FOUND = f"n_words long, hits {_HITS}, longest {_LONGEST}"
 _MATCHES = "item_id string, item_start long, length long, doc_id long, doc_start long"
 
 
 def mark_contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add ``n_words``, ``hits`` and ``n_hit``, the number of words under any hit.
+    """Add ``n_words``, ``hits``, ``n_hit``, the number of words under any, and ``longest``.
 
     A hit ``(start, end, item_id)`` is a maximal run of document words covered by verbatim
     matches with that item of at least ``window`` words, or of the whole item if it is shorter.
+    ``longest`` is the ``(length, start, item_id)`` of the longest single such match, or null;
+    ties go to the earliest start and then to the first id.
+
     Every row is searched alone and in full, whatever its length or other values; columns with
-    these three names are replaced. No documents give no rows, and an empty benchmark no hits.
-    Each ``block_bytes`` of benchmark cost one pass.
+    these four names are replaced. No documents give no rows, and an empty benchmark no hits.
+    Each ``block_bytes`` of benchmark cost one pass, which saves only the hits by text digest.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    marked = documents.withColumn("hits", F.array().cast(_HITS))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            marked = materialize(marked)
-        found = of_text(partial(block.hits, window), f"n_words long, hits {_HITS}", _SHARD_BYTES)
-        hits = F.sort_array(F.concat("hits", found["hits"]))
-        marked = marked.withColumns({"hits": hits, "n_words": found["n_words"]})
-    return marked.withColumn("n_hit", _covered_words(F.col("hits")))
+    digest, earlier, found = F.unhex(F.sha2("text", 256)).alias("digest"), [], None
+    for block in _blocks(benchmark, block_bytes):
+        if found is not None:
+            affected = documents.select(digest, found).where(F.size("found.hits") > 0)
+            earlier.append(materialize(affected.dropDuplicates(["digest"])))
+        found = of_text(partial(block.hits, window), _FOUND, block.shard_bytes).alias("found")
+
+    searched, findings = documents.select(F.struct("*").alias("row"), digest, found), F.array("found")
+    if earlier:
+        by_text = reduce(DataFrame.union, earlier).groupBy("digest")
+        gathered = materialize(by_text.agg(F.collect_list("found").alias("earlier")))
+        searched = searched.join(gathered, "digest", "left")
+        findings = F.concat(findings, F.coalesce("earlier", F.array()))
+    hits = F.sort_array(F.flatten(findings["hits"]))
+    row = (
+        F.col("row")
+        .withField("n_words", F.col("found.n_words"))
+        .withField("hits", hits)
+        .withField("n_hit", _covered_words(hits))
+        .withField("longest", _longest_of(F.flatten(findings["longest"])))
+    )
+    return searched.select(row.alias("row")).select("row.*")
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -84,65 +104,59 @@ def longest_matches(
 
 
 class _Block:
-    """Benchmark items as one pattern of word numbers, each item ended by a 0."""
+    """Benchmark items in order of id, as one pattern of word numbers with a 0 after each item."""
 
     def __init__(self, items: pa.Table):
+        items = items.sort_by("item_id")
         self.item_ids = items["item_id"].combine_chunks().cast(pa.string())
         words = Words.of(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
         self.vocabulary, numbers = words.distinct()
-        self.pattern, self.item_offsets = _ended(numbers + 1, words.counts)
-        self.item_words = words.counts
-        self.item_of = owners(words.counts + 1)
+        symbols, self.item_offsets = _ended(numbers + 1, words.counts)
+        self.pattern = SuffixArray(symbols)
+        # Every shard searches the whole block, so a larger block gets larger shards.
+        self.shard_bytes = max(_MIN_SHARD_BYTES, len(words.data) // 2)
 
     def hits(self, window: int, texts: pa.Array) -> pa.Array:
-        """Each text's number of words and its hits."""
+        """Each text's number of words, its hits, and its longest match if it has any."""
         shard, text_offsets = self._index(texts)
-        needed = np.minimum(window, self.item_words)
-        found = [np.empty((0, 3), np.int64)]
-        for matches in shard.search(self.pattern):
-            item = self.item_of[matches.suffix]
-            occurrences = np.column_stack([item, matches.low, matches.high])
-            found.append(occurrences[needed[item] == matches.length])
-        item, low, high = np.unique(np.concatenate(found), axis=0).T
-
-        item, start = np.repeat(item, high - low), shard.order[ranges(low, high - low)]
-        by_item = np.lexsort([start, item])
-        item, start = item[by_item], start[by_item]
-        end = start + needed[item]
-        opens = np.ones(len(item), bool)
-        opens[1:] = (item[1:] != item[:-1]) | (start[1:] > end[:-1])
-        item, start, end = item[opens], start[opens], end[np.roll(opens, -1)]
-
-        text = np.searchsorted(text_offsets, start, side="right") - 1
-        base, by_text = text_offsets[text], np.argsort(text)
-        hits = records(start=start - base, end=end - base, item_id=self.item_ids.take(item))
-        hits = lists(text[by_text], len(texts), hits.take(by_text))
-        return records(n_words=np.diff(text_offsets) - 1, hits=hits)
+        suffix, length, low, high = self._windows_in(shard, window)
+        windows = np.column_stack([_owner(self.item_offsets, suffix), length, low, high])
+        item, size, low, high = np.unique(windows, axis=0).T
+        which, start = owners(high - low), shard.order[ranges(low, high - low)]
+        by_item = np.lexsort([start, item[which]])
+        item, size, start = item[which[by_item]], size[which[by_item]], start[by_item]
+
+        leaked, source = start[size == window], suffix[length == window]
+        at, extent, origin = _extended(shard, leaked, self.pattern, source, window)
+        matches = np.hstack([[size, start, item], [extent, at, _owner(self.item_offsets, origin)]])
+        return records(
+            n_words=np.diff(text_offsets) - 1,
+            hits=self._merged(text_offsets, item, start, start + size),
+            longest=self._longest_per_text(text_offsets, *matches),
+        )
 
     def longest(
         self, min_words: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Per shard, each item suffix's longest match and its first place there."""
         for batch in batches:
-            for rows in slices(batch["text"], _SHARD_BYTES):
+            for rows in slices(batch["text"], self.shard_bytes):
                 by_id = batch[rows].sort_by("doc_id", null_placement="at_start")
-                yield self._longest_in(by_id, min_words)
+                yield self._longest_in(by_id, max(1, min_words))
 
-    def _longest_in(self, documents: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    def _longest_in(self, documents: pa.RecordBatch, window: int) -> pa.RecordBatch:
         shard, text_offsets = self._index(documents["text"])
-        length, low, high = np.zeros((3, len(self.pattern)), np.int64)
-        for matches in shard.search(self.pattern):
-            length[matches.suffix] = matches.length
-            low[matches.suffix], high[matches.suffix] = matches.low, matches.high
-
-        suffix = np.flatnonzero(length >= max(1, min_words))
-        start = np.array([shard.order[low[at] : high[at]].min() for at in suffix], np.int64)
-        text, item = np.searchsorted(text_offsets, start, side="right") - 1, self.item_of[suffix]
+        found = self._windows_in(shard, window)
+        suffix, _, *bounds = found[:, found[1] == window]
+        low, high = np.unique(bounds, axis=1)
+        leaked = shard.order[ranges(low, high - low)]
+        suffix, length, start = _extended(self.pattern, suffix, shard, leaked, window)
+        text, item = _owner(text_offsets, start), _owner(self.item_offsets, suffix)
         return pa.record_batch(
             {
                 "item_id": self.item_ids.take(item),
                 "item_start": suffix - self.item_offsets[item],
-                "length": length[suffix],
+                "length": length,
                 "doc_id": documents["doc_id"].take(text),
                 "doc_start": start - text_offsets[text],
             }
@@ -155,6 +169,64 @@ class _Block:
         symbols, text_offsets = _ended(numbers, words.counts)
         return SuffixArray(symbols), text_offsets
 
+    def _windows_in(self, shard: SuffixArray, window: int) -> np.ndarray:
+        """Suffix, length, low and high of each window, or whole shorter item, that occurs."""
+        found, item_words = [np.empty((4, 0), np.int64)], np.diff(self.item_offsets) - 1
+        for length, suffix, low, high in islice(shard.search(self.pattern), window):
+            whole_items = self.item_offsets[:-1][item_words == length]
+            kept = np.flatnonzero((length == window) | np.isin(suffix, whole_items))
+            found.append([suffix[kept], np.full(len(kept), length), low[kept], high[kept]])
+        return np.hstack(found)
+
+    def _merged(
+        self, text_offsets: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray
+    ) -> pa.Array:
+        """Each text's hits, from occurrences in order of item and start."""
+        opens = np.ones(len(item), bool)
+        opens[1:] = (item[1:] != item[:-1]) | (start[1:] > end[:-1])
+        item, start, end = item[opens], start[opens], end[np.roll(opens, -1)]
+        text = _owner(text_offsets, start)
+        base, by_text = text_offsets[text], np.argsort(text)
+        hits = records(start=start - base, end=end - base, item_id=self.item_ids.take(item))
+        return lists(text[by_text], len(text_offsets) - 1, hits.take(by_text))
+
+    def _longest_per_text(
+        self, text_offsets: np.ndarray, length: np.ndarray, start: np.ndarray, item: np.ndarray
+    ) -> pa.Array:
+        text = _owner(text_offsets, start)
+        best = first_per_group(1, text, -length, start, item)
+        start = start[best] - text_offsets[text[best]]
+        longest = records(length=length[best], start=start, item_id=self.item_ids.take(item[best]))
+        return lists(text[best], len(text_offsets) - 1, longest)
+
+
+def _extended(
+    own: SuffixArray, starts: np.ndarray, other: SuffixArray, other_starts: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Follow the windows that two arrays share to their ends: start, length and place in ``other``.
+
+    A longer match consists of such windows, so only the stretches under them are compared.
+    """
+    (needles, here), (haystack, there) = (
+        _under_windows(array.symbols, found, window)
+        for array, found in ((own, starts), (other, other_starts))
+    )
+    length, place = longest_prefixes(needles, haystack)
+    matched = np.flatnonzero(length >= window)
+    return here[matched], length[matched], there[place[matched]]
+
+
+def _under_windows(symbols: np.ndarray, starts: np.ndarray, window: int) -> list[np.ndarray]:
+    """The covered symbols with a 0 after each stretch, and where each of them comes from."""
+    starts = np.unique(starts)
+    places = ranges(starts, np.minimum(np.diff(starts, append=len(symbols)), window))
+    ends = np.append(np.flatnonzero(np.diff(places) > 1) + 1, len(places))
+    return [np.insert(values, ends, 0) for values in (symbols[places], places)]
+
+
+def _owner(offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, places, side="right") - 1
+
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
     """The items dealt by id into as many blocks as their measured size calls for."""
@@ -169,6 +241,11 @@ def _ended(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.insert(numbers, np.cumsum(counts), 0), offsets_of(counts + 1)
 
 
+def _longest_of(matches: Column) -> Column:
+    ranked = F.transform(matches, lambda match: F.struct(-match["length"], match.alias("match")))
+    return F.array_min(ranked)["match"]
+
+
 def _covered_words(sorted_hits: Column) -> Column:
     def extend(so_far: Column, hit: Column) -> Column:
         end = F.greatest(so_far["end"], hit["end"])

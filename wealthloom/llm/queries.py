@@ -5,6 +5,7 @@ operators themselves return.
 """
 
 import hashlib
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     Without that setting a public example key is used, which anyone could reverse.
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_PSEUDONYM_KEY)
+    if key == EXAMPLE_PSEUDONYM_KEY:
+        logging.getLogger(__name__).warning(
+            "%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_KEY_SETTING
+        )
     replaced = pseudonymise(read_table(spark, folder, "documents"), key)
     return replaced.select("doc_id", "text", _count("pseudonyms").alias("n_pseudonyms"))
 
@@ -53,7 +58,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's words inside ten-word matches with the benchmark, and the items matched."""
+    """Each document's words inside ten-word matches with the benchmark, and the items matched.
+
+    The last columns give its longest match: the words in it, where it starts, and the item.
+    """
     documents = read_table(spark, folder, "documents")
     marked = mark_contamination(documents, read_table(spark, folder, "benchmark"), window=10)
     items = F.sort_array(F.array_distinct("hits.item_id"))
@@ -64,6 +72,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         _count(items).alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.coalesce("longest.length", F.lit(0)).alias("longest_match"),
+        F.col("longest.start").alias("longest_start"),
+        F.col("longest.item_id").alias("longest_item_id"),
     )
 
 
@@ -101,7 +112,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         sharding.equal_texts_together().alias("order"),
     )
-    return sharding.assign_shards(described, SHARDS, F.col("order"), F.col("size")).select(
+    key, size = F.col("order"), F.col("size")
+    return sharding.assign_shards(described, SHARDS, key, size, then_by=["doc_id"]).select(
         "doc_id",
         "size",
         "text_crc32",

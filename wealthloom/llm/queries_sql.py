@@ -34,6 +34,21 @@ hits AS (
         FROM passages JOIN windows USING (passage)
     )
     GROUP BY doc_id
+),
+longest AS (
+    SELECT own.doc_id, start - 1 AS longest_start, item.item_id AS longest_item_id, list_position(
+        [
+            coalesce(own.words[start + i] = item.words[origins.unnest + i], false)
+            FOR i IN range(len(item.words) + 1)
+        ],
+        false
+    )::BIGINT - 1 AS length
+    FROM passages
+    JOIN windows USING (passage)
+    JOIN texts AS own ON own.doc_id = passages.doc_id
+    JOIN texts AS item ON item.item_id = windows.item_id,
+    unnest([i FOR i IN range(1, len(item.words) + 1) IF item.words[i] = passage[1]]) origins
+    QUALIFY row_number() OVER (PARTITION BY own.doc_id ORDER BY length DESC, start, item.item_id) = 1
 )
 SELECT
     doc_id,
@@ -41,8 +56,11 @@ SELECT
     coalesce(n_hit, 0) AS n_hit,
     coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
-    items IS NOT NULL AS contaminated
-FROM texts LEFT JOIN hits USING (doc_id)
+    items IS NOT NULL AS contaminated,
+    coalesce(length, 0) AS longest_match,
+    longest_start,
+    longest_item_id
+FROM texts LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
 

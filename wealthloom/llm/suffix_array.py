@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wealthloom.llm.arrays import run_heads
+from wealthloom.llm.arrays import owners, ranges, run_heads
 
 
 class Matches(NamedTuple):
@@ -24,35 +24,82 @@ class SuffixArray:
         self.symbols = symbols
         self.order = _sort_suffixes(symbols)
 
-    def search(self, pattern: np.ndarray) -> Iterator[Matches]:
-        """Binary-search every suffix of a 0-ended ``pattern``, one symbol deeper at each step.
+    def search(self, pattern: "SuffixArray") -> Iterator[Matches]:
+        """Binary-search every suffix of a ``pattern``, one symbol deeper at each step.
 
-        A suffix drops out after its longest match.
+        They are taken in their own order, so each distinct prefix is searched once. A suffix
+        drops out after its longest match, and a step looks only at what still matches.
         """
-        suffix = np.flatnonzero(pattern)
-        low, high = np.zeros_like(suffix), np.full_like(suffix, len(self.order))
-        depth = 0
+        suffix, place, depth = pattern.order, np.arange(len(self.order)), 0
+        wanted, held = np.zeros(len(suffix), np.int64), np.zeros(len(place), np.int64)
         while len(suffix):
-            symbol = pattern[suffix + depth]
-            low = self._first_from(symbol, depth, low, high)
-            high = self._first_from(symbol + 1, depth, low, high)
-            found = (symbol > 0) & (low < high)
-            suffix, low, high, depth = suffix[found], low[found], high[found], depth + 1
-            yield Matches(depth, suffix, low, high)
-
-    def _first_from(
-        self, symbol: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        """In each range of suffixes, the first that has ``symbol`` or more at ``depth``."""
-        low, high = low.copy(), high.copy()
-        unsettled = np.flatnonzero(low < high)
-        while len(unsettled):
-            middle = (low[unsettled] + high[unsettled]) // 2
-            less = self.symbols[self.order[middle] + depth] < symbol[unsettled]
-            low[unsettled[less]] = middle[less] + 1
-            high[unsettled[~less]] = middle[~less]
-            unsettled = unsettled[low[unsettled] < high[unsettled]]
-        return low
+            # Both sides are keyed by the number of the prefix matched so far and the next symbol.
+            wanted = wanted << 32 | pattern.symbols[depth:][suffix]
+            held = held << 32 | self.symbols[depth:][self.order[place]]
+            firsts = np.flatnonzero(run_heads(wanted))
+            prefix, sharers = wanted[firsts], np.diff(firsts, append=len(wanted))
+            low = np.searchsorted(held, prefix)
+            found = np.flatnonzero((np.append(held, -1)[low] == prefix) & (prefix & 0xFFFFFFFF > 0))
+            low, sharers = low[found], sharers[found]
+            count = np.searchsorted(held, prefix[found], side="right") - low
+
+            suffix, depth = suffix[ranges(firsts[found], sharers)], depth + 1
+            wanted, held = owners(sharers), owners(count)
+            yield Matches(depth, suffix, place[low][wanted], (place[low] + count)[wanted])
+            place = place[ranges(low, count)]
+
+
+def longest_prefixes(needles: np.ndarray, haystack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix of ``needles``, the length and first place of its longest match.
+
+    Both arrays are 0-ended. Their substrings are ranked together by doubling, so that a binary
+    search compares any two in one step, and a long match costs no more than a short one.
+    """
+    levels = _doubled_ranks(np.concatenate([needles, haystack]))
+    suffix = np.arange(len(needles))
+    order = len(needles) + np.argsort(levels[-1, len(needles) :])
+    after = np.searchsorted(levels[-1, order], levels[-1, suffix])
+
+    def common_length(other: np.ndarray) -> np.ndarray:
+        length = np.zeros(len(suffix), np.int64)
+        for level in reversed(range(len(levels))):
+            length += (levels[level, suffix + length] == levels[level, other + length]) * 2**level
+        return length
+
+    length = np.maximum(*(common_length(order.take(at, mode="clip")) for at in (after - 1, after)))
+    level = np.log2(np.maximum(length, 1)).astype(np.int64)
+    second_half = np.maximum(length - 2**level, 0)
+
+    def has_match(at: np.ndarray) -> np.ndarray:
+        other = order.take(at, mode="clip")
+        later = np.minimum(other + second_half, levels.shape[1] - 1)
+        starts_alike = (0 <= at) & (at < len(order)) & (levels[level, suffix] == levels[level, other])
+        return starts_alike & (levels[level, suffix + second_half] == levels[level, later])
+
+    low, high = after.copy(), after.copy()
+    for step in 2 ** np.arange(len(order).bit_length())[::-1]:
+        low -= step * has_match(low - step)
+        high += step * has_match(high + step - 1)
+    return length, _range_minima(order, low, high) - len(needles)
+
+
+def _doubled_ranks(symbols: np.ndarray) -> np.ndarray:
+    """Row j ranks the 2 ** j symbols from each place. No 0 equals another, so none is matched."""
+    unique_stops = np.where(symbols == 0, -np.arange(len(symbols)), symbols)
+    levels = [np.unique(unique_stops, return_inverse=True)[1].astype(np.int32)]
+    while (rank := levels[-1].astype(np.int64)).max() + 1 < len(symbols):
+        pair = rank << 32 | np.roll(rank, -(2 ** (len(levels) - 1)))
+        levels.append(np.unique(pair, return_inverse=True)[1].astype(np.int32))
+    return np.array(levels)
+
+
+def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The least of each ``values[low:high]``, from two halves that may overlap; 0 if it is empty."""
+    least, width = np.zeros(len(low), values.dtype), 1
+    while len(wide := np.flatnonzero(high - low >= width)):
+        least[wide] = np.minimum(values[low[wide]], values[high[wide] - width])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return least
 
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
