@@ -30,13 +30,13 @@ def compared_tiles(monkeypatch):
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(1, 4, 12, 2), MultiIndex(4, 9, 3, 0)])
 def test_errors_spread_as_evenly_as_possible_within_the_radius_still_share_a_key(spark, index):
     random = np.random.default_rng(0)
-    signatures = np.zeros((40, index.chunks, index.chunk_symbols), np.uint8)
+    signatures = np.zeros((40, index.chunks, index.chunk_symbols), minhash.SYMBOL)
     signatures[:, :, : index.chunk_errors + 1] = 1
     beyond = signatures[0].tobytes()
     signatures[np.arange(40), random.integers(index.chunks, size=40), 0] = 0
     within = [row.tobytes() for row in random.permuted(signatures, axis=2)]
     assert {sum(signature) for signature in within} == {index.radius}
-    rows = spark.createDataFrame(pa.table({"signature": [bytes(index.symbols), beyond, *within]}))
+    rows = spark.createDataFrame(pa.table({"signature": [bytes(len(beyond)), beyond, *within]}))
 
     keys = rows.select(index.keys("signature")).toArrow()[0].to_pylist()
 
@@ -95,6 +95,39 @@ def test_odd_rows_chains_and_crowds_match_brute_force(documents_of, shingle_word
     assert_rows(result, brute_force.duplicate_groups(rows, shingle_words))
 
 
+def templated(writer, own_words):
+    template = " ".join(f"menu{number}" for number in range(100))
+    own = (" ".join(f"w{writer.randrange(10**9)}" for _ in range(count)) for count in own_words)
+    return [f"{template} {text}" for text in own]
+
+
+def test_pages_that_share_only_a_template_never_meet(documents_of, compared_tiles):
+    writer = Writer(9)
+    texts = templated(writer, [20] * 2_000)
+    rows = list(enumerate([*texts, writer.edited(texts[5], 2)]))
+
+    result = near_duplicates(documents_of(rows), shingle_words=2)
+
+    assert_rows(result.where("NOT kept")["doc_id", "component_id"], [(2_000, 5)])
+    assert len(compared_tiles[1]) < 20
+
+
+@pytest.mark.parametrize("shingle_words, block_size", [(2, 512), (1, 8)])
+def test_a_crowd_around_the_threshold_matches_brute_force(documents_of, shingle_words, block_size):
+    writer = Writer(10)
+    pages = [page.split() for page in templated(writer, [writer.randint(14, 30) for _ in range(150)])]
+    for page in pages[:100]:
+        own = [f"{page[-1]}-{number}" for number in range(writer.randint(0, 16))]
+        pages.append(page[writer.randint(0, 12) : writer.randint(108, len(page))] + own)
+    rows = [(number, " ".join(page)) for number, page in enumerate(pages)]
+    expected = list(brute_force.duplicate_groups(rows, shingle_words))
+
+    result = near_duplicates(documents_of(rows), shingle_words, block_size=block_size)
+
+    assert 40 < sum(kept for *_, kept in expected) < 210
+    assert_rows(result, expected)
+
+
 def test_the_centre_of_a_crowd_travels_once_per_block(documents_of, compared_tiles):
     base = Writer(7).prose(300)
     rows = [(number, f"{base} copy{number}") for number in range(400)]

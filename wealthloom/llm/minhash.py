@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from wealthloom.llm.arrays import offsets_of, owners, ranges, records, scramble
-from wealthloom.llm.texts import NOT_WHITESPACE, Words, from_flat_bytes, hashes
+from wealthloom.llm.arrays import offsets_of, owners, ranges, records, row_strings, scramble
+from wealthloom.llm.texts import NOT_WHITESPACE, Words, hashes
 
 SIGNED = "n_shingles long, signature binary"
+SYMBOL = np.dtype("<u2")
 
 
 class ShingleSets:
@@ -40,25 +41,33 @@ class ShingleSets:
 
 
 def sign(shingle_words: int, symbols: int, bits: int, texts: pa.Array) -> pa.Array:
-    """Each text's number of distinct shingles, and a byte with ``bits`` bits for each minimum."""
-    shingles, counts = _shingle_hashes(texts, shingle_words)
-    offsets = offsets_of(counts)
-    for start, end in zip(offsets, offsets[1:]):
-        shingles[start:end].sort()
-    firsts = offsets[:-1][counts > 0]
-    is_new = np.diff(shingles, prepend=np.uint64(0)) != 0
-    is_new[firsts] = True
+    """Each text's number of distinct shingles, and a ``SYMBOL`` of ``bits`` bits per minimum."""
+    shingles, offsets = _distinct_hashes(texts, shingle_words)
+    counts = np.diff(offsets)
 
     # An odd multiplier permutes the 32-bit values, which are already evenly spread.
-    values = shingles.astype(np.uint32)
+    values, firsts = shingles.astype(np.uint32), offsets[:-1][counts > 0]
     minima = np.zeros((len(texts), symbols), np.uint32)
     for symbol, factor in enumerate(scramble(np.arange(symbols)).astype(np.uint32) | 1):
         minima[counts > 0, symbol] = np.minimum.reduceat(values * factor, firsts)
-    signatures = (scramble(minima) >> np.uint64(64 - bits)).astype(np.uint8)
-    return records(
-        n_shingles=np.diff(offsets_of(is_new)[offsets]),
-        signature=from_flat_bytes(signatures.ravel(), np.arange(len(texts) + 1) * symbols),
-    )
+    signatures = (scramble(minima) >> np.uint64(64 - bits)).astype(SYMBOL).view(np.uint8)
+    return records(n_shingles=counts, signature=row_strings(signatures).cast(pa.binary()))
+
+
+def hashed_sets(shingle_words: int, texts: pa.Array) -> pa.Array:
+    """Each text's distinct shingles as 64-bit hashes."""
+    shingles, offsets = _distinct_hashes(texts, shingle_words)
+    return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+
+def _distinct_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    shingles, counts = _shingle_hashes(texts, shingle_words)
+    offsets = offsets_of(counts)
+    for start, end in zip(offsets, offsets[1:]):
+        shingles[start:end].sort()
+    is_new = np.diff(shingles, prepend=np.uint64(0)) != 0
+    is_new[offsets[:-1][counts > 0]] = True
+    return shingles[is_new], offsets_of(is_new)[offsets]
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

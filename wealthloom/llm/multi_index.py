@@ -16,21 +16,26 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wealthloom.llm.minhash import SYMBOL
 from wealthloom.llm.texts import flat_bytes
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The shape of the signatures and their keys. The default suits similarities from 0.8."""
+    """The shape of the signatures and their keys.
 
-    bits: int = 8
+    The default suits similarities from 0.8, and its 48-bit keys rarely collide by chance even
+    among a trillion documents.
+    """
+
+    bits: int = 12
     chunks: int = 20
     chunk_symbols: int = 5
     chunk_errors: int = 1
 
     def __post_init__(self) -> None:
-        if not (1 <= self.bits <= 8 and 0 <= self.chunk_errors < self.chunk_symbols):
-            raise ValueError("symbols have 1 to 8 bits, and a chunk more symbols than errors")
+        if not (1 <= self.bits <= 16 and 0 <= self.chunk_errors < self.chunk_symbols):
+            raise ValueError("symbols have 1 to 16 bits, and a chunk more symbols than errors")
         slots, key_symbols = self.slots.shape
         if slots << self.bits * key_symbols > 2**63:
             raise ValueError("a key and its slot must fit into 63 bits")
@@ -80,7 +85,7 @@ class MultiIndex:
 
     def matrix(self, signatures: pa.Array) -> np.ndarray:
         """A row of symbols per signature."""
-        return flat_bytes(signatures)[0].reshape(-1, self.symbols)
+        return flat_bytes(signatures)[0].view(SYMBOL).reshape(-1, self.symbols)
 
     def joins(self, left: np.ndarray, right: np.ndarray, slot: np.ndarray) -> np.ndarray:
         """Whether each pair of rows is within the radius and shares no key before its ``slot``.

@@ -6,18 +6,20 @@ the full shingle sets of the close ones, and returns only the links that join tw
 
 Large groups stay cheap. Exact copies are represented by one document. Members of busy buckets
 are first compared with one central document each, and those that it gathers are never compared
-with each other. All remaining pairs are examined, so no bucket is capped and no link is lost.
+with each other. If a bucket still has many groups, its members belong to the *crowd*, whose pairs
+first pass exact filters, once for all their keys. No bucket is capped and no link is lost.
 """
 
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.llm import minhash
 from wealthloom.llm.components import smallest_reachable
+from wealthloom.llm.crowds import rare_shingle_buckets
 from wealthloom.llm.multi_index import MultiIndex
 from wealthloom.llm.texts import of_text
 from wealthloom.llm.tiles import TileComparison, confirmed_links
@@ -25,6 +27,7 @@ from wealthloom.scratch import materialize
 
 _BYTES_PER_WEIGHT = 8 * 2**10
 _BUSY_BUCKET = 16
+_CROWDED_BUCKET = 32
 _CENTRE_BLOCK = 32
 _TOLERATED_MISS = 1e-4
 
@@ -69,8 +72,8 @@ def near_duplicates(
     postings = _shared_keys(originals, index)
     tiles = _centre_tiles(postings).join(signatures, "doc_id")
     gathered = confirmed_links(tiles, texts, replace(comparison, groups_are_linked=False))
-    tiles = _bucket_tiles(postings, gathered, index, block_size).join(signatures, "doc_id")
-    remaining = confirmed_links(tiles, texts, comparison)
+    tiles = _remaining_tiles(postings, gathered, texts, comparison, block_size)
+    remaining = confirmed_links(tiles.join(signatures, "doc_id"), texts, comparison)
 
     links = copies.select("doc_id", "other").union(gathered).union(remaining)
     components = smallest_reachable(links, at_most=signed.count() + remaining.count())
@@ -133,34 +136,74 @@ def _centre_tiles(postings: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _bucket_tiles(
-    postings: DataFrame, gathered: DataFrame, index: MultiIndex, block_size: int
+def _remaining_tiles(
+    postings: DataFrame,
+    gathered: DataFrame,
+    texts: DataFrame,
+    comparison: TileComparison,
+    block_size: int,
 ) -> DataFrame:
-    """Tiles in which every two members of a bucket meet, unless they are known to be linked.
+    """Tiles for all pairs that share a key, unless they are known to be linked or dissimilar."""
+    members = postings.join(gathered, "doc_id", "left").select(
+        *postings.columns, F.coalesce("other", "doc_id").alias("group")
+    )
+    members = members.withColumns({"kin": _kin("group"), "slot": comparison.index.slot_of("key")})
+    busy = _bucket_shapes(members.where(F.col("bucket_size") > _CROWDED_BUCKET))
+    crowded = materialize(busy.where(F.col("outer_size") > _CROWDED_BUCKET).select("key"))
+    if crowded.isEmpty():
+        return _bucket_tiles(members, block_size)
+
+    crowd = members.join(crowded, "key").groupBy("doc_id").max("weight", "group")
+    crowd = materialize(crowd.toDF("doc_id", "weight", "group"))
+    mixed = postings.join(crowd, "doc_id", "left_anti").select("key").distinct()
+    by_shingle = rare_shingle_buckets(
+        crowd.join(texts, "doc_id"), comparison.shingle_words, comparison.similarity
+    )
+    spent = F.when(F.col("is_spent"), F.lit(0).cast("long"))
+    by_shingle = by_shingle.withColumns({"kin": _kin("group", "previous", spent), "slot": F.lit(0)})
+    columns = ["key", "slot", "doc_id", "weight", "group", "kin"]
+    return _bucket_tiles(members.join(mixed, "key")[columns].union(by_shingle[columns]), block_size)
+
+
+def _bucket_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless they share a mark of ``kin``.
 
-    A large bucket is dealt into blocks and a tile holds two of them. Its largest group gets
-    *inner* blocks of its own, which need to meet only the *outer* blocks of the other members.
+    A large bucket is dealt into blocks and a tile holds two of them. Its largest kin gets *inner*
+    blocks of its own, which need to meet only the *outer* blocks of the other members.
     """
-    members = postings.join(gathered, "doc_id", "left")
-    members = members.withColumn("group", F.coalesce("other", "doc_id"))
-    largest = materialize(
-        members.where(F.col("bucket_size") > 2 * block_size)
-        .groupBy("key", "group")
-        .agg(F.sum("weight").alias("size"))
-        .groupBy("key")
-        .agg(F.max(F.struct("size", "group")).alias("largest"))
-    )
+    members = materialize(members)
+    shapes = materialize(_bucket_shapes(members).where(F.col("outer_size") > 0))
 
-    inner_size = F.coalesce("largest.size", F.lit(0))
-    inner = F.ceil(inner_size / block_size)
-    outer = F.ceil((F.col("bucket_size") - inner_size) / block_size)
-    is_inner, draw = F.col("group") == F.col("largest.group"), F.xxhash64("doc_id")
+    is_large = F.col("inner_size") + F.col("outer_size") > 2 * block_size
+    inner = F.when(is_large, F.ceil(F.col("inner_size") / block_size)).otherwise(0)
+    outer = F.when(is_large, F.ceil(F.col("outer_size") / block_size)).otherwise(1)
+    is_inner, draw = is_large & F.array_contains("kin", F.col("inner_kin")), F.xxhash64("doc_id")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     partners = F.when(outer + inner > 1, F.array_remove(partners, block)).otherwise(partners)
     tile = F.xxhash64("key", F.least(block, "meets"), F.greatest(block, "meets"))
+    meetings = members.join(shapes, "key").withColumn("meets", F.explode(partners))
+    return meetings.select(tile.alias("tile"), "slot", "group", "doc_id")
+
+
+def _bucket_shapes(members: DataFrame) -> DataFrame:
+    """Per ``key``: the heaviest mark, as ``inner_kin``, and the weights with and without it."""
+    marks = members.select("key", "weight", F.posexplode("kin").alias("place", "mark"))
+    weights = marks.groupBy("key", "mark", F.col("place") == 0).sum("weight")
+    # Every member has its group as its first mark, so those add up to the whole bucket.
+    heaviest, total = F.max(F.struct("size", "mark")), F.sum(F.when(F.col("is_group"), F.col("size")))
     return (
-        members.join(largest, "key", "left")
-        .withColumn("meets", F.explode(F.when(outer > 0, partners)))
-        .select(tile.alias("tile"), index.slot_of("key").alias("slot"), "group", "doc_id")
+        weights.toDF("key", "mark", "is_group", "size")
+        .groupBy("key")
+        .agg(
+            heaviest["mark"].alias("inner_kin"),
+            heaviest["size"].alias("inner_size"),
+            (total - heaviest["size"]).alias("outer_size"),
+        )
     )
+
+
+def _kin(*reasons: Column | str) -> Column:
+    """A mark for each reason that is not null; members with a mark in common need not meet."""
+    marks = (F.when(F.isnotnull(each), F.xxhash64(F.lit(n), each)) for n, each in enumerate(reasons))
+    return F.array_compact(F.array(*marks))
