@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 Its result is saved as Parquet in the cluster's shared folder and read again by the next, so a
-lost executor never costs more than one stage.
+lost executor never costs more than one stage. Once it is saved, all that led to it is released.
 
 Stages keep every column of the documents, whatever its name, and turn an empty table into an
 empty table. Texts of any length are read whole.
@@ -19,7 +19,7 @@ from wealthloom.llm.decontamination import decontaminate
 from wealthloom.llm.languages import fit_languages, keep_identified
 from wealthloom.llm.mixing import Mixture
 from wealthloom.llm.near_duplicates import drop_near_duplicates
-from wealthloom.scratch import materialize
+from wealthloom.scratch import materialize_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Shuffle the documents into shards of equal bytes, adding ``shard`` and ``slot``.
 
-    The copies of a document get a slot each, in the same shard.
+    The copies of a document are shuffled apart. Columns that already have one of the two names
+    stay as ``input_shard`` and ``input_slot``.
     """
-    return sharding.assign_shards(docs, SHARDS, sharding.shuffled_order(), sharding.stored_size())
+    return sharding.shuffle_into_shards(docs, SHARDS)
 
 
 STAGES = [
@@ -71,11 +72,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents. Saving the last result is left to the caller."""
-    *earlier, last = (stage for _, stage in STAGES)
-    docs = read_table(spark, sf_dir, "documents")
-    for stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+
+    def result_of(number: int) -> DataFrame:
+        _, stage = STAGES[number]
+        if number == 0:
+            return stage(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+        return stage(spark, materialize_step(spark, lambda: result_of(number - 1)), sf_dir)
+
+    return result_of(len(STAGES) - 1)
 
 
 def main() -> None:
