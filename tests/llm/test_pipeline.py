@@ -1,9 +1,10 @@
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, Writer, write_corpus
 from tests.support.compare import rows_of
-from wealthloom.scratch import materialize
+from wealthloom.scratch import materialize, shared_folder
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, documents_of, tmp_path):
@@ -21,12 +22,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents_of, tmp_pa
         rows[5],
     ]
     folder, docs = write_corpus(tmp_path, benchmark=[(1, question)]), documents_of(rows)
-    columns, kept = docs.columns, []
+    columns, given, kept = docs.columns, set(rows_of(docs)), []
 
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))
         kept.append(Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id"))))
-        assert docs.columns == columns
+        assert {row[: len(columns)] for row in rows_of(docs)} <= given
+        assert docs.columns == columns or stage is corpus_pipeline.cut_into_shards
+
+    renamed = [f"input_{name}" if name in ("shard", "slot") else name for name in columns]
+    assert docs.columns == [*renamed, "shard", "slot"]
 
     clean = [*range(120), 205]
     identified, distinct, decontaminated, mixed, sharded = kept
@@ -38,6 +43,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents_of, tmp_pa
     assert docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
+def test_only_the_last_stages_tables_outlive_a_run(spark, sample_folder):
+    before = set(Path(shared_folder(spark)).iterdir())
+
+    result = corpus_pipeline.run(spark, sample_folder(0.001))
+
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 3
+    assert result.count() > 100
+
+
 def test_a_corpus_of_which_nothing_survives_gives_no_shards(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=list(enumerate(ODD_TEXTS[:3])))
 
