@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_VECTORS, clustered_vectors
 from tests.support.compare import assert_rows, rows_of
+from wealthloom.llm import blocks
 from wealthloom.llm.hard_negatives import mine_hard_negatives
-from wealthloom.llm.inverted_multi_index import MultiIndex, MultiIndexSettings, multi_sequence
+from wealthloom.llm.inverted_multi_index import MultiIndexSettings, multi_sequence
 
 # With these, a few hundred rows take three sweeps through many blocks and lanes.
 SMALL = MultiIndexSettings(
@@ -25,8 +26,8 @@ def every(count):
 @pytest.fixture
 def tiles(monkeypatch):
     """The rows and visitors that each sweep brings together."""
-    seen, build = [], MultiIndex._tiles
-    monkeypatch.setattr(MultiIndex, "_tiles", lambda *given: seen.append(build(*given)) or seen[-1])
+    seen, build = [], blocks.tiles
+    monkeypatch.setattr(blocks, "tiles", lambda *given: seen.append(build(*given)) or seen[-1])
     return seen
 
 

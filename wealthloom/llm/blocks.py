@@ -1,23 +1,75 @@
-"""The lists of a vector index, laid end to end and cut into blocks of equal size.
-
-A crowded list thus spreads over many tasks, and many short ones share a task.
-"""
+"""Bringing queries to the blocks of a vector index, so that no task gets too many of either."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wealthloom.llm.arrays import lists, offsets_of, owners, ranges, run_heads, scramble
+from wealthloom.llm.arrays import (
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    run_heads,
+    runs,
+    scramble,
+    sorted_groups,
+)
+from wealthloom.llm.vectors import in_blocks
+
+QUERIES_AT_ONCE = 256
+
+# Given a block's rows, a function that answers a batch of its visitors.
+Host = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]]
+
+
+def tiles(rows: DataFrame, visitors: DataFrame, visitors_per_task: int) -> DataFrame:
+    """Each visited ``block``'s rows followed by its visitors, once for every ``lane`` of those."""
+    lanes = F.ceil(F.count("*") / visitors_per_task).alias("lanes")
+    demand = visitors.groupBy("block").agg(lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    held = rows.join(demand, "block").withColumns({"lane": every_lane, "is_visitor": F.lit(0)})
+    own_lane = F.pmod(F.xxhash64("vec_id"), "lanes")
+    passing = visitors.join(demand, "block").withColumns({"lane": own_lane, "is_visitor": F.lit(1)})
+    both = held.unionByName(passing, allowMissingColumns=True).drop("lanes")
+    return both.repartition("block", "lane").sortWithinPartitions("block", "lane", "is_visitor")
+
+
+def visit(
+    rows: DataFrame, visitors: DataFrame, visitors_per_task: int, host: Host, schema: str
+) -> DataFrame:
+    """The answers to all visitors. A block's rows are held, and its visitors stream past."""
+
+    def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hosts = {}
+        for (block, _, is_visitor), parts in sorted_groups(batches, "block", "lane", "is_visitor"):
+            if not is_visitor:
+                hosts = {block: host(pa.concat_batches(list(parts)))}
+            elif block in hosts:
+                for queries in in_blocks(parts, QUERIES_AT_ONCE):
+                    yield from hosts[block](queries)
+
+    return tiles(rows, visitors, visitors_per_task).mapInArrow(answer_partition, schema)
+
+
+def visitors_by_list(wanted: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Given the lists of the index that each visitor wants, each such list and who wants it."""
+    numbers = wanted.flatten().to_numpy()
+    order = np.argsort(numbers)
+    visitors = owners(wanted.value_lengths().to_numpy())[order]
+    return ((numbers[order[start]], visitors[start:end]) for start, end in runs(numbers[order]))
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """The exact ``sizes`` of the numbered lists, and the number of ``rows`` in a block."""
+    """Numbered lists of exact ``sizes``, laid end to end and cut into blocks of ``rows`` each.
+
+    A crowded list thus spreads over many blocks, and many short ones share a block.
+    """
 
     sizes: np.ndarray
     rows: int

@@ -5,11 +5,16 @@ teaches nothing. So negatives are taken from a window between two percentages of
 score. Both searches go through an inverted multi-index and are exact.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.llm.inverted_multi_index import MultiIndex, MultiIndexSettings
-from wealthloom.llm.vectors import Extent, has_finite_embedding, integer_vector
+from wealthloom.llm.vectors import (
+    Extent,
+    has_finite_embedding,
+    integer_vector,
+    without_spare_copies,
+)
 from wealthloom.scratch import materialize
 
 _TRIPLES = (
@@ -41,7 +46,8 @@ def mine_hard_negatives(
     Shorter vectors end in zeros, and an empty table gives an empty result.
     """
     rows = _usable(vectors, is_anchor, scale)
-    candidates = materialize(_without_spare_copies(rows, max(positives + 1, negatives)))
+    alike, needed = ["vector", "label"], max(positives + 1, negatives)
+    candidates = materialize(without_spare_copies(rows.drop("is_anchor"), alike, needed))
     extent = Extent.of(candidates)
     if not extent.rows:
         return vectors.sparkSession.createDataFrame([], _TRIPLES)
@@ -77,15 +83,6 @@ def _usable(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     return materialize(by_id.agg(F.min("row").alias("row")).select("vec_id", "row.*"))
 
 
-def _without_spare_copies(rows: DataFrame, needed: int) -> DataFrame:
-    """Rows with one vector and label always tie, so only their first ids can ever be returned.
-
-    Spark applies such a limit before the shuffle as well, so a crowd of copies is never gathered.
-    """
-    turn = F.row_number().over(Window.partitionBy("vector", "label").orderBy("vec_id"))
-    return rows.withColumn("turn", turn).where(F.col("turn") <= needed).drop("turn", "is_anchor")
-
-
 def _windows(pairs: DataFrame, least: int, most: int) -> DataFrame:
     """Each anchor's ``floors`` and ``highs``, in the order of its positives."""
     scores = F.sort_array(F.collect_list(F.col("score").cast("decimal(19,0)")), asc=False)

@@ -26,14 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wealthloom.llm.arrays import first_per_group, owners, records, runs, sorted_groups
-from wealthloom.llm.blocks import Blocks
+from wealthloom.llm.arrays import first_per_group, records
+from wealthloom.llm.blocks import QUERIES_AT_ONCE, Blocks, visit, visitors_by_list
 from wealthloom.llm.kmeans import k_means, nearest_centres
 from wealthloom.llm.vectors import Extent, in_blocks, matrix, sample
 from wealthloom.scratch import materialize
 
 _WIDENING = 16
-_QUERY_BLOCK = 256
 
 _VISITS = (
     "vec_id long, label string, vector array<long>, floors array<long>, highs array<long>, "
@@ -101,7 +100,7 @@ class MultiIndex:
         score_type = np.float64 if largest_score < 2**53 else np.int64
         grid = _Grid(centres, [first.max(axis=1), second.max(axis=0)], blocks, width, score_type)
         laid_out = filed.select("vec_id", "label", "vector", "cell", blocks.holding("cell"))
-        return cls(laid_out, grid, settings)
+        return cls(materialize(laid_out), grid, settings)
 
     def search(self, queries: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The ``k`` best rows in each window of each query, among its own or the other labels.
@@ -112,34 +111,20 @@ class MultiIndex:
         the smaller id, and a query never finds its own.
         """
         best_first = Window.partitionBy("query_id", "window").orderBy(F.desc("score"), "vec_id")
-        found = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int")
+        rank = F.row_number().over(best_first)
+        host = partial(_Block, self.grid.width, self.grid.score_type, k, same_label)
+        found = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)
         sweep = range(self.settings.first_sweep_rows)
         while sweep.start < self.grid.blocks.sizes.sum():
             route = partial(self.grid.route, sweep)
             visits = materialize(_with_risen_floors(queries, found, k).mapInArrow(route, _VISITS))
             if not visits.isEmpty():
-                search = partial(_search_tiles, self.grid.width, self.grid.score_type, k, same_label)
-                both = found.drop("rank").union(self._tiles(visits).mapInArrow(search, _FOUND))
-                ranked = both.withColumn("rank", F.row_number().over(best_first))
+                more = visit(self.rows, visits, self.settings.block_queries, host, _FOUND)
+                ranked = found.drop("rank").union(more).withColumn("rank", rank)
                 found = materialize(ranked.where(F.col("rank") <= k))
             sweep = range(sweep.stop, sweep.stop * _WIDENING)
         return found
 
-    def _tiles(self, visits: DataFrame) -> DataFrame:
-        """Each visited block's rows followed by its visitors, once per ``lane`` of those."""
-        lanes = F.ceil(F.count("*") / self.settings.block_queries).alias("lanes")
-        demand = visits.groupBy("block").agg(lanes)
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        held = self.rows.join(demand, "block").withColumn("lane", every_lane)
-        own_lane = F.pmod(F.xxhash64("vec_id"), "lanes")
-        passing = visits.join(demand, "block").withColumn("lane", own_lane)
-        return (
-            held.unionByName(passing, allowMissingColumns=True)
-            .withColumn("is_query", F.isnull("cell").cast("int"))
-            .repartition("block", "lane")
-            .sortWithinPartitions("block", "lane", "is_query", "cell")
-        )
-
 
 def multi_sequence(first: Sequence[float], second: Sequence[float]) -> Iterator[tuple[int, int]]:
     """All pairs of places in two descending lists, by descending sum, as they are asked for."""
@@ -165,7 +150,7 @@ class _Grid:
 
     def route(self, sweep: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each query to the blocks of the cells that it visits in this sweep."""
-        for queries in in_blocks(batches, _QUERY_BLOCK):
+        for queries in in_blocks(batches, QUERIES_AT_ONCE):
             halves = zip(*_halves(queries["vector"], self.width))
             windows = queries["floors"].to_pylist(), queries["highs"].to_pylist()
             visited = list(map(partial(self._cells, sweep), halves, *windows))
@@ -197,12 +182,13 @@ class _Grid:
 class _Block:
     """One block's rows, in the order of their cells."""
 
-    def __init__(self, rows: pa.RecordBatch, width: int, score_type: type):
+    def __init__(self, width: int, score_type: type, k: int, same_label: bool, rows: pa.RecordBatch):
+        self.k, self.same_label, rows = k, same_label, rows.sort_by("cell")
         self.ids, self.cells = rows["vec_id"].to_numpy(), rows["cell"].to_numpy()
         self.labels = rows["label"].dictionary_encode()
         self.vectors = matrix(rows["vector"], width).astype(score_type)
 
-    def search(self, k: int, same_label: bool, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def __call__(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each window of each query, the ``k`` best in the cells that it visits here."""
         windows = queries["floors"].value_lengths().to_numpy()
         floors, highs = (matrix(queries[ends], windows.max()) for ends in ("floors", "highs"))
@@ -212,10 +198,11 @@ class _Block:
         ids = queries["vec_id"].to_numpy()
         labels = pc.index_in(queries["label"], self.labels.dictionary).fill_null(-1).to_numpy()
         shares_label = labels[query] == self.labels.indices.to_numpy()[row]
-        allowed = (shares_label == same_label) & (ids[query] != self.ids[row])
+        allowed = (shares_label == self.same_label) & (ids[query] != self.ids[row])
         for window, (floor, high) in enumerate(zip(floors.T, highs.T)):
             inside = np.flatnonzero(allowed & (floor[query] <= score) & (score <= high[query]))
-            best = inside[first_per_group(k, query[inside], -score[inside], self.ids[row[inside]])]
+            order = -score[inside], self.ids[row[inside]]
+            best = inside[first_per_group(self.k, query[inside], *order)]
             number = np.full(len(best), window, np.int32)
             columns = [ids[query[best]], number, self.ids[row[best]], score[best]]
             yield pa.record_batch(columns, ["query_id", "window", "vec_id", "score"])
@@ -223,12 +210,8 @@ class _Block:
     def _scores(self, queries: pa.RecordBatch, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Query, row and score of every visited row that scores between the query's limits."""
         vectors = matrix(queries["vector"], self.vectors.shape[1]).astype(self.vectors.dtype)
-        visited = queries["cells"].flatten().to_numpy()
-        by_cell = np.argsort(visited)
-        visitors = owners(queries["cells"].value_lengths().to_numpy())[by_cell]
         found = []
-        for start, end in runs(visited[by_cell]):
-            cell, who = visited[by_cell[start]], visitors[start:end]
+        for cell, who in visitors_by_list(queries["cells"]):
             first, last = np.searchsorted(self.cells, [cell, cell + 1])
             scores = (vectors[who] @ self.vectors[first:last].T).astype(np.int64)
             query, row = np.nonzero((low[who, None] <= scores) & (scores <= high[who, None]))
@@ -236,19 +219,6 @@ class _Block:
         return np.hstack(found)
 
 
-def _search_tiles(
-    width: int, score_type: type, k: int, same_label: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each block's rows come first and are held; its queries stream past."""
-    held = {}
-    for (block, _, is_query), rows in sorted_groups(batches, "block", "lane", "is_query"):
-        if not is_query:
-            held = {block: _Block(pa.concat_batches(list(rows)), width, score_type)}
-        elif block in held:
-            for queries in in_blocks(rows, _QUERY_BLOCK):
-                yield from held[block].search(k, same_label, queries)
-
-
 def _with_risen_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """A window that has ``k`` results has no use for anything below the last of them."""
     last_scores = F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("last")

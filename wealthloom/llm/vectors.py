@@ -4,12 +4,12 @@ Vectors of different lengths are compared as if the shorter ones ended in zeros.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,15 @@ def integer_vector(scale: int) -> Column:
     return F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
 
 
+def without_spare_copies(rows: DataFrame, alike: Sequence[str], needed: int) -> DataFrame:
+    """Rows that are ``alike`` always tie, so a search can only ever return their first few ids.
+
+    Spark applies such a limit before the shuffle as well, so a crowd of copies is never gathered.
+    """
+    turn = F.row_number().over(Window.partitionBy(*alike).orderBy("vec_id"))
+    return rows.withColumn("turn", turn).where(F.col("turn") <= needed).drop("turn")
+
+
 def sample(rows: DataFrame, size: int, count: int) -> DataFrame:
     """The ``size`` of ``count`` rows with the least hashed ids; tasks offer about twice that."""
     draw = F.xxhash64("vec_id")
