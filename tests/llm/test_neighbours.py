@@ -4,16 +4,18 @@ import numpy as np
 
 from tests.support.compare import assert_rows, rows_of
 from wealthloom.llm.kmeans_tree import KMeansTree
-from wealthloom.llm.neighbours import IndexSettings, TreeIndex, nearest_neighbours
+from wealthloom.llm.neighbours import IndexSettings, TreeIndex, nearest_neighbours, usable
+from wealthloom.scratch import materialize
 
-SMALL = IndexSettings(sample_size=1_500, branching=4, leaf_size=16, cell_rows=400)
+SMALL = IndexSettings(sample_size=600, branching=4, leaf_size=16, block_rows=400)
 
 
 def exact_neighbours(vectors, queries, k):
-    vectors = np.float32(vectors).astype(float)
+    width = max(map(len, vectors))
+    vectors = np.float32([[*vector, *[0] * (width - len(vector))] for vector in vectors]).astype(float)
     for query in queries:
         scores = (vectors * vectors[query]).sum(axis=1)
-        others = [other for other in np.argsort(-scores, kind="stable") if other != query]
+        others = [other for other in np.argsort(-scores, kind="stable")[: k + 1] if other != query]
         for rank, other in enumerate(others[:k], 1):
             yield query, rank, int(other), float(scores[other])
 
@@ -24,25 +26,39 @@ def test_best_bin_first_reaches_every_leaf_once_and_widens_without_reordering():
 
     order = tree.best_bins(sample[0], 10**6)
 
-    assert sorted(order) == tree.leaves == sorted(set(tree.leaf_of(sample)))
+    assert sorted(leaf for _, leaf in order) == tree.leaves == sorted(set(tree.leaf_of(sample)))
     assert tree.best_bins(sample[0], 7) == order[:7]
 
 
-def test_calibrated_visits_reach_the_recall_on_other_queries_with_few_leaves(table_of):
-    random = np.random.default_rng(2)
-    centres = random.normal(size=(30, 16))
-    clustered = centres[np.arange(3_000) % 30] + random.normal(0, 0.4, (3_000, 16))
-    vectors = clustered * random.uniform(0.5, 2, (3_000, 1))
+def rows_scored_per_query(table_of, vectors):
+    """That number at the calibrated visits, after checking their recall on other queries."""
     table = table_of("embeddings", enumerate(vectors.tolist()))
-    index = TreeIndex.build(table, SMALL)
+    index, held_out = TreeIndex.build(table, 10, SMALL), materialize(usable(table.where("vec_id < 150")))
 
-    visits = index.calibrate(index.usable(table.where("vec_id >= 2850")), 10, recall=0.95)
-    found = index.search(index.usable(table.where("vec_id < 150")), 10, visits)
+    visits = index.calibrate(usable(table.where("vec_id BETWEEN 150 AND 400")), recall=0.95)
+    found = index.search(held_out, visits)
 
     truth = {(query, other) for query, _, other, _ in exact_neighbours(vectors, range(150), 10)}
     assert len(truth & set(rows_of(found.select("query_id", "vec_id")))) >= 0.9 * len(truth)
-    assert visits < len(index.layout.tree.leaves) / 4
-    assert index.layout.sizes.sum() == 3_000
+    assert index.rows.count() == len(vectors)
+    return index.leaves_for(held_out, visits).join(index.rows, "node").count() / 150
+
+
+def test_long_vectors_are_found_in_few_leaves(table_of):
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(30, 16))
+    clustered = centres[np.arange(3_000) % 30] + random.normal(0, 0.4, (3_000, 16))
+
+    assert rows_scored_per_query(table_of, clustered * random.uniform(0.5, 2, (3_000, 1))) < 750
+
+
+def test_ten_times_the_vectors_at_most_double_the_rows_scored(table_of):
+    vectors = np.random.default_rng(4).normal(size=(40_000, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    few, many = (rows_scored_per_query(table_of, part) for part in (vectors[:4_000], vectors))
+
+    assert many < 2 * few
 
 
 def test_a_vector_in_a_third_of_all_rows_ties_towards_the_smaller_id(table_of):
@@ -55,12 +71,12 @@ def test_a_vector_in_a_third_of_all_rows_ties_towards_the_smaller_id(table_of):
     assert_rows(found, exact_neighbours(vectors, [0, 6, 2997], 5))
 
 
-def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(table_of):
-    usable = [[1.0, 0.0], [-2.0, 0.5], [0.0, 3.0], [1.0, 0.0]]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
-    rows = [*enumerate(usable + unusable), (None, [5.0, 5.0]), (2, usable[2]), (1, [7.0, 7.0])]
+def test_unusable_rows_take_no_part_and_those_of_any_length_all_do(table_of):
+    valid = [[1.0, 0.0], [-2.0, 0.5], [0.0, 3.0], [1.0, 0.0], [1.0] * 3, [0.0, 0.0, 2.0], [4.0]]
+    invalid = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
+    rows = [*enumerate(valid + invalid), (None, [5.0, 5.0]), (2, valid[2]), (1, [7.0, 7.0])]
     table = table_of("embeddings", rows)
 
     found = nearest_neighbours(table, table, k=20, settings=IndexSettings(leaf_size=1))
 
-    assert_rows(found, exact_neighbours(usable, range(4), 20))
+    assert_rows(found, exact_neighbours(valid, range(7), 20))

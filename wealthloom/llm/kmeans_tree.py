@@ -1,16 +1,17 @@
 """A hierarchical k-means tree with best-bin-first search (Muja and Lowe, 2009)."""
 
 import heapq
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-_LLOYD_STEPS = 12
+from wealthloom.llm.kmeans import k_means, nearest_centres
 
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Nodes by number, the root being 0. A node without ``children`` is a leaf.
+    """Nodes by number, the root being 0. Node n's children run from ``bounds[n]`` to the next.
 
     ``reach`` is how far beyond its centre a node's best vector can be expected to score for a
     query of unit length. With it, a wide node is opened before the leaves of a narrow one, and
@@ -19,72 +20,65 @@ class KMeansTree:
 
     centres: np.ndarray
     reach: np.ndarray
-    children: list[range]
+    bounds: list[int]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split a non-empty sample by k-means until every leaf is small or has only copies."""
-        random = np.random.default_rng(0)
-        members, centres, reach, children = [np.arange(len(sample))], [], [], []
-        while len(children) < len(members):
-            rows = members[len(children)]
-            vectors = sample[rows]
-            centres.append(vectors.mean(axis=0))
-            reach.append(np.sqrt(2 * np.log(len(rows)) * vectors.var(axis=0).mean()))
-
-            cluster = _k_means(vectors, min(branching, -(-len(rows) // leaf_size)), random)
-            parts = [rows[cluster == number] for number in np.unique(cluster)]
-            first = len(members)
-            members += parts if len(parts) > 1 else []
-            children.append(range(first, len(members)))
-        return cls(np.array(centres), np.array(reach), children)
+    def fit(
+        cls, sample: np.ndarray, branching: int, leaf_size: int, stands_for: int = 0
+    ) -> "KMeansTree":
+        """Split a non-empty sample by k-means until every leaf is small or has only copies.
+
+        If it ``stands_for`` more vectors than it has, nodes reach accordingly further, and leaves
+        get accordingly fewer of its rows, down to a quarter.
+        """
+        weight = max(stands_for / len(sample), 1)
+        leaf_size = math.ceil(leaf_size / min(weight, 4))
+        members, centres, reach, bounds = [np.arange(len(sample))], [sample.mean(axis=0)], [], [1]
+        for rows, centre in zip(members, centres):
+            # Relative to their centre, vectors can be told apart however close they are.
+            offsets = sample[rows] - centre
+            reach.append(np.sqrt(2 * np.log(weight * len(rows)) * (offsets**2).mean()))
+            if len(rows) > leaf_size:
+                means = k_means(offsets, min(branching, -(-len(rows) // leaf_size)))
+                cluster = nearest_centres(offsets, means)
+                if len(used := np.unique(cluster)) > 1:
+                    members += [rows[cluster == number] for number in used]
+                    centres += list(centre + means[used])
+            bounds.append(len(members))
+        return cls(np.array(centres), np.array(reach), bounds)
 
     @property
     def leaves(self) -> list[int]:
         """The numbers of all leaves."""
-        return [node for node, below in enumerate(self.children) if not below]
+        return [node for node in range(len(self.reach)) if not self.children(node)]
+
+    def children(self, node: int) -> range:
+        """The numbers of a node's children; a leaf has none."""
+        return range(self.bounds[node], self.bounds[node + 1])
 
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always descending to the nearest centre."""
-        leaf = np.zeros(len(vectors), np.int32)
+        leaf = np.zeros(len(vectors), np.int64)
         pending = [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
-            leaf[rows] = node
-            if below := self.children[node]:
-                nearest = _nearest(vectors[rows], self.centres[below])
+            leaf[rows], centre = node, self.centres[node]
+            if below := self.children(node):
+                nearest = nearest_centres(vectors[rows] - centre, self.centres[below] - centre)
                 pending += [(below[child], rows[nearest == child]) for child in np.unique(nearest)]
         return leaf
 
-    def best_bins(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves, always opening the most promising node met so far."""
-        priority = (-self.centres @ query - self.reach * np.linalg.norm(query)).tolist()
-        queue, leaves = [(0.0, 0)], []
+    def best_bins(self, query: np.ndarray, visits: int) -> list[tuple[float, int]]:
+        """The first ``visits`` leaves, always opening the most promising node met so far.
+
+        Each comes after its key in the queue, which is its expected best score, negated.
+        """
+        keys = (-self.centres @ query - self.reach * np.linalg.norm(query)).tolist()
+        queue, leaves = [(keys[0], 0)], []
         while queue and len(leaves) < visits:
-            _, node = heapq.heappop(queue)
-            if not self.children[node]:
-                leaves.append(node)
-            for child in self.children[node]:
-                heapq.heappush(queue, (priority[child], child))
+            key, node = heapq.heappop(queue)
+            if not (below := self.children(node)):
+                leaves.append((key, node))
+            for child in below:
+                heapq.heappush(queue, (keys[child], child))
         return leaves
-
-
-def _k_means(vectors: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Each vector's cluster, after k-means++ seeding and a few steps of Lloyd's algorithm."""
-    seeds = [vectors[random.integers(len(vectors))]]
-    distance = np.full(len(vectors), np.inf)
-    while len(seeds) < clusters:
-        distance = np.minimum(distance, ((vectors - seeds[-1]) ** 2).sum(axis=1))
-        if not distance.any():
-            break
-        seeds.append(vectors[random.choice(len(vectors), p=distance / distance.sum())])
-
-    cluster = _nearest(vectors, np.array(seeds))
-    for _ in range(_LLOYD_STEPS if len(seeds) > 1 else 0):
-        centres = [vectors[cluster == number].mean(axis=0) for number in np.unique(cluster)]
-        cluster = _nearest(vectors, np.array(centres))
-    return cluster
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (2 * vectors @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)

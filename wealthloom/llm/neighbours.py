@@ -1,58 +1,65 @@
 """Approximate nearest neighbours by largest inner product, through a k-means tree.
 
-The tree is fitted on a bounded sample, and then every vector is filed under its leaf. Leaves are
-laid end to end and cut into *cells* of equal size, so a crowded leaf spreads over many tasks. A
-query travels only to the cells of the leaves that it visits, and streams past their vectors.
+The top of the tree is fitted on a bounded sample, and every vector is filed under its leaf. Tasks
+then fit a subtree for each leaf that is still large, tier after tier, so the tree grows with the
+table and only its top is ever in one place. A query searches best bin first in each subtree that
+it reaches, and goes on with the best leaves of them all.
 
 How many leaves to visit is not guessed. Some queries are answered exactly, and the number of
-visits is widened until the tree finds the required share of their true neighbours.
+visits is widened until all tiers together lead to the required share of their true neighbours.
 
 Rows have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A row takes no
-part if its id is null, or if its vector is null, zero, has a null or non-finite component, or
-does not have the most common length. Of rows with the same id, the smallest vector counts.
+part if its id is null, or if its vector is null, zero, or has a null or non-finite component.
+Shorter vectors end in zeros. Of rows with the same id, the smallest vector counts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wealthloom.llm.arrays import (
-    group_numbers,
-    lists,
-    offsets_of,
-    owners,
-    ranges,
-    row_strings,
-    run_heads,
-    runs,
-    scramble,
-    sorted_groups,
-)
+from wealthloom.llm import blocks
+from wealthloom.llm.arrays import first_per_group, owners, scramble
+from wealthloom.llm.blocks import QUERIES_AT_ONCE, visitors_by_list
 from wealthloom.llm.kmeans_tree import KMeansTree
+from wealthloom.llm.vectors import (
+    Extent,
+    has_finite_embedding,
+    in_blocks,
+    matrix,
+    sample,
+    without_spare_copies,
+)
 from wealthloom.scratch import materialize
 
-_WIDENING = 1.1
-_QUERY_BLOCK = 256
+_FIRST_VISITS = 256
+_WIDENING = 4
+_ROOT = 0
 
-_ROUTED = "cell long, is_query int, vec_id long, vector array<double>, leaves array<int>"
-_FOUND = "query_id long, vec_id long, score double, leaf int"
+_FILED = "vec_id long, vector array<double>, node long"
+_SUBTREE = "node long, centres array<double>, reach array<double>, bounds array<long>"
+_BINS = "vec_id long, node long, key double, turn int"
+_FOUND = "query_id long, vec_id long, score double, node long"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The bounds of an index. A larger sample gives more and smaller leaves to choose from."""
+    """The bounds of an index. The top and each subtree are fitted on about ``sample_size`` rows.
+
+    A task holds about ``block_rows`` vectors or centres for about ``block_queries`` visitors.
+    """
 
     sample_size: int = 32_768
     branching: int = 16
     leaf_size: int = 64
-    cell_rows: int = 8_192
+    block_rows: int = 8_192
+    block_queries: int = 65_536
     calibration_queries: int = 256
 
 
@@ -69,199 +76,234 @@ def nearest_neighbours(
     query never finds its own id. It visits leaves until they hold enough vectors, so it gets
     fewer than ``k`` only if no more exist. Without usable vectors the result is empty.
     """
-    index = TreeIndex.build(vectors, settings)
+    index = TreeIndex.build(vectors, k, settings)
     if index is None:
         return vectors.sparkSession.createDataFrame([], _RESULT)
-    queries = materialize(index.usable(queries))
-    visits = index.calibrate(_sample(queries, settings.calibration_queries), k, recall)
-    return index.search(queries, k, visits).drop("leaf")
+    queries = materialize(usable(queries))
+    visits = index.calibrate(sample(queries, settings.calibration_queries, queries.count()), recall)
+    return index.search(queries, visits).select("query_id", "rank", "vec_id", "score")
+
+
+def usable(rows: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector`` of the rows that take part."""
+    vector = F.col("embedding").cast("array<double>")
+    is_usable = F.isnotnull("vec_id") & has_finite_embedding() & F.exists(vector, lambda x: x != 0)
+    by_id = rows.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return by_id.agg(F.min(vector).alias("vector"))
 
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """The saved ``rows`` of ``vec_id``, ``vector`` and ``leaf``, and their layout in cells."""
+    """The saved ``rows`` of ``vec_id``, ``vector`` and leaf ``node``, for ``k`` neighbours each."""
 
     rows: DataFrame
-    layout: "_Layout"
+    extent: Extent
+    top: KMeansTree
+    tiers: list["_Tier"]
+    k: int
+    settings: IndexSettings
 
     @classmethod
-    def build(cls, vectors: DataFrame, settings: IndexSettings) -> "TreeIndex | None":
-        """Index every usable row; None if there is none."""
-        lengths = _finite(vectors).groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        if commonest is None:
+    def build(cls, vectors: DataFrame, k: int, settings: IndexSettings) -> "TreeIndex | None":
+        """Index the usable rows; None if there is none."""
+        rows = materialize(without_spare_copies(usable(vectors), ["vector"], k + 1))
+        count, width, _ = extent = Extent.of(rows)
+        if not count:
             return None
-        usable = materialize(_usable(vectors, commonest["length"]))
-        sample = _sample(usable, settings.sample_size).toArrow()["vector"].combine_chunks()
-        tree = KMeansTree.fit(_matrix(sample), settings.branching, settings.leaf_size)
-
-        @F.arrow_udf("int")
-        def leaf_of(column: pa.Array) -> pa.Array:
-            return pa.array(tree.leaf_of(_matrix(column)))
-
-        rows = materialize(usable.withColumn("leaf", leaf_of("vector")))
-        sizes = np.zeros(len(tree.children), np.int64)
-        for leaf, count in rows.groupBy("leaf").count().collect():
-            sizes[leaf] = count
-        cell_rows = math.ceil(sizes.sum() / math.ceil(sizes.sum() / settings.cell_rows))
-        return cls(rows, _Layout(tree, sizes, cell_rows))
-
-    def usable(self, queries: DataFrame) -> DataFrame:
-        """``vec_id`` and ``vector`` of the rows that can be searched for."""
-        return _usable(queries, self.layout.tree.centres.shape[1])
-
-    def calibrate(self, queries: DataFrame, k: int, recall: float) -> int:
-        """The number of leaf visits at which a few usable ``queries`` reach ``recall``."""
-        tree, queries = self.layout.tree, materialize(queries)
-        every_leaf = len(tree.leaves)
-        exact = self.search(queries, k, every_leaf).groupBy("query_id").agg(F.collect_list("leaf"))
-        true_leaves = dict(exact.collect())
-        turns = []
-        for query_id, vector in queries.collect():
-            order = tree.best_bins(np.array(vector), every_leaf)
-            turns += map(order.index, true_leaves.get(query_id, []))
-
-        visits = 1
-        while visits < every_leaf and sum(turn < visits for turn in turns) < recall * len(turns):
-            visits = math.ceil(visits * _WIDENING)
-        return visits
-
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """The ``k`` best in the first ``visits`` leaves of each usable query, with their leaf."""
-        filed = self.rows.mapInArrow(self.layout.file, _ROUTED)
-        routed = queries.mapInArrow(partial(self.layout.route, visits, k + 1), _ROUTED)
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            filed.union(routed)
-            .repartition("cell")
-            .sortWithinPartitions("cell", "is_query")
-            .mapInArrow(partial(_search_cells, k), _FOUND)
-            .withColumn("rank", F.row_number().over(best_first))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score", "leaf")
-        )
+        drawn = matrix(sample(rows, settings.sample_size, count).toArrow()["vector"], width)
+        top = KMeansTree.fit(drawn, settings.branching, settings.leaf_size, count)
+
+        filed, settled, tiers = materialize(_at_the_top(rows, top, _filed, _FILED)), [], []
+        while tier := _Tier.below(filed, width, settings):
+            settled.append(filed.join(tier.subtrees, "node", "left_anti"))
+            deeper = filed.join(tier.subtrees, "node", "left_semi")
+            visitors = deeper.select("vec_id", "vector", tier.block, F.array("node").alias("nodes"))
+            filed = materialize(tier.visit(visitors, _filed, _FILED))
+            tiers.append(tier)
+        return cls(reduce(DataFrame.unionByName, settled, filed), extent, top, tiers, k, settings)
+
+    def calibrate(self, queries: DataFrame, recall: float) -> int:
+        """The least number of leaf visits at which a few ``usable`` queries reach ``recall``."""
+        queries = materialize(queries)
+        everywhere = partial(_search_everywhere, self.k, self.extent.width, queries.toArrow())
+        exact = self._best(self.rows.mapInArrow(everywhere, _FOUND))
+        wanted = materialize(exact.select(F.col("query_id").alias("vec_id"), "node"))
+        visits = _FIRST_VISITS
+        while True:
+            reached = wanted.join(self.leaves_for(queries, visits), ["vec_id", "node"], "left")
+            turns = sorted(turn or math.inf for (turn,) in reached.select("turn").collect())
+            needed = turns[math.ceil(recall * len(turns)) - 1] if turns else 1
+            if needed <= visits:
+                return needed
+            visits *= _WIDENING
+
+    def leaves_for(self, queries: DataFrame, visits: int) -> DataFrame:
+        """The ``node`` of each leaf that a query visits; ``turn`` visits are sure to include it."""
+        best_bins = partial(_best_bins, visits)
+        bins = _at_the_top(queries, self.top, best_bins, _BINS)
+        in_queue = F.row_number().over(Window.partitionBy("vec_id").orderBy("key", "node"))
+        for tier in self.tiers:
+            bins = materialize(bins)
+            opened = _visitors(bins.join(tier.subtrees, "node", "left_semi"), queries, tier.block)
+            bins = (
+                bins.join(tier.subtrees, "node", "left_anti")
+                .unionByName(tier.visit(opened, best_bins, _BINS))
+                .withColumn("place", in_queue)
+                .where(F.col("place") <= visits)
+                .select("vec_id", "node", "key", F.greatest("turn", "place").alias("turn"))
+            )
+        return bins
+
+    def search(self, queries: DataFrame, visits: int) -> DataFrame:
+        """The ``k`` best for saved, ``usable`` queries, in ``visits`` leaves or as many as needed."""
+        block = _block(self.extent.rows, self.settings)
+        visitors = _visitors(self.leaves_for(queries, visits), queries, block)
+        host = partial(_Leaves, self.k, self.extent.width)
+        rows, per_task = self.rows.select("*", block), self.settings.block_queries
+        found = materialize(self._best(blocks.visit(rows, visitors, per_task, host, _FOUND)))
+
+        satisfied = found.where(F.col("rank") == self.k).select("query_id")
+        wanting = queries.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
+        if visits >= self.extent.rows or wanting.isEmpty():
+            return found
+        wider = self.search(materialize(wanting), max(visits * _WIDENING, self.k + 1))
+        return found.join(satisfied, "query_id", "left_semi").unionByName(wider)
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= self.k)
+
+
+# What a tree, below the given node, makes of some rows.
+_Step = Callable[[KMeansTree, int, pa.RecordBatch], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """Which cells hold each leaf, given the exact number of rows under every node."""
-
-    tree: KMeansTree
-    sizes: np.ndarray
-    cell_rows: int
-
-    def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each indexed row to one of its leaf's cells."""
-        for batch in batches:
-            leaf = batch["leaf"].to_numpy()
-            place = scramble(batch["vec_id"].to_numpy()).view(np.int64) % self.sizes[leaf]
-            cell = (offsets_of(self.sizes)[leaf] + place) // self.cell_rows
-            yield _routed(batch, cell, 0, lists(np.arange(len(leaf)), len(leaf), batch["leaf"]))
-
-    def route(
-        self, visits: int, least_rows: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Send each query to every cell that holds part of a leaf it visits."""
-        offsets = offsets_of(self.sizes)
-        first, last = offsets[:-1] // self.cell_rows, (offsets[1:] - 1) // self.cell_rows
-        spans = np.where(self.sizes > 0, last - first + 1, 0)
-        for block in _blocks(batches):
-            chosen = [self._visit(query, visits, least_rows) for query in _matrix(block["vector"])]
-            leaf = np.concatenate(chosen, dtype=np.int32)
-            query = np.repeat(owners([len(leaves) for leaves in chosen]), spans[leaf])
-            cell = ranges(first[leaf], spans[leaf])
-            head = run_heads(query, cell)
-            leaves = lists(np.cumsum(head) - 1, head.sum(), pa.array(np.repeat(leaf, spans[leaf])))
-            yield _routed(block.take(query[head]), cell[head], 1, leaves)
-
-    def _visit(self, query: np.ndarray, visits: int, least_rows: int) -> list[int]:
-        leaves = self.tree.best_bins(query, visits)
-        if len(leaves) == visits and self.sizes[leaves].sum() < least_rows:
-            return self._visit(query, 2 * visits, least_rows)
-        return sorted(leaves)
-
-
-class _Cell:
-    """One cell's vectors by leaf. Of equal ones, only those whose ids can win a tie are kept."""
-
-    def __init__(self, rows: pa.RecordBatch, k: int):
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
-        leaf = rows["leaves"].flatten().to_numpy()
-        kept = _first_per_group(k + 1, group_numbers(row_strings(vectors.view(np.uint8))), ids)
-        kept = kept[np.argsort(leaf[kept])]
-        self.k, self.ids, self.vectors, self.leaf = k, ids[kept], vectors[kept], leaf[kept]
-
-    def search(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """Each query's ``k`` best among the leaves that it visits here."""
-        ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"])
-        visited = block["leaves"].flatten().to_numpy()
-        by_leaf = np.argsort(visited)
-        visitors = owners(block["leaves"].value_lengths().to_numpy())[by_leaf]
-        scores = np.full((len(ids), max(len(self.ids), self.k)), -np.inf)
-        for start, end in runs(visited[by_leaf]):
-            leaf, who = visited[by_leaf[start]], visitors[start:end]
-            rows = slice(*np.searchsorted(self.leaf, [leaf, leaf + 1]))
-            products = queries[who] @ self.vectors[rows].T
-            scores[who, rows] = np.where(ids[who, None] == self.ids[rows], -np.inf, products)
+class _Tier:
+    """The saved ``subtrees`` of one depth, each below its ``node``, and the ``block`` of a node."""
 
+    subtrees: DataFrame
+    block: Column
+    settings: IndexSettings
+
+    @classmethod
+    def below(cls, filed: DataFrame, width: int, settings: IndexSettings) -> "_Tier | None":
+        """Subtrees for the nodes that are too large for a leaf; None if none can be split."""
+        sizes = materialize(filed.groupBy("node").count().where(f"count > {2 * settings.leaf_size}"))
+        if sizes.isEmpty():
+            return None
+
+        def fit(rows: pa.Table) -> pa.Table:
+            drawn, count = matrix(rows.sort_by("vec_id")["vector"], width), rows["count"][0].as_py()
+            tree = KMeansTree.fit(drawn, settings.branching, settings.leaf_size, count)
+            fields = {"centres": [tree.centres.ravel()], "reach": [tree.reach], "bounds": [tree.bounds]}
+            return pa.table({"node": rows["node"][:1], **fields})
+
+        is_drawn = F.pmod(F.xxhash64("node", "vec_id"), "count") < settings.sample_size
+        fitted = filed.join(sizes, "node").where(is_drawn).groupBy("node").applyInArrow(fit, _SUBTREE)
+        subtrees = materialize(fitted.where(F.size("reach") > 1))
+        centres = subtrees.agg(F.sum(F.size("reach"))).first()[0]
+        return cls(subtrees, _block(centres, settings), settings) if centres else None
+
+    def visit(self, visitors: DataFrame, step: _Step, schema: str) -> DataFrame:
+        """Take a ``step`` with every visitor in the subtree of each of its ``nodes``."""
+        subtrees, host = self.subtrees.select("*", self.block), partial(_Subtrees, step)
+        return blocks.visit(subtrees, visitors, self.settings.block_queries, host, schema)
+
+
+class _Subtrees:
+    """One block's subtrees."""
+
+    def __init__(self, step: _Step, rows: pa.RecordBatch):
+        self.step, self.trees = step, {}
+        for node, *fields in zip(*rows.select(["node", "centres", "reach", "bounds"])):
+            centres, reach, bounds = (field.values.to_numpy() for field in fields)
+            tree = KMeansTree(centres.reshape(len(reach), -1), reach, bounds.tolist())
+            self.trees[node.as_py()] = tree
+
+    def __call__(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        nodes = visitors["nodes"].flatten().to_numpy()
+        visits = visitors.select(["vec_id", "vector"]).take(visitors["nodes"].value_parent_indices())
+        if "turns" in visitors.column_names:
+            visits = visits.append_column("turn", visitors["turns"].flatten())
+        steps = (self.step(self.trees[n], n, visits.filter(nodes == n)) for n in np.unique(nodes))
+        yield pa.concat_batches(list(steps))
+
+
+class _Leaves:
+    """One block's vectors, in the order of their leaves."""
+
+    def __init__(self, k: int, width: int, rows: pa.RecordBatch):
+        rows = rows.sort_by("node")
+        self.k, self.vectors = k, matrix(rows["vector"], width)
+        self.ids, self.nodes = rows["vec_id"].to_numpy(), rows["node"].to_numpy()
+
+    def __call__(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        queries = matrix(visitors["vector"], self.vectors.shape[1])
+        scores = np.full((len(queries), len(self.ids)), -np.inf)
+        for node, who in visitors_by_list(visitors["nodes"]):
+            rows = slice(*(np.searchsorted(self.nodes, node, side) for side in ("left", "right")))
+            scores[who, rows] = queries[who] @ self.vectors[rows].T
+        yield self.best(visitors["vec_id"].to_numpy(), queries, scores)
+
+    def best(self, ids: np.ndarray, queries: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        """Each query's ``k`` best, given rough scores for the rows that it may choose from."""
+        scores[ids[:, None] == self.ids] = -np.inf
         # A matrix product rounds differently from place to place. Whatever is within rounding
         # of the best is summed again in one fixed order, so that equal vectors tie exactly.
         rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(self.vectors).max()
-        floor = np.partition(scores, -self.k, axis=1)[:, -self.k] - rounding
+        last = -min(self.k, len(self.ids))
+        floor = np.partition(scores, last, axis=1)[:, last] - rounding
         query, row = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
         exact = sum(left[query] * right[row] for left, right in zip(queries.T, self.vectors.T))
-        best = _first_per_group(self.k, query, -exact, self.ids[row])
-        columns = ids[query[best]], self.ids[row[best]], exact[best], self.leaf[row[best]]
-        return pa.record_batch(list(columns), ["query_id", "vec_id", "score", "leaf"])
-
+        best = first_per_group(self.k, query, -exact, self.ids[row])
+        columns = ids[query[best]], self.ids[row[best]], exact[best], self.nodes[row[best]]
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score", "node"])
 
-def _search_cells(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each cell's vectors come first and are held; its queries, however many, stream past."""
-    held = {}
-    for (number, is_query), rows in sorted_groups(batches, "cell", "is_query"):
-        if not is_query:
-            held = {number: _Cell(pa.concat_batches(list(rows)), k)}
-        elif number in held:
-            yield from map(held[number].search, _blocks(rows))
 
+def _search_everywhere(
+    k: int, width: int, queries: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    ids, vectors = queries["vec_id"].to_numpy(), matrix(queries["vector"], width)
+    for leaves in (_Leaves(k, width, batch) for batch in batches if len(batch)):
+        yield leaves.best(ids, vectors, vectors @ leaves.vectors.T)
 
-def _first_per_group(count: int, group: np.ndarray, *order: np.ndarray) -> np.ndarray:
-    """The indices of each numbered group's first ``count`` rows in that order."""
-    rows = np.lexsort([*reversed(order), group])
-    return rows[ranges(0, np.bincount(group)) < count]
 
+def _at_the_top(rows: DataFrame, top: KMeansTree, step: _Step, schema: str) -> DataFrame:
+    def step_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (step(top, _ROOT, part) for part in in_blocks(batches, 8 * QUERIES_AT_ONCE))
 
-def _routed(
-    rows: pa.RecordBatch, cell: np.ndarray, is_query: int, leaves: pa.Array
-) -> pa.RecordBatch:
-    columns = [cell, np.full(len(cell), is_query, np.int32), rows["vec_id"], rows["vector"], leaves]
-    return pa.record_batch(columns, ["cell", "is_query", "vec_id", "vector", "leaves"])
+    return rows.mapInArrow(step_partition, schema)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _QUERY_BLOCK):
-            yield batch.slice(start, _QUERY_BLOCK)
+def _filed(tree: KMeansTree, node: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    leaf = tree.leaf_of(matrix(rows["vector"], tree.centres.shape[1]))
+    return rows.select(["vec_id", "vector"]).append_column("node", _node_ids(node, leaf))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _best_bins(visits: int, tree: KMeansTree, node: int, queries: pa.RecordBatch) -> pa.RecordBatch:
+    """At the top a leaf's ``turn`` is its place in the queue; further down it is handed on."""
+    vectors = matrix(queries["vector"], tree.centres.shape[1])
+    bins = [np.array(tree.best_bins(vector, visits)) for vector in vectors]
+    query, (key, leaf) = owners(list(map(len, bins))), np.concatenate(bins).T
+    place = np.concatenate([np.arange(1, len(each) + 1, dtype=np.int32) for each in bins])
+    turn = queries["turn"].take(query) if "turn" in queries.column_names else place
+    columns = [queries["vec_id"].take(query), _node_ids(node, leaf), key, turn]
+    return pa.record_batch(columns, ["vec_id", "node", "key", "turn"])
 
 
-def _finite(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(vector, lambda part: part.isNotNull() & (F.abs(part) < math.inf))
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
-    return rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+def _node_ids(parent: int, leaves: np.ndarray) -> pa.Array:
+    """Evenly spread ids, so that tasks can name their leaves without agreeing on numbers."""
+    return pa.array(scramble(leaves.astype(np.int64) ^ parent).view(np.int64))
 
 
-def _usable(rows: DataFrame, length: int) -> DataFrame:
-    fitting = _finite(rows).where(F.size("vector") == length)
-    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+def _block(rows: int, settings: IndexSettings) -> Column:
+    return F.pmod("node", F.lit(math.ceil(rows / settings.block_rows))).alias("block")
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """The ``size`` rows with the least hashed ids; tasks offer only about twice that in all."""
-    draw = F.xxhash64("vec_id")
-    rate = (2 * size + 64) / max(rows.count(), 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= rate).orderBy(draw, "vec_id").limit(size)
+def _visitors(bins: DataFrame, queries: DataFrame, block: Column) -> DataFrame:
+    """Each query once per block, with the ``nodes`` that it wants there and their ``turns``."""
+    wanted = F.collect_list(F.struct("node", "turn"))
+    by_block = bins.groupBy("vec_id", block)
+    listed = by_block.agg(wanted["node"].alias("nodes"), wanted["turn"].alias("turns"))
+    return materialize(listed.join(queries, "vec_id"))
