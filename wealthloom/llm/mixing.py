@@ -5,9 +5,10 @@ budget, clamped at ``max_epochs`` times its size; what the clamped sources canno
 shared again among the others by weight, until every target is feasible.
 
 A source is then repeated whole as often as its target allows. For the rest, its documents are
-taken in a seeded order up to the nearest document, so it ends within half a document of its
-target however few documents it has. That order is kept as one cutoff per source, so applying a
-plan never needs to shuffle the texts.
+taken in a seeded order until one does not fit, and the gap is closed by that one or by shorter
+ones after it, whichever comes nearer. A source thus ends within half a document of its target,
+and mostly a short one. The choice is kept as two cutoffs per source, so applying a plan never
+needs to shuffle the texts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,8 @@ class Mixture:
     def __init__(self, documents: DataFrame, seed: int = 0):
         self._documents = documents
         self._draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-        size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-        self._sized = materialize(
-            documents.select("doc_id", _source_key(), self._draw, size.cast("long").alias("size"))
-        )
+        size = _words("text").alias("size")
+        self._sized = materialize(documents.select("doc_id", _source_key(), self._draw, size))
         self._sources = materialize(
             self._sized.groupBy("key").agg(F.sum("size").alias("source_size"))
         )
@@ -42,7 +41,7 @@ class Mixture:
         return self._sources.select("key.source", "source_size")
 
     def plan(self, weights: DataFrame, budget: float = 1.0, max_epochs: int = 3) -> DataFrame:
-        """Each source's ``target`` in words, its whole ``epochs`` and the ``cutoff`` for one more.
+        """Each source's ``target`` in words, its whole ``epochs`` and the cutoffs for one more.
 
         ``weights`` has ``source`` and ``weight``; rows of one source add up. ``budget`` is a
         multiple of the corpus's size. If even ``max_epochs`` of everything fall short of it,
@@ -59,31 +58,55 @@ class Mixture:
         epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
         targets = sources.withColumns({"target": target, "epochs": epochs})
 
-        draws = self._sized.groupBy("key", "draw").agg(F.sum("size").alias("size"))
         rest = F.col("target") - F.col("epochs") * F.col("source_size")
-        cutoffs = (
-            running_totals(draws, ["key"], ["draw"], F.col("size"))
-            .join(targets, "key")
-            .where(F.col("running_total") - F.col("size") / 2 < rest)
-            .groupBy("key")
-            .agg(F.max("draw").alias("cutoff"))
-        )
+        cutoffs = self._cutoffs(targets.select("key", rest.alias("rest")).where(rest > 0))
         plan = targets.join(cutoffs, "key", "left")
-        return materialize(
-            plan.select("key.source", "source_size", "weight", "target", "epochs", "cutoff")
-        )
+        return materialize(plan.select("key.source", *plan.drop("key").columns))
 
     def copies(self, plan: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``size``, its source's figures and its number of ``copies``."""
         planned = self._sized.join(plan.select("*", _source_key()), "key")
-        return planned.select("doc_id", "source", "size", "source_size", "target", _copies())
+        copies = _copies(F.col("size"))
+        return planned.select("doc_id", "source", "size", "source_size", "target", copies)
 
     def sample(self, plan: DataFrame) -> DataFrame:
         """The mix itself: every document as often as planned, with all its columns unchanged."""
         keyed = self._documents.select(F.struct("*").alias("document"), _source_key(), self._draw)
         planned = keyed.join(plan.select("*", _source_key()), "key")
-        repeats = F.explode(F.array_repeat(F.lit(True), _copies().cast("int")))
-        return planned.select("document", repeats).select("document.*")
+        repeats = F.array_repeat(F.lit(True), _copies(_words("document.text")).cast("int"))
+        return planned.select("document", F.explode(repeats)).select("document.*")
+
+    def _cutoffs(self, rests: DataFrame) -> DataFrame:
+        """Draws count through ``cutoff``, and through ``short_cutoff`` if they fit the ``gap``."""
+        draws = self._sized.groupBy("key", "draw").agg(
+            F.sum("size").alias("words"), F.max("size").alias("size")
+        )
+        ordered = running_totals(draws, ["key"], ["draw"], F.col("words"))
+        beyond = F.col("running_total") - F.col("rest")
+        stops = ordered.join(rests, "key").groupBy("key", "rest")
+        stops = materialize(
+            stops.agg(
+                F.max(F.when(beyond <= 0, F.col("draw"))).alias("last_fitting"),
+                F.min(F.when(beyond > 0, F.col("draw"))).alias("first_beyond"),
+                F.coalesce(F.min(F.when(beyond <= 0, -beyond)), "rest").alias("gap"),
+                F.min(F.when(beyond > 0, beyond)).alias("excess"),
+            )
+        )
+
+        later = ordered.drop("running_total", "running_peak").join(stops, "key")
+        shorter = later.where((F.col("draw") > F.col("first_beyond")) & (F.col("size") <= F.col("gap")))
+        fillers = (
+            running_totals(shorter, ["key"], ["draw"], F.col("words"))
+            .where(F.col("running_total") - F.col("words") / 2 < F.col("gap"))
+            .groupBy("key")
+            .agg(F.max("draw").alias("last_filler"), F.max("running_total").alias("filled"))
+        )
+        overshoots = F.col("excess") < F.abs(F.col("gap") - F.coalesce("filled", F.lit(0)))
+        cutoff = F.when(overshoots, F.col("first_beyond")).otherwise(F.col("last_fitting"))
+        short_cutoff = F.when(~overshoots, F.col("last_filler"))
+        return stops.join(fillers, "key", "left").select(
+            "key", cutoff.alias("cutoff"), short_cutoff.alias("short_cutoff"), "gap"
+        )
 
 
 def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
@@ -108,6 +131,11 @@ def _source_key() -> Column:
     return F.struct("source").alias("key")
 
 
-def _copies() -> Column:
-    drawn = F.when(F.col("draw") <= F.col("cutoff"), 1).otherwise(0)
+def _words(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def _copies(size: Column) -> Column:
+    draw, fits = F.col("draw"), (size <= F.col("gap")).cast("int")
+    drawn = F.when(draw <= F.col("cutoff"), 1).when(draw <= F.col("short_cutoff"), fits).otherwise(0)
     return (F.col("epochs") + drawn).alias("copies")
