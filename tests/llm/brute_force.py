@@ -61,7 +61,7 @@ def benchmark_overlap(documents, benchmark, window=10):
 
 
 def longest_leaks(documents, benchmark, window=10):
-    items = [("" if item_id is None else str(item_id), benchmark_words(t)) for item_id, t in benchmark]
+    items = [("" if key is None else str(key), benchmark_words(text)) for key, text in benchmark]
     for doc_id, text in documents:
         words = benchmark_words(text)
         matches = [
@@ -139,7 +139,8 @@ def nearest_entry(part, entries):
 
 
 def vector_codes(rows, parts=8, entries=16, rounds=6):
-    kept = sorted(integer_vectors(rows, 4096), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    kept = list(integer_vectors(rows, 4096))
+    kept.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
     width = math.ceil(max(len(vector) for _, vector, _ in kept) / parts)
     components, choices = [], []
     for start in range(0, parts * width, width):
@@ -168,7 +169,8 @@ def token_pieces(documents, vocabulary, capacity):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
             start = max(end - capacity, 0)
-            yield doc_id, piece, start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+            packed = struct.pack(f"<{end - start}I", *ids[start:end])
+            yield doc_id, piece, start, end - start, packed
 
 
 def best_two_fit(lengths, capacity):

@@ -46,7 +46,8 @@ def reading(value, rest):
     if re.fullmatch(r"[\d./-]{7,15}", value):
         if parses(ipaddress.IPv4Address, value):
             return 4, "ipv4"
-        days = (parses(datetime.strptime, value, form) for form in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"))
+        layouts = "%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"
+        days = (parses(datetime.strptime, value, layout) for layout in layouts)
         if any(day and 1900 <= day.year <= 2099 for day in days):
             return 5, "date"
     if re.fullmatch(r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(-\d{4}){3}", value):

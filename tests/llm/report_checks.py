@@ -63,7 +63,8 @@ def source_mix(spark, folder):
         shares = {name: Fraction(rest * free[name], sum(free.values())) for name in free}
         settled = {name: 3 * totals[name] for name in free if shares[name] > 3 * totals[name]}
         targets.update(settled or shares)
-        free, rest = {name: free[name] for name in free.keys() - targets}, rest - sum(settled.values())
+        free = {name: free[name] for name in free.keys() - targets}
+        rest -= sum(settled.values())
 
     found, taken = by_id(queries.source_mix(spark, folder), folder), Counter()
     for doc_id, _, source in documents:
@@ -115,7 +116,7 @@ def leaked_secrets(spark, folder):
 
 
 def document_languages(spark, folder):
-    """The model is fitted on the right rows, and forward-backward is redone word by word in logs."""
+    """The model is fitted on the right rows, and forward-backward redone word by word in logs."""
     texts, found = texts_of(folder), by_id(queries.document_languages(spark, folder), folder)
     held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 4 == 2}
     others = read_table(spark, folder, "documents").where(f"doc_id NOT IN {tuple(held_out)}")

@@ -44,7 +44,8 @@ def test_a_search_finds_every_occurrence_of_every_prefix_of_every_suffix(symbols
 def test_every_suffix_gets_its_longest_match_at_its_first_place(needles, haystack):
     for suffix, found in enumerate(zip(*longest_prefixes(np.array(needles), np.array(haystack)))):
         wanted = needles[suffix : needles.index(0, suffix)]
-        lengths = [len(os.path.commonprefix([wanted, haystack[at:]])) for at in range(len(haystack))]
+        tails = (haystack[start:] for start in range(len(haystack)))
+        lengths = [len(os.path.commonprefix([wanted, tail])) for tail in tails]
         assert found == (max(lengths), lengths.index(max(lengths))) or found[0] == max(lengths) == 0
 
 
@@ -86,7 +87,7 @@ def test_odd_rows_match_brute_force_in_any_blocks(
     table_of, documents_of, leaks, block_bytes, monkeypatch
 ):
     saved, save = [], decontamination.materialize
-    monkeypatch.setattr(decontamination, "materialize", lambda rows: saved.append(rows) or save(rows))
+    monkeypatch.setattr(decontamination, "materialize", lambda df: saved.append(df) or save(df))
     documents, benchmark = leaks
 
     marked = mark_contamination(

@@ -82,7 +82,7 @@ def test_certified_windows_leave_most_cells_unvisited(table_of, tiles):
     mined = mine_hard_negatives(table_of("embeddings", rows), every(1_000), settings=settings)
 
     assert_rows(mined, brute_force.hard_negatives(rows, 1_000))
-    visited = (sweep.select(F.explode("cells").alias("cell")).join(sweep, "cell") for sweep in tiles)
+    visited = (each.select(F.explode("cells").alias("cell")).join(each, "cell") for each in tiles)
     assert sum(scored.count() for scored in visited) < 0.1 * 2 * 20 * len(rows)
 
 

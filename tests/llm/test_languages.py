@@ -106,5 +106,5 @@ def test_a_training_sample_is_bounded_and_cuts_only_texts_too_long_for_it(docume
     sample = labelled_sample(documents, labelled, max_bytes=10_000)
 
     totals = sample.selectExpr("label", "length(text) AS size", "weight").groupBy("label", "size")
-    assert_rows(totals.agg({"*": "count"}), [("common", 36, 50), ("rare", 36, 3), ("rare", 1_186, 1)])
+    assert_rows(totals.count(), [("common", 36, 50), ("rare", 36, 3), ("rare", 1_186, 1)])
     assert_rows(sample.groupBy("label").sum("weight"), [("common", 1_997.0), ("rare", 4.0)])

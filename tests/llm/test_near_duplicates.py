@@ -115,7 +115,7 @@ def test_pages_that_share_only_a_template_never_meet(documents_of, compared_tile
 @pytest.mark.parametrize("shingle_words, block_size", [(2, 512), (1, 8)])
 def test_a_crowd_around_the_threshold_matches_brute_force(documents_of, shingle_words, block_size):
     writer = Writer(10)
-    pages = [page.split() for page in templated(writer, [writer.randint(14, 30) for _ in range(150)])]
+    pages = [page.split() for page in templated(writer, writer.choices(range(14, 31), k=150))]
     for page in pages[:100]:
         own = [f"{page[-1]}-{number}" for number in range(writer.randint(0, 16))]
         pages.append(page[writer.randint(0, 12) : writer.randint(108, len(page))] + own)

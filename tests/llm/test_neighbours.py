@@ -12,7 +12,8 @@ SMALL = IndexSettings(sample_size=600, branching=4, leaf_size=16, block_rows=400
 
 def exact_neighbours(vectors, queries, k):
     width = max(map(len, vectors))
-    vectors = np.float32([[*vector, *[0] * (width - len(vector))] for vector in vectors]).astype(float)
+    padded = [[*vector, *[0] * (width - len(vector))] for vector in vectors]
+    vectors = np.float32(padded).astype(float)
     for query in queries:
         scores = (vectors * vectors[query]).sum(axis=1)
         others = [other for other in np.argsort(-scores, kind="stable")[: k + 1] if other != query]
@@ -33,7 +34,8 @@ def test_best_bin_first_reaches_every_leaf_once_and_widens_without_reordering():
 def rows_scored_per_query(table_of, vectors):
     """That number at the calibrated visits, after checking their recall on other queries."""
     table = table_of("embeddings", enumerate(vectors.tolist()))
-    index, held_out = TreeIndex.build(table, 10, SMALL), materialize(usable(table.where("vec_id < 150")))
+    index = TreeIndex.build(table, 10, SMALL)
+    held_out = materialize(usable(table.where("vec_id < 150")))
 
     visits = index.calibrate(usable(table.where("vec_id BETWEEN 150 AND 400")), recall=0.95)
     found = index.search(held_out, visits)

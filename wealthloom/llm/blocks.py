@@ -28,7 +28,7 @@ Host = Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], Iterator[pa.RecordB
 
 
 def tiles(rows: DataFrame, visitors: DataFrame, visitors_per_task: int) -> DataFrame:
-    """Each visited ``block``'s rows followed by its visitors, once for every ``lane`` of those."""
+    """Each visited ``block``'s rows and its visitors, once for every ``lane`` of the latter."""
     lanes = F.ceil(F.count("*") / visitors_per_task).alias("lanes")
     demand = visitors.groupBy("block").agg(lanes)
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
@@ -36,13 +36,13 @@ def tiles(rows: DataFrame, visitors: DataFrame, visitors_per_task: int) -> DataF
     own_lane = F.pmod(F.xxhash64("vec_id"), "lanes")
     passing = visitors.join(demand, "block").withColumns({"lane": own_lane, "is_visitor": F.lit(1)})
     both = held.unionByName(passing, allowMissingColumns=True).drop("lanes")
-    return both.repartition("block", "lane").sortWithinPartitions("block", "lane", "is_visitor")
+    return both.repartition("block", "lane")
 
 
 def visit(
-    rows: DataFrame, visitors: DataFrame, visitors_per_task: int, host: Host, schema: str
+    rows: DataFrame, visitors: DataFrame, per_task: int, host: Host, schema: str, *order: str
 ) -> DataFrame:
-    """The answers to all visitors. A block's rows are held, and its visitors stream past."""
+    """The answers to all visitors. A block's rows are held, and they stream past in ``order``."""
 
     def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts = {}
@@ -53,7 +53,9 @@ def visit(
                 for queries in in_blocks(parts, QUERIES_AT_ONCE):
                     yield from hosts[block](queries)
 
-    return tiles(rows, visitors, visitors_per_task).mapInArrow(answer_partition, schema)
+    dealt = tiles(rows, visitors, per_task)
+    rows_first = dealt.sortWithinPartitions("block", "lane", "is_visitor", *order)
+    return rows_first.mapInArrow(answer_partition, schema)
 
 
 def visitors_by_list(wanted: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:

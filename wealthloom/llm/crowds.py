@@ -25,15 +25,14 @@ def rare_shingle_buckets(crowd: DataFrame, shingle_words: int, similarity: Fract
     too little left to be similar to a set of its own size. Two members need not meet if both are
     spent, or if they have the same previous shingle.
     """
-    member = ["doc_id", "weight", "group", "size"]
-    sets = of_text(partial(minhash.hashed_sets, shingle_words), "array<long>").alias("keys")
-    occurrences = materialize(crowd.select(*member[:3], F.xxhash64("text").alias("text"), sets))
-    occurrences = occurrences.select("*", F.size("keys").alias("size")).select(
-        *member, "text", F.explode("keys").alias("key")
-    )
+    member = ["doc_id", "weight", "group"]
+    keys = of_text(partial(minhash.hashed_sets, shingle_words), "array<long>").alias("keys")
+    sets = materialize(crowd.select(*member, F.xxhash64("text").alias("digest"), keys))
+    sized = sets.withColumn("size", F.size("keys"))
+    occurrences = sized.select(*member, "digest", "size", F.explode("keys").alias("key"))
     shared = materialize(occurrences.groupBy("key").count().where(F.col("count") > 1))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("keys")
-    ordered = occurrences.join(shared, "key").groupBy(*member, "text").agg(rarest_first)
+    rarest_first = F.sort_array(F.collect_set(F.struct("count", "key")))["key"].alias("keys")
+    ordered = occurrences.join(shared, "key").groupBy(*member, "digest", "size").agg(rarest_first)
 
     needed, scale = similarity.as_integer_ratio()
     size = F.col("size").cast("decimal(10,0)")
@@ -41,17 +40,18 @@ def rare_shingle_buckets(crowd: DataFrame, shingle_words: int, similarity: Fract
 
     def posting(key: Column, place: Column) -> Column:
         left = (F.size("keys") - place).cast("decimal(10,0)")
-        largest_partner = (F.floor(left * (needed + scale) / needed) - size).cast("long")
+        # The largest set that can be similar, if this is the first shingle in common with it.
+        reach = (F.floor(left * (needed + scale) / needed) - size).cast("long")
         previous = F.get("keys", place - 1)
-        return F.struct(key.alias("key"), previous.alias("previous"), largest_partner.alias("reach"))
+        return F.struct(key.alias("key"), previous.alias("previous"), reach.alias("reach"))
 
     prefixes = F.inline(F.transform(F.slice("keys", 1, prefix), posting))
-    postings = materialize(ordered.select(*member, prefixes))
+    postings = materialize(ordered.select(*member, "size", prefixes))
     extremes = postings.groupBy("key").agg(
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
     return (
         postings.join(extremes, "key")
         .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
-        .select("key", *member[:3], "previous", (F.col("reach") < F.col("size")).alias("is_spent"))
+        .select("key", *member, "previous", (F.col("reach") < F.col("size")).alias("is_spent"))
     )

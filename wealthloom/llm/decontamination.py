@@ -56,7 +56,8 @@ def mark_contamination(
             earlier.append(materialize(affected.dropDuplicates(["digest"])))
         found = of_text(partial(block.hits, window), _FOUND, block.shard_bytes).alias("found")
 
-    searched, findings = documents.select(F.struct("*").alias("row"), digest, found), F.array("found")
+    searched = documents.select(F.struct("*").alias("row"), digest, found)
+    findings = F.array("found")
     if earlier:
         by_text = reduce(DataFrame.union, earlier).groupBy("digest")
         gathered = materialize(by_text.agg(F.collect_list("found").alias("earlier")))

@@ -182,7 +182,9 @@ class _Grid:
 class _Block:
     """One block's rows, in the order of their cells."""
 
-    def __init__(self, width: int, score_type: type, k: int, same_label: bool, rows: pa.RecordBatch):
+    def __init__(
+        self, width: int, score_type: type, k: int, same_label: bool, rows: pa.RecordBatch
+    ):
         self.k, self.same_label, rows = k, same_label, rows.sort_by("cell")
         self.ids, self.cells = rows["vec_id"].to_numpy(), rows["cell"].to_numpy()
         self.labels = rows["label"].dictionary_encode()

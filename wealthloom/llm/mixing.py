@@ -94,7 +94,7 @@ class Mixture:
         )
 
         later = ordered.drop("running_total", "running_peak").join(stops, "key")
-        shorter = later.where((F.col("draw") > F.col("first_beyond")) & (F.col("size") <= F.col("gap")))
+        shorter = later.where("draw > first_beyond AND size <= gap")
         fillers = (
             running_totals(shorter, ["key"], ["draw"], F.col("words"))
             .where(F.col("running_total") - F.col("words") / 2 < F.col("gap"))
@@ -137,5 +137,5 @@ def _words(text: str) -> Column:
 
 def _copies(size: Column) -> Column:
     draw, fits = F.col("draw"), (size <= F.col("gap")).cast("int")
-    drawn = F.when(draw <= F.col("cutoff"), 1).when(draw <= F.col("short_cutoff"), fits).otherwise(0)
-    return (F.col("epochs") + drawn).alias("copies")
+    drawn = F.when(draw <= F.col("cutoff"), 1).when(draw <= F.col("short_cutoff"), fits)
+    return (F.col("epochs") + drawn.otherwise(0)).alias("copies")

@@ -191,7 +191,8 @@ def _bucket_shapes(members: DataFrame) -> DataFrame:
     marks = members.select("key", "weight", F.posexplode("kin").alias("place", "mark"))
     weights = marks.groupBy("key", "mark", F.col("place") == 0).sum("weight")
     # Every member has its group as its first mark, so those add up to the whole bucket.
-    heaviest, total = F.max(F.struct("size", "mark")), F.sum(F.when(F.col("is_group"), F.col("size")))
+    total = F.sum(F.when(F.col("is_group"), F.col("size")))
+    heaviest = F.max(F.struct("size", "mark"))
     return (
         weights.toDF("key", "mark", "is_group", "size")
         .groupBy("key")
@@ -205,5 +206,5 @@ def _bucket_shapes(members: DataFrame) -> DataFrame:
 
 def _kin(*reasons: Column | str) -> Column:
     """A mark for each reason that is not null; members with a mark in common need not meet."""
-    marks = (F.when(F.isnotnull(each), F.xxhash64(F.lit(n), each)) for n, each in enumerate(reasons))
+    marks = (F.when(F.isnotnull(why), F.xxhash64(F.lit(n), why)) for n, why in enumerate(reasons))
     return F.array_compact(F.array(*marks))

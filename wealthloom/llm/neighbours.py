@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wealthloom.llm import blocks
-from wealthloom.llm.arrays import first_per_group, owners, scramble
+from wealthloom.llm.arrays import first_per_group, owners, runs, scramble
 from wealthloom.llm.blocks import QUERIES_AT_ONCE, visitors_by_list
 from wealthloom.llm.kmeans_tree import KMeansTree
 from wealthloom.llm.vectors import (
@@ -155,7 +155,7 @@ class TreeIndex:
         return bins
 
     def search(self, queries: DataFrame, visits: int) -> DataFrame:
-        """The ``k`` best for saved, ``usable`` queries, in ``visits`` leaves or as many as needed."""
+        """The ``k`` best for saved, ``usable`` queries, in ``visits`` leaves or more if needed."""
         block = _block(self.extent.rows, self.settings)
         visitors = _visitors(self.leaves_for(queries, visits), queries, block)
         host = partial(_Leaves, self.k, self.extent.width)
@@ -170,7 +170,8 @@ class TreeIndex:
         return found.join(satisfied, "query_id", "left_semi").unionByName(wider)
 
     def _best(self, found: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         return found.withColumn("rank", rank).where(F.col("rank") <= self.k)
 
 
@@ -189,18 +190,20 @@ class _Tier:
     @classmethod
     def below(cls, filed: DataFrame, width: int, settings: IndexSettings) -> "_Tier | None":
         """Subtrees for the nodes that are too large for a leaf; None if none can be split."""
-        sizes = materialize(filed.groupBy("node").count().where(f"count > {2 * settings.leaf_size}"))
+        counts = filed.groupBy("node").count()
+        sizes = materialize(counts.where(F.col("count") > 2 * settings.leaf_size))
         if sizes.isEmpty():
             return None
 
         def fit(rows: pa.Table) -> pa.Table:
             drawn, count = matrix(rows.sort_by("vec_id")["vector"], width), rows["count"][0].as_py()
             tree = KMeansTree.fit(drawn, settings.branching, settings.leaf_size, count)
-            fields = {"centres": [tree.centres.ravel()], "reach": [tree.reach], "bounds": [tree.bounds]}
-            return pa.table({"node": rows["node"][:1], **fields})
+            fields = [tree.centres.ravel()], [tree.reach], [tree.bounds]
+            return pa.table([rows["node"][:1], *fields], ["node", "centres", "reach", "bounds"])
 
         is_drawn = F.pmod(F.xxhash64("node", "vec_id"), "count") < settings.sample_size
-        fitted = filed.join(sizes, "node").where(is_drawn).groupBy("node").applyInArrow(fit, _SUBTREE)
+        samples = filed.join(sizes, "node").where(is_drawn)
+        fitted = samples.groupBy("node").applyInArrow(fit, _SUBTREE)
         subtrees = materialize(fitted.where(F.size("reach") > 1))
         centres = subtrees.agg(F.sum(F.size("reach"))).first()[0]
         return cls(subtrees, _block(centres, settings), settings) if centres else None
@@ -208,7 +211,7 @@ class _Tier:
     def visit(self, visitors: DataFrame, step: _Step, schema: str) -> DataFrame:
         """Take a ``step`` with every visitor in the subtree of each of its ``nodes``."""
         subtrees, host = self.subtrees.select("*", self.block), partial(_Subtrees, step)
-        return blocks.visit(subtrees, visitors, self.settings.block_queries, host, schema)
+        return blocks.visit(subtrees, visitors, self.settings.block_queries, host, schema, "nodes")
 
 
 class _Subtrees:
@@ -223,11 +226,13 @@ class _Subtrees:
 
     def __call__(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         nodes = visitors["nodes"].flatten().to_numpy()
-        visits = visitors.select(["vec_id", "vector"]).take(visitors["nodes"].value_parent_indices())
+        visitor = owners(visitors["nodes"].value_lengths().to_numpy())
+        visits = visitors.select(["vec_id", "vector"]).take(visitor)
         if "turns" in visitors.column_names:
             visits = visits.append_column("turn", visitors["turns"].flatten())
-        steps = (self.step(self.trees[n], n, visits.filter(nodes == n)) for n in np.unique(nodes))
-        yield pa.concat_batches(list(steps))
+        order = np.argsort(nodes)
+        parts = ((nodes[order[at]], visits.take(order[at:end])) for at, end in runs(nodes[order]))
+        yield pa.concat_batches([self.step(self.trees[node], node, rows) for node, rows in parts])
 
 
 class _Leaves:

@@ -99,14 +99,16 @@ class Card(Format):
     def render(self, value: Column, digits: Column) -> Column:
         def balanced(old: Column, new: Column) -> Column:
             old, new = F.reverse(old), F.reverse(new)
-            check = F.pmod(self._luhn_sum(old) - self._luhn_sum(F.concat(new, F.lit("0"))), F.lit(10))
+            missing = self._luhn_sum(old) - self._luhn_sum(F.concat(new, F.lit("0")))
+            check = F.pmod(missing, F.lit(10))
             return F.concat(new, check.cast("string"))
 
         # Groups are counted from the right, so both sides are cut up backwards.
         old = F.regexp_extract_all(F.reverse(_numerals(value)), F.lit(".{1,4}"), 0)
         free = F.concat(_joined(digits), F.reverse(self.tweak(value)))
         new = F.regexp_extract_all(free, F.lit(".{1,3}"), 0)
-        changed = F.slice(F.zip_with(old, new, balanced), 1, F.floor((_numeral_count(value) + 1) / 4))
+        after_the_network = F.ceil((_numeral_count(value) - 2) / 4)
+        changed = F.slice(F.zip_with(old, new, balanced), 1, after_the_network)
         numerals = F.right(F.array_join(F.reverse(changed), ""), _numeral_count(value) - 2)
         return _in_layout(value, F.concat(self.tweak(value), numerals))
 
@@ -202,7 +204,8 @@ class NorthAmericanPhone(Phone):
     """Ten digits in groups of three, three and four, perhaps after a +1."""
 
     patterns = [
-        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+        r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
     ]
 
 
@@ -267,7 +270,7 @@ class Date(Format):
         compact = F.when(self._is_leap_day(value), leap).otherwise(common).cast("string")
         order = F.when(value.contains("."), "$3 $2 $1").when(value.contains("/"), "$2 $3 $1")
         new = F.split(F.regexp_replace(compact, "(....)(..)(..)", order.otherwise("$1 $2 $3")), " ")
-        parts = F.zip_with(new, F.split(value, r"\D"), lambda part, old: F.right(part, F.length(old)))
+        parts = F.zip_with(new, F.split(value, r"\D"), lambda to, old: F.right(to, F.length(old)))
         return _in_layout(value, _joined(parts))
 
     def _days_like(self, value: Column) -> Column:
@@ -315,7 +318,8 @@ class Email(Format):
         def moved(old: Column, new: Column) -> Column:
             return F.lpad(F.hex(self._alphabet(old)[0] + new), 4, "0")
 
-        symbols = F.decode(F.unhex(_joined(F.zip_with(self._symbols(value), digits, moved))), "UTF-16BE")
+        codes = _joined(F.zip_with(self._symbols(value), digits, moved))
+        symbols = F.decode(F.unhex(codes), "UTF-16BE")
         local = _in_layout(F.substring_index(value, "@", 1), symbols, self._SYMBOL)
         return F.concat_ws("@", local, F.substring_index(value, "@", -1))
 

@@ -136,7 +136,7 @@ def _moved_to_means(rows: DataFrame, codebooks: Codebooks) -> Codebooks:
         columns = {"component": used, "total": totals.flat[used], "members": members.flat[used]}
         yield pa.record_batch(columns)
 
-    sums = rows.select("vector").mapInArrow(sum_partition, "component long, total long, members long")
+    sums = rows.drop("vec_id").mapInArrow(sum_partition, "component long, total long, members long")
     summed = sums.groupBy("component").sum("total", "members").toArrow()
     component, total, members = (column.to_numpy() for column in summed.columns)
     entries = codebooks.entries.copy()

@@ -62,7 +62,8 @@ class _Cipher:
         any_shape = "|".join(pattern for each in self.formats for pattern in each.patterns)
         stretch = f"{_BEFORE}(?=(?:{any_shape}){_AFTER}){_STRETCH}"
         # Every format has a digit or an at sign, which most texts lack altogether.
-        matches = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(stretch), 0))
+        may_match = F.col("text").rlike("[0-9@]")
+        matches = F.when(may_match, F.regexp_extract_all("text", F.lit(stretch), 0))
         found = F.transform(F.coalesce(matches, F.array()), self._walked)
 
         text = F.col("document.text")
@@ -82,7 +83,8 @@ class _Cipher:
         """The first image of a stretch, as ``text``, whose values have the same ``spans``."""
 
         def state(text: Column, spans: Column, is_done: bool) -> Column:
-            return F.struct(text.alias("text"), spans.alias("spans"), F.lit(is_done).alias("is_done"))
+            done = F.lit(is_done).alias("is_done")
+            return F.struct(text.alias("text"), spans.alias("spans"), done)
 
         def step(walk: Column, _: Column) -> Column:
             def unless_back(chosen: Column) -> Column:
@@ -123,7 +125,7 @@ class _Cipher:
 
     def _replaced(self, text: Column, spans: Column) -> Column:
         def replace(so_far: Column, span: Column) -> Column:
-            pseudonym = let(_value(so_far, span), lambda value: self._pseudonym(value, span["kind"]))
+            pseudonym = let(_value(so_far, span), lambda value: self._pseudonym(value, span.kind))
             return F.overlay(so_far, pseudonym, span["start"])
 
         return F.aggregate(spans, text, replace)
@@ -152,7 +154,7 @@ class _Cipher:
 
 def _without_overlaps(spans: Column) -> Column:
     def add_if_free(chosen: Column, span: Column) -> Column:
-        is_free = F.forall(chosen, lambda other: (other.end <= span.start) | (span.end <= other.start))
+        is_free = F.forall(chosen, lambda each: (each.end <= span.start) | (span.end <= each.start))
         return F.when(is_free, F.concat(chosen, F.array(span))).otherwise(chosen)
 
     return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add_if_free)

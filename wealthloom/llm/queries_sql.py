@@ -48,7 +48,7 @@ longest AS (
     JOIN texts AS own ON own.doc_id = passages.doc_id
     JOIN texts AS item ON item.item_id = windows.item_id,
     unnest([i FOR i IN range(1, len(item.words) + 1) IF item.words[i] = passage[1]]) origins
-    QUALIFY row_number() OVER (PARTITION BY own.doc_id ORDER BY length DESC, start, item.item_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY own.doc_id ORDER BY -length, start, item.item_id) = 1
 )
 SELECT
     doc_id,

@@ -73,7 +73,8 @@ def longest_prefixes(needles: np.ndarray, haystack: np.ndarray) -> tuple[np.ndar
     def has_match(at: np.ndarray) -> np.ndarray:
         other = order.take(at, mode="clip")
         later = np.minimum(other + second_half, levels.shape[1] - 1)
-        starts_alike = (0 <= at) & (at < len(order)) & (levels[level, suffix] == levels[level, other])
+        is_inside = (0 <= at) & (at < len(order))
+        starts_alike = is_inside & (levels[level, suffix] == levels[level, other])
         return starts_alike & (levels[level, suffix + second_half] == levels[level, later])
 
     low, high = after.copy(), after.copy()
@@ -94,7 +95,7 @@ def _doubled_ranks(symbols: np.ndarray) -> np.ndarray:
 
 
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The least of each ``values[low:high]``, from two halves that may overlap; 0 if it is empty."""
+    """The least of each ``values[low:high]``, from two halves that may overlap; 0 if empty."""
     least, width = np.zeros(len(low), values.dtype), 1
     while len(wide := np.flatnonzero(high - low >= width)):
         least[wide] = np.minimum(values[low[wide]], values[high[wide] - width])
