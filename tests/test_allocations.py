@@ -88,5 +88,6 @@ def test_changes_skip_an_unreadable_snapshot_but_not_an_empty_one(records_of):
         allocations.look_through,
     ],
 )
-def test_each_payload_is_parsed_once(records_of, operator):
-    assert physical_plan(operator(records_of(payload(TREE)))).count("parseJson") == 1
+def test_each_payload_is_parsed_once(records_of, written_plans, operator):
+    last_plan = physical_plan(operator(records_of(payload(TREE))))
+    assert "".join([*written_plans, last_plan]).count("parseJson") == 1

@@ -25,7 +25,7 @@ def work_off(tables, output, still_needed="false"):
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
-def test_a_file_is_read_until_it_is_finished_whatever_its_date(spark, warehouse_of, output, in_catalog):
+def test_a_file_of_any_date_is_read_until_it_is_finished(spark, warehouse_of, output, in_catalog):
     tables = warehouse_of()
     if in_catalog:
         spark.catalog.createTable("logged_navs", f"{tables.folder}/navs.parquet")

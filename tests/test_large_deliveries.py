@@ -86,12 +86,11 @@ def test_bottomless_nesting_stops_no_scan(closed, layout):
 
 def test_a_large_file_is_loaded_whole_or_not_at_all(warehouse_of, output):
     large = padded_records(400, 100_000)
-    contents = {"large": large, "cut off": large[:-1], "one huge report": padded_records(2, 300_000)}
-    files = [landed(f"snapshots/{name}_20231009_", gzip.compress(contents[name])) for name in contents]
+    texts = {"large": large, "cut off": large[:-1], "one huge report": padded_records(2, 300_000)}
+    files = [landed(f"snapshots/{name}_20231009_", gzip.compress(texts[name])) for name in texts]
+    limited = DeliveryFormat(max_report_chars=200_000)
 
-    loaded = job.load_day(
-        warehouse_of(allocation_files=files), output, NINTH, DeliveryFormat(max_report_chars=200_000)
-    )
+    loaded = job.load_day(warehouse_of(allocation_files=files), output, NINTH, limited)
 
     expected = [("snapshots/large_20231009_", number, float(number)) for number in range(400)]
     assert_rows(loaded["file_path", "position", "total_value"], expected)

@@ -60,7 +60,7 @@ def contents(published):
     return {part.name: read_csv(part) for part in Path(published.folder).iterdir() if part.is_dir()}
 
 
-def test_readers_get_one_whole_release_whatever_becomes_of_a_rerun(spark, tables, output, monkeypatch):
+def test_readers_get_a_whole_release_however_a_rerun_ends(spark, tables, output, monkeypatch):
     assert release.current(spark, output) is None
     first = release.publish(tables, output, PLAN)
     assert_rows(first.manifest(), MANIFEST)
@@ -110,6 +110,7 @@ def test_what_lands_during_a_run_reaches_none_of_its_reports(tables, output, mon
     ids=["a month is lost", "a return is changed"],
 )
 def test_every_total_is_checked(spark, found):
-    stated, found = (spark.createDataFrame(rows, release.MANIFEST_SCHEMA) for rows in (MANIFEST, found))
+    schema = release.MANIFEST_SCHEMA
+    stated, found = (spark.createDataFrame(rows, schema) for rows in (MANIFEST, found))
     with pytest.raises(release.ReleaseMismatch, match="composite_report"):
         release._verify(stated, found)

@@ -40,7 +40,7 @@ def test_an_export_leaves_the_rest_of_its_output_folder_alone(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", [CsvExport, ParquetExport])
-def test_a_failed_rerun_leaves_the_previous_export_and_nothing_else(spark, output, kind, monkeypatch):
+def test_a_failed_rerun_leaves_just_the_previous_export(spark, output, kind, monkeypatch):
     export = kind(spark, output, "numbers")
     export.save(spark.range(2))
     files = file_names(output)

@@ -109,9 +109,8 @@ def publish(warehouse: Warehouse, output: str, plan: ReleasePlan) -> Release:
     with released_afterwards():
         reports = dict(zip(REPORTS, _reports(_as_loaded_by(warehouse, plan.release_date), plan)))
         written = {report: release.export(report).write(rows) for report, rows in reports.items()}
-        # The calendar bounds the manifest, so it can be one ordered file.
-        manifest = _control_totals(reports).repartition(1).sortWithinPartitions("report", "month")
-        release.export(MANIFEST).save(manifest)
+        manifest = materialize(_control_totals(reports))
+        release.export(MANIFEST).save(manifest.orderBy("report", "month"))
     Location(spark, f"{release.folder}/parameters.txt").write_text(f"{plan}\n")
     _verify(release.manifest(), _control_totals(written))
 
@@ -132,7 +131,7 @@ def _as_loaded_by(warehouse: Warehouse, day: date) -> Tables:
 
 
 def _reports(tables: Tables, plan: ReleasePlan) -> list[DataFrame]:
-    """The ``REPORTS``. All but the large and cheap extract are computed once for both their uses."""
+    """The ``REPORTS``. All but the large and cheap extract are computed once for both uses."""
     history, portfolios = tables["cumulative_returns"], tables["portfolios"]
     listings, scope = fixed_listings(tables["fixed_roster_lines"]), plan.cohort_scope
     members = materialize(eligible_members(listings, history, portfolios, plan.composite_cutoff))

@@ -43,11 +43,7 @@ class SeriesMemory:
         with cached(_arrivals(self._log.read_version(version), ends)) as arrivals:
             self._ends.upsert(version, _moved_on(arrivals))
             recent = arrivals.select("portfolio_id", F.inline("new"), F.lit(True).alias("is_new"))
-            if version:
-                older = only_portfolio_months(self._log.read(version), _months_needed(arrivals))
-                recent = recent.union(older.select(*PORTFOLIO_DAY, finite(older.twr), F.lit(False)))
-                recent = recent.union(arrivals.select("portfolio_id", F.inline("tail"), F.lit(False)))
-            yield recent
+            yield recent.union(self._known_around(arrivals, version)) if version else recent
 
     def lags_behind(self, version: int) -> bool:
         """Whether the job's table got to this ``version`` without the memory."""
@@ -59,6 +55,11 @@ class SeriesMemory:
             for missed in range(table.next_version(), version):
                 table.upsert(missed, derive(history if missed == version - 1 else history.limit(0)))
 
+    def _known_around(self, arrivals: DataFrame, version: int) -> DataFrame:
+        logged = only_portfolio_months(self._log.read(before=version), _months_needed(arrivals))
+        known = arrivals.select("portfolio_id", F.inline("tail")).union(logged)
+        return known.select(*PORTFOLIO_DAY, finite(F.col("twr")), F.lit(False))
+
     def _ends_of(self, rows: DataFrame) -> DataFrame:
         return _moved_on(_arrivals(rows, self._ends.read(before=0)))
 

@@ -86,7 +86,8 @@ def deliveries(opened: DataFrame) -> DataFrame:
     )
     records = opened.where(F.isnotnull("position") | F.col("layout").isin(UNREADABLE, OVERSIZED))
     parsed = with_root(records.withColumn("as_sent", F.col("payload")), 1)
-    return parsed.withColumnRenamed("as_sent", "payload").withColumn("reason", reason).drop("layout")
+    judged = parsed.withColumn("reason", reason).drop("layout")
+    return judged.withColumnRenamed("as_sent", "payload")
 
 
 def loaded_records(delivered: DataFrame) -> DataFrame:

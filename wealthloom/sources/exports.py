@@ -147,7 +147,8 @@ class CsvExport(Export):
         so one inside a quoted cell gets a carriage return.
         """
         pieces = F.split(F.regexp_replace("line", r"(?<=\n)(?=\n)", "\r"), "\n")
-        writer = lines.withColumn("line", F.explode(pieces)).write.format("csv").options(**_VERBATIM)
+        unbroken = lines.withColumn("line", F.explode(pieces))
+        writer = unbroken.write.format("csv").options(**_VERBATIM)
         self._overwrite_slices(writer.partitionBy(lines.drop("line").columns))
 
     def read(self, schema: StructType | str) -> DataFrame:
