@@ -32,7 +32,7 @@ def refresh(warehouse: Warehouse, output: str, partitions: int) -> Warehouse:
         (
             warehouse.stream(name)
             .select("*", layout.of_row())
-            .repartition(layout.column)
+            .hint("rebalance", layout.column)
             .writeStream.partitionBy(layout.column)
             .option("checkpointLocation", f"{output}/{COPIES}/checkpoints/{name}")
             .trigger(availableNow=True)

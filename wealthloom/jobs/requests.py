@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wealthloom.operators.labels import requested_series
 from wealthloom.operators.sheets import matrix_lines
+from wealthloom.scratch import released_afterwards
 from wealthloom.sources.exports import CsvExport, ParquetExport
 from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import Warehouse
@@ -27,6 +28,7 @@ def request_of(
     return spark.createDataFrame(rows, SCHEMAS["id_labels"])
 
 
+@released_afterwards()
 def export(
     warehouse: Warehouse, output: str, request: DataFrame, start: date, end: date
 ) -> DataFrame:

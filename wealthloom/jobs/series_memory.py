@@ -38,7 +38,7 @@ class SeriesMemory:
         A ``version`` can be repeated after a stop.
         """
         self.catch_up(version, self._log.read(before=version))
-        self._log.upsert(version, new)
+        self._log.upsert(version, _logged(new))
         ends = self._ends.read(before=version)
         with cached(_arrivals(self._log.read_version(version), ends)) as arrivals:
             self._ends.upsert(version, _moved_on(arrivals))
@@ -51,7 +51,7 @@ class SeriesMemory:
 
     def catch_up(self, version: int, history: DataFrame) -> None:
         """Fill in the versions before this one that are missing, from all the rows in them."""
-        for table, derive in ((self._log, lambda rows: rows), (self._ends, self._ends_of)):
+        for table, derive in ((self._log, _logged), (self._ends, self._ends_of)):
             for missed in range(table.next_version(), version):
                 table.upsert(missed, derive(history if missed == version - 1 else history.limit(0)))
 
@@ -64,6 +64,11 @@ class SeriesMemory:
         return _moved_on(_arrivals(rows, self._ends.read(before=0)))
 
 
+def _logged(rows: DataFrame) -> DataFrame:
+    """Copies are merged first, since the log's sort would send them all to one task."""
+    return rows.select(*PORTFOLIO_DAY, "twr").distinct()
+
+
 def _arrivals(rows: DataFrame, ends: DataFrame) -> DataFrame:
     """Per portfolio, its ``new`` rows in order beside what is remembered of it."""
     days = F.collect_set(F.struct("dt", finite(F.col("twr")).alias("twr")))

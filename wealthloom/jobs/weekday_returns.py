@@ -9,6 +9,7 @@ from wealthloom.domain import PORTFOLIO_DAY
 from wealthloom.functions.dates import instant
 from wealthloom.jobs.series_memory import SeriesMemory
 from wealthloom.operators.returns import revised_weekday_returns
+from wealthloom.scratch import released_afterwards
 from wealthloom.sources.file_log import Backlog
 from wealthloom.sources.filesystem import Location
 from wealthloom.sources.keyed_table import KeyedTable
@@ -29,6 +30,7 @@ def loaded_through(table: KeyedTable) -> datetime | None:
     return datetime.fromisoformat(_mark(table, version).read_text().split()[0])
 
 
+@released_afterwards()
 def update(warehouse: Warehouse, output: str, before: datetime | None = None) -> DataFrame:
     """Merge in the cumulative returns loaded since the last update, and ``before`` if given.
 
