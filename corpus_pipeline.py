@@ -19,7 +19,8 @@ from wealthloom.llm.decontamination import decontaminate
 from wealthloom.llm.languages import fit_languages, keep_identified
 from wealthloom.llm.mixing import Mixture
 from wealthloom.llm.near_duplicates import drop_near_duplicates
-from wealthloom.scratch import materialize_step
+from wealthloom.scratch import materialize_step, released_afterwards
+from wealthloom.sources.exports import ParquetExport
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,13 +83,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result_of(len(STAGES) - 1)
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but keep the stages' results in ``work``, and skip those that are there."""
+    *earlier, (_, last) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in earlier:
+        saved = ParquetExport(spark, work, name)
+        if not saved.is_complete():
+            with released_afterwards():
+                saved.save(stage(spark, docs, sf_dir))
+        docs = saved.read(docs.schema)
+    return last(spark, docs, sf_dir)
+
+
 def main() -> None:
     """Run the pipeline on a corpus folder and save its shards."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("shards", help="a new folder for the result")
+    parser.add_argument("--work", help="a folder for this corpus's stages, to resume after a stop")
     args = parser.parse_args()
-    sharding.write_shards(run(build_session("corpus pipeline"), args.corpus), args.shards)
+    spark = build_session("corpus pipeline")
+    sharded = resume(spark, args.corpus, args.work) if args.work else run(spark, args.corpus)
+    sharding.write_shards(sharded, args.shards)
 
 
 if __name__ == "__main__":
