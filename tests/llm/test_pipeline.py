@@ -1,5 +1,8 @@
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, Writer, write_corpus
@@ -43,13 +46,32 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents_of, tmp_pa
     assert docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
-def test_only_the_last_stages_tables_outlive_a_run(spark, sample_folder):
+@pytest.fixture
+def stages(monkeypatch):
+    """Stand-ins for the stages, each of which saves a table of its own on the way."""
+    mocks = [Mock(side_effect=lambda _, docs, __: materialize(docs)) for _ in range(4)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("abcd", mocks)))
+    return mocks
+
+
+def test_only_the_last_stages_tables_outlive_a_run(spark, tmp_path, stages):
     before = set(Path(shared_folder(spark)).iterdir())
 
-    result = corpus_pipeline.run(spark, sample_folder(0.001))
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[(1, "text")]))
+
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 2
+    assert result.count() == 1 and all(stage.call_count == 1 for stage in stages)
+
+
+def test_a_stopped_run_resumes_after_its_last_saved_stage(spark, tmp_path, output, stages):
+    folder, works = write_corpus(tmp_path, documents=[(1, "text")]), stages[2].side_effect
+    stages[2].side_effect = InterruptedError
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.resume(spark, folder, output)
+    stages[2].side_effect = works
 
-    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 3
-    assert result.count() > 100
+    assert corpus_pipeline.resume(spark, folder, output).count() == 1
+    assert [stage.call_count for stage in stages] == [1, 1, 2, 1]
 
 
 def test_a_corpus_of_which_nothing_survives_gives_no_shards(spark, tmp_path):

@@ -8,8 +8,8 @@ Being a permutation, it maps a value to itself as rarely as to any other.
 Numbers that stand side by side can be read in several ways. In each such *stretch* of text, every
 reading of every format is validated, and only then are overlaps settled by precedence. Rarely, a
 pseudonym forms a new valid value with a neighbour, which would be restored in its place. The
-stretch is then permuted again until it reads as before (cycle walking; Black and Rogaway, 2002),
-and only there does a value get another pseudonym than elsewhere.
+stretch is then permuted again, up to 64 times, until it reads as before (cycle walking; Black and
+Rogaway, 2002). Only there does a value get another pseudonym than elsewhere.
 """
 
 from collections.abc import Callable, Sequence
