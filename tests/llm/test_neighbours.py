@@ -82,3 +82,4 @@ def test_unusable_rows_take_no_part_and_those_of_any_length_all_do(table_of):
     found = nearest_neighbours(table, table, k=20, settings=IndexSettings(leaf_size=1))
 
     assert_rows(found, exact_neighbours(valid, range(7), 20))
+    assert nearest_neighbours(table, table.limit(0)).isEmpty()

@@ -44,3 +44,22 @@ def permute(
         )
 
     return F.aggregate(F.lit(list(rounds)), digits, one_round)
+
+
+def permute_extensibly(
+    digits: Column, radices: Column, tweak: Column, block: Column, key: str, inverse: bool = False
+) -> Column:
+    """``permute`` the first ``block`` digits, and each later one under all those before it.
+
+    Appending digits thus leaves the image of the earlier ones as it was.
+    """
+
+    def extend(done: Column, size: Column) -> Column:
+        start = F.size(done) + 1
+        earlier = done if inverse else F.slice(digits, 1, start - 1)
+        own_tweak = F.concat_ws(":", tweak, earlier.cast("array<string>"))
+        own = F.slice(digits, start, size), F.slice(radices, start, size), own_tweak
+        return F.concat(done, permute(*own, key, inverse))
+
+    sizes = F.concat(F.array(block), F.array_repeat(F.lit(1), F.size(digits) - block))
+    return F.aggregate(sizes, F.array().cast("array<int>"), extend)

@@ -46,10 +46,12 @@ class Format(ABC):
     """A one-to-one mapping between the valid values of one kind and strings of digits.
 
     Its ``patterns`` come in order of precedence, and each matches at most one way from any place.
+    ``inner_blank`` matches every blank that can lie inside a value.
     """
 
     name: str
     patterns: Sequence[str]
+    inner_blank = "(?!)"
 
     def is_valid(self, value: Column) -> Column:
         """Whether a text of the right shape really is such a value."""
@@ -63,6 +65,10 @@ class Format(ABC):
         """How many values each of the ``digits`` can take."""
         return F.array_repeat(F.lit(10), F.size(self.digits(value)))
 
+    def block(self, value: Column) -> Column:
+        """How many of the ``digits`` are sure to belong to the value."""
+        return F.size(self.digits(value))
+
     def tweak(self, value: Column) -> Column:
         """The part that stays, if it should select the permutation."""
         return F.lit("")
@@ -85,6 +91,7 @@ class Card(Format):
         r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:-\d{4}){3}",
         r"(?!(?:[01]\d|2[01])\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}",
     ]
+    inner_blank = r"(?<=(?<!\d)\d{4,6}) (?=\d{4,6}(?!\d))"
 
     def is_valid(self, value: Column) -> Column:
         return self._luhn_sum(_numerals(value)) % 10 == 0
@@ -134,6 +141,7 @@ class Iban(Format):
         )
         + ")"
     ]
+    inner_blank = r"(?<=[A-Z]{2}\d\d[A-Z\d ]{0,56}) (?=[A-Z\d])"
 
     def is_valid(self, value: Column) -> Column:
         return (_numeral_count(value) > 3) & (F.substring(value, 3, 2) == self._check_digits(value))
@@ -183,14 +191,19 @@ class Phone(Format):
     """A plus and 8 to 15 digits, of which the country code stays.
 
     Nothing marks its end, so it takes in all groups that follow and are not of another value.
+    Digits beyond the eighth do not affect those before them, so its pseudonym stays the same.
     """
 
     name = "phone"
     patterns = [rf"\+[2-9](?:[ -]?\d){{{digits - 1}}}" for digits in range(15, 7, -1)]
+    inner_blank = r"(?<=\+[\d ().-]{1,28}|\)) (?=[\d(])"
 
     def digits(self, value: Column) -> Column:
         return _decimals(F.substr(_numerals(value), F.length(self._country(value)) + 1))
 
+    def block(self, value: Column) -> Column:
+        return F.when(F.length(self._country(value)) == 3, 5).otherwise(10)
+
     def render(self, value: Column, digits: Column) -> Column:
         return _in_layout(value, F.concat(self._country(value), _joined(digits)))
 
@@ -299,7 +312,7 @@ class Email(Format):
 
     name = "email"
 
-    _LETTER = r"A-Za-z\dÀ-ÖØ-öø-ɏΆΈ-ώЀ-ӿḀ-ỿ̀-ͯ"
+    _LETTER = r"A-Za-z\dÀ-ÖØ-öø-ɏΆΈ-ΊΌΎ-ΡΣ-ώЀ-ҁҊ-ӿḀ-ỿ̀-ͯ"
     _SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in _ALPHABETS) + "]"
     patterns = [
         rf"[{_LETTER}][{_LETTER}._%+-]{{0,63}}+@(?:[{_LETTER}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"

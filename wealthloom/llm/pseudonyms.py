@@ -18,15 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wealthloom.llm.feistel import let, permute
+from wealthloom.llm.feistel import let, permute_extensibly
 from wealthloom.llm.personal_formats import FORMATS, LONGEST_VALUE, Format, interleave
 
 # A value is not part of a longer word or decimal number, though a time may follow a date.
 _BEFORE = r"(?<![0-9A-Za-z])(?<!\d\.)"
 _AFTER = r"(?:(?=T\d\d:)|(?![0-9A-Za-z]|\.\d))"
 
-# Whatever a value can contain, so that all the values which overlap lie in one stretch.
-_STRETCH = r"(?:[\p{L}\p{M}\d._%+@()/:-]|(?<=[\dA-Z)]) (?=[\dA-Z(]))++"
+# With the formats' inner blanks, whatever a value can contain. A stretch runs on through these.
+_INSIDE = r"[\p{L}\p{M}\d._%+@()/:-]"
 
 _SPANS = "array<struct<precedence: int, start: int, end: int, kind: string>>"
 _LONGEST_WALK = 64
@@ -60,7 +60,8 @@ class _Cipher:
         if not self.key:
             raise ValueError("the key must not be empty")
         any_shape = "|".join(pattern for each in self.formats for pattern in each.patterns)
-        stretch = f"{_BEFORE}(?=(?:{any_shape}){_AFTER}){_STRETCH}"
+        blank = "|".join(each.inner_blank for each in self.formats)
+        stretch = f"{_BEFORE}(?=(?:{any_shape}){_AFTER})(?:{_INSIDE}|{blank})++"
         # Every format has a digit or an at sign, which most texts lack altogether.
         may_match = F.col("text").rlike("[0-9@]")
         matches = F.when(may_match, F.regexp_extract_all("text", F.lit(stretch), 0))
@@ -108,20 +109,22 @@ class _Cipher:
             anchored = (f"^..{_BEFORE}({pattern}){_AFTER}" for _, pattern in shapes)
             return F.array(*(F.regexp_extract(ahead, pattern, 1) for pattern in anchored))
 
-        def spans_at(start: Column) -> Column:
+        def spans_at(start: Column, ahead: Column) -> Column:
             def if_valid(value: Column, shape: Column) -> Column:
                 is_valid = self._by_kind(kinds[shape], lambda each: each.is_valid(value))
                 span = F.struct(shape, start, start + F.length(value), kinds[shape])
                 return F.when(value != "", F.when(is_valid, span))
 
-            ahead = F.substr(F.concat(F.lit("  "), text), start, F.lit(LONGEST_VALUE + 8))
-            return F.array_compact(F.transform(let(ahead, values_at), if_valid)).cast(_SPANS)
+            return F.array_compact(F.transform(values_at(ahead), if_valid)).cast(_SPANS)
 
         def start_after(character: Column, place: Column) -> Column:
             return F.when(~character.rlike("[0-9A-Za-z]"), place + 1)
 
         starts = F.array_compact(F.transform(F.split(F.concat(F.lit(" "), text), ""), start_after))
-        return F.flatten(F.transform(starts, spans_at))
+        # For each of those: two characters before it, and as many as a value can need after it.
+        around = F.lit(f"(?=(.[^0-9A-Za-z].{{0,{LONGEST_VALUE + 4}}}))")
+        surroundings = F.regexp_extract_all(F.concat(F.lit("  "), text), around, 1)
+        return F.flatten(F.zip_with(starts, surroundings, spans_at))
 
     def _replaced(self, text: Column, spans: Column) -> Column:
         def replace(so_far: Column, span: Column) -> Column:
@@ -136,11 +139,12 @@ class _Cipher:
                 each.digits(value).alias("digits"),
                 each.radices(value).alias("radices"),
                 F.concat_ws(":", kind, each.tweak(value)).alias("tweak"),
+                each.block(value).alias("block"),
             )
 
         def permuted(parsed: Column) -> Column:
-            digits, radices, tweak = (parsed[name] for name in ("digits", "radices", "tweak"))
-            return permute(digits, radices, tweak, self.key, self.inverse)
+            fields = (parsed[name] for name in ("digits", "radices", "tweak", "block"))
+            return permute_extensibly(*fields, self.key, self.inverse)
 
         return let(
             let(self._by_kind(kind, parse), permuted),
