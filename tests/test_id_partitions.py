@@ -10,7 +10,8 @@ from tests.support.files import file_names
 from tests.support.tables import append_rows, jan, money, series
 from tests.support.work import work_of
 from wealthloom import Warehouse
-from wealthloom.jobs import lookup_copies, requests
+from wealthloom.jobs import bucketing, lookup_copies, requests
+from wealthloom.operators import pruning
 from wealthloom.operators.pruning import MAX_LITERAL_IDS, only_portfolios
 from wealthloom.operators.returns import fold_weekends, to_daily_returns
 from wealthloom.operators.series import nav_series
@@ -36,6 +37,16 @@ def test_three_hundred_ids_skip_most_files(spark, warehouse_of, output):
     assert unpruned.read - job.read > 0.5 * 4_000
 
 
+def test_a_list_too_long_for_the_plan_still_skips_buckets(spark, warehouse_of, output, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_LITERAL_IDS", 2)
+    tables = bucketing.bucket_series(warehouse_of(navs=navs_of(900)), output, "many_", buckets=20)
+    found = nav_series(tables["navs"], ["P1", "P2", "P3"]).select("nav")
+
+    work = work_of(spark, lambda: assert_rows(found, [(money(nav),) for nav in (1, 2, 3)]))
+
+    assert work.read < 900 / 5
+
+
 def test_a_refresh_adds_only_what_is_new_and_keeps_its_layout(warehouse_of, output):
     tables = warehouse_of(navs=navs_of(9))
     lookup_copies.refresh(tables, output, partitions=4)

@@ -23,7 +23,7 @@ def refresh(warehouse: Warehouse, output: str, partitions: int) -> Warehouse:
     """
     if partitions < 1:
         raise ValueError("partitions must be positive")
-    layout, copies = IdPartitions(partitions), reading(warehouse, output)
+    layout, copies = IdPartitions.folders(partitions), reading(warehouse, output)
     for name in SERIES:
         path = copies.paths[name]
         stored = IdPartitions.named_in(Location(warehouse.spark, path).child_names())
@@ -31,9 +31,9 @@ def refresh(warehouse: Warehouse, output: str, partitions: int) -> Warehouse:
             raise ValueError(f"{path} has {stored.count} partitions, not {partitions}")
         (
             warehouse.stream(name)
-            .select("*", layout.of_row())
-            .hint("rebalance", layout.column)
-            .writeStream.partitionBy(layout.column)
+            .selectExpr("*", f"{layout.of_id} AS {layout.of_file}")
+            .hint("rebalance", layout.of_file)
+            .writeStream.partitionBy(layout.of_file)
             .option("checkpointLocation", f"{output}/{COPIES}/checkpoints/{name}")
             .trigger(availableNow=True)
             .start(path, format="parquet")

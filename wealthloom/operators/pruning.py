@@ -27,9 +27,9 @@ def only_portfolios(
 ) -> DataFrame:
     """The rows of the given portfolios, or all rows for None.
 
-    Any number of ids selects the folders of a table that is partitioned by id. Within those, few
-    ids become a filter on the scan and more become a join, so no list is ever cut short. That
-    join comes after ``arrange``, so that the two can share a shuffle by portfolio.
+    Any number of ids selects the files of a table that is partitioned or bucketed by id. Within
+    those, few ids become a filter on the scan and more become a join, so no list is ever cut
+    short. That join comes after ``arrange``, so that they can share a shuffle by portfolio.
     """
     if ids is None:
         return arrange(rows)

@@ -1,8 +1,7 @@
-"""Tables with one folder per hash of the portfolio id, so that a lookup opens only its own.
+"""Tables whose files are divided by a hash of the portfolio id, so that a lookup opens few.
 
-The folders are named like ``id_hash_of_4096=17``, which tells a reader all that it needs. In a
-frame read from them that column is hidden, and ``portfolio_id`` carries the number of folders as
-metadata. Such a frame thus has the same columns as that of a plain table.
+A frame read from such a table has the same columns as that of a plain one. Its layout travels as
+metadata of ``portfolio_id``, where ``in_partitions_of`` finds it.
 """
 
 import re
@@ -10,7 +9,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _PREFIX = "id_hash_of_"
@@ -18,45 +17,52 @@ _MARK = "id_partitions"
 
 
 class IdPartitions(NamedTuple):
-    """A layout in ``count`` partitions."""
+    """A layout in ``count`` partitions, with SQL for the partition of a file and of an id."""
 
     count: int
+    of_file: str
+    of_id: str
+
+    @classmethod
+    def folders(cls, count: int) -> "IdPartitions":
+        """Folders named like ``id_hash_of_4096=17``, which tells a reader all that it needs."""
+        return cls(count, f"{_PREFIX}{count}", f"int(pmod(xxhash64(portfolio_id), {count}))")
+
+    @classmethod
+    def buckets(cls, count: int) -> "IdPartitions":
+        """A table that is bucketed by id. Spark itself prunes those only for ids in the plan."""
+        number = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
+        return cls(count, number, f"pmod(hash(portfolio_id), {count})")
 
     @classmethod
     def named_in(cls, names: Iterable[str]) -> "IdPartitions | None":
-        """The layout that one of these columns or folders stands for, if any."""
+        """The ``folders`` that one of these column or folder names stands for, if any."""
         matches = (re.fullmatch(rf"{_PREFIX}(\d+)(=\d+)?", name) for name in names)
-        return next((cls(int(match[1])) for match in matches if match), None)
-
-    @property
-    def column(self) -> str:
-        """The name of the partition column."""
-        return f"{_PREFIX}{self.count}"
+        return next((cls.folders(int(match[1])) for match in matches if match), None)
 
-    def of_row(self) -> Column:
-        """The partition of a row's ``portfolio_id``."""
-        return F.pmod(F.xxhash64("portfolio_id"), F.lit(self.count)).cast("int").alias(self.column)
+    def mark(self, stored: DataFrame) -> DataFrame:
+        """A table as just read, with this layout as its metadata."""
+        return stored.withMetadata("portfolio_id", {_MARK: self._asdict()})
 
 
 def hide_partitions(stored: DataFrame) -> DataFrame:
-    """A table as just read, with its partition column, if it has one, turned into the mark."""
-    if layout := IdPartitions.named_in(stored.columns):
-        return stored.drop(layout.column).withMetadata("portfolio_id", {_MARK: layout.count})
-    return stored
+    """A table as just read, marked with the layout of its folders instead of having its column."""
+    layout = IdPartitions.named_in(stored.columns)
+    return layout.mark(stored.drop(layout.of_file)) if layout else stored
 
 
 def in_partitions_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Skip the folders that hold none of the ``portfolio_id`` values in ``ids``.
+    """Skip the files that can hold none of the ``portfolio_id`` values in ``ids``.
 
     However many ids there are, at most one number per partition reaches the plan. Rows from a
     plain table, or that were aggregated or combined since their scan, are returned as they are.
     """
     if _MARK not in (metadata := rows.schema["portfolio_id"].metadata):
         return rows
-    layout, rows = IdPartitions(metadata[_MARK]), rows.withMetadata("portfolio_id", {})
+    layout, rows = IdPartitions(**metadata[_MARK]), rows.withMetadata("portfolio_id", {})
     try:
-        rows = rows.where(F.isnotnull(layout.column))
+        rows = rows.where(f"{layout.of_file} IS NOT NULL")
     except AnalysisException:
         return rows
-    wanted = ", ".join(map(str, ids.agg(F.collect_set(layout.of_row())).first()[0]))
-    return rows.where(f"{layout.column} IN ({wanted})" if wanted else "false")
+    wanted = ", ".join(map(str, ids.agg(F.collect_set(F.expr(layout.of_id))).first()[0]))
+    return rows.where(f"{layout.of_file} IN ({wanted})" if wanted else "false")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wealthloom.sources.filesystem import Location
-from wealthloom.sources.id_partitions import hide_partitions
+from wealthloom.sources.id_partitions import IdPartitions, hide_partitions
 from wealthloom.sources.landing import LANDING_READERS, read_allocation_files
 from wealthloom.sources.schemas import SCHEMAS
 
@@ -48,7 +48,10 @@ class Warehouse:
         if name in self.landing:
             return LANDING_READERS[name](self.spark, self.landing[name])
         if name in self.catalog:
-            return _as_declared(self.spark.table(self.catalog[name]), name)
+            table = _as_declared(self.spark.table(self.catalog[name]), name)
+            if (details := self._described(name)).get("Bucket Columns") == "[`portfolio_id`]":
+                return IdPartitions.buckets(int(details["Num Buckets"])).mark(table)
+            return table
         return hide_partitions(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
 
     def with_extras(self, name: str) -> DataFrame:
@@ -124,13 +127,15 @@ class Warehouse:
 
     def _catalog_folder(self, name: str) -> str | None:
         """Where a catalog table lies, if it consists of exactly the Parquet files in a folder."""
-        table = self.catalog[name]
-        self.spark.catalog.refreshTable(table)
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
-        details = {row.col_name: row.data_type for row in described.collect()}
+        self.spark.catalog.refreshTable(self.catalog[name])
+        details = self._described(name)
         is_plain = details.get("Provider") == "parquet" and "# Partition Information" not in details
         return unquote(details["Location"]) if is_plain else None
 
+    def _described(self, name: str) -> dict[str, str]:
+        rows = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": self.catalog[name]})
+        return {row.col_name: row.data_type for row in rows.collect()}
+
 
 # Anything that gives the source tables by name.
 Tables = Warehouse | Mapping[str, DataFrame]
