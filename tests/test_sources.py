@@ -1,7 +1,6 @@
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +13,7 @@ from tests.support.files import file_names, read_csv
 from tests.support.messy import MEMOS
 from wealthloom import Warehouse
 from wealthloom.sources.exports import SUPERSEDED, CsvExport, ParquetExport
-from wealthloom.sources.filesystem import TemporaryFolder
+from wealthloom.sources.filesystem import Location
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import SchemaMismatch
 
@@ -41,6 +40,11 @@ def test_an_export_leaves_the_rest_of_its_output_folder_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("kind", [CsvExport, ParquetExport])
 def test_a_failed_rerun_leaves_just_the_previous_export(spark, output, kind, monkeypatch):
+    def stop_between_the_moves(source, target, move=Location.move_to):
+        if "_staged" in source.qualified():
+            raise InterruptedError
+        move(source, target)
+
     export = kind(spark, output, "numbers")
     export.save(spark.range(2))
     files = file_names(output)
@@ -49,7 +53,7 @@ def test_a_failed_rerun_leaves_just_the_previous_export(spark, output, kind, mon
     with pytest.raises(PySparkException, match="lost"):
         export.save(spark.range(8).select(last_task_fails.alias("id")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(TemporaryFolder, "move_to", Mock(side_effect=InterruptedError))
+        patch.setattr(Location, "move_to", stop_between_the_moves)
         export.save(spark.range(9))
 
     assert export.is_complete() and file_names(output) == files

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wealthloom.sources.exports import CsvExport
+from wealthloom.sources.exports import CsvExport, ModelExport
 
 MODEL = "model"
 SCORES = "scores"
@@ -45,7 +45,7 @@ def fit_and_predict(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LinearRegression(solver="normal", regParam=_RIDGE)
     model = Pipeline(stages=[assembler, regression]).fit(train)
-    model.write().overwrite().save(f"{folder}/{MODEL}")
+    ModelExport(train.sparkSession, folder, MODEL).save(model)
 
     predicted = predict(model, examples, bounds)
     scores = predicted.where(F.col("split") == "test").agg(

@@ -18,7 +18,7 @@ from wealthloom.functions.dates import days_through, in_period, week_start
 from wealthloom.models.regression import MODEL, SCORES
 from wealthloom.operators.ledger import DEPOSIT, is_type
 from wealthloom.scratch import materialize
-from wealthloom.sources.exports import CsvExport
+from wealthloom.sources.exports import CsvExport, ModelExport
 
 NAME = "topup_propensity"
 TRAINING_WEEKS = 39
@@ -116,7 +116,7 @@ def predict_topups(
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         classifier = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
         model = Pipeline(stages=[assembler, classifier]).fit(train)
-        model.write().overwrite().save(f"{folder}/{MODEL}")
+        ModelExport(train.sparkSession, folder, MODEL).save(model)
         probability = vector_to_array(F.col("probability"))[1]
         predicted = model.transform(due).withColumn("probability", probability)
 

@@ -1,4 +1,4 @@
-"""CSV and Parquet outputs.
+"""CSV, Parquet and model outputs.
 
 An export is a named folder inside a job's output folder. Writing replaces that export and
 nothing beside it. The new edition is written aside and moved into place only when it is complete,
@@ -7,10 +7,11 @@ so a failed rerun leaves the previous one as it was. After a successful one, tha
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,25 +71,25 @@ class Export:
         """Whether the last write of the whole export ran to its end."""
         return Location(self.spark, f"{self.path}/{SUCCESS_MARKER}").exists()
 
-    def _publish(self, writer: DataFrameWriter) -> None:
-        writer = writer.options(**WHOLE_FOLDER)
+    def _publish(self, write_new_folder: Callable[[str], None]) -> None:
         if not self.exists():
-            writer.save(self.path)
+            write_new_folder(self.path)
             return
         # Spark's readers pass over folders whose names start with an underscore.
         parent, _, name = self.path.rpartition("/")
         edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        staged = TemporaryFolder(self.spark, f"{parent}/_staged-{edition}")
+        staging = TemporaryFolder(self.spark, f"{parent}/_staged-{edition}")
+        staged = Location(self.spark, f"{staging.qualified()}/{name}")
         published = Location(self.spark, self.path)
         superseded = Location(self.spark, f"{parent}/{SUPERSEDED}/{name}/{edition}")
         try:
-            writer.save(staged.qualified(), mode="append")
+            write_new_folder(staged.qualified())
             published.move_to(superseded)
             staged.move_to(published)
         finally:
             if not published.exists():
                 superseded.move_to(published)
-            staged.discard()
+            staging.discard()
         self.spark.catalog.refreshByPath(self.path)
 
 
@@ -102,13 +103,21 @@ class ParquetExport(Export):
 
     def save(self, rows: DataFrame, **options: str) -> None:
         """Replace the table with ``rows``."""
-        self._publish(rows.write.format("parquet").options(**options))
+        self._publish(rows.write.options(**WHOLE_FOLDER, **options).parquet)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The saved rows."""
         return self.spark.read.schema(schema).parquet(self.path)
 
 
+class ModelExport(Export):
+    """A trained MLlib model."""
+
+    def save(self, model: MLWritable) -> None:
+        """Replace the saved model."""
+        self._publish(model.save)
+
+
 class CsvExport(Export):
     """Files with a header for people and other systems. Any text reads back unchanged."""
 
@@ -122,7 +131,7 @@ class CsvExport(Export):
 
     def save(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Replace the whole export with ``rows``."""
-        self._publish(_writer(rows, split_by).options(**_CSV_OUTPUT))
+        self._publish(_writer(rows, split_by).options(**WHOLE_FOLDER, **_CSV_OUTPUT).save)
 
     def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Replace the slices that ``rows`` fall in or ``slices`` lists, and no others.

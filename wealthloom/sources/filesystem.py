@@ -85,6 +85,6 @@ class TemporaryFolder(Location):
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:
-        """Remove the folder now, unless it was moved away."""
+        """Remove the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
