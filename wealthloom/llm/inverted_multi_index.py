@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wealthloom.llm.arrays import first_per_group, records
-from wealthloom.llm.blocks import QUERIES_AT_ONCE, Blocks, visit, visitors_by_list
+from wealthloom.llm.blocks import Blocks, visit, visitors_by_list
 from wealthloom.llm.kmeans import k_means, nearest_centres
 from wealthloom.llm.vectors import Extent, in_blocks, matrix, sample
 from wealthloom.scratch import materialize
 
 _WIDENING = 16
+_VISITS_AT_ONCE = 2**17
 
 _VISITS = (
     "vec_id long, label string, vector array<long>, floors array<long>, highs array<long>, "
@@ -150,7 +151,8 @@ class _Grid:
 
     def route(self, sweep: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each query to the blocks of the cells that it visits in this sweep."""
-        for queries in in_blocks(batches, QUERIES_AT_ONCE):
+        most_visits = max(len(self.blocks.sizes), self.blocks.sizes.sum() // self.blocks.rows)
+        for queries in in_blocks(batches, max(_VISITS_AT_ONCE // most_visits, 1)):
             halves = zip(*_halves(queries["vector"], self.width))
             windows = queries["floors"].to_pylist(), queries["highs"].to_pylist()
             visited = list(map(partial(self._cells, sweep), halves, *windows))
