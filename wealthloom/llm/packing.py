@@ -49,7 +49,8 @@ def token_pieces(
         end = sizes[document] - capacity * (counts[document] - 1 - piece)
         length = np.minimum(end, capacity)
         packed = from_flat_bytes(ids, offsets_of(length) * ID_TYPE.itemsize).cast(pa.binary())
-        columns = rows["doc_id"].take(document), piece.astype(np.int32), end - length, length, packed
+        doc_id = rows["doc_id"].take(document)
+        columns = doc_id, piece.astype(np.int32), end - length, length, packed
         return pa.record_batch(list(columns), ["doc_id", "piece", "start", "length", "ids"])
 
     def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +58,8 @@ def token_pieces(
         for batch in batches:
             yield from (cut(batch[rows], encoder) for rows in slices(batch["text"], _SLICE_BYTES))
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut_partition, _PIECES)
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(cut_partition, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wealthloom.llm.arrays import offsets_of
@@ -33,7 +34,7 @@ _LETTER_OR_DIGIT = _byte_class(rb"[0-9A-Za-z]")
 _PUNCTUATION = _byte_class(rb"[.,;:!?]")
 # Left out are the first bytes of Unicode's spaces, and the bracket that opens a special token.
 _STARTS_A_WORD = _byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3<]")
-_PLAIN_SPECIAL_TOKEN = re.compile(r"<[\w|/]+>")
+_PLAIN_SPECIAL_TOKEN = re.compile(r"<[\w|/]+>", re.ASCII)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -50,14 +51,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _is_plain_byte_level(self._tokenizer)
+        self._token_bytes = _bytes_per_token(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids laid end to end, and the offsets between them. A null text has none."""
         data, offsets = flat_bytes(texts)
         is_edge = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
+        if self._token_bytes is not None:
             is_edge[:-1] = _safe_cuts(data, offsets)
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
@@ -77,25 +78,42 @@ class Encoder:
         return self._ids.take(numbered.indices[known:])
 
     def _encode_anew(self, chunks: pa.Array) -> pa.Array:
-        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        """Each call has its cost, so chunks that start a word are joined and parted again after."""
+        if self._token_bytes is None:
+            return self._encode_each(chunks)
+        data, offsets = flat_bytes(chunks)
+        inner = offsets[1:-1]
+        is_word = (data[inner] == ord(" ")) & _STARTS_A_WORD[data.take(inner + 1, mode="clip")]
+        apart = inner[~is_word | (np.diff(offsets)[1:] == 1)]
+        ids = self._encode_each(from_flat_bytes(data, np.r_[0, apart, len(data)])).flatten()
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
     def _forget(self) -> None:
         self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
 
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether ``_safe_cuts`` holds for it. Any other tokenizer gets each text in one piece."""
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
+    """By id, for a plain byte-level BPE. Any other tokenizer gets each text in one piece."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+    model, ids = tokenizer.model, tokenizer.get_vocab()
+    is_plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(_PLAIN_SPECIAL_TOKEN.fullmatch(token.content) for token in added)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and all(byte in ids for byte in ByteLevel.alphabet())
     )
+    return np.bincount(list(ids.values()), list(map(len, ids))).astype(int) if is_plain else None
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
