@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer
 from tests.support.compare import assert_rows, rows_of
-from wealthloom.llm import minhash
+from wealthloom.llm import crowds, minhash
 from wealthloom.llm.components import smallest_reachable
 from wealthloom.llm.multi_index import MultiIndex
 from wealthloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -113,7 +113,10 @@ def test_pages_that_share_only_a_template_never_meet(documents_of, compared_tile
 
 
 @pytest.mark.parametrize("shingle_words, block_size", [(2, 512), (1, 8)])
-def test_a_crowd_around_the_threshold_matches_brute_force(documents_of, shingle_words, block_size):
+def test_a_crowd_around_the_threshold_matches_brute_force(
+    documents_of, shingle_words, block_size, monkeypatch
+):
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 1_000)
     writer = Writer(10)
     pages = [page.split() for page in templated(writer, writer.choices(range(14, 31), k=150))]
     for page in pages[:100]:

@@ -4,18 +4,34 @@ With shingles ordered from the rarest, two sets can share no more than what eith
 the first shingle that they have in common. That is the length, prefix and position filter of Xiao
 et al. (2008). Pages with enough text of their own fail it before they reach their template, and
 so meet nobody. No similar pair is lost, since it passes at its rarest common shingle.
+
+All of the crowd's shingles are counted, first within blocks of documents. A template thus leaves
+a task once per block, and not once per page.
 """
 
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.llm import minhash
+from wealthloom.llm.arrays import group_numbers, lists, owners, run_ends, run_heads
 from wealthloom.llm.texts import of_text
 from wealthloom.scratch import materialize
 
+BLOCK_SHINGLES = 2**19
+
+_MEMBER = ["doc_id", "weight", "group"]
+_COUNTS = "block long, part long, keys array<long>, counts array<long>"
+_POSTINGS = "doc_id long, weight long, group long, key long, previous long, size long, reach long"
+
+# Rounding may let a pair through the filters, but must never hold one back.
+_SLACK = 1e-6
+
 
 def rare_shingle_buckets(crowd: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     """Buckets, by a shingle's hash as ``key``, such that every similar pair of a crowd is in one.
@@ -25,33 +41,72 @@ def rare_shingle_buckets(crowd: DataFrame, shingle_words: int, similarity: Fract
     too little left to be similar to a set of its own size. Two members need not meet if both are
     spent, or if they have the same previous shingle.
     """
-    member = ["doc_id", "weight", "group"]
     keys = of_text(partial(minhash.hashed_sets, shingle_words), "array<long>").alias("keys")
-    sets = materialize(crowd.select(*member, F.xxhash64("text").alias("digest"), keys))
-    sized = sets.withColumn("size", F.size("keys"))
-    occurrences = sized.select(*member, "digest", "size", F.explode("keys").alias("key"))
-    shared = materialize(occurrences.groupBy("key").count().where(F.col("count") > 1))
-    rarest_first = F.sort_array(F.collect_set(F.struct("count", "key")))["key"].alias("keys")
-    ordered = occurrences.join(shared, "key").groupBy(*member, "digest", "size").agg(rarest_first)
-
-    needed, scale = similarity.as_integer_ratio()
-    size = F.col("size").cast("decimal(10,0)")
-    prefix = F.greatest(F.size("keys") - F.ceil(size * needed / scale) + 1, F.lit(0)).cast("int")
-
-    def posting(key: Column, place: Column) -> Column:
-        left = (F.size("keys") - place).cast("decimal(10,0)")
-        # The largest set that can be similar, if this is the first shingle in common with it.
-        reach = (F.floor(left * (needed + scale) / needed) - size).cast("long")
-        previous = F.get("keys", place - 1)
-        return F.struct(key.alias("key"), previous.alias("previous"), reach.alias("reach"))
-
-    prefixes = F.inline(F.transform(F.slice("keys", 1, prefix), posting))
-    postings = materialize(ordered.select(*member, "size", prefixes))
+    sets = materialize(crowd.select(*_MEMBER, keys))
+    count = sets.agg(F.sum(F.size("keys"))).first()[0] // BLOCK_SHINGLES + 1
+    blocks = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
+
+    by_part = blocks.applyInArrow(lambda block: _own_counts(block, count), _COUNTS).groupBy("part")
+    shared = materialize(by_part.applyInArrow(_shared_counts, _COUNTS)).groupBy("block")
+    postings = materialize(
+        blocks.cogroup(shared).applyInArrow(
+            lambda block, counts: _prefixes(block, counts, float(similarity)), _POSTINGS
+        )
+    )
     extremes = postings.groupBy("key").agg(
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
     )
     return (
         postings.join(extremes, "key")
         .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
-        .select("key", *member, "previous", (F.col("reach") < F.col("size")).alias("is_spent"))
+        .select("key", *_MEMBER, "previous", (F.col("reach") < F.col("size")).alias("is_spent"))
     )
+
+
+def _own_counts(block: pa.Table, parts: int) -> pa.Table:
+    """A block's distinct shingles and their counts, dealt into parts by their hash."""
+    key, count = np.unique(_flat(block["keys"])[1], return_counts=True)
+    order = np.argsort(key % parts)
+    part, row = np.unique(key[order] % parts, return_inverse=True)
+    keys, counts = (lists(row, len(part), pa.array(column[order])) for column in (key, count))
+    number = pa.repeat(block["block"][0], len(part))
+    return pa.table({"block": number, "part": part, "keys": keys, "counts": counts})
+
+
+def _shared_counts(part: pa.Table) -> pa.Table:
+    """One part of every block with the whole crowd's counts, less the shingles that occur once."""
+    row, key = _flat(part["keys"])
+    shingle = group_numbers(key)
+    total = np.bincount(shingle, _flat(part["counts"])[1]).astype(np.int64)[shingle]
+    kept = total > 1
+    keys, counts = (lists(row[kept], len(part), pa.array(column[kept])) for column in (key, total))
+    return pa.table({"block": part["block"], "part": part["part"], "keys": keys, "counts": counts})
+
+
+def _prefixes(block: pa.Table, shared: pa.Table, similarity: float) -> pa.Table:
+    """A row for each shingle that can be the rarest one that its set has in common with another.
+
+    ``reach`` is the largest size that the other set can then have.
+    """
+    member, key = _flat(block["keys"])
+    size = np.bincount(member)[member]
+    known = pc.index_in(key, pa.array(_flat(shared["keys"])[1])).fill_null(-1).to_numpy()
+    rows = np.flatnonzero(known >= 0)
+    rows = rows[np.lexsort([key[rows], _flat(shared["counts"])[1][known[rows]], member[rows]])]
+    member, key, size = member[rows], key[rows], size[rows]
+
+    left = run_ends(member) - np.arange(len(member)) + _SLACK
+    columns = {
+        **{name: block[name].take(member) for name in _MEMBER},
+        "key": key,
+        "previous": pa.array(np.roll(key, 1), mask=run_heads(member)),
+        "size": size,
+        "reach": (left + left / similarity).astype(np.int64) - size,
+    }
+    return pa.table(columns).filter(left >= similarity * size)
+
+
+def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the value of each element of a column of lists."""
+    whole = column.combine_chunks()
+    return owners(whole.value_lengths().to_numpy()), whole.flatten().to_numpy()
