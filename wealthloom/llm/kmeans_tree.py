@@ -39,11 +39,11 @@ class KMeansTree:
             offsets = sample[rows] - centre
             reach.append(np.sqrt(2 * np.log(weight * len(rows)) * (offsets**2).mean()))
             if len(rows) > leaf_size:
-                means = k_means(offsets, min(branching, -(-len(rows) // leaf_size)))
-                cluster = nearest_centres(offsets, means)
+                means = centre + k_means(offsets, min(branching, -(-len(rows) // leaf_size)))
+                cluster = nearest_centres(offsets, means - centre)
                 if len(used := np.unique(cluster)) > 1:
                     members += [rows[cluster == number] for number in used]
-                    centres += list(centre + means[used])
+                    centres += list(means[used])
             bounds.append(len(members))
         return cls(np.array(centres), np.array(reach), bounds)
 
