@@ -28,11 +28,12 @@ class KMeansTree:
     ) -> "KMeansTree":
         """Split a non-empty sample by k-means until every leaf is small or has only copies.
 
-        If it ``stands_for`` more vectors than it has, nodes reach accordingly further, and leaves
-        get accordingly fewer of its rows, down to a quarter.
+        If it ``stands_for`` more vectors than it has, nodes reach accordingly further. Up to four
+        times more, leaves get accordingly fewer of its rows; beyond, they are left to subtrees.
         """
         weight = max(stands_for / len(sample), 1)
-        leaf_size = math.ceil(leaf_size / min(weight, 4))
+        if weight <= 4:
+            leaf_size = math.ceil(leaf_size / weight)
         members, centres, reach, bounds = [np.arange(len(sample))], [sample.mean(axis=0)], [], [1]
         for rows, centre in zip(members, centres):
             # Relative to their centre, vectors can be told apart however close they are.
