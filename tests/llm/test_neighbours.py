@@ -43,7 +43,8 @@ def rows_scored_per_query(table_of, vectors):
     truth = {(query, other) for query, _, other, _ in exact_neighbours(vectors, range(150), 10)}
     assert len(truth & set(rows_of(found.select("query_id", "vec_id")))) >= 0.9 * len(truth)
     assert index.rows.count() == len(vectors)
-    return index.leaves_for(held_out, visits).join(index.rows, "node").count() / 150
+    visited = index.leaves_for(held_out, visits).selectExpr("inline(bins)")
+    return visited.join(index.rows, "node").count() / 150
 
 
 def test_long_vectors_are_found_in_few_leaves(table_of):

@@ -20,11 +20,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wealthloom.llm import blocks
-from wealthloom.llm.arrays import first_per_group, owners, runs, scramble
+from wealthloom.llm.arrays import first_per_group, lists, owners, records, run_heads, runs, scramble
 from wealthloom.llm.blocks import QUERIES_AT_ONCE, visitors_by_list
 from wealthloom.llm.kmeans_tree import KMeansTree
 from wealthloom.llm.vectors import (
@@ -43,7 +43,8 @@ _ROOT = 0
 
 _FILED = "vec_id long, vector array<double>, node long"
 _SUBTREE = "node long, centres array<double>, reach array<double>, bounds array<long>"
-_BINS = "vec_id long, node long, key double, turn int"
+_BEAMS = "vec_id long, bins array<struct<key: double, node: long, turn: long>>"
+_VISITS = f"{_BEAMS}, vector array<double>, block long"
 _FOUND = "query_id long, vec_id long, score double, node long"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -113,12 +114,12 @@ class TreeIndex:
         drawn = matrix(sample(rows, settings.sample_size, count).toArrow()["vector"], width)
         top = KMeansTree.fit(drawn, settings.branching, settings.leaf_size, count)
 
-        filed, settled, tiers = materialize(_at_the_top(rows, top, _filed, _FILED)), [], []
+        at_the_root = rows.withColumn("node", F.lit(_ROOT))
+        filed, settled, tiers = materialize(_at_the_top(at_the_root, top, _filed, _FILED)), [], []
         while tier := _Tier.below(filed, width, settings):
             settled.append(filed.join(tier.subtrees, "node", "left_anti"))
             deeper = filed.join(tier.subtrees, "node", "left_semi")
-            visitors = deeper.select("vec_id", "vector", tier.block, F.array("node").alias("nodes"))
-            filed = materialize(tier.visit(visitors, _filed, _FILED))
+            filed = materialize(tier.visit(_with_block(deeper, tier.blocks), _filed, _FILED))
             tiers.append(tier)
         return cls(reduce(DataFrame.unionByName, settled, filed), extent, top, tiers, k, settings)
 
@@ -130,36 +131,32 @@ class TreeIndex:
         wanted = materialize(exact.select(F.col("query_id").alias("vec_id"), "node"))
         visits = _FIRST_VISITS
         while True:
-            reached = wanted.join(self.leaves_for(queries, visits), ["vec_id", "node"], "left")
-            turns = sorted(turn or math.inf for (turn,) in reached.select("turn").collect())
+            beams = self.leaves_for(queries, visits).join(wanted, "vec_id")
+            turn = F.get(F.filter("bins", lambda each: each.node == F.col("node")), 0).turn
+            turns = sorted(found or math.inf for (found,) in beams.select(turn).collect())
             needed = turns[math.ceil(recall * len(turns)) - 1] if turns else 1
             if needed <= visits:
                 return needed
             visits *= _WIDENING
 
     def leaves_for(self, queries: DataFrame, visits: int) -> DataFrame:
-        """The ``node`` of each leaf that a query visits; ``turn`` visits are sure to include it."""
-        best_bins = partial(_best_bins, visits)
-        bins = _at_the_top(queries, self.top, best_bins, _BINS)
-        in_queue = F.row_number().over(Window.partitionBy("vec_id").orderBy("key", "node"))
+        """Each query's ``bins``: the leaves that it visits, and from how many visits on it does."""
+        opened = partial(_opened, visits)
+        root = F.struct(F.lit(0.0).alias("key"), F.lit(_ROOT).alias("node"), F.lit(0).alias("turn"))
+        beams = _at_the_top(queries.withColumn("bins", F.array(root)), self.top, opened, _BEAMS)
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("bins"))), 1, visits)
+        bins = F.transform(best, lambda one, n: one.withField("turn", F.greatest(one.turn, n + 1)))
         for tier in self.tiers:
-            bins = materialize(bins)
-            opened = _visitors(bins.join(tier.subtrees, "node", "left_semi"), queries, tier.block)
-            bins = (
-                bins.join(tier.subtrees, "node", "left_anti")
-                .unionByName(tier.visit(opened, best_bins, _BINS))
-                .withColumn("place", in_queue)
-                .where(F.col("place") <= visits)
-                .select("vec_id", "node", "key", F.greatest("turn", "place").alias("turn"))
-            )
-        return bins
+            deeper = tier.visit(_visitors(beams, queries, tier.blocks), opened, _BEAMS)
+            beams = deeper.groupBy("vec_id").agg(bins.alias("bins"))
+        return beams
 
     def search(self, queries: DataFrame, visits: int) -> DataFrame:
         """The ``k`` best for saved, ``usable`` queries, in ``visits`` leaves or more if needed."""
-        block = _block(self.extent.rows, self.settings)
-        visitors = _visitors(self.leaves_for(queries, visits), queries, block)
+        count = math.ceil(self.extent.rows / self.settings.block_rows)
+        visitors = _visitors(self.leaves_for(queries, visits), queries, count)
         host = partial(_Leaves, self.k, self.extent.width)
-        rows, per_task = self.rows.select("*", block), self.settings.block_queries
+        rows, per_task = _with_block(self.rows, count), self.settings.block_queries
         found = materialize(self._best(blocks.visit(rows, visitors, per_task, host, _FOUND)))
 
         satisfied = found.where(F.col("rank") == self.k).select("query_id")
@@ -175,16 +172,17 @@ class TreeIndex:
         return found.withColumn("rank", rank).where(F.col("rank") <= self.k)
 
 
-# What a tree, below the given node, makes of some rows.
-_Step = Callable[[KMeansTree, int, pa.RecordBatch], pa.RecordBatch]
+# Subtrees by the node that they hang from, and what they make of some rows.
+_Trees = dict[int, KMeansTree]
+_Step = Callable[[_Trees, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class _Tier:
-    """The saved ``subtrees`` of one depth, each below its ``node``, and the ``block`` of a node."""
+    """The saved ``subtrees`` of one depth, each below its ``node``, in so many ``blocks``."""
 
     subtrees: DataFrame
-    block: Column
+    blocks: int
     settings: IndexSettings
 
     @classmethod
@@ -206,33 +204,21 @@ class _Tier:
         fitted = samples.groupBy("node").applyInArrow(fit, _SUBTREE)
         subtrees = materialize(fitted.where(F.size("reach") > 1))
         centres = subtrees.agg(F.sum(F.size("reach"))).first()[0]
-        return cls(subtrees, _block(centres, settings), settings) if centres else None
+        return cls(subtrees, -(-centres // settings.block_rows), settings) if centres else None
 
     def visit(self, visitors: DataFrame, step: _Step, schema: str) -> DataFrame:
-        """Take a ``step`` with every visitor in the subtree of each of its ``nodes``."""
-        subtrees, host = self.subtrees.select("*", self.block), partial(_Subtrees, step)
-        return blocks.visit(subtrees, visitors, self.settings.block_queries, host, schema, "nodes")
+        """Take a ``step`` with every visitor among the subtrees of its block."""
 
+        def host(rows: pa.RecordBatch) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+            trees = {}
+            for node, *fields in zip(*rows.select(["node", "centres", "reach", "bounds"])):
+                centres, reach, bounds = (field.values.to_numpy() for field in fields)
+                centres = centres.reshape(len(reach), -1)
+                trees[node.as_py()] = KMeansTree(centres, reach, bounds.tolist())
+            return partial(step, trees)
 
-class _Subtrees:
-    """One block's subtrees."""
-
-    def __init__(self, step: _Step, rows: pa.RecordBatch):
-        self.step, self.trees = step, {}
-        for node, *fields in zip(*rows.select(["node", "centres", "reach", "bounds"])):
-            centres, reach, bounds = (field.values.to_numpy() for field in fields)
-            tree = KMeansTree(centres.reshape(len(reach), -1), reach, bounds.tolist())
-            self.trees[node.as_py()] = tree
-
-    def __call__(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        nodes = visitors["nodes"].flatten().to_numpy()
-        visitor = owners(visitors["nodes"].value_lengths().to_numpy())
-        visits = visitors.select(["vec_id", "vector"]).take(visitor)
-        if "turns" in visitors.column_names:
-            visits = visits.append_column("turn", visitors["turns"].flatten())
-        order = np.argsort(nodes)
-        parts = ((nodes[order[at]], visits.take(order[at:end])) for at, end in runs(nodes[order]))
-        yield pa.concat_batches([self.step(self.trees[node], node, rows) for node, rows in parts])
+        subtrees = _with_block(self.subtrees, self.blocks)
+        return blocks.visit(subtrees, visitors, self.settings.block_queries, host, schema, "node")
 
 
 class _Leaves:
@@ -246,7 +232,8 @@ class _Leaves:
     def __call__(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         queries = matrix(visitors["vector"], self.vectors.shape[1])
         scores = np.full((len(queries), len(self.ids)), -np.inf)
-        for node, who in visitors_by_list(visitors["nodes"]):
+        query, (_, nodes, _) = _bins(visitors)
+        for node, who in visitors_by_list(lists(query, len(queries), pa.array(nodes))):
             rows = slice(*(np.searchsorted(self.nodes, node, side) for side in ("left", "right")))
             scores[who, rows] = queries[who] @ self.vectors[rows].T
         yield self.best(visitors["vec_id"].to_numpy(), queries, scores)
@@ -276,39 +263,65 @@ def _search_everywhere(
 
 def _at_the_top(rows: DataFrame, top: KMeansTree, step: _Step, schema: str) -> DataFrame:
     def step_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (step(top, _ROOT, part) for part in in_blocks(batches, 8 * QUERIES_AT_ONCE))
+        for part in in_blocks(batches, 8 * QUERIES_AT_ONCE):
+            yield from step({_ROOT: top}, part)
 
     return rows.mapInArrow(step_partition, schema)
 
 
-def _filed(tree: KMeansTree, node: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    leaf = tree.leaf_of(matrix(rows["vector"], tree.centres.shape[1]))
-    return rows.select(["vec_id", "vector"]).append_column("node", _node_ids(node, leaf))
+def _filed(trees: _Trees, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Move each row from its node down to a leaf of the subtree there."""
+    vectors, nodes = _vectors(trees, rows), rows["node"].to_numpy()
+    leaves = [trees[nodes[start]].leaf_of(vectors[start:end]) for start, end in runs(nodes)]
+    deeper = pa.array(_node_ids(nodes, np.concatenate(leaves)))
+    yield rows.select(["vec_id", "vector"]).append_column("node", deeper)
+
+
+def _opened(visits: int, trees: _Trees, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Replace each bin that has a subtree by the best in there, and keep each query's best."""
+    vectors, (owner, fields), parts = _vectors(trees, queries), _bins(queries), []
+    for query, key, node, turn in zip(owner, *fields):
+        if node in trees:
+            key, leaves = np.transpose(trees[node].best_bins(vectors[query], visits))
+            node, turn = _node_ids(node, leaves), np.maximum(turn, np.arange(len(leaves)) + 1)
+        parts.append(np.broadcast_arrays([query], key, node, turn))
+    query, key, node, turn = map(np.concatenate, zip(*parts))
+    best = first_per_group(visits, query, key, node)
+    bins = lists(query[best], len(queries), records(key=key, node=node, turn=turn).take(best))
+    yield pa.record_batch({"vec_id": queries["vec_id"], "bins": bins})
+
+
+def _visitors(beams: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """Each query once for each of ``count`` blocks that has any of its bins, with just those."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_blocks(batches, QUERIES_AT_ONCE):
+            query, (_, node, _) = _bins(part)
+            order = np.lexsort([node % count, query])
+            block = node[order] % count
+            head = run_heads(query, block)
+            bins = lists(np.cumsum(head) - 1, head.sum(), part["bins"].flatten().take(order))
+            vec_id, vector = part.select(["vec_id", "vector"]).take(query[head])
+            columns = [vec_id, bins, vector, block[head]]
+            yield pa.record_batch(columns, ["vec_id", "bins", "vector", "block"])
+
+    return materialize(beams.join(queries, "vec_id").mapInArrow(deal, _VISITS))
 
 
-def _best_bins(visits: int, tree: KMeansTree, node: int, queries: pa.RecordBatch) -> pa.RecordBatch:
-    """At the top a leaf's ``turn`` is its place in the queue; further down it is handed on."""
-    vectors = matrix(queries["vector"], tree.centres.shape[1])
-    bins = [np.array(tree.best_bins(vector, visits)) for vector in vectors]
-    query, (key, leaf) = owners(list(map(len, bins))), np.concatenate(bins).T
-    place = np.concatenate([np.arange(1, len(each) + 1, dtype=np.int32) for each in bins])
-    turn = queries["turn"].take(query) if "turn" in queries.column_names else place
-    columns = [queries["vec_id"].take(query), _node_ids(node, leaf), key, turn]
-    return pa.record_batch(columns, ["vec_id", "node", "key", "turn"])
+def _with_block(rows: DataFrame, count: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod("node", F.lit(count)))
 
 
-def _node_ids(parent: int, leaves: np.ndarray) -> pa.Array:
+def _node_ids(parents: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Evenly spread ids, so that tasks can name their leaves without agreeing on numbers."""
-    return pa.array(scramble(leaves.astype(np.int64) ^ parent).view(np.int64))
+    return scramble(leaves.astype(np.int64) ^ parents).view(np.int64)
 
 
-def _block(rows: int, settings: IndexSettings) -> Column:
-    return F.pmod("node", F.lit(math.ceil(rows / settings.block_rows))).alias("block")
+def _vectors(trees: _Trees, rows: pa.RecordBatch) -> np.ndarray:
+    return matrix(rows["vector"], next(iter(trees.values())).centres.shape[1])
 
 
-def _visitors(bins: DataFrame, queries: DataFrame, block: Column) -> DataFrame:
-    """Each query once per block, with the ``nodes`` that it wants there and their ``turns``."""
-    wanted = F.collect_list(F.struct("node", "turn"))
-    by_block = bins.groupBy("vec_id", block)
-    listed = by_block.agg(wanted["node"].alias("nodes"), wanted["turn"].alias("turns"))
-    return materialize(listed.join(queries, "vec_id"))
+def _bins(queries: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For all bins of all queries: the number of the query, and the bin's fields."""
+    fields = [field.to_numpy() for field in queries["bins"].flatten().flatten()]
+    return owners(queries["bins"].value_lengths().to_numpy()), fields
