@@ -16,6 +16,7 @@ everywhere does not crowd any bucket.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,8 @@ class Sizes:
 
     ``crowded_windows`` is the number of windows under one anchor from which they are scattered.
     ``fan_out`` is the most parcels that a shard or bucket packs. Each such factor in the number
-    of shards or buckets costs one more shuffle of the questions and of the answers.
+    of shards or buckets costs one more shuffle of the questions and of the answers, and one more
+    pass over the shards, but no more disk.
     """
 
     shard_bytes: int = 4 * 2**20
@@ -115,9 +117,11 @@ class _Shard:
 
     def answers(self, column: str, buckets: np.ndarray, width: int) -> np.ndarray:
         """A row of ``width`` bytes for each question that was put to one of ``buckets``."""
-        received = np.frombuffer(self.row[column].as_py() or b"", np.uint8).reshape(-1, width)
         answers = np.zeros((len(buckets), width), np.uint8)
-        answers[np.argsort(buckets, kind="stable")[: len(received)]] = received
+        by_place = np.argsort(buckets, kind="stable")
+        for wave in self.row[column].as_py() or []:
+            received = np.frombuffer(wave, np.uint8).reshape(-1, width)
+            answers[by_place[: len(received)]] |= received
         return answers
 
 
@@ -259,16 +263,21 @@ def _without_windows(shard: _Shard, windows: np.ndarray, length: int) -> list:
 def _exchange(
     shards: DataFrame, shard_count: int, step: _Census | _Search, fan_out: int, column: str
 ) -> DataFrame:
-    """Send the shards' questions to their buckets, and save each shard's answers as ``column``."""
+    """Send the shards' questions to their buckets, and save each shard's answers as ``column``.
+
+    Every shuffle on the route keeps a copy of what passes through it. So the buckets are asked in
+    as many waves as there are shuffles, and each wave's copies are released before the next.
+    """
     route = Route(max(shard_count, step.buckets), fan_out)
+    waves = len(route.zone_sizes)
     reply = np.dtype([*_ADDRESS, ("suffixes", "<u4"), ("answer", "u1", (step.answer_bytes,))])
 
-    def ask(shard: _Shard) -> list:
+    def ask(wave: int, shard: _Shard) -> list:
         number, (anchors, asked) = shard.row["shard"].as_py(), step.ask(shard)
         asked["to"] = buckets = _bucket_of(anchors, step.buckets)
         asked = asked.take(np.argsort(buckets, kind="stable"))
         asked["shard"], asked["place"] = number, np.arange(len(asked))
-        return route.send(number, asked)
+        return route.send(number, asked.compress(asked["to"] * waves // step.buckets == wave))
 
     def answer(bucket: int, asked: np.ndarray) -> list:
         replies = np.empty(len(asked), reply)
@@ -277,10 +286,15 @@ def _exchange(
         replies["answer"], replies["suffixes"] = step.answer(asked)
         return route.send(bucket, replies)
 
-    questions = _per_shard(shards, ask, PARCELS)
-    replies = route.deliver(questions, step.record, answer, PARCELS, step.thin)
-    filed = f"shard long, {column} binary, suffixes long"
-    return materialize(route.deliver(replies, reply, _file_replies, filed))
+    def answers_of(wave: int) -> DataFrame:
+        questions = _per_shard(shards, partial(ask, wave), PARCELS)
+        replies = route.deliver(questions, step.record, answer, PARCELS, step.thin)
+        filed = "shard long, answers binary, suffixes long"
+        return materialize(route.deliver(replies, reply, _file_replies, filed))
+
+    by_shard = reduce(DataFrame.union, map(answers_of, range(waves))).groupBy("shard")
+    answers = F.collect_list("answers").alias(column)
+    return by_shard.agg(answers, F.sum("suffixes").alias("suffixes"))
 
 
 def _file_replies(_receiver: int, replies: np.ndarray) -> list:
