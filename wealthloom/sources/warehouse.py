@@ -16,6 +16,10 @@ from wealthloom.sources.schemas import SCHEMAS
 # A backlog is worked off in batches of bounded size, so a stop loses little.
 _DEFAULT_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 2**30)}
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen,
+# as a restored or moved delivery can be.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have its declared columns and types."""
@@ -84,8 +88,8 @@ class Warehouse:
         return files, place.size(), place.modified_at()
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files as a stream: those there now, then new ones as they appear."""
-        reader = self.spark.readStream.options(**self.stream_options)
+        """The table's files as a stream: those there now, then new ones of whatever date."""
+        reader = self.spark.readStream.options(**{**_ANY_FILE_AGE, **self.stream_options})
         if name == "allocation_files" and name in self.landing:
             return read_allocation_files(self.spark, self.landing[name], reader)
         if name in self.catalog:
