@@ -34,8 +34,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     return str(folder)
 
 
-def append_rows(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
-    """Add one file to a table. Columns that a row does not have are null."""
+def append_rows(folder: Path | str, name: str, rows: Iterable[dict]) -> Path:
+    """Add one file to a table, and return it. Columns that a row does not have are null."""
     columns = (column.split(" ") for column in SCHEMAS[name].split(", "))
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in columns)
     table = Path(folder, f"{name}.parquet")
@@ -44,7 +44,7 @@ def append_rows(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
     # Spark ignores hidden files, so a running stream never sees this one half written.
     hidden = part.with_name(f".{part.name}")
     pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
-    hidden.rename(part)
+    return hidden.rename(part)
 
 
 def jan(day: int) -> date:

@@ -1,20 +1,21 @@
 import os
 import re
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
 from tests.support.compare import assert_rows
 from tests.support.query_plans import physical_plan
 from tests.support.tables import append_rows, jan, series
+from tests.support.work import work_of
+from wealthloom.sources import file_log
 from wealthloom.sources.file_log import Backlog
 
+DAY = 86_400
+
 
 def arrives(tables, day, modified_at):
-    before = set(Path(tables.folder, "navs.parquet").iterdir())
-    append_rows(tables.folder, "navs", series("P1", "nav", {jan(day): 1}))
-    (file,) = set(Path(tables.folder, "navs.parquet").iterdir()) - before
+    file = append_rows(tables.folder, "navs", series("P1", "nav", {jan(day): 1}))
     os.utime(file, (modified_at, modified_at))
 
 
@@ -40,6 +41,24 @@ def test_a_file_of_any_date_is_read_until_it_is_finished(spark, warehouse_of, ou
     assert_rows(work_off(tables, output), [(3,)])
 
 
+@pytest.mark.parametrize("spans, opened", [(3, [1, 3, 9]), (2, [1, 2, 3, 9]), (1, range(1, 10))])
+def test_stragglers_leave_the_longest_runs_of_finished_files_unopened(
+    spark, warehouse_of, output, monkeypatch, spans, opened
+):
+    monkeypatch.setattr(file_log, "MAX_SPANS", spans)
+    tables = warehouse_of()
+    for day in (2, 4, 5, 6, 7, 8):
+        arrives(tables, day, modified_at=day * DAY)
+    work_off(tables, output)
+    for day in (1, 3, 9):
+        arrives(tables, day, modified_at=day * DAY)
+
+    days = work_off(tables, output)
+
+    work = work_of(spark, lambda: assert_rows(days, [(day,) for day in opened]))
+    assert work.read == len(opened)
+
+
 def test_the_plans_are_the_same_after_ten_and_ten_thousand_files(
     spark, warehouse_of, tmp_path, written_plans
 ):

@@ -1,10 +1,14 @@
 """Which of a table's files a job has finished with, so that it need not open them again.
 
-The log is itself a table and is compared with the folder's listing by a join. Only two points in
-time reach the plan, however many files there have been.
+The log is itself a table and is compared with the folder's listing by a join. At most
+``MAX_SPANS`` spans of time reach the plan, however many files there have been.
 """
 
+import heapq
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +17,9 @@ from wealthloom.scratch import materialize
 from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.warehouse import Warehouse
 
+MAX_SPANS = 16
+
+_MICROSECONDS_PER_HOUR = 3_600 * 10**6
 _SCHEMA = "file_path string, file_size bigint, modified_at bigint"
 _FILE = ["file_path", "file_size", "modified_at"]
 
@@ -30,6 +37,7 @@ class Backlog:
         """What the log lacks of a table; all of it, if its files cannot be listed.
 
         A file that was changed counts as new, and one that arrives with an old date is found too.
+        The finished files between such a straggler and the recent ones stay unopened.
         """
         log = KeyedTable(warehouse.spark, log_path, _SCHEMA)
         # Listed first, so that no file is listed which the rows do not cover.
@@ -37,17 +45,39 @@ class Backlog:
         if listing is None:
             return cls(rows, None, log)
         files = materialize(listing.select(_identity()).join(log.read(), _FILE, "left_anti"))
-        first, last = files.agg(F.min("modified_at"), F.max("modified_at")).first()
-        if first is None:
+        if not (spans := _spans(files)):
             return cls(rows.limit(0), None, log)
-        return cls(rows.where(_modified_at().between(first, last)), files, log)
+        in_a_span = reduce(or_, (_modified_at().between(*span) for span in spans))
+        return cls(rows.where(in_a_span), files, log)
+
+    @property
+    def has_files(self) -> bool:
+        """Whether the table's files can be listed and some of them are unfinished."""
+        return self._files is not None
 
-    def finish(self, still_needed: DataFrame) -> None:
+    def finish(self, still_needed: DataFrame | None = None) -> None:
         """Log the files as finished, but for those with any of the ``still_needed`` rows."""
-        if self._files is not None:
+        if (finished := self._files) is None:
+            return
+        if still_needed is not None:
             unfinished = still_needed.select(_identity()).distinct()
-            finished = self._files.join(unfinished, _FILE, "left_anti")
-            self._log.upsert(self._log.next_version(), finished.hint("rebalance"))
+            finished = finished.join(unfinished, _FILE, "left_anti")
+        self._log.upsert(self._log.next_version(), finished.hint("rebalance"))
+
+
+def _spans(files: DataFrame) -> list[tuple[int, int]]:
+    """The time from the first file to the last, without the longest pauses between them.
+
+    One row is fetched for each hour that has a file, so the calendar bounds them.
+    """
+    by_hour = files.groupBy(F.floor(F.col("modified_at") / _MICROSECONDS_PER_HOUR))
+    limits = F.min("modified_at").alias("first"), F.max("modified_at").alias("last")
+    if not (hours := sorted(by_hour.agg(*limits).collect())):
+        return []
+    pauses = ((earlier.last, later.first) for earlier, later in pairwise(hours))
+    longest = heapq.nlargest(MAX_SPANS - 1, pauses, key=lambda pause: pause[1] - pause[0])
+    ends = [hours[0].first, *chain(*sorted(longest)), hours[-1].last]
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def _identity() -> list[Column]:
