@@ -1,3 +1,4 @@
+import itertools
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -60,6 +61,53 @@ def test_a_failed_rerun_leaves_just_the_previous_export(spark, output, kind, mon
     assert_rows(export.read("id bigint"), [(0,), (1,)])
 
 
+@pytest.fixture
+def killed_after(monkeypatch):
+    """Runs a write in which nothing moves any more after some renames, as if it had been killed."""
+
+    def run(renames, write):
+        turns, move = itertools.count(), Location.move_to
+
+        def move_while_alive(source, target):
+            if next(turns) >= renames:
+                raise InterruptedError
+            move(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Location, "move_to", move_while_alive)
+            write()
+
+    return run
+
+
+@pytest.mark.parametrize("kind", [CsvExport, ParquetExport])
+@pytest.mark.parametrize("renames, visible", [(0, 0), (1, 0), (2, 1)])
+def test_a_whole_edition_is_readable_wherever_a_swap_is_killed(
+    spark, output, killed_after, kind, renames, visible
+):
+    export = kind(spark, output, "numbers")
+    export.save(spark.range(1))
+
+    killed_after(renames, lambda: export.save(spark.range(1, 2)))
+
+    assert export.is_complete()
+    assert_rows(survivor := export.read("id bigint"), [(visible,)])
+    assert_rows(export.write(survivor.selectExpr("id + 5 AS id")), [(visible + 5,)])
+    assert export.readable_path() == export.path
+    assert len(list(Path(output, SUPERSEDED, "numbers").iterdir())) == visible + 1
+
+
+def test_replacing_a_slice_after_a_killed_swap_keeps_the_others(spark, output, killed_after):
+    export, rows = CsvExport(spark, output, "numbers"), spark.range(2).selectExpr("id", "id AS day")
+    export.save(rows, ["day"])
+    killed_after(1, lambda: export.save(rows.limit(1), ["day"]))
+
+    changed = rows.where("day = 1").withColumn("id", F.lit(7))
+    export.replace_slices(changed, changed.select("day"))
+
+    assert_rows(export.read(rows.schema), [(0, 0), (7, 1)])
+
+
 def test_an_export_can_be_made_from_its_previous_edition_which_is_kept(spark, output):
     export = CsvExport(spark, output, "numbers/day=1")
     first = export.write(spark.range(1))
@@ -128,6 +176,15 @@ def test_a_half_written_version_is_ignored_and_then_completed(table):
     assert_rows(table.read(), [("a", 2)])
 
 
+def test_a_version_survives_a_kill_while_it_is_written_again(table, killed_after):
+    table.upsert(0, frame(table, ("a", 1)))
+
+    killed_after(1, lambda: table.upsert(0, frame(table, ("a", 1))))
+
+    table.upsert(table.next_version(), frame(table, ("b", 2)))
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_reads_start_from_the_latest_snapshot(table):
     for version in range(5):
         table.upsert(version, frame(table, ("latest", version), (f"v{version}", 0)))

@@ -4,6 +4,9 @@ An export is a named folder inside a job's output folder. Writing replaces that
 nothing beside it. The new edition is written aside and moved into place only when it is complete,
 so a failed rerun leaves the previous one as it was. After a successful one, that is kept under
 ``_superseded`` and left to the storage's retention rules.
+
+The swap takes two renames, between which the previous edition waits under a fixed name. If the
+job is killed just then, readers find it there, and the next write settles the matter.
 """
 
 import uuid
@@ -22,6 +25,8 @@ from wealthloom.sources.filesystem import SUCCESS_MARKER, WHOLE_FOLDER, Location
 
 SUPERSEDED = "_superseded"
 
+_OUTGOING = "outgoing"
+
 # RFC 4180 quoting, with padding and line breaks inside cells left as they are.
 _CSV_DIALECT = {
     "header": "true",
@@ -63,13 +68,20 @@ class Export:
         """Where the export's files are."""
         return f"{self.folder}/{self.name}"
 
+    def readable_path(self) -> str:
+        """The ``path``, or where the previous edition waits if a swap has not reached its end."""
+        if Location(self.spark, self.path).exists():
+            return self.path
+        outgoing = self._superseded(_OUTGOING)
+        return outgoing if Location(self.spark, outgoing).exists() else self.path
+
     def exists(self) -> bool:
         """Whether anything was ever written here."""
-        return Location(self.spark, self.path).exists()
+        return Location(self.spark, self.readable_path()).exists()
 
     def is_complete(self) -> bool:
         """Whether the last write of the whole export ran to its end."""
-        return Location(self.spark, f"{self.path}/{SUCCESS_MARKER}").exists()
+        return Location(self.spark, f"{self.readable_path()}/{SUCCESS_MARKER}").exists()
 
     def _publish(self, write_new_folder: Callable[[str], None]) -> None:
         if not self.exists():
@@ -77,21 +89,31 @@ class Export:
             return
         # Spark's readers pass over folders whose names start with an underscore.
         parent, _, name = self.path.rpartition("/")
-        edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        staging = TemporaryFolder(self.spark, f"{parent}/_staged-{edition}")
+        staging = TemporaryFolder(self.spark, f"{parent}/_staged-{_edition_name()}")
         staged = Location(self.spark, f"{staging.qualified()}/{name}")
         published = Location(self.spark, self.path)
-        superseded = Location(self.spark, f"{parent}/{SUPERSEDED}/{name}/{edition}")
         try:
             write_new_folder(staged.qualified())
-            published.move_to(superseded)
+            self._settle()
+            published.move_to(Location(self.spark, self._superseded(_OUTGOING)))
             staged.move_to(published)
         finally:
-            if not published.exists():
-                superseded.move_to(published)
+            self._settle()
             staging.discard()
         self.spark.catalog.refreshByPath(self.path)
 
+    def _settle(self) -> None:
+        """File a waiting edition away if it has a successor, and else put it back."""
+        outgoing = Location(self.spark, self._superseded(_OUTGOING))
+        if outgoing.exists():
+            is_replaced = Location(self.spark, self.path).exists()
+            target = self._superseded(_edition_name()) if is_replaced else self.path
+            outgoing.move_to(Location(self.spark, target))
+
+    def _superseded(self, edition: str) -> str:
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/{SUPERSEDED}/{name}/{edition}"
+
 
 class ParquetExport(Export):
     """A table for further processing."""
@@ -107,7 +129,7 @@ class ParquetExport(Export):
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The saved rows."""
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.readable_path())
 
 
 class ModelExport(Export):
@@ -165,13 +187,13 @@ class CsvExport(Export):
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         reader = self.spark.read.schema(schema).options(**_CSV_DIALECT)
-        rows = reader.csv(self.path, multiLine=True, nullValue=_NO_CHARACTER)
+        rows = reader.csv(self.readable_path(), multiLine=True, nullValue=_NO_CHARACTER)
         # Spark moves the columns that it takes from folder names to the end.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def split_columns(self) -> list[str]:
         """The columns that the saved slices are split by; none if there are no slices."""
-        columns, path = [], self.path
+        columns, path = [], self.readable_path()
         while slices := [name for name in Location(self.spark, path).child_names() if "=" in name]:
             columns.append(slices[0].partition("=")[0])
             path = f"{path}/{slices[0]}"
@@ -179,12 +201,18 @@ class CsvExport(Export):
 
     def headings(self) -> list[str]:
         """The cells of the header, exactly as written."""
-        return self.spark.read.text(self.path).select(csv_cells(F.col("value"))).first()[0]
+        lines = self.spark.read.text(self.readable_path())
+        return lines.select(csv_cells(F.col("value"))).first()[0]
 
     def _overwrite_slices(self, writer: DataFrameWriter) -> None:
+        self._settle()
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
+def _edition_name() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def _writer(rows: DataFrame, split_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing gives a small slice one file and spreads a large one over many tasks."""
     if split_by:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wealthloom.sources.exports import ParquetExport
+from wealthloom.sources.exports import SUPERSEDED, ParquetExport
 from wealthloom.sources.filesystem import Location
 
 _CHANGES = "changes"
@@ -101,11 +101,13 @@ class KeyedTable:
         return base + [self._folder(_CHANGES, change) for change in since]
 
     def _has_outgrown_base(self, version: int) -> bool:
-        base, *changes = (Location(self.spark, part.path).size() for part in self._folders(version))
+        paths = (folder.readable_path() for folder in self._folders(version))
+        base, *changes = (Location(self.spark, path).size() for path in paths)
         return sum(changes) >= _CHANGES_WORTH_A_SNAPSHOT * base
 
     def _latest(self, kind: str, at_most: float = math.inf) -> int | None:
-        names = Location(self.spark, f"{self.path}/{kind}").child_names()
+        folders = f"{self.path}/{kind}", f"{self.path}/{kind}/{SUPERSEDED}"
+        names = {name for each in folders for name in Location(self.spark, each).child_names()}
         for version in sorted((int(name) for name in names if name.isdigit()), reverse=True):
             if version <= at_most and self._folder(kind, version).is_complete():
                 return version
@@ -118,7 +120,7 @@ class KeyedTable:
         if not folders:
             return self.spark.range(0).limit(0).to(self._stored_schema())
         reader = self.spark.read.schema(self._stored_schema())
-        return reader.parquet(*(folder.path for folder in folders))
+        return reader.parquet(*(folder.readable_path() for folder in folders))
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, _version bigint, _deleted boolean").toNullable()

@@ -91,7 +91,7 @@ class StreamJob(ABC):
         saved = ParquetExport(self.spark, self.folder, f"{name}/{digest}")
         if not saved.is_complete():
             saved.save(build(*(self.warehouse[table] for table in tables), *settings))
-        return self.spark.read.parquet(saved.path)
+        return self.spark.read.parquet(saved.readable_path())
 
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, self.snapshot_every)
