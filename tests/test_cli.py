@@ -44,6 +44,10 @@ def test_list_names_every_report(capsys):
         ("update-weekday-returns --before 2023-01-01", "weekday_returns"),
         ("bucket-series --table-prefix cli_ --buckets 2", "cli_navs"),
         ("partition-series --partitions 2", "series_by_id/navs/id_hash_of_2=1"),
+        (
+            "partition-series --partitions 2 --rebuild",
+            "series_by_id/generations/000001-in-2/navs/id_hash_of_2=1",
+        ),
         (f"release --day 2023-02-01 --cutoff 2022-07-01 {RELEASED_DAYS}", "releases"),
         ("train-risk-levels", "predicted_risk_levels"),
         ("train-assets", "estimated_assets"),

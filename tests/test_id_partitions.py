@@ -1,8 +1,10 @@
 """Lookups in copies of the series that are partitioned by a hash of the id."""
 
+import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
@@ -15,6 +17,7 @@ from wealthloom.operators import pruning
 from wealthloom.operators.pruning import MAX_LITERAL_IDS, only_portfolios
 from wealthloom.operators.returns import fold_weekends, to_daily_returns
 from wealthloom.operators.series import nav_series
+from wealthloom.sources.file_log import Backlog
 
 
 def navs_of(count, day=jan(1)):
@@ -55,12 +58,76 @@ def test_a_refresh_adds_only_what_is_new_and_keeps_its_layout(warehouse_of, outp
 
     copies = lookup_copies.refresh(tables, output, partitions=4)
 
-    assert len(file_names(output) - files) == 1
+    added_in = sorted(Path(name).parts[1] for name in file_names(output) - files)
+    assert added_in == ["copied_files", "navs"]
     assert_rows(copies["navs"], rows_of(tables["navs"]))
     with pytest.raises(ValueError, match="has 4 partitions, not 5"):
         lookup_copies.refresh(tables, output, partitions=5)
 
 
+def test_a_lookup_sees_what_arrived_since_the_refresh_and_still_skips_files(
+    spark, warehouse_of, output, monkeypatch
+):
+    monkeypatch.setattr(pruning, "MAX_LITERAL_IDS", 1)
+    tables = warehouse_of(navs=navs_of(900))
+    copies = lookup_copies.refresh(tables, output, partitions=20)
+    append_rows(tables.folder, "navs", navs_of(30, jan(2)))
+    found = only_portfolios(copies["navs"], ["P1", "P40"]).select("portfolio_id", "dt")
+
+    expected = [("P1", jan(1)), ("P1", jan(2)), ("P40", jan(1))]
+    assert work_of(spark, lambda: assert_rows(found, expected)).read < 900 / 5
+
+
+def test_a_file_that_arrives_with_an_old_date_is_copied(warehouse_of, output):
+    tables = warehouse_of(navs=navs_of(2))
+    lookup_copies.refresh(tables, output, partitions=2)
+    os.utime(append_rows(tables.folder, "navs", navs_of(2, jan(2))), (1_000, 1_000))
+
+    copies = lookup_copies.refresh(tables, output, partitions=2)
+
+    assert_rows(copies["navs"], rows_of(tables["navs"]))
+
+
+def test_a_refresh_after_a_failed_batch_also_copies_what_came_since(warehouse_of, output):
+    tables = warehouse_of()
+    first = append_rows(tables.folder, "cumulative_returns", series("P1", "twr", {jan(1): 0.1}))
+    content = first.read_bytes()
+    # Made-up damage, which fails the batch after its files were chosen.
+    first.write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        lookup_copies.refresh(tables, output, partitions=2)
+    first.write_bytes(content)
+    append_rows(tables.folder, "cumulative_returns", series("P1", "twr", {jan(2): 0.2}))
+
+    copies = lookup_copies.refresh(tables, output, partitions=2)
+
+    assert_rows(copies["cumulative_returns"].select("twr"), [(0.1,), (0.2,)])
+
+
+def test_a_rebuild_merges_files_and_takes_over_only_when_complete(
+    warehouse_of, output, monkeypatch
+):
+    def stop(backlog):
+        raise InterruptedError
+
+    tables = warehouse_of(navs=navs_of(20))
+    lookup_copies.refresh(tables, output, partitions=2)
+    append_rows(tables.folder, "navs", navs_of(20, jan(2)))
+    earlier = lookup_copies.refresh(tables, output, partitions=2)["navs"]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Backlog, "finish", stop)
+        lookup_copies.rebuild(tables, output, partitions=3)
+    assert len(lookup_copies.reading(tables, output)["navs"].inputFiles()) == 4
+
+    rebuilt = lookup_copies.rebuild(tables, output, partitions=3)["navs"]
+
+    assert len(rebuilt.inputFiles()) == 3
+    assert_rows(rebuilt, rows_of(earlier))
+    append_rows(tables.folder, "navs", navs_of(1, jan(3)))
+    extended = lookup_copies.refresh(tables, output, partitions=3)["navs"]
+    assert_rows(extended, rows_of(tables["navs"]))
+
+
 def test_the_remains_of_a_stopped_refresh_are_not_read(warehouse_of, output):
     copies = lookup_copies.refresh(warehouse_of(navs=navs_of(1)), output, partitions=1)
     leftover = Path(copies.paths["navs"], "id_hash_of_1=0", "part-9.parquet")

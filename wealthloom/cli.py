@@ -79,6 +79,7 @@ _OPTIONS = {
     "--ledger": {"help": "read the transactions from the output folder of load-ledger"},
     "--copies": {"help": "read the series from the output folder of partition-series"},
     "--partitions": {"type": int, "required": True, "help": "several times a request's ids"},
+    "--rebuild": {"action": "store_true", "help": "copy everything anew, into few files"},
     "--deliveries": {"nargs": "+", "required": True, "help": "Parquet files or folders"},
     "--ids": {"nargs": "+", "help": "only these portfolios"},
     "--portfolios": {**_LABELLED, "help": "portfolio ids"},
@@ -308,10 +309,11 @@ def _bucket_series(warehouse: Warehouse, args: Namespace) -> None:
     bucketing.bucket_series(warehouse, args.output, args.table_prefix, args.buckets)
 
 
-@_command("partition-series", "--partitions", "--table")
+@_command("partition-series", "--partitions", "--rebuild", "--table")
 def _partition_series(warehouse: Warehouse, args: Namespace) -> None:
     """Make or extend copies of the daily series in which a lookup opens only its own files."""
-    lookup_copies.refresh(warehouse, args.output, args.partitions)
+    copy = lookup_copies.rebuild if args.rebuild else lookup_copies.refresh
+    copy(warehouse, args.output, args.partitions)
 
 
 @_command("train-risk-levels", "--table")

@@ -1,17 +1,27 @@
 """Copies of the daily series for lookups, partitioned by a hash of the portfolio id.
 
 The series arrive day by day, so every file holds a little of every portfolio and any lookup has
-to open them all. In these copies a request for n portfolios opens at most n partitions.
+to open them all. With these copies a request for n portfolios opens at most n partitions, and the
+source files that arrived since the last refresh. A missed refresh thus costs time, but no rows.
+
+Each refresh adds a file to every partition. A rebuild starts a new *generation* of few and large
+files. Earlier generations stay readable, and are left to the storage's retention rules.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wealthloom.jobs.bucketing import SERIES
-from wealthloom.sources.filesystem import Location
-from wealthloom.sources.id_partitions import IdPartitions
+from wealthloom.scratch import released_afterwards
+from wealthloom.sources.file_log import Backlog
+from wealthloom.sources.filesystem import SUCCESS_MARKER, Location
+from wealthloom.sources.id_partitions import IdPartitions, with_loose_rows
+from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import Warehouse
 
 COPIES = "series_by_id"
+GENERATIONS = f"{COPIES}/generations"
 
 
 def refresh(warehouse: Warehouse, output: str, partitions: int) -> Warehouse:
@@ -19,31 +29,100 @@ def refresh(warehouse: Warehouse, output: str, partitions: int) -> Warehouse:
 
     Each copy is the sink of a stream. Its checkpoint knows which files are in it, and readers see
     only whole batches, so a refresh can be stopped and repeated. Choose several times as many
-    ``partitions`` as a usual request has ids; each refresh adds a file to every one of them.
+    ``partitions`` as a usual request has ids.
+    """
+    _Generation.current(warehouse.spark, output).extend(warehouse, partitions)
+    return reading(warehouse, output)
+
+
+def rebuild(warehouse: Warehouse, output: str, partitions: int) -> Warehouse:
+    """Copy the series anew: to merge small files, change ``partitions`` or follow rewritten files.
+
+    Lookups and refreshes use the previous generation until this one is complete. A stopped
+    rebuild goes on where it was, if it is repeated with the same ``partitions``.
     """
-    if partitions < 1:
-        raise ValueError("partitions must be positive")
-    layout, copies = IdPartitions.folders(partitions), reading(warehouse, output)
-    for name in SERIES:
-        path = copies.paths[name]
-        stored = IdPartitions.named_in(Location(warehouse.spark, path).child_names())
-        if stored not in (None, layout):
-            raise ValueError(f"{path} has {stored.count} partitions, not {partitions}")
-        (
-            warehouse.stream(name)
-            .selectExpr("*", f"{layout.of_id} AS {layout.of_file}")
-            .hint("rebalance", layout.of_file)
-            .writeStream.partitionBy(layout.of_file)
-            .option("checkpointLocation", f"{output}/{COPIES}/checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start(path, format="parquet")
-            .awaitTermination()
-        )
-    return copies
+    number = _Generation.current(warehouse.spark, output).number + 1
+    generation = _Generation(number, f"{output}/{GENERATIONS}/{number:06d}-in-{partitions}")
+    generation.extend(warehouse, partitions)
+    generation.marker(warehouse.spark).write_text("")
+    return reading(warehouse, output)
 
 
 def reading(warehouse: Warehouse, output: str) -> Warehouse:
-    """The warehouse with its series taken from the copies in ``output``."""
-    paths = {name: f"{output}/{COPIES}/{name}" for name in SERIES}
+    """The warehouse with its series taken from the copies in ``output`` and from newer files.
+
+    Until the next refresh a row can then come twice, like any repeated row of a series. Of a
+    source that is no plain folder, as well as in streams and SQL, only the copy is seen.
+    """
+    generation = _Generation.current(warehouse.spark, output)
+    paths = {**warehouse.paths, **{name: generation.path(name) for name in SERIES}}
     catalog = {name: table for name, table in warehouse.catalog.items() if name not in SERIES}
-    return replace(warehouse, paths={**warehouse.paths, **paths}, catalog=catalog)
+    fields = {**vars(warehouse), "paths": paths, "catalog": catalog}
+    return _WithCopies(**fields, source=warehouse, generation=generation)
+
+
+@dataclass(frozen=True)
+class _Generation:
+    """One set of copies, with their checkpoints and the logs of the source files in them."""
+
+    number: int
+    folder: str
+
+    @classmethod
+    def current(cls, spark: SparkSession, output: str) -> "_Generation":
+        """That of the last complete rebuild, or else the one that the first refresh makes."""
+        for name in sorted(Location(spark, f"{output}/{GENERATIONS}").child_names(), reverse=True):
+            if (number := name.partition("-")[0]).isdigit():
+                generation = cls(int(number), f"{output}/{GENERATIONS}/{name}")
+                if generation.marker(spark).exists():
+                    return generation
+        return cls(0, f"{output}/{COPIES}")
+
+    def path(self, name: str) -> str:
+        """Where the copy of a series is."""
+        return f"{self.folder}/{name}"
+
+    def marker(self, spark: SparkSession) -> Location:
+        """The file that ends a rebuild."""
+        return Location(spark, f"{self.folder}/{SUCCESS_MARKER}")
+
+    def uncopied(self, source: Warehouse, name: str) -> Backlog:
+        """The source files that the copy of a series may lack."""
+        return Backlog.of(source, name, f"{self.folder}/copied_files/{name}")
+
+    @released_afterwards()
+    def extend(self, source: Warehouse, partitions: int) -> None:
+        """Copy whatever is new in the ``source``."""
+        if partitions < 1:
+            raise ValueError("partitions must be positive")
+        layout = IdPartitions.folders(partitions)
+        for name in SERIES:
+            path = self.path(name)
+            stored = IdPartitions.named_in(Location(source.spark, path).child_names())
+            if stored not in (None, layout):
+                problem = f"{path} has {stored.count} partitions, not {partitions}"
+                raise ValueError(f"{problem}; only a rebuild can change that")
+            # Listed before the stream starts, so that no file is logged which it has not seen.
+            backlog = self.uncopied(source, name)
+            (
+                layout.assign(source.stream(name))
+                .hint("rebalance", layout.of_file)
+                .writeStream.partitionBy(layout.of_file)
+                .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                .trigger(availableNow=True)
+                .start(path, format="parquet")
+                .awaitTermination()
+            )
+            backlog.finish()
+
+
+@dataclass(frozen=True, kw_only=True)
+class _WithCopies(Warehouse):
+    source: Warehouse
+    generation: _Generation
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in SERIES and (backlog := self.generation.uncopied(self.source, name)).has_files:
+            copied = self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
+            return with_loose_rows(copied, backlog.rows)
+        return super().__getitem__(name)

@@ -40,6 +40,10 @@ class IdPartitions(NamedTuple):
         matches = (re.fullmatch(rf"{_PREFIX}(\d+)(=\d+)?", name) for name in names)
         return next((cls.folders(int(match[1])) for match in matches if match), None)
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column that names each row's folder."""
+        return rows.withColumn(self.of_file, F.expr(self.of_id))
+
     def mark(self, stored: DataFrame) -> DataFrame:
         """A table as just read, with this layout as its metadata."""
         return stored.withMetadata("portfolio_id", {_MARK: self._asdict()})
@@ -51,6 +55,12 @@ def hide_partitions(stored: DataFrame) -> DataFrame:
     return layout.mark(stored.drop(layout.of_file)) if layout else stored
 
 
+def with_loose_rows(stored: DataFrame, loose: DataFrame) -> DataFrame:
+    """``hide_partitions`` of a table together with rows that are in none of its folders yet."""
+    layout = IdPartitions.named_in(stored.columns)
+    return hide_partitions(stored.unionByName(layout.assign(loose) if layout else loose))
+
+
 def in_partitions_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Skip the files that can hold none of the ``portfolio_id`` values in ``ids``.
 
