@@ -2,14 +2,22 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_VECTORS, clustered_vectors, write_corpus
 from tests.support.compare import assert_rows, rows_of
 from wealthloom.llm import product_codes, queries
-from wealthloom.llm.product_codes import compress, fit_codebooks, nearest_entries
+from wealthloom.llm.product_codes import (
+    Codebooks,
+    compress,
+    decompress,
+    fit_codebooks,
+    nearest_entries,
+)
 
 PARTS = st.lists(st.tuples(*[st.integers(-3, 3)] * 2), min_size=1, max_size=12)
+TWO_BY_TWO = Codebooks(np.array([[[0], [10]], [[0], [-10]]]), scale=2)
 
 
 @given(PARTS, PARTS)
@@ -67,3 +75,36 @@ def test_a_code_decodes_to_within_its_error_and_other_columns_stay(table_of):
 def test_an_error_too_large_for_its_column_is_refused_instead_of_wrapping_around(table_of):
     with pytest.raises(OverflowError):
         fit_codebooks(table_of("embeddings", [(1, [1e30] * 8), (2, [0.0] * 8)]))
+
+
+def test_a_later_vector_that_is_too_large_is_refused_as_well(table_of):
+    with pytest.raises(PythonException, match="do not fit in 64 bits"):
+        compress(table_of("embeddings", [(1, [2.0**40, 0.0])]), TWO_BY_TWO).collect()
+
+
+def test_later_vectors_of_any_length_get_their_whole_error(table_of):
+    rows = [(1, [5.0, -4.0, 1.0, 2.0]), (2, [4.0]), (3, []), (4, None), (5, [0.0, 0.0, 3.0])]
+
+    coded = compress(table_of("embeddings", rows), TWO_BY_TWO)
+
+    expected = [(1, "0101", 4 + 4 + 16), (2, "0100", 4), (3, "0000", 0), (5, "0000", 36)]
+    assert_rows(coded.selectExpr("vec_id", "hex(code)", "error"), expected)
+
+
+def test_saved_codebooks_decode_valid_codes_and_no_others(spark, output):
+    TWO_BY_TWO.to_table(spark).write.parquet(output)
+    codes = [b"\1\1", None, b"\1", b"\1\2", b"\1\0", b"", b"\1\1"]
+    coded = spark.createDataFrame(enumerate(codes), "vec_id long, code binary")
+
+    decoded = decompress(coded, Codebooks.from_table(spark.read.parquet(output)))
+
+    vectors = [row.embedding for row in decoded.orderBy("vec_id").collect()]
+    assert vectors == [[5.0, -5.0], None, None, None, [5.0, 0.0], None, [5.0, -5.0]]
+
+
+def test_codebooks_of_an_empty_table_code_nothing(spark, table_of):
+    codebooks = Codebooks.from_table(fit_codebooks(table_of("embeddings", [])).to_table(spark))
+
+    coded = compress(table_of("embeddings", [(1, [1.0])]), codebooks)
+
+    assert_rows(decompress(coded, codebooks)["code", "error", "embedding"], [(None, None, None)])

@@ -15,10 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wealthloom.llm.arrays import records, row_strings
+from wealthloom.llm.arrays import offsets_of, records, row_strings
+from wealthloom.llm.texts import flat_bytes
 from wealthloom.llm.vectors import Extent, has_finite_embedding, integer_vector, matrix
 from wealthloom.scratch import materialize
 
@@ -39,6 +41,17 @@ class Codebooks:
         """The vector that a code stands for."""
         return self.entries[np.arange(len(code)), list(code)].ravel() / self.scale
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row to save beside the codes, which mean nothing without it."""
+        row = self.scale, list(self.entries.shape), self.entries.ravel().tolist()
+        return spark.createDataFrame([row], "scale long, shape array<int>, components array<long>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """The codebooks that ``to_table`` was called on."""
+        scale, shape, components = table.select("scale", "shape", "components").first()
+        return cls(np.array(components, np.int64).reshape(shape), scale)
+
 
 def fit_codebooks(
     vectors: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6, scale: int = 4096
@@ -58,8 +71,7 @@ def fit_codebooks(
     rows = materialize(usable.select("vec_id", integer_vector(scale)))
     extent = Extent.of(rows)
     width = max(-(-extent.width // parts), 1)
-    if (2 * extent.magnitude) ** 2 * width * max(width, parts) >= 2**63:
-        raise OverflowError(f"squared distances at scale {scale} do not fit in 64 bits")
+    _require_exact_sums(extent.magnitude, width * max(width, parts), scale)
 
     first = rows.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(entries).toArrow()["vector"]
     codebooks = Codebooks(Codebooks(np.empty((parts, 0, width)), scale).split(first), scale)
@@ -73,13 +85,25 @@ def compress(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
     Rows that ``fit_codebooks`` would not count are dropped. Of equally near entries the lower
     index wins. Other columns pass through, and those named ``code`` or ``error`` are replaced.
+
+    The rows need not be those of the training. Components beyond the last part decode to zero
+    and count in the error. Codebooks without entries give a null code and error.
     """
+    parts, count, width = codebooks.entries.shape
 
     @F.arrow_udf("code binary, error long")
     def encode(column: pa.Array) -> pa.Array:
+        if not count:
+            nothing = pa.nulls(len(column))
+            return records(code=nothing.cast(pa.binary()), error=nothing.cast(pa.int64()))
+        components = np.r_[column.flatten().to_numpy(), codebooks.entries.ravel()].astype(float)
+        terms = int(column.value_lengths().to_numpy().max(initial=width * parts))
+        _require_exact_sums(np.abs(components).max(), max(terms, width**2), codebooks.scale)
+
         indexes, distances = zip(*map(nearest_entries, codebooks.split(column), codebooks.entries))
         code = row_strings(np.column_stack(indexes).astype(np.uint8))
-        return records(code=code.cast(pa.binary()), error=sum(distances))
+        uncoded = _squared_lengths(pc.list_slice(column, parts * width))
+        return records(code=code.cast(pa.binary()), error=sum(distances) + uncoded)
 
     coded = vectors.where(has_finite_embedding()).select(
         F.struct("*").alias("row"), encode(integer_vector(codebooks.scale)).alias("coded")
@@ -88,6 +112,28 @@ def compress(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     return coded.select(row.withField("error", F.col("coded.error")).alias("row")).select("row.*")
 
 
+def decompress(coded: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Set each row's ``embedding`` to the vector that its ``code`` stands for.
+
+    It is null for a code that is null, has the wrong length or names no entry. Other columns
+    pass through, and nothing is shuffled.
+    """
+    parts, count, width = codebooks.entries.shape
+
+    @F.arrow_udf("array<double>")
+    def decode(codes: pa.Array) -> pa.Array:
+        is_whole = pc.equal(pc.binary_length(codes), parts).fill_null(False)
+        indexes = flat_bytes(codes.filter(is_whole))[0].reshape(-1, parts)
+        is_known = (indexes < count).all(axis=1)
+        is_valid = np.array(is_whole)
+        is_valid[np.flatnonzero(is_valid)] = is_known
+        values = codebooks.entries[np.arange(parts), indexes[is_known]].ravel() / codebooks.scale
+        offsets = offsets_of(is_valid * parts * width)
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~is_valid))
+
+    return coded.withColumn("embedding", decode("code"))
+
+
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each part's nearest entry and squared distance, by equal-average search.
 
@@ -122,6 +168,17 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", difference, difference)
 
 
+def _squared_lengths(vectors: pa.Array) -> np.ndarray:
+    """The running sum may wrap around, which leaves its differences exact."""
+    running = offsets_of(vectors.flatten().to_numpy() ** 2)
+    return np.diff(running[offsets_of(vectors.value_lengths().to_numpy())])
+
+
+def _require_exact_sums(magnitude: float, terms: int, scale: int) -> None:
+    if (2 * magnitude) ** 2 * terms >= 2**63:
+        raise OverflowError(f"squared distances at scale {scale} do not fit in 64 bits")
+
+
 def _moved_to_means(rows: DataFrame, codebooks: Codebooks) -> Codebooks:
     shape = codebooks.entries.shape
 
