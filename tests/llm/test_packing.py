@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, Writer
 from tests.support.compare import assert_rows, rows_of
 from wealthloom.llm import tokens
 from wealthloom.llm.best_two_fit import best_two_fit
-from wealthloom.llm.packing import ID_TYPE, pack, sequences, token_pieces
+from wealthloom.llm.packing import ID_TYPE, pack, sequences, token_pieces, unpack
 from wealthloom.llm.tokens import Encoder, read_vocabulary
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　.,!'<1a", "'s", "é", "中", "😀", "<|endoftext|>"]
@@ -99,6 +99,19 @@ def test_sequences_hold_every_document_and_read_back(documents_of, vocabulary):
     assert unpacked == Counter((doc_id, piece, ids) for doc_id, piece, _, _, ids in expected)
 
 
+def test_repacking_without_some_documents_equals_never_having_had_them(documents_of, vocabulary):
+    writer = Writer(2)
+    texts = [None, "", *(writer.prose(writer.randint(1, 40)) for _ in range(60))]
+    pieces = token_pieces(documents_of(list(enumerate(texts))), vocabulary, capacity=64)
+    stays = F.col("doc_id") % 3 != 2
+    saved = sequences(pack(pieces, capacity=64)).withColumn("length", F.lit("extra"))
+
+    repacked = pack(unpack(saved).where(stays), capacity=64)
+
+    assert_rows(repacked, rows_of(pack(pieces.where(stays).drop("start"), capacity=64)))
+    assert unpack(saved.limit(0)).isEmpty()
+
+
 def test_places_depend_on_no_partitioning_and_other_columns_stay(documents_of, configure):
     lengths = {"piece": F.lit(0), "length": F.least(F.col("doc_id") % 9 + 1, F.lit(6))}
     pieces = documents_of([(number,) for number in range(300)]).withColumns(lengths)

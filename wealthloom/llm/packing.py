@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wealthloom.llm.arrays import offsets_of, owners, ranges, records
@@ -106,6 +106,23 @@ def sequences(packed: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", ids.alias("ids"), F.col("parts.piece").alias("pieces"))
 
 
+def unpack(joined: DataFrame) -> DataFrame:
+    """The pieces of saved ``sequences``: ``doc_id``, ``piece``, ``length`` and ``ids``.
+
+    To withdraw documents or to merge corpora, filter or unite these and ``pack`` them again;
+    nothing has to be tokenised twice. A sequence whose ``pieces`` are null gives no rows, and
+    other columns are ignored.
+    """
+    size = ID_TYPE.itemsize
+
+    def cut_out(piece: Column) -> Column:
+        ids = F.substring("ids", piece.offset * size + 1, piece.length * size)
+        return piece.withField("ids", ids)
+
+    pieces = joined.select(F.inline(F.transform("pieces", cut_out)))
+    return pieces.select("doc_id", "piece", "length", "ids")
+
+
 @dataclass(frozen=True)
 class _Places:
     """For each pattern and length in it, a run of places. The runs are in order of length."""
