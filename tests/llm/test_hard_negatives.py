@@ -1,4 +1,5 @@
 import itertools
+import math
 
 import pytest
 from hypothesis import given
@@ -23,6 +24,11 @@ def every(count):
     return F.col("vec_id") % count == 0
 
 
+def rows_scored(tiles):
+    visited = (each.select(F.explode("cells").alias("cell")).join(each, "cell") for each in tiles)
+    return sum(scored.count() for scored in visited)
+
+
 @pytest.fixture
 def tiles(monkeypatch):
     """The rows and visitors that each sweep brings together."""
@@ -82,8 +88,26 @@ def test_certified_windows_leave_most_cells_unvisited(table_of, tiles):
     mined = mine_hard_negatives(table_of("embeddings", rows), every(1_000), settings=settings)
 
     assert_rows(mined, brute_force.hard_negatives(rows, 1_000))
-    visited = (each.select(F.explode("cells").alias("cell")).join(each, "cell") for each in tiles)
-    assert sum(scored.count() for scored in visited) < 0.1 * 2 * 20 * len(rows)
+    assert rows_scored(tiles) < 0.1 * 2 * 20 * len(rows)
+
+
+def test_an_anchor_of_a_rare_label_stops_once_it_has_met_all_its_peers(table_of, tiles):
+    centres = clustered_vectors(7_000, 4, clusters=7_000)
+    families = [
+        ([x + 0.01 * member for x in centre], label)
+        for label, centre in enumerate(centres)
+        for member in range(label % 5 + 1)
+    ]
+    rows = [
+        (number, [x / math.hypot(*vector) for x in vector], label)
+        for number, (vector, label) in enumerate(families)
+    ]
+    settings = MultiIndexSettings(cell_rows=4, first_sweep_rows=256)
+
+    mined = mine_hard_negatives(table_of("embeddings", rows), every(1_001), settings=settings)
+
+    assert_rows(mined, brute_force.hard_negatives(rows, 1_001))
+    assert rows_scored(tiles) < 0.1 * 2 * 21 * len(rows)
 
 
 def test_a_crowded_cell_and_its_visitors_are_spread_over_tasks(table_of, tiles):

@@ -5,7 +5,7 @@ teaches nothing. So negatives are taken from a window between two percentages of
 score. Both searches go through an inverted multi-index and are exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wealthloom.llm.inverted_multi_index import MultiIndex, MultiIndexSettings
@@ -53,7 +53,8 @@ def mine_hard_negatives(
         return vectors.sparkSession.createDataFrame([], _TRIPLES)
     index = MultiIndex.build(candidates, extent, settings)
 
-    anchors = materialize(rows.where("is_anchor").drop("is_anchor"))
+    anchors = rows.where("is_anchor").drop("is_anchor")
+    anchors = materialize(_with_quota(anchors, candidates, positives))
     unbounded = anchors.withColumns({"floors": F.lit([-_ANY_SCORE]), "highs": F.lit([_ANY_SCORE])})
     pairs = index.search(unbounded, positives, same_label=True).where(F.col("score") >= 0)
 
@@ -64,7 +65,7 @@ def mine_hard_negatives(
         F.col("vec_id").alias("positive_id"),
         F.col("score").alias("positive_score"),
     )
-    found = index.search(windows, negatives, same_label=False)
+    found = index.search(windows.withColumn("quota", F.lit(negatives)), negatives, same_label=False)
     return found.join(positive, ["query_id", "window"]).select(
         F.col("query_id").alias("anchor_id"),
         "positive_id",
@@ -83,6 +84,18 @@ def _usable(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     return materialize(by_id.agg(F.min("row").alias("row")).select("vec_id", "row.*"))
 
 
+def _with_quota(anchors: DataFrame, candidates: DataFrame, positives: int) -> DataFrame:
+    """The anchors that have any positives, with their number.
+
+    Without it, an anchor of a rare label would visit every cell for rows that do not exist.
+    A few rows of a label show whether it is rare, so a frequent one is never gathered.
+    """
+    few = without_spare_copies(candidates.select("vec_id", "label"), ["label"], positives + 1)
+    peers = (F.count("*").over(Window.partitionBy("label")) - 1).alias("quota")
+    rare = few.select("vec_id", peers).where(F.col("quota") < positives)
+    return anchors.join(rare, "vec_id", "left").fillna({"quota": positives}).where("quota > 0")
+
+
 def _windows(pairs: DataFrame, least: int, most: int) -> DataFrame:
     """Each anchor's ``floors`` and ``highs``, in the order of its positives."""
     scores = F.sort_array(F.collect_list(F.col("score").cast("decimal(19,0)")), asc=False)

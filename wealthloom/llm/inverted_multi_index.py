@@ -6,8 +6,8 @@ so a query's score in a cell is bounded by the sum of two half-score bounds. The
 heap lists the cells from the highest such bound down.
 
 A query asks for the best rows in *windows* of scores. A window is certified once the next cell's
-bound is below its floor: its low end, or the last of a full set of results. Queries go down their
-lists in widening sweeps, and between sweeps their floors rise to what was found anywhere.
+bound is below its floor: its low end, or the last of all the results that it can have. Queries go
+down their lists in widening sweeps, between which their floors rise to what was found anywhere.
 
 Cells are laid end to end and cut into *blocks* of equal size, so a crowded cell spreads over many
 tasks. A query travels only to the blocks of the cells that it visits, and a block with too many
@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wealthloom.llm.arrays import first_per_group, records
@@ -107,9 +107,11 @@ class MultiIndex:
         """The ``k`` best rows in each window of each query, among its own or the other labels.
 
         The saved ``queries`` have a unique ``vec_id``, a ``label``, a ``vector``, and the
-        inclusive ends of their windows as the arrays ``floors`` and ``highs``. Returns
-        ``query_id``, ``window`` from 0, ``vec_id``, ``score`` and ``rank`` from 1. Ties go to
-        the smaller id, and a query never finds its own.
+        inclusive ends of their windows as the arrays ``floors`` and ``highs``. Their ``quota``
+        is ``k``, or the number of rows that can qualify where that is known to be lower.
+
+        Returns ``query_id``, ``window`` from 0, ``vec_id``, ``score`` and ``rank`` from 1. Ties
+        go to the smaller id, and a query never finds its own.
         """
         best_first = Window.partitionBy("query_id", "window").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(best_first)
@@ -118,7 +120,7 @@ class MultiIndex:
         sweep = range(self.settings.first_sweep_rows)
         while sweep.start < self.grid.blocks.sizes.sum():
             route = partial(self.grid.route, sweep)
-            visits = materialize(_with_risen_floors(queries, found, k).mapInArrow(route, _VISITS))
+            visits = materialize(_with_risen_floors(queries, found).mapInArrow(route, _VISITS))
             if not visits.isEmpty():
                 more = visit(self.rows, visits, self.settings.block_queries, host, _FOUND)
                 ranked = found.drop("rank").union(more).withColumn("rank", rank)
@@ -223,13 +225,18 @@ class _Block:
         return np.hstack(found)
 
 
-def _with_risen_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """A window that has ``k`` results has no use for anything below the last of them."""
-    last_scores = F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("last")
-    full = found.where(F.col("rank") == k).groupBy(F.col("query_id").alias("vec_id"))
-    floors = F.transform("floors", lambda floor, window: F.greatest(floor, F.col("last")[window]))
-    risen = queries.join(full.agg(last_scores), "vec_id", "left")
-    return risen.select("vec_id", "label", "vector", floors.alias("floors"), "highs")
+def _with_risen_floors(queries: DataFrame, found: DataFrame) -> DataFrame:
+    """A window that has its ``quota`` of results has no use for anything below the last of them."""
+
+    def risen(floor: Column, window: Column) -> Column:
+        last = F.filter("results", lambda row: (row.window == window) & (row.rank == quota))
+        return F.greatest(floor, F.get(last, 0).score)
+
+    quota, results = F.col("quota"), F.collect_list(F.struct("window", "rank", "score"))
+    so_far = found.groupBy(F.col("query_id").alias("vec_id")).agg(results.alias("results"))
+    return queries.join(so_far, "vec_id", "left").select(
+        "vec_id", "label", "vector", F.transform("floors", risen).alias("floors"), "highs"
+    )
 
 
 def _half_bounds(half: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> list[list]:
