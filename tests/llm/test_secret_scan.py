@@ -47,10 +47,22 @@ def test_rules_match_brute_force_at_their_limits_and_on_odd_rows(documents_of, m
     scanned = scan_secrets(documents_of(rows), model)
 
     expected = [(doc_id, brute_force.base_secrets(text)) for doc_id, text in rows]
-    assert expected[-1][1] == ["assign:50011:50035", "hex:50011:50035"]
+    assert expected[-1][1] == ["assign:50001:50035", "hex:50011:50035"]
     assert_rows(spans(scanned, "span -> span.kind != 'random'"), expected)
 
 
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value(documents_of, model):
+    texts = ["password=abcdef", "password=abcde", 'é "Api_Key" : "abcdef"']
+    texts += ["0" * 23 + "apikey=xyzxyz"]
+
+    scanned = scan_secrets(documents_of(enumerate(texts)), model)
+
+    assert_rows(
+        spans(scanned, "span -> span.kind != 'random'"),
+        [(0, ["assign:0:15"]), (1, []), (2, ["assign:3:21"]), (3, ["hex:0:24", "assign:23:36"])],
+    )
+
+
 def test_random_keys_are_added_and_ordinary_identifiers_are_not(documents_of, model):
     dice = random.Random(12)
     keys = ["".join(dice.choices(string.ascii_letters + string.digits, k=32)) for _ in range(200)]
