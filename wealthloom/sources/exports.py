@@ -25,6 +25,9 @@ from wealthloom.sources.filesystem import SUCCESS_MARKER, WHOLE_FOLDER, Location
 
 SUPERSEDED = "_superseded"
 
+# Cells may hold line breaks, so a CSV file cannot be split and one task has to read all of it.
+ROWS_PER_CSV_FILE = 200_000
+
 _OUTGOING = "outgoing"
 
 # RFC 4180 quoting, with padding and line breaks inside cells left as they are.
@@ -214,7 +217,12 @@ def _edition_name() -> str:
 
 
 def _writer(rows: DataFrame, split_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives a small slice one file and spreads a large one over many tasks."""
+    """Rebalancing gives a small slice one file and spreads a large one over many tasks.
+
+    A task starts a new file after ``ROWS_PER_CSV_FILE``, unless the session has its own limit.
+    """
     if split_by:
         rows = rows.hint("rebalance", *split_by)
-    return rows.write.format("csv").partitionBy(*split_by)
+    limit = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    writer = rows.write.option("maxRecordsPerFile", limit if limit > 0 else ROWS_PER_CSV_FILE)
+    return writer.format("csv").partitionBy(*split_by)
