@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import portfolio, transaction
-from wealthloom.jobs import release
+from wealthloom.jobs import extracts, release
 from wealthloom.plans.release import YEAR_END
 
 BOOKINGS = 210_000
@@ -44,3 +44,11 @@ def test_a_release_is_checked_against_files_of_bounded_length(long_ledger, outpu
     assert largest_file(published.export(name).read(schema)) <= 200_000
     totals = published.manifest().where(F.col("report") == name)
     assert_rows(totals.select("row_count", F.col("amount_total").cast("long")), [(BOOKINGS,) * 2])
+
+
+def test_a_long_extract_is_cut_into_files_between_its_rows(long_ledger, output):
+    saved = extracts.export_transactions(long_ledger, output)
+
+    assert largest_file(saved) <= 200_000
+    per_memo = saved.groupBy("memo").agg(F.count("*"), F.count_distinct("transaction_id"))
+    assert_rows(per_memo, [(MEMO, BOOKINGS, BOOKINGS)])
