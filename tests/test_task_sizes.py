@@ -5,10 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
+from tests.support.query_plans import physical_plan
 from tests.support.tables import portfolio, transaction
-from wealthloom.jobs import extracts, release
+from wealthloom import Warehouse
+from wealthloom.jobs import bucketing, extracts, release
+from wealthloom.operators.returns import to_daily_returns
+from wealthloom.operators.series import return_series
+from wealthloom.plans.catalogue import PLANS
 from wealthloom.plans.release import YEAR_END
+from wealthloom.sources.filesystem import Location
 
 BOOKINGS = 210_000
 MEMO = 'one, "two"\nthree é'
@@ -52,3 +58,29 @@ def test_a_long_extract_is_cut_into_files_between_its_rows(long_ledger, output):
     assert largest_file(saved) <= 200_000
     per_memo = saved.groupBy("memo").agg(F.count("*"), F.count_distinct("transaction_id"))
     assert_rows(per_memo, [(MEMO, BOOKINGS, BOOKINGS)])
+
+
+def as_one_full_split(spark, folder):
+    """Settings under which the cumulative returns are as much as a task may read."""
+    size = Location(spark, f"{folder}/cumulative_returns.parquet").size()
+    return {"spark.sql.files.maxPartitionBytes": str(size)}
+
+
+@pytest.mark.parametrize("name", ["weekend_folded_returns", "return_reconciliation"])
+def test_a_large_series_gets_more_tasks_and_the_same_rows(spark, messy_folder, configure, name):
+    expected = rows_of(PLANS[name](spark, messy_folder))
+    configure(as_one_full_split(spark, messy_folder))
+
+    result = PLANS[name](spark, messy_folder)
+
+    assert result.rdd.getNumPartitions() >= 32
+    assert_rows(result, expected)
+
+
+def test_lookups_and_bucketed_series_are_not_dealt_out(spark, messy_folder, configure, output):
+    plain = Warehouse(spark, messy_folder)
+    bucketed = bucketing.bucket_series(plain, output, "large_", buckets=4)
+    configure(as_one_full_split(spark, messy_folder))
+
+    assert physical_plan(return_series(plain["cumulative_returns"], ["P1"])).count("Exchange") == 1
+    assert "Exchange" not in physical_plan(to_daily_returns(bucketed["cumulative_returns"]))

@@ -74,6 +74,7 @@ def requested_series(
         only_portfolios(cumulative_returns, resolved).select(
             *PORTFOLIO_DAY, finite(F.col("twr")).alias("twr")
         ),
+        spread=False,
     )
 
     def twr_on(day: date) -> Column:

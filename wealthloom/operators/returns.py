@@ -102,7 +102,7 @@ def revised_weekday_returns(recent: DataFrame) -> DataFrame:
 
 
 def _recent_steps(recent: DataFrame) -> DataFrame:
-    return side_by_side(recent).select(
+    return side_by_side(recent, spread=False).select(
         *PORTFOLIO_DAY,
         _step_return().alias("daily_return"),
         (F.col("is_new") | F.lag("is_new", default=False).over(by_day())).alias("is_revised"),
