@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.query_plans import physical_plan
-from tests.support.tables import portfolio, transaction
+from tests.support.tables import jan, portfolio, transaction
+from tests.support.work import work_of
 from wealthloom import Warehouse
-from wealthloom.jobs import bucketing, extracts, release
+from wealthloom.jobs import bucketing, extracts, loaded_ledger, release
 from wealthloom.operators.returns import to_daily_returns
 from wealthloom.operators.series import return_series
 from wealthloom.plans.catalogue import PLANS
@@ -84,3 +85,22 @@ def test_lookups_and_bucketed_series_are_not_dealt_out(spark, messy_folder, conf
 
     assert physical_plan(return_series(plain["cumulative_returns"], ["P1"])).count("Exchange") == 1
     assert "Exchange" not in physical_plan(to_daily_returns(bucketed["cumulative_returns"]))
+
+
+@pytest.mark.parametrize("copies", [0, 20_000])
+def test_a_large_delivery_is_merged_in_even_parts(spark, warehouse_of, output, monkeypatch, copies):
+    monkeypatch.setattr(loaded_ledger, "ROWS_PER_TASK", 1_000, raising=False)
+    booking = warehouse_of(transactions=[transaction("P1", jan(2), 1)])["transactions"]
+    ids = spark.range(-copies, 8_000, numPartitions=1).selectExpr("greatest(id, 0) AS id")
+    delivery = numbered(booking, ids)
+    ledger = loaded_ledger.LoadedLedger(spark, output)
+
+    work = work_of(spark, lambda: ledger.load(delivery))
+    ledger.load(delivery.withColumn("note", F.expr("if(transaction_id < 2, 'late', NULL)")))
+
+    assert largest_file(spark.read.parquet(f"{ledger.folder}/added/changes/*")) < 1_200
+    assert work.shuffled < 10_000
+    assert_rows(
+        ledger.read().select("transaction_id", "note"),
+        [(number, "late" if number < 2 else None) for number in range(8_000)],
+    )

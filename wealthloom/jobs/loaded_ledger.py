@@ -4,7 +4,7 @@ import json
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,8 +15,14 @@ from wealthloom.sources.keyed_table import KeyedTable
 from wealthloom.sources.schemas import SCHEMAS
 from wealthloom.sources.warehouse import SchemaMismatch, Warehouse
 
+ROWS_PER_TASK = 500_000
+
 _KEY = ["load_day", "transaction_id"]
 
+# A transaction counts as crowded if its copies would fill about a fifth of a task.
+_SAMPLED_PER_TASK = 100
+_SAMPLED_IF_CROWDED = 20
+
 
 class LoadedLedger:
     """The ledger in ``<output>/ledger``: a row per transaction, with every column ever delivered.
@@ -46,12 +52,11 @@ class LoadedLedger:
         values = [F.col("row")[name] for name in columns.names]
         filled = F.size(F.array_remove(F.array(*(value.isNull() for value in values)), True))
         firsts = (F.first(value, True).alias(name) for value, name in zip(values, columns.names))
-        merged = (
-            sent.unionByName(stored.withColumn("filled", filled), allowMissingColumns=True)
-            .groupBy(_KEY)
-            .agg(F.struct(*firsts).alias("row"), F.max("filled").alias("filled"))
-        )
-        if stored.isEmpty():
+        row = F.struct(*firsts).alias("row")
+        stored_count = stored.count()
+        both = sent.unionByName(stored.withColumn("filled", filled), allowMissingColumns=True)
+        merged = _merge(both, sent.count() + stored_count, row, F.max("filled").alias("filled"))
+        if not stored_count:
             added.upsert(added.next_version(), merged)
             return
         with cached(merged):
@@ -104,3 +109,22 @@ class LoadedLedger:
             marker = Location(self.spark, f"{self.folder}/columns/{len(columns):06d}")
             marker.write_text(columns.json() + "\n")
         return columns
+
+
+def _merge(rows: DataFrame, count: int, *aggregates: Column) -> DataFrame:
+    """The ``aggregates`` of each transaction in ``count`` rows, about ``ROWS_PER_TASK`` at a time.
+
+    Merging text takes a sort. Ahead of the shuffle, that would hold all the rows of a file at
+    once, so a large delivery is dealt out first. Only the copies of crowded transactions are
+    merged where they are read, lest they overfill a task. Either way gives the same result.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows.groupBy(_KEY).agg(*aggregates)
+    sample = rows.select("transaction_id").sample(_SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0)
+    crowds = sample.groupBy("transaction_id").count().where(F.col("count") >= _SAMPLED_IF_CROWDED)
+    ids = [crowd.transaction_id for crowd in crowds.dropna().collect()]
+    is_crowded = F.col("transaction_id").isin(ids).eqNullSafe(True) if ids else F.lit(False)
+
+    tasks = max(-(-count // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.where(~is_crowded).repartition(tasks, *_KEY).groupBy(_KEY).agg(*aggregates)
+    return dealt.union(rows.where(is_crowded).groupBy(_KEY).agg(*aggregates))
