@@ -11,11 +11,14 @@ from tests.support.tables import jan, portfolio, transaction
 from tests.support.work import work_of
 from wealthloom import Warehouse
 from wealthloom.jobs import bucketing, extracts, loaded_ledger, release
+from wealthloom.operators import skew
+from wealthloom.operators.ledger import enriched_transactions
 from wealthloom.operators.returns import to_daily_returns
 from wealthloom.operators.series import return_series
 from wealthloom.plans.catalogue import PLANS
 from wealthloom.plans.release import YEAR_END
 from wealthloom.sources.filesystem import Location
+from wealthloom.streaming.ledger import TransactionFeed
 
 BOOKINGS = 210_000
 MEMO = 'one, "two"\nthree é'
@@ -61,6 +64,83 @@ def test_a_long_extract_is_cut_into_files_between_its_rows(long_ledger, output):
     assert_rows(per_memo, [(MEMO, BOOKINGS, BOOKINGS)])
 
 
+@pytest.fixture
+def small_tasks(configure, monkeypatch):
+    """Settings under which no ids are broadcast, and a task reads one file or joins 1,000 rows."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.files.openCostInBytes": "128m"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000, raising=False)
+
+
+def uneven_ledger(spark, warehouse_of, pooled):
+    """A warehouse with 8,000 bookings of small portfolios and ``pooled`` of ``P0``, in 4 files.
+
+    It comes with the ``(transaction_id, portfolio_id, external_id)`` of its extract.
+    """
+    master = [portfolio(f"P{number}") for number in [0, 1, *range(390)]]
+    master += [portfolio(name, external_id="second") for name in ("P0", "P2")]
+    master += [portfolio(name, external_id=None) for name in ("P0", "P395")]
+    tables = warehouse_of(portfolios=master, transactions=[transaction(None, jan(2), 1, memo=MEMO)])
+
+    owners = [f"P{1 + number % 400}" for number in range(8_000)]
+    owners += ["P0"] * pooled + [None, "unknown"] * (pooled // 8)
+    bookings = spark.createDataFrame(list(enumerate(owners)), "id bigint, owner string")
+    booking = tables["transactions"]
+    own = {"transaction_id": F.col("id"), "portfolio_id": F.col("owner")}
+    rows = bookings.crossJoin(F.broadcast(booking)).withColumns(own).select(booking.columns)
+    rows.repartition(4).write.parquet(f"{tables.folder}/transactions.parquet", mode="append")
+
+    ids = {}
+    for row in master:
+        ids.setdefault(row["portfolio_id"], set()).add(row["external_id"])
+    found = ((*each, one) for each in enumerate(owners) for one in ids.get(each[1], ()) if one)
+    return tables, list(found)
+
+
+@pytest.mark.parametrize("pooled", [0, 2_400])
+def test_a_large_ledger_gets_its_ids_in_parts(spark, warehouse_of, output, small_tasks, pooled):
+    tables, expected = uneven_ledger(spark, warehouse_of, pooled)
+
+    saved = extracts.export_transactions(tables, output)
+
+    assert largest_file(saved) < 1_500
+    assert saved.columns == [*tables["transactions"].columns, "external_id"]
+    assert_rows(
+        saved.select("transaction_id", "portfolio_id", "external_id", "memo"),
+        [(*row, MEMO) for row in expected],
+    )
+
+
+def test_a_flood_of_copies_is_kept_and_not_shuffled(spark, warehouse_of, output, small_tasks):
+    copies = [transaction("P1", jan(2), 1, transaction_id=7)] * 3_000
+    tables = warehouse_of(portfolios=[portfolio("P1")], transactions=copies)
+    rows = enriched_transactions(tables["transactions"], tables["portfolios"])
+
+    assert work_of(spark, lambda: rows.write.parquet(output)).shuffled < 10
+    assert_rows(rows.select("transaction_id", "external_id"), [(7, "X1")] * 3_000)
+
+
+def test_a_large_batch_of_the_feed_gets_its_ids_in_parts(spark, warehouse_of, output, small_tasks):
+    tables, expected = uneven_ledger(spark, warehouse_of, pooled=400)
+    feed = TransactionFeed(tables, output)
+
+    fed = feed.catch_up()
+
+    assert largest_file(spark.read.parquet(f"{feed.folder}/table/changes/*")) < 1_500
+    assert_rows(fed.select("transaction_id", "portfolio_id", "external_id"), expected)
+
+
+def test_ids_that_can_be_broadcast_spare_the_shuffle(spark, warehouse_of, configure, small_tasks):
+    tables, expected = uneven_ledger(spark, warehouse_of, pooled=2_400)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+
+    rows = enriched_transactions(tables["transactions"], tables["portfolios"])
+
+    assert physical_plan(rows).count("FileScan parquet [transaction_id") == 1
+    assert work_of(spark, rows.collect).shuffled < 1_000
+    assert_rows(rows.select("transaction_id", "portfolio_id", "external_id"), expected)
+
+
 def as_one_full_split(spark, folder):
     """Settings under which the cumulative returns are as much as a task may read."""
     size = Location(spark, f"{folder}/cumulative_returns.parquet").size()

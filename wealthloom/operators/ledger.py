@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wealthloom.functions.dates import week_start
 from wealthloom.functions.numbers import no_money
 from wealthloom.operators.master import id_pairs, known_ids
+from wealthloom.operators.skew import join_in_parts
 
 WEALTH = "Wealth"
 DEPOSIT = "Deposit"
@@ -52,17 +53,17 @@ def booked_under(transactions: DataFrame, business_line: str) -> DataFrame:
     return transactions.where(F.col("business_line") == business_line)
 
 
-def with_external_ids(transactions: DataFrame, portfolios: DataFrame) -> DataFrame:
+def with_external_ids(
+    transactions: DataFrame, portfolios: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Each transaction once per external id of its portfolio; without any, it is left out.
 
-    If the ids are too many to broadcast, both sides reach the join straight from a shuffle.
-    That is the form in which adaptive execution splits a pooled portfolio over many tasks.
+    If the ids are too many to broadcast, the transactions, or the rows ``sized_by`` that they come
+    from, are counted first, so that no task gets a pooled portfolio or a fixed share of the ledger.
     A ledger that has an ``external_id`` of its own keeps it as ``delivered_external_id``.
     """
     transactions = transactions.withColumnRenamed("external_id", "delivered_external_id")
-    ids = id_pairs(portfolios)
-    joined = transactions.join(ids, transactions["portfolio_id"] == ids["portfolio_id"])
-    return joined.drop(ids["portfolio_id"])
+    return join_in_parts(transactions, id_pairs(portfolios), "portfolio_id", sized_by)
 
 
 def enriched_transactions(

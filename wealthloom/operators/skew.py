@@ -10,6 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wealthloom.scratch import materialize
+from wealthloom.sources.filesystem import fits_broadcast
+
+ROWS_PER_TASK = 500_000
+
+# A key counts as hot if its rows would fill more than this share of a task.
+_HOT_SHARE = 0.2
 
 _SALTS = 4096
 
@@ -83,3 +89,35 @@ def with_group_minimum(rows: DataFrame, key: str, value: str) -> DataFrame:
         .withColumn("minimum", F.min("minimum").over(Window.partitionBy(key)))
     )
     return salted.join(minimums, [key, "_salt"]).drop("_salt")
+
+
+def join_in_parts(
+    rows: DataFrame, lookup: DataFrame, key: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """The inner join with a ``lookup`` of few rows per ``key``, in tasks of bounded size.
+
+    A lookup that Spark broadcasts needs no shuffle of the rows. Otherwise they are counted, and
+    get a task per ``ROWS_PER_TASK``. A hot key would overfill its task, so its rows stay where
+    they are read and only its part of the lookup is broadcast. Either way gives the same result.
+
+    If ``rows`` are costly to compute, the frame ``sized_by`` that they come from is counted.
+    """
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, left[key] == right[key]).drop(right[key])
+
+    if rows.isStreaming or fits_broadcast(lookup):
+        return joined(rows, lookup)
+    sizes = (rows if sized_by is None else sized_by).groupBy(key).count()
+    hot_key = F.when(F.col("count") > _HOT_SHARE * ROWS_PER_TASK, F.col(key))
+    count, hot_keys = sizes.agg(F.sum("count"), F.collect_list(hot_key)).first()
+    if (count or 0) <= ROWS_PER_TASK:
+        return joined(rows, lookup)
+
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(-(-count // ROWS_PER_TASK), usual_tasks)
+    is_hot = F.col(key).isin(hot_keys)
+    dealt = joined(*(side.where(~is_hot).repartition(tasks, key) for side in (rows, lookup)))
+    if not hot_keys:
+        return dealt
+    return joined(rows.where(is_hot), F.broadcast(lookup.where(is_hot))).union(dealt)

@@ -45,8 +45,8 @@ class TransactionFeed(LedgerJob):
         return ledger.booked_under(self.warehouse.stream("transactions"), self.business_line)
 
     def store(self, batch: DataFrame, version: int) -> None:
-        fresh = self.first_seen(batch, version)
-        self.table.upsert(version, ledger.with_external_ids(fresh, self.warehouse["portfolios"]))
+        fresh, portfolios = self.first_seen(batch, version), self.warehouse["portfolios"]
+        self.table.upsert(version, ledger.with_external_ids(fresh, portfolios, sized_by=batch))
 
 
 class WeeklyFlows(LedgerJob):
